@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,12 +50,18 @@ def day_folder(text: str) -> Column:
     return F.when(real_day(text).isNotNull(), F.col(text)).otherwise(UNKNOWN_DAY)
 
 
-def period_start(grain: str, day: Column | str) -> Column:
-    """The first day of the ``day``, ``week`` (from Monday) or ``month``; null for ``all``."""
-    if grain == "day":
-        return F.to_date(day)
-    if grain in ("week", "month"):
-        return F.trunc(day, grain)
-    if grain == "all":
-        return F.lit(None).cast("date")
-    raise ValueError(f"unknown grain: {grain}")
+def periods_of(day: str, grains: Sequence[str]) -> list[Column]:
+    """For each grain, a struct of ``grain`` and the ``period_start`` of the day's period.
+
+    The grains are ``day``, ``week`` (from Monday), ``month`` and ``all``, which has no start.
+    """
+    starts = {
+        "day": F.col(day),
+        "week": F.trunc(day, "week"),
+        "month": F.trunc(day, "month"),
+        "all": F.lit(None).cast("date"),
+    }
+    return [
+        F.struct(F.lit(grain).alias("grain"), starts[grain].alias("period_start"))
+        for grain in grains
+    ]

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 
 RFM_COLUMNS = ("recency_days", "checkout_count", "total_revenue")
@@ -39,12 +39,11 @@ def segment_customers(
     scaler = StandardScaler(withMean=True, inputCol="logarithms", outputCol="features")
     points = scaler.fit(raw).transform(raw)
 
-    @inheritable_thread_target(customers.sparkSession)
     def fit(start: int) -> KMeansModel:
         # One seeding step per segment finds enough distinct points even among many copies.
         options = {"k": segments, "initSteps": segments, "maxIter": 100, "tol": 0.01}
         return KMeans(predictionCol="segment", seed=seed + start, **options).fit(points)
 
-    with ThreadPoolExecutor(starts) as pool:
-        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    models = run_together(points.sparkSession, [partial(fit, start) for start in range(starts)])
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*customers.columns, "segment")

@@ -47,9 +47,13 @@ def with_local_date(transactions: DataFrame, time_zone: str) -> DataFrame:
     return transactions.withColumn("date", day_text("timestamp", time_zone))
 
 
-def on_real_days(sales: DataFrame) -> DataFrame:
-    """The rows whose date text is a real day, with that day as ``sale_day``."""
-    return sales.withColumn("sale_day", real_day("date")).where("sale_day IS NOT NULL")
+def on_real_days(df: DataFrame) -> DataFrame:
+    """The rows whose date text is a real day, with that day as ``sale_day``.
+
+    Parsing is slow, so apply this after a rollup by ``date`` where possible. The explode keeps
+    the optimizer from copying the parse into a filter and pushing that down to every sale.
+    """
+    return having(df.withColumn("sale_day", F.explode(F.array(real_day("date")))), "sale_day")
 
 
 def having(df: DataFrame, *columns: str) -> DataFrame:

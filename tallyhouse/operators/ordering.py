@@ -16,7 +16,7 @@ from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 _SLICE = "_slice"
-_TOP_SALTS = 64
+_HEATS = 1_024
 _NUMBERS_PER_CHUNK = 10_000
 
 
@@ -111,18 +111,18 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Each group first competes in separate heats, so the final sort sees a bounded number of rows.
+    For a small ``n``, Spark keeps only each task's best rows before the shuffle. Beyond its limit
+    for that, the rows of a group compete in separate heats first, to the same effect.
     """
-    heats = Window.partitionBy(*group_by, "_heat").orderBy(*order_by)
-    final = Window.partitionBy(*group_by).orderBy(*order_by)
-    return (
-        df.withColumn("_heat", F.spark_partition_id() % _TOP_SALTS)
-        .withColumn(rank, F.row_number().over(heats))
-        .where(F.col(rank) <= n)
-        .withColumn(rank, F.row_number().over(final))
-        .where(F.col(rank) <= n)
-        .drop("_heat")
-    )
+
+    def best(rows: DataFrame, *within: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
+        return rows.withColumn(rank, place).where(F.col(rank) <= n)
+
+    if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        heats = df.withColumn("_heat", F.spark_partition_id() % _HEATS)
+        df = best(heats, *group_by, "_heat").drop("_heat")
+    return best(df, *group_by)
 
 
 def count_up(df: DataFrame, last: str, name: str) -> DataFrame:

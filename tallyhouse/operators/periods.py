@@ -1,112 +1,38 @@
 """The daily measures over longer periods, with distinct counts that hold for the whole period.
 
-Distinct counts of single days cannot be added up, and copying every sale into each of its periods
-multiplies the shuffle. Instead, each day of a product or customer is compared with their next
-one. They count towards a period only on their last day in it, and those counts do add up.
+The sales are read and summarized once, by day. Only the summaries are copied into the periods.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import period_start
+from tallyhouse.functions.days import periods_of
 from tallyhouse.operators.enrich import on_real_days
+from tallyhouse.operators.summaries import merge_summaries, summarize, summary_metrics
 from tallyhouse.operators.trends import fill_calendar
 
-_DISTINCT_COUNTS = {"unique_products": "product_id", "unique_customers": "customer_id"}
-_ADDITIVE = ("revenue", "profit", "margin_sum", "margin_count", "transactions")
-
 
 def period_metrics(sales: DataFrame, grains: Sequence[str] = ("week", "month", "all")) -> DataFrame:
     """One row per ``grain`` and ``period_start`` that has sales on real days."""
-    periods = []
-    for grain in grains:
-        start = period_start(grain, "sale_day")
-        is_last = F.col("next_day").isNull() | (period_start(grain, "next_day") > start)
-        periods.append(
-            F.struct(
-                F.lit(grain).alias("grain"), start.alias("period_start"), is_last.alias("is_last")
-            )
-        )
-    return (
-        _day_summaries(sales, look_ahead=31)
-        .select("*", F.inline(F.array(*periods)))
-        .groupBy("grain", "period_start")
-        .agg(
-            *_measures(F.sum),
-            *(_count(F.sum(F.when(F.col("is_last"), F.col(n)))).alias(n) for n in _DISTINCT_COUNTS),
-        )
-    )
+    days = on_real_days(summarize(sales, ["date"]))
+    periods = merge_summaries(days, periods_of("sale_day", grains))
+    return summary_metrics(periods, ["grain", "period_start"])
 
 
 def trailing_metrics(sales: DataFrame, days: int = 7) -> DataFrame:
     """One row per calendar ``sale_day``, with the measures of the ``days`` days that end on it."""
-    pause = F.coalesce(F.datediff("next_day", "sale_day"), F.lit(days))
-    # Entry k: how many of this day's ids have not been seen again k days later.
-    not_seen_again = [
-        F.array(*(F.sum(F.when(pause > k, F.col(name))) for k in range(days))).alias(name)
-        for name in _DISTINCT_COUNTS
-    ]
-    per_day = (
-        _day_summaries(sales, look_ahead=days)
-        .groupBy("sale_day")
-        .agg(*(F.sum(name).alias(name) for name in _ADDITIVE), *not_seen_again)
-    )
-
-    # These windows see one row per calendar day.
-    calendar = Window.orderBy("sale_day")
-    trailing = calendar.rowsBetween(1 - days, Window.currentRow)
-    return fill_calendar(per_day).select(
-        "sale_day",
-        *_measures(lambda name: F.sum(name).over(trailing)),
-        *(
-            sum(_count(F.lag(name, k).over(calendar)[k]) for k in range(days)).alias(name)
-            for name in _DISTINCT_COUNTS
-        ),
-    )
-
-
-def _day_summaries(sales: DataFrame, look_ahead: int) -> DataFrame:
-    """Per ``sale_day``, a row of additive totals and rows that count ids by their ``next_day``.
-
-    A next day more than ``look_ahead`` days away is given as exactly that far.
-    """
-    dated = on_real_days(sales)
-    totals = dated.groupBy("sale_day").agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("profit").alias("profit"),
-        F.sum("profit_margin").alias("margin_sum"),
-        F.count("profit_margin").alias("margin_count"),
-        F.count("transaction_id").alias("transactions"),
-    )
-
-    # After the distinct, even the busiest id has only one row per calendar day in this window.
-    following = F.lead("sale_day").over(Window.partitionBy("id", "kind").orderBy("sale_day"))
-    horizon = F.date_add("sale_day", look_ahead)
-    visits = (
-        dated.select(
-            "sale_day", F.posexplode(F.array(*_DISTINCT_COUNTS.values())).alias("kind", "id")
-        )
-        .where("id IS NOT NULL")
-        .distinct()
-        .withColumn("next_day", F.when(following > horizon, horizon).otherwise(following))
-        .groupBy("sale_day", "next_day")
-        .agg(*(F.count_if(F.col("kind") == k).alias(n) for k, n in enumerate(_DISTINCT_COUNTS)))
+    ends = [F.struct(F.date_add("sale_day", later).alias("sale_day")) for later in range(days)]
+    windows = merge_summaries(on_real_days(summarize(sales, ["date"])), ends)
+    # From here on there is one row per calendar day. The last few end after the last sale.
+    last_sale_day = F.date_sub(F.max("sale_day").over(Window.partitionBy()), days - 1)
+    return (
+        fill_calendar(summary_metrics(windows, ["sale_day"]))
+        .withColumn("last_sale_day", last_sale_day)
+        .where("sale_day <= last_sale_day")
+        .drop("last_sale_day")
+        .fillna(0, ["transaction_count", "unique_products", "unique_customers"])
     )
-    return totals.unionByName(visits, allowMissingColumns=True)
-
-
-def _measures(total: Callable[[str], Column]) -> list[Column]:
-    return [
-        total("revenue").cast("double").alias("total_revenue"),
-        total("profit").cast("double").alias("total_profit"),
-        F.try_divide(total("margin_sum"), total("margin_count")).alias("avg_profit_margin"),
-        _count(total("transactions")).alias("transaction_count"),
-    ]
-
-
-def _count(value: Column) -> Column:
-    return F.coalesce(value, F.lit(0))

@@ -7,10 +7,18 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField, TimestampType
+from pyspark.sql.types import (
+    DoubleType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StructField,
+    TimestampType,
+)
 
 from tallyhouse.functions.amounts import is_valid_sale, known, rejection_reason
 from tallyhouse.functions.days import day_text, utc_day
+from tallyhouse.functions.id_sets import block_of, members_of_block
 from tallyhouse.functions.measures import sum_or_zero
 from tallyhouse.operators.enrich import having, valid_sales
 from tallyhouse.operators.ordering import ordered_scan
@@ -23,27 +31,70 @@ _HISTORY = "history"
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """One row per column: rows, nulls, NaNs, exact distinct values and range, in one scan.
+    """One row per column: rows, nulls, NaNs, exact distinct values and range.
 
-    The range is given for numbers, and for timestamps in seconds since 1970.
+    Nulls and NaNs are no values. The range is given for numbers, and for timestamps in seconds
+    since 1970.
     """
 
     def profile(field: StructField) -> Column:
-        floating = isinstance(field.dataType, (FloatType, DoubleType))
-        value = known(field.name) if floating else F.col(field.name)
+        value = _value(field)
         has_range = isinstance(field.dataType, (NumericType, TimestampType))
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(field.name)).alias("null_count"),
             (F.count(field.name) - F.count(value)).alias("nan_count"),
-            F.count_distinct(value).alias("distinct_count"),
+            F.lit(0).alias("distinct_count"),
             (F.min(value) if has_range else F.lit(None)).cast("double").alias("min_value"),
             (F.max(value) if has_range else F.lit(None)).cast("double").alias("max_value"),
         )
 
-    profiles = F.array(*map(profile, df.schema))
-    return df.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    return (
+        df.agg(F.array(*map(profile, df.schema)).alias("profiles"))
+        .select(F.posexplode("profiles").alias("position", "profile"))
+        .join(_distinct_counts(df), "position", "left")
+        .select("profile.*", "values")
+        .withColumn("distinct_count", F.coalesce("values", "distinct_count"))
+        .drop("values")
+    )
+
+
+def _distinct_counts(df: DataFrame) -> DataFrame:
+    """The number of ``values`` per column ``position``.
+
+    Several ``count_distinct`` calls would shuffle rows as wide as the table. Here each value goes
+    into the one of three narrow columns that holds its type exactly.
+    """
+
+    def cell(field: StructField) -> Column:
+        value = _value(field)
+        if isinstance(field.dataType, TimestampType):
+            slots = {"whole": F.unix_micros(value)}
+        elif isinstance(field.dataType, IntegralType):
+            slots = {"whole": value}
+        else:
+            slots = {"real" if _is_floating(field) else "text": value}
+        types = {"whole": "long", "real": "double", "text": "string"}
+        return F.struct(*(F.lit(slots.get(s)).cast(kind).alias(s) for s, kind in types.items()))
+
+    return (
+        df.select(F.posexplode(F.array(*map(cell, df.schema))).alias("position", "cell"))
+        .select("position", "cell.*")
+        .dropna(how="all", subset=["whole", "real", "text"])
+        .groupBy("position", block_of("whole"), "real", "text")
+        .agg(F.coalesce(F.bit_count(members_of_block("whole")), F.lit(1)).alias("values"))
+        .groupBy("position")
+        .agg(F.sum("values").alias("values"))
+    )
+
+
+def _is_floating(field: StructField) -> bool:
+    return isinstance(field.dataType, (FloatType, DoubleType))
+
+
+def _value(field: StructField) -> Column:
+    return known(field.name) if _is_floating(field) else F.col(field.name)
 
 
 def daily_quality(transactions: DataFrame) -> DataFrame:
@@ -78,9 +129,8 @@ def id_gaps(df: DataFrame, column: str = "transaction_id") -> DataFrame:
     """
     words = (
         having(df, column)
-        .selectExpr(f"CAST(`{column}` AS BIGINT) AS id")
-        .groupBy(F.expr("id & -64").alias("base"))
-        .agg(F.expr("bit_or(shiftleft(1L, CAST(id & 63 AS INT)))").alias("bits"))
+        .groupBy(block_of(column).alias("base"))
+        .agg(members_of_block(column).alias("bits"))
     )
 
     def highest_id(bits: Column) -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import is_valid_sale
-from tallyhouse.functions.measures import day_measures, product_measures, sum_or_zero
+from tallyhouse.functions.measures import product_measures, sum_or_zero
 from tallyhouse.operators.enrich import enrich, having
+from tallyhouse.operators.summaries import summarize, summary_metrics
 
 # The uncompressed size of a transaction that capacity planning assumes.
 ASSUMED_BYTES_PER_ROW = 1000
@@ -22,13 +23,10 @@ ASSUMED_BYTES_PER_ROW = 1000
 def daily_metrics(sales: DataFrame, by: Sequence[str] = ("date",)) -> DataFrame:
     """Revenue, profit, mean margin, count and exact distinct products and customers per date.
 
-    Dates are compared as exact text, and sales without one form a group of their own.
+    Dates are compared as exact text, and sales without one form a group of their own. The margin
+    is the plain mean of the sales' margins. A sale without an id is summed but not counted.
     """
-    return sales.groupBy(*by).agg(
-        *day_measures(),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-    )
+    return summary_metrics(summarize(sales, by), by)
 
 
 def product_metrics(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import period_start
+from tallyhouse.functions.days import periods_of
 from tallyhouse.functions.measures import day_measures
 from tallyhouse.operators.enrich import having, on_real_days
 
@@ -36,23 +36,20 @@ def approx_daily_metrics(sales: DataFrame) -> DataFrame:
 
 def daily_customer_sketches(sales: DataFrame) -> DataFrame:
     """One ``customer_sketch`` of bounded size per ``sale_day``, to be stored and merged later."""
-    return (
-        on_real_days(having(sales, "customer_id"))
-        .groupBy("sale_day")
+    by_date = (
+        having(sales, "customer_id")
+        .groupBy("date")
         .agg(_distinct_sketch("customer_id").alias("customer_sketch"))
     )
+    return on_real_days(by_date).select("sale_day", "customer_sketch")
 
 
 def period_customers(
     sketches: DataFrame, grains: Sequence[str] = ("day", "week", "month", "all")
 ) -> DataFrame:
     """Estimated distinct customers per period, from the daily sketches alone."""
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), period_start(grain, "sale_day").alias("period_start"))
-        for grain in grains
-    ]
     return (
-        sketches.select(F.inline(F.array(*periods)), "customer_sketch")
+        sketches.select(F.inline(F.array(*periods_of("sale_day", grains))), "customer_sketch")
         .groupBy("grain", "period_start")
         .agg(
             F.count("*").alias("active_days"),

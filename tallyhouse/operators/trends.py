@@ -29,7 +29,8 @@ def fill_calendar(days: DataFrame) -> DataFrame:
 
 def revenue_by_day(sales: DataFrame) -> DataFrame:
     """The ``total_revenue`` of each real ``sale_day`` that has sales."""
-    return on_real_days(sales).groupBy("sale_day").agg(F.sum("revenue").alias("total_revenue"))
+    by_date = sales.groupBy("date").agg(F.sum("revenue").alias("total_revenue"))
+    return on_real_days(by_date).select("sale_day", "total_revenue")
 
 
 def revenue_trend(sales: DataFrame) -> DataFrame:

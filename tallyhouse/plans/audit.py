@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.etl import EXTRACT, METRICS, output_paths
+from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.parquet import STORAGE_ERRORS, describe_error, read_table, verified_count
 
+COMPLETED, NO_DATA = "completed", "no_data"
+
 
 class Audit(NamedTuple):
     """A dataset is missing, unreadable (with the error) or readable (with count and columns)."""
@@ -48,7 +52,7 @@ def audit_dataset(spark: SparkSession, dataset: str, path: str) -> Audit:
 
 def audit_datasets(spark: SparkSession, paths: Mapping[str, str]) -> list[Audit]:
     """Audit every dataset in a mapping from name to path."""
-    return [audit_dataset(spark, dataset, path) for dataset, path in paths.items()]
+    return run_together(spark, [partial(audit_dataset, spark, *named) for named in paths.items()])
 
 
 def audit_table(spark: SparkSession, audits: Iterable[Audit]) -> DataFrame:
@@ -65,7 +69,7 @@ def readiness(audits: Iterable[Audit]) -> Readiness:
     """Sum up audits of the main job's outputs. An output without rows is there all the same."""
     readable = {audit.dataset for audit in audits if audit.readable}
     flags = (METRICS in readable, EXTRACT in readable)
-    return Readiness("completed" if all(flags) else "no_data", *flags)
+    return Readiness(COMPLETED if all(flags) else NO_DATA, *flags)
 
 
 def output_status(spark: SparkSession, output_root: str) -> Readiness:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.enrich import enrich
 from tallyhouse.operators.rollups import daily_metrics, valid_sale_count
 from tallyhouse.plans.etl import METRICS
+from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.parquet import write_table
@@ -52,13 +54,15 @@ def measure_storage(
     spark = transactions.sparkSession
     folder = scratch_folder(spark, "storage-trial")
     datasets = {_RAW: transactions, METRICS: materialize(daily_metrics(enrich(transactions)))}
-    rows = []
-    for dataset, table in datasets.items():
-        record_count = table.count()
-        for codec in (_PLAIN, *codecs):
-            path = files.join(folder, dataset, codec)
-            write_table(table, path, codec)
-            rows.append((dataset, codec, record_count, files.size_in_bytes(spark, path)))
+    record_counts = {dataset: table.count() for dataset, table in datasets.items()}
+
+    def weigh(dataset: str, codec: str) -> tuple[str, str, int, int]:
+        path = files.join(folder, dataset, codec)
+        write_table(datasets[dataset], path, codec)
+        return dataset, codec, record_counts[dataset], files.size_in_bytes(spark, path)
+
+    trials = [partial(weigh, dataset, codec) for dataset in datasets for codec in (_PLAIN, *codecs)]
+    rows = run_together(spark, trials)
 
     def saving(baseline: Column, *alike_in: str) -> Column:
         before = F.max(F.when(baseline, F.col("stored_bytes"))).over(Window.partitionBy(*alike_in))

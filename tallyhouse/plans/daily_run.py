@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,10 +18,11 @@ from tallyhouse.plans.audit import audit_datasets, readiness
 from tallyhouse.plans.capacity import time_valid_sale_count
 from tallyhouse.plans.etl import EXTRACT, METRICS, output_paths, run_etl
 from tallyhouse.schemas import TRANSACTION_COLUMNS, TRANSACTIONS, conform
+from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.batches import rows_of_run, run_dates
 from tallyhouse.sources.literals import literal_table
-from tallyhouse.sources.parquet import store_table, write_folders
+from tallyhouse.sources.parquet import rebalanced, store_table, write_folders
 from tallyhouse.sources.snapshots import dataset_path, publish_snapshot
 
 log = logging.getLogger(__name__)
@@ -56,8 +58,11 @@ def run_day(
     raw_path = files.join(warehouse, "transactions")
     raw = store_table(conform(batch, TRANSACTIONS), raw_path)
     etl = run_etl(spark, raw_path, warehouse, publish_root, run_date)
-    valid = time_valid_sale_count(raw)
-    metrics, extract = audits = audit_datasets(spark, output_paths(warehouse))
+    outputs = output_paths(warehouse)
+    valid, audits = run_together(
+        spark, [partial(time_valid_sale_count, raw), partial(audit_datasets, spark, outputs)]
+    )
+    metrics, extract = audits
     log.info("run %s left %s", run_date, audits)
     return RunReport(
         run_date,
@@ -90,9 +95,13 @@ def backfill_snapshots(batches: DataFrame, publish_root: str) -> list[dt.date]:
     in_column_order = [F.asc_nulls_last(name) for name in TRANSACTION_COLUMNS]
     extracts = top_per_group(sales, ["run_date"], in_column_order, EXTRACT_ROWS, "place")
     outputs = {METRICS: daily_metrics(sales, ["run_date", "date"]), EXTRACT: extracts.drop("place")}
-    for dataset, rows in outputs.items():
-        write_folders(rows, dataset_path(publish_root, dataset), ["run_date"], keep_others=True)
+
+    def publish(dataset: str, rows: DataFrame) -> None:
+        path = dataset_path(publish_root, dataset)
+        write_folders(rebalanced(rows, ["run_date"]), path, ["run_date"], keep_others=True)
         # A run without valid sales gave the write above no rows to replace its snapshot with.
         for run_date in (run.run_date for run in runs if not run.valid_count):
             publish_snapshot(rows.drop("run_date").limit(0), publish_root, dataset, run_date)
+
+    run_together(batches.sparkSession, [partial(publish, *named) for named in outputs.items()])
     return sorted(run.run_date for run in runs)

@@ -23,6 +23,7 @@ from tallyhouse.operators.rollups import daily_metrics
 from tallyhouse.plans.audit import Audit, audit_dataset
 from tallyhouse.plans.etl import METRICS
 from tallyhouse.schemas import DAILY_METRICS, TRANSACTION_COLUMNS
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.literals import empty_table
 from tallyhouse.sources.parquet import write_folders, write_table
@@ -84,7 +85,9 @@ def _replace_days(transactions: DataFrame, store: str, days: Collection[str]) ->
 
 
 def _filed_metrics(transactions: DataFrame) -> DataFrame:
-    return daily_metrics(enrich(transactions)).withColumn("day_folder", day_folder("date"))
+    """One row makes one file, so the rows are dealt out to many tasks however few they are."""
+    metrics = daily_metrics(enrich(transactions)).withColumn("day_folder", day_folder("date"))
+    return metrics.repartition(shuffle_partitions(metrics.sparkSession), "day_folder")
 
 
 def _rows_of_days(transactions: DataFrame, days: Collection[str]) -> DataFrame:

@@ -8,6 +8,7 @@ buckets that a change falls into are read or written.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Iterable
 
@@ -19,7 +20,7 @@ from tallyhouse.operators.enrich import having
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.schemas import TRANSACTIONS, VERSIONED_TRANSACTIONS, conform
 from tallyhouse.sources.batches import rows_of_run, run_dates
-from tallyhouse.sources.parquet import write_folders
+from tallyhouse.sources.parquet import clustered, rebalanced, write_folders
 from tallyhouse.sources.versioned import VersionedTable
 
 ROWS_PER_BUCKET = 100_000_000
@@ -48,7 +49,7 @@ class TransactionStore:
         layout = {"ids_per_bucket": max(1, math.ceil(rows / buckets)), "buckets": 2 * buckets}
         unchanged = conform(history, TRANSACTIONS).withColumn("change_id", F.lit(None).cast("long"))
         part = _part_column(_SETTLED, _bucket_column(**layout))
-        self._table.replace_parts(self._table.parts, unchanged, part, layout=layout)
+        self._table.replace_parts(self._table.parts, unchanged, part, clustered, layout=layout)
 
     def bucket_of_row(self) -> Column:
         """The bucket that a row's ``transaction_id`` falls into."""
@@ -99,16 +100,17 @@ class TransactionStore:
         return {int(bucket) for part_layer, bucket in named if part_layer == layer}
 
 
-def merge_runs(store: TransactionStore, batches: DataFrame, set_aside: str) -> None:
-    """Merge each ``run_date`` in ascending order, then compact.
+def merge_runs(store: TransactionStore, batches: DataFrame, set_aside: str) -> list[dt.date]:
+    """Merge each ``run_date`` in ascending order, and return those dates.
 
     Rows without a transaction id match no sale. They go to ``set_aside``, in one folder per run.
     """
     unnumbered = batches.where("transaction_id IS NULL").distinct()
-    write_folders(unnumbered, set_aside, ["run_date"], keep_others=True)
-    for run_date in run_dates(batches):
+    write_folders(rebalanced(unnumbered, ["run_date"]), set_aside, ["run_date"], keep_others=True)
+    runs = run_dates(batches)
+    for run_date in runs:
         store.merge(rows_of_run(batches, run_date))
-    store.compact()
+    return runs
 
 
 def _bucket_column(ids_per_bucket: int, buckets: int) -> Column:

@@ -91,6 +91,7 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TransactionStore(spark, table)
     store.load(load_history(spark, data_dir))
     merge_runs(store, load_batches(spark, data_dir), set_aside)
+    store.compact()
     return store.read()
 
 

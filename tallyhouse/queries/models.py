@@ -9,7 +9,8 @@ from tallyhouse.functions.days import utc_midnight
 from tallyhouse.models import costs, forecasts, margin_mix, recommendations, repeat_purchase
 from tallyhouse.models.segments import segment_customers
 from tallyhouse.operators.customers import recency_frequency_spend
-from tallyhouse.queries.common import HOLDOUT_START, RUN_DATE, load_sales
+from tallyhouse.operators.enrich import valid_sales
+from tallyhouse.queries.common import HOLDOUT_START, RUN_DATE, load_history, load_sales
 
 
 def mix_adjusted_daily_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_missing_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated cost for each sale that lacks one or is held out."""
-    return costs.estimate_costs_after(load_sales(spark, data_dir), HOLDOUT_START)
+    return costs.estimate_costs_after(valid_sales(load_history(spark, data_dir)), HOLDOUT_START)
 
 
 def predict_repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

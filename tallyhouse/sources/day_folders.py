@@ -20,7 +20,7 @@ from tallyhouse.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
 from tallyhouse.sources import files
 from tallyhouse.sources.batches import run_dates
 from tallyhouse.sources.literals import empty_table
-from tallyhouse.sources.parquet import write_folders
+from tallyhouse.sources.parquet import clustered, write_folders
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def read_day_folders(spark: SparkSession, store: str) -> DataFrame:
 
 def _append(rows: DataFrame, store: str, loads: list[str]) -> None:
     filed = rows.select(*TRANSACTION_COLUMNS, day_folder("date").alias("day_folder"), "load")
-    write_folders(filed, store, _FOLDER_COLUMNS, keep_others=True)
+    write_folders(clustered(filed, _FOLDER_COLUMNS), store, _FOLDER_COLUMNS, keep_others=True)
     for load in loads:
         files.create_text(rows.sparkSession, files.join(store, _MARKERS, load), "")
     log.info("loaded %s into %s", ", ".join(loads), store)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import MissingColumnsError, conform
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.literals import empty_table
 
@@ -21,6 +22,9 @@ log = logging.getLogger(__name__)
 # The ways in which a read or a write reports a bad path, bad files or a bad schema.
 STORAGE_ERRORS = (PySparkException, Py4JJavaError, MissingColumnsError)
 
+_MIN_ROWS_PER_FILE = 250_000
+_MAX_ROWS_PER_TASK = 10_000_000
+
 
 class ReadOutcome(NamedTuple):
     """A table, and why it is empty if its read failed."""
@@ -80,16 +84,34 @@ def write_folders(
 ) -> None:
     """Write Snappy Parquet with one folder per value of the ``by`` columns.
 
-    With ``keep_others``, only the folders that receive rows are replaced. The rebalance gathers
-    a small folder into one file and splits a large one over many tasks.
+    With ``keep_others``, only the folders that receive rows are replaced. Each task writes one
+    file into every folder that it has rows for, so the caller arranges the rows first.
     """
-    (
-        df.hint("rebalance", *by)
-        .write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .parquet(path, mode="overwrite", partitionBy=list(by), compression="snappy")
+    df.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(
+        path, mode="overwrite", partitionBy=list(by), compression="snappy"
     )
 
 
+def rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Arrange a computed result for ``write_folders``; adaptive execution splits large folders."""
+    return df.hint("rebalance", *by)
+
+
+def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Arrange a stored table for ``write_folders``, without a shuffle if it can do without.
+
+    Sales lie roughly in order of time and id, so a task usually meets few folders. A scan of the
+    ``by`` columns tells whether the files would be large enough that way. If not, the rows are cut
+    into equal ranges, which keeps small folders whole and splits a dominant one.
+    """
+    placed = df.withColumn("_task", F.spark_partition_id())
+    pieces, rows = placed.groupBy(*by, "_task").count().agg(F.count("*"), F.sum("count")).first()
+    if not pieces or rows / pieces >= _MIN_ROWS_PER_FILE:
+        return df
+    tasks = max(shuffle_partitions(df.sparkSession), rows // _MAX_ROWS_PER_TASK)
+    return placed.repartitionByRange(tasks, *by, "_task").drop("_task")
+
+
 def describe_error(error: Exception) -> str:
     """One line on what went wrong, without the stack trace."""
     if not isinstance(error, Py4JJavaError):

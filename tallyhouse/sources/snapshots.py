@@ -8,11 +8,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
+from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.parquet import (
     STORAGE_ERRORS,
@@ -72,7 +74,8 @@ def publish_outputs(
     spark: SparkSession, outputs: Mapping[str, str], root: str, run_date: dt.date
 ) -> list[Publication]:
     """Try to publish every stored output, given as a mapping from dataset to path."""
-    return [publish_output(spark, name, path, root, run_date) for name, path in outputs.items()]
+    attempts = [partial(publish_output, spark, *named, root, run_date) for named in outputs.items()]
+    return run_together(spark, attempts)
 
 
 def read_snapshots(spark: SparkSession, root: str, dataset: str, schema: StructType) -> DataFrame:

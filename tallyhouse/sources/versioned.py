@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
 from tallyhouse.sources.literals import empty_table
-from tallyhouse.sources.parquet import write_folders, write_table
+from tallyhouse.sources.parquet import rebalanced, write_folders, write_table
 
 
 class VersionedTable:
@@ -64,12 +64,18 @@ class VersionedTable:
         self._commit({"all": folder}, properties)
 
     def replace_parts(
-        self, parts: Iterable[str], rows: DataFrame, part_of_row: Column, **properties: Any
+        self,
+        parts: Iterable[str],
+        rows: DataFrame,
+        part_of_row: Column,
+        arrange: Callable[[DataFrame, list[str]], DataFrame] = rebalanced,
+        **properties: Any,
     ) -> None:
         """Swap the given parts for ``rows``, which may also open parts that do not exist yet."""
         folder = self._new_folder()
         target = files.join(self._path, folder)
-        write_folders(rows.select(*self._schema.names, part_of_row.alias("part")), target, ["part"])
+        filed = rows.select(*self._schema.names, part_of_row.alias("part"))
+        write_folders(arrange(filed, ["part"]), target, ["part"])
         written = {
             name.removeprefix("part="): files.join(folder, name)
             for name in files.names_in(self._spark, target)

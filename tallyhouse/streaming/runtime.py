@@ -7,6 +7,7 @@ checkpoint and tables; started again on the same root, it carries on where it st
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,6 +24,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def read_stream(
@@ -46,14 +48,15 @@ def start(
     writer = writer.option("checkpointLocation", files.join(root, "checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts. Choices of the caller take precedence.
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        return writer.start()
-    finally:
+    with _STARTING:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
