@@ -17,6 +17,11 @@ def block_of(id_column: str) -> Column:
     return F.expr(f"CAST(`{id_column}` AS BIGINT) & -64")
 
 
+def bit_of(id_column: str) -> Column:
+    """The bitmap that holds only this id."""
+    return F.expr(f"shiftleft(1L, CAST(`{id_column}` & 63 AS INT))")
+
+
 def members_of_block(id_column: str) -> Column:
     """The aggregate in which bit k is set if the block's k-th id occurs; null without ids."""
-    return F.expr(f"bit_or(shiftleft(1L, CAST(`{id_column}` & 63 AS INT)))")
+    return F.bit_or(bit_of(id_column))

@@ -32,8 +32,9 @@ def with_estimated_cost(sales: DataFrame, examples: DataFrame) -> DataFrame:
     by_band = bands.selectExpr("product_id", "price_band", "cost / revenue AS band_ratio")
     by_product = materialize(bands.groupBy("product_id").agg(ratio.alias("product_ratio")))
 
-    rated = join_lookup(sales.select("*", _price_band()), by_product, ["product_id"], "left")
-    rated = join_lookup(rated, by_band, ["product_id", "price_band"], "left")
+    banded = sales.select("*", _price_band())
+    rated = join_lookup(banded, by_product, ["product_id"], "left")
+    rated = join_lookup(rated, by_band, ["product_id", "price_band"], "left", skewed_like=banded)
     best_ratio = F.coalesce("band_ratio", "product_ratio", bands.agg(ratio).scalar())
     estimate = F.when(is_finite("revenue"), F.col("revenue") * best_ratio)
     return rated.select(*sales.columns, F.coalesce(estimate, F.lit(0.0)).alias("estimated_cost"))

@@ -14,6 +14,7 @@ from tallyhouse.operators.trends import revenue_by_day
 from tallyhouse.sources.scratch import materialize
 
 HORIZON_DAYS = 28
+SEASONAL_SWING = 0.15
 
 
 def forecast_daily_revenue(
@@ -62,22 +63,50 @@ def forecast_product_demand(
     """Predicted, previous and actual number of sales per product over ``horizon`` days.
 
     A product's daily rate is an exponentially weighted mean over the time that it has been on
-    sale, taken as one horizon at least. The prediction is the median of a Poisson count at that
-    rate, which is what minimises the absolute error. All of it is one aggregation.
+    sale, taken as one horizon at least. Its best week is first trimmed towards its second best, so
+    that a one-off burst is not forecast to return. The long mean may overrule the last horizon only
+    by as much as chance and the season explain; beyond that, demand has shifted. The prediction is
+    the median of a Poisson count at the resulting rate, which minimises the absolute error.
     """
-    age = F.col("age")
-    decay = 0.5 ** (1 / half_life_days)
-    weighted_sales = F.sum(F.when(age >= 1, F.pow(F.lit(decay), age - 1)))
-    weighted_days = (1 - F.pow(F.lit(decay), F.greatest(F.max(age), F.lit(horizon)))) / (1 - decay)
-    poisson_median = F.floor(horizon * weighted_sales / weighted_days + 1 / 3)
-    return (
+    age, decay = F.col("age"), 0.5 ** (1 / half_life_days)
+    weeks = (
         having(sales, "product_id", "timestamp")
         .withColumn("age", F.datediff(F.lit(cutoff), utc_day("timestamp")))
+        .groupBy("product_id", F.greatest(F.ceil(age / 7), F.lit(0)))
+        .agg(
+            F.max(age).alias("age"),
+            F.count_if(age >= 1).alias("past"),
+            F.count_if(age.between(1, horizon)).alias("previous"),
+            F.count_if(age.between(1 - horizon, 0)).alias("actual"),
+            F.sum(F.when(age >= 1, F.pow(F.lit(decay), age - 1))).alias("weighted"),
+        )
+    )
+
+    best_first = Window.partitionBy("product_id").orderBy(F.desc("past"))
+    all_weeks = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ceiling = _plausible_range(F.nth_value("past", 2).over(all_weeks))[1]
+    kept = F.when(F.max(age).over(all_weeks) > horizon, F.try_divide(ceiling, "past"))
+    kept = F.least(kept, F.lit(1.0)).alias("kept")
+
+    weighted_days = (1 - F.pow(F.lit(decay), F.greatest(F.max(age), F.lit(horizon)))) / (1 - decay)
+    long_mean = horizon * F.sum(F.col("kept") * F.col("weighted")) / weighted_days
+    low, high = _plausible_range(F.sum(F.col("kept") * F.col("previous")))
+    expected = F.least(F.greatest(long_mean, low), high)
+    return (
+        weeks.select("*", kept)
         .groupBy("product_id")
         .agg(
-            F.count_if(age.between(1, horizon)).alias("previous_count"),
-            F.count_if(age.between(1 - horizon, 0)).alias("actual_count"),
-            poisson_median.cast("double").alias("predicted_count"),
+            F.sum("past").alias("past"),
+            F.sum("previous").alias("previous_count"),
+            F.sum("actual").alias("actual_count"),
+            F.floor(expected + 1 / 3).cast("double").alias("predicted_count"),
         )
-        .where("predicted_count IS NOT NULL")
+        .where(F.col("past") > 0)
+        .drop("past")
     )
+
+
+def _plausible_range(count: Column) -> tuple[Column, Column]:
+    """The counts that three Poisson deviations and a seasonal swing could turn this one into."""
+    leeway = 3 * F.sqrt(count + 1) + SEASONAL_SWING * count
+    return count - leeway, count + leeway

@@ -1,15 +1,19 @@
 """Products that are bought in the same checkout, and the groups that such links form.
 
-A basket is the distinct products that one customer bought at one instant. Only pairs that share
-two baskets or more are of interest, which gives an exact way around the quadratic number of pairs
-in a huge basket. Call the largest basket that holds a product its anchor. Two products with the
-same anchor are not paired in it: if they matter they also meet in another basket, and the anchor
-is added to their count there. So the largest basket yields no pairs at all, and another large one
-only those of products that are in a still larger one.
+A basket is the distinct products that one customer bought at one instant. A checkout of up to
+``MAX_ORDINARY_LINES`` lines is paired up in place, which costs a bounded amount per line.
+
+A longer one is never expanded into all its pairs. Only pairs that share two baskets or more are
+of interest, which gives an exact way around that. Call the largest basket that holds a product
+its anchor. Two products with the same anchor are not paired in it: if they matter, they also meet
+in another basket, and the anchor is then added to their count. So the largest basket yields no
+pairs at all, and any other large one only those of products that are in a still larger one.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,38 +22,43 @@ from tallyhouse.operators.enrich import having
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.sources.scratch import materialize
 
-# A basket with more products counts as large: it can be an anchor, and is paired up in tiles.
-TILE_SIZE = 64
+MAX_ORDINARY_LINES = 32
 
 _BASKET = ["customer_id", "timestamp"]
 
 
+class _Baskets(NamedTuple):
+    ordinary: DataFrame
+    large_items: DataFrame
+    products: DataFrame
+    count: DataFrame
+
+
 def products_bought_together(
-    sales: DataFrame, min_shared: int = 2, tile_size: int = TILE_SIZE
+    sales: DataFrame, min_shared: int = 2, max_ordinary_lines: int = MAX_ORDINARY_LINES
 ) -> DataFrame:
     """Each pair with ``min_shared`` baskets or more, and its ``lift`` over pure chance."""
-    items, _, basket_count = _basket_items(sales, tile_size)
-    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b") / basket_count.scalar()
-    pairs = _shared_baskets(items, min_shared, tile_size)
-    return pairs.withColumn("lift", F.col("shared_baskets") / by_chance)
+    baskets = _find_baskets(sales, max_ordinary_lines)
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b") / baskets.count.scalar()
+    return _shared_baskets(baskets, min_shared).withColumn(
+        "lift", F.col("shared_baskets") / by_chance
+    )
 
 
-def product_groups(
-    sales: DataFrame, min_shared: int = 2, one_in: int = 20, tile_size: int = TILE_SIZE
-) -> DataFrame:
+def product_groups(sales: DataFrame, min_shared: int = 2, one_in: int = 20) -> DataFrame:
     """Each product's group, named after its least product id, and the size of that group.
 
     Two products are linked if they share ``min_shared`` baskets, and at least one in ``one_in`` of
     the baskets that hold one or the other. A group is everything that chains of links connect.
     """
-    items, products, _ = _basket_items(sales, tile_size)
+    baskets = _find_baskets(sales, MAX_ORDINARY_LINES)
     shared = F.col("shared_baskets")
-    links = _shared_baskets(items, min_shared, tile_size).where(
+    links = _shared_baskets(baskets, min_shared).where(
         shared * one_in >= F.col("baskets_a") + F.col("baskets_b") - shared
     )
     members = connected_components(links, "product_a", "product_b").toDF("product_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = products.join(members, "product_id", "left").select(
+    grouped = baskets.products.join(members, "product_id", "left").select(
         "product_id", F.coalesce("group_id", "product_id").alias("group_id")
     )
     return join_lookup(grouped, sizes, ["group_id"], "left").select(
@@ -57,63 +66,71 @@ def product_groups(
     )
 
 
-def _basket_items(sales: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The items with their basket's and product's figures, the products, and the basket count."""
+def _find_baskets(sales: DataFrame, max_ordinary_lines: int) -> _Baskets:
+    """Ordinary baskets as arrays, large ones as rows, and each product's baskets and anchor."""
     columns = [*_BASKET, "product_id"]
-    items = materialize(having(sales, *columns).select(*columns).distinct())
-
-    # Large baskets keep a row each; all others are only counted, in a single row.
-    large = F.when(F.col("size") > tile_size, F.struct("size", *_BASKET))
-    census = materialize(
-        items.groupBy(*_BASKET)
-        .agg(F.count("*").alias("size"))
-        .groupBy(large.alias("large"))
-        .agg(F.count("*").alias("baskets"))
+    lines = having(sales, *columns).select(*columns)
+    long_checkouts = materialize(
+        lines.groupBy(*_BASKET)
+        .agg(F.ceil(F.count("*") / max_ordinary_lines).alias("pieces"))
+        .where(F.col("pieces") > 1)
+    )
+    # A long checkout is gathered in pieces of ordinary size; the piece of any other is null.
+    gathered = materialize(
+        join_lookup(lines, long_checkouts, _BASKET, "left")
+        .groupBy(*_BASKET, F.pmod(F.xxhash64("product_id"), "pieces").alias("piece"))
+        .agg(F.collect_set("product_id").alias("products"))
     )
-    sized = join_lookup(items, having(census, "large").select("large.*"), _BASKET, "left")
-
-    counts = items.groupBy("product_id").agg(F.count("*").alias("baskets"))
-    anchors = having(sized, "size").groupBy("product_id").agg(F.max(large).alias("anchor"))
-    products = materialize(
-        counts.join(anchors, "product_id", "left").select(
-            "product_id",
-            "baskets",
-            F.col("anchor.customer_id").alias("anchor_customer"),
-            F.col("anchor.timestamp").alias("anchor_time"),
-        )
+    ordinary, large = gathered.where("piece IS NULL"), gathered.where("piece IS NOT NULL")
+
+    item = F.explode("products").alias("product_id")
+    sizes = materialize(large.groupBy(*_BASKET).agg(F.sum(F.size("products")).alias("size")))
+    tiles = F.ceil(F.col("size") / max_ordinary_lines).alias("tiles")
+    large_items = join_lookup(large, sizes, _BASKET).select(*_BASKET, "size", tiles, item)
+
+    counts = gathered.select(item).groupBy("product_id").agg(F.count("*").alias("baskets"))
+    largest = F.max(F.struct("size", *_BASKET))
+    anchors = large_items.groupBy("product_id").agg(
+        largest["customer_id"].alias("anchor_customer"), largest["timestamp"].alias("anchor_time")
     )
-    return join_lookup(sized, products, ["product_id"]), products, census.agg(F.sum("baskets"))
+    products = materialize(counts.join(anchors, "product_id", "left"))
+    count = ordinary.select(*_BASKET).union(sizes.select(*_BASKET)).agg(F.count("*"))
+    return _Baskets(ordinary, large_items, products, count)
 
 
-def _shared_baskets(items: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
+def _shared_baskets(baskets: _Baskets, min_shared: int) -> DataFrame:
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
-    tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
-    candidates = items.where(F.col("baskets") >= min_shared).select(
-        *_BASKET,
-        F.struct("product_id", "baskets").alias("product"),
-        F.struct("anchor_customer", "anchor_time").alias("anchor"),
-        F.expr("customer_id <=> anchor_customer AND timestamp <=> anchor_time").alias("in_anchor"),
-        tiles.alias("tiles"),
+    pairs = counted = materialize(
+        baskets.ordinary.select("products", F.explode("products").alias("product_a"))
+        .select("product_a", F.explode("products").alias("product_b"))
+        .where("product_a < product_b")
+        .union(_pairs_outside_anchors(baskets))
+        .groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("meetings"))
+    )
+    for side in "ab":
+        names = (f"{name}_{side}" for name in ("product", "baskets", "anchor", "anchor_time"))
+        products = baskets.products.toDF(*names)
+        pairs = join_lookup(pairs, products, [f"product_{side}"], skewed_like=counted)
+    same_anchor = F.expr("IF(anchor_a = anchor_b AND anchor_time_a = anchor_time_b, 1, 0)")
+    shared = (F.col("meetings") + same_anchor).alias("shared_baskets")
+    return pairs.select("product_a", "product_b", shared, "baskets_a", "baskets_b").where(
+        F.col("shared_baskets") >= min_shared
+    )
+
+
+def _pairs_outside_anchors(baskets: _Baskets) -> DataFrame:
+    """Each item lies in one tile of its basket; those not in their anchor visit all its tiles."""
+    items = join_lookup(baskets.large_items, baskets.products, ["product_id"]).withColumn(
+        "in_anchor", F.expr("customer_id = anchor_customer AND timestamp = anchor_time")
     )
-    # Every item lies in one tile of its basket. Those outside their anchor visit all its tiles.
-    hosts = candidates.withColumn("tile", F.pmod(F.xxhash64("product.product_id"), "tiles"))
-    guests = candidates.where(~F.col("in_anchor")).select(
-        *_BASKET,
-        F.explode(F.expr("sequence(0L, tiles - 1)")).alias("tile"),
-        F.col("product").alias("guest"),
-        F.col("anchor").alias("guest_anchor"),
+    hosts = items.withColumn("tile", F.pmod(F.xxhash64("product_id"), "tiles"))
+    guests = items.where("NOT in_anchor").selectExpr(
+        *_BASKET, "explode(sequence(0L, tiles - 1)) AS tile", "product_id AS guest"
     )
-    low, high = F.least("guest", "product"), F.greatest("guest", "product")
-    same_anchor = F.expr("anchor.anchor_time IS NOT NULL AND anchor = guest_anchor").cast("int")
     return (
         hosts.join(guests, [*_BASKET, "tile"])
-        .where("in_anchor OR guest.product_id < product.product_id")
-        .groupBy(low["product_id"].alias("product_a"), high["product_id"].alias("product_b"))
-        .agg(
-            (F.count("*") + F.max(same_anchor)).alias("shared_baskets"),
-            F.max(low["baskets"]).alias("baskets_a"),
-            F.max(high["baskets"]).alias("baskets_b"),
-        )
-        .where(F.col("shared_baskets") >= min_shared)
+        .where("in_anchor OR guest < product_id")
+        .select(F.least("guest", "product_id"), F.greatest("guest", "product_id"))
     )

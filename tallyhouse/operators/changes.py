@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.enrich import having
+from tallyhouse.functions.days import UNKNOWN_DAY, day_folder, real_day
+from tallyhouse.functions.measures import sum_or_zero
+from tallyhouse.operators.enrich import enrich, having, valid_sales
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.rollups import daily_metrics
+from tallyhouse.operators.summaries import id_bitmaps
 from tallyhouse.schemas import TRANSACTION_COLUMNS, VERSIONED_TRANSACTIONS
 from tallyhouse.sources.scratch import materialize
 
@@ -43,6 +49,26 @@ def deduplicate(transactions: DataFrame) -> DataFrame:
     )
 
 
+def overstatement(transactions: DataFrame) -> DataFrame:
+    """Per date, the valid sales and revenue as reported, and as left after ``deduplicate``."""
+    both = valid_sales(
+        transactions.withColumn("kept", F.lit(False)).unionByName(
+            deduplicate(transactions).withColumn("kept", F.lit(True))
+        )
+    )
+    kept, revenue = F.col("kept"), F.col("revenue")
+    return (
+        both.groupBy("date")
+        .agg(
+            F.count_if(~kept).alias("reported_count"),
+            F.count_if(kept).alias("deduplicated_count"),
+            sum_or_zero(F.when(~kept, revenue)).alias("reported_revenue"),
+            sum_or_zero(F.when(kept, revenue)).alias("deduplicated_revenue"),
+        )
+        .withColumn("overstated_revenue", F.expr("reported_revenue - deduplicated_revenue"))
+    )
+
+
 def newest_versions(changes: DataFrame) -> DataFrame:
     """Per transaction id, the row with the greatest ``change_id``. Rows without an id drop out."""
     values = VERSIONED_TRANSACTIONS.names[1:]
@@ -65,6 +91,46 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     return replace_versions(history, materialize(newest_versions(changes)))
 
 
+def changed_days(history: DataFrame, changes: DataFrame) -> tuple[list[str], DataFrame]:
+    """The day folders that ``changes`` touch, and all transactions of those days afterwards.
+
+    A change touches the day of its new version and the days of all rows that it replaces. Those
+    are found by comparing id bitmaps, so no row of an untouched day is ever shuffled.
+    """
+    newest = materialize(newest_versions(changes))
+    changed_ids = id_bitmaps(newest, "transaction_id").withColumnRenamed("members", "changed")
+    losing_rows = (
+        id_bitmaps(history, "transaction_id", by=["date"])
+        .join(changed_ids, "block")
+        .where("members & changed != 0")
+    )
+    days = day_folders_of(losing_rows.select("date").union(newest.select("date")))
+    return days, replace_versions(rows_of_days(history, days), newest)
+
+
+def day_folders_of(df: DataFrame) -> list[str]:
+    """The sorted day folders of the rows: at most one per calendar day, whatever the texts are."""
+    return sorted(row[0] for row in df.select(day_folder("date")).distinct().collect())
+
+
+def rows_of_days(transactions: DataFrame, days: Collection[str]) -> DataFrame:
+    """The rows of some day folders. The scan skips others by folder if it can, or by row group."""
+    if "day_folder" in transactions.columns:
+        wanted = F.col("day_folder").isin(list(days))
+    else:
+        wanted = F.col("date").isin(list(days))
+        if UNKNOWN_DAY in days:
+            wanted |= real_day("date").isNull()
+    return transactions.where(wanted).select(*TRANSACTION_COLUMNS)
+
+
+def corrected_daily_metrics(daily: DataFrame, history: DataFrame, changes: DataFrame) -> DataFrame:
+    """``daily``, the rollup of ``history``, with the days that ``changes`` touch recomputed."""
+    days, transactions = changed_days(history, changes)
+    untouched = daily.where(~day_folder("date").isin(days))
+    return untouched.unionByName(daily_metrics(enrich(transactions)))
+
+
 def restatements(
     old: DataFrame, new: DataFrame, tolerance: float = RESTATEMENT_TOLERANCE
 ) -> DataFrame:

@@ -29,30 +29,37 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a lookup with at most a few rows per key, however skewed the facts are.
 
     A lookup that is measured to be small is broadcast. Otherwise the facts of each hot key are
     spread over as many tasks as their share calls for, and only those keys' lookup rows are
-    copied. Either way one side is read twice, so pass stored or materialized tables. The key
-    columns must have the same types on both sides.
+    copied. Measuring reads the lookup an extra time, so it should be stored or materialized.
+    Finding hot keys reads the facts' keys, or those of ``skewed_like``, a cheaper table with much
+    the same keys. The key columns must have the same types on both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unmatched lookup rows cannot be kept: {how}")
+    if any(facts.schema[name].dataType != lookup.schema[name].dataType for name in on):
+        raise TypeError(f"the key columns {list(on)} differ in type between the two sides")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(facts, lookup, on, how)
+    return _salted_join(facts, lookup, on, how, facts if skewed_like is None else skewed_like)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    if facts.select(*on).dtypes != lookup.select(*on).dtypes:
-        raise TypeError(f"the key columns {list(on)} differ in type between the two sides")
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, skewed_like: DataFrame
+) -> DataFrame:
     pieces = 4 * shuffle_partitions(facts.sparkSession)
     # Hashing gives a null key a value too: it matches nothing, but it can still be hot.
     key = F.xxhash64(*on)
     hot_keys = materialize(
-        frequent_keys(facts, {"key": key}, max(1 / pieces, _SMALLEST_HOT_SHARE)).select(
+        frequent_keys(skewed_like, {"key": key}, max(1 / pieces, _SMALLEST_HOT_SHARE)).select(
             F.col("key_id").alias("_hot_key"),
             F.ceil(F.col("estimated_count") / F.col("key_rows") * pieces).alias("_salts"),
         )

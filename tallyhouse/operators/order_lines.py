@@ -21,7 +21,8 @@ def transactions_from_order_lines(
     lines = lines.select("l_orderkey", "l_partkey", "l_quantity", "l_extendedprice", "l_discount")
     is_instant = dict(orders.dtypes)["o_orderdate"] == "timestamp"
     order_day = utc_day("o_orderdate") if is_instant else F.col("o_orderdate").cast("date")
-    return join_lookup(join_lookup(lines, prices, ["l_partkey"]), buyers, ["l_orderkey"]).select(
+    priced = join_lookup(lines, prices, ["l_partkey"])
+    return join_lookup(priced, buyers, ["l_orderkey"], skewed_like=lines).select(
         F.col("l_orderkey").alias("transaction_id"),
         F.col("l_partkey").alias("product_id"),
         F.col("o_custkey").alias("customer_id"),

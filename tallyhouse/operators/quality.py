@@ -18,10 +18,11 @@ from pyspark.sql.types import (
 
 from tallyhouse.functions.amounts import is_valid_sale, known, rejection_reason
 from tallyhouse.functions.days import day_text, utc_day
-from tallyhouse.functions.id_sets import block_of, members_of_block
+from tallyhouse.functions.id_sets import bit_of, block_of, members_of_block
 from tallyhouse.functions.measures import sum_or_zero
 from tallyhouse.operators.enrich import having, valid_sales
 from tallyhouse.operators.ordering import ordered_scan
+from tallyhouse.operators.summaries import id_bitmaps
 from tallyhouse.schemas import TRANSACTION_COLUMNS
 
 # The relative error within which two grand totals count as equal.
@@ -124,27 +125,22 @@ def daily_quality(transactions: DataFrame) -> DataFrame:
 def id_gaps(df: DataFrame, column: str = "transaction_id") -> DataFrame:
     """The runs of numbers between the least and the greatest id that no row has.
 
-    Ids are packed into 64-bit words, one bit each, before the shuffle; for consecutive ids that
-    makes it 64 times smaller. A gap ends below each set bit whose lower neighbour is clear.
+    The ids are shuffled and sorted as bitmaps. A gap ends below each set bit whose lower neighbour
+    is clear, and begins after the highest id before that, which may lie in an earlier block.
     """
-    words = (
-        having(df, column)
-        .groupBy(block_of(column).alias("base"))
-        .agg(members_of_block(column).alias("bits"))
-    )
 
-    def highest_id(bits: Column) -> Column:
-        return F.when(bits != 0, F.col("base") + (F.length(F.bin(bits)) - 1))
+    def highest_id(members: str) -> Column:
+        return F.expr(f"IF(({members}) != 0, block + (length(bin({members})) - 1), NULL)")
 
-    scanned = ordered_scan(words, ["base"], previous={"last_before": highest_id(F.col("bits"))})
+    blocks = ordered_scan(id_bitmaps(df, column), ["block"], previous={"last": highest_id("members")})
     run_starts = (
-        scanned.where("bits != -1 OR last_before + 1 != base")
+        blocks.where("members != -1 OR last + 1 != block")
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
-        .where("bit_get(bits & ~shiftleft(bits, 1), bit) = 1")
+        .where("bit_get(members & ~shiftleft(members, 1), bit) = 1")
     )
-    id_before = F.coalesce(highest_id(F.expr("bits & ~shiftleft(-1L, bit)")), "last_before")
+    id_before = F.coalesce(highest_id("members & ~shiftleft(-1L, bit)"), "last")
     return (
-        run_starts.select((id_before + 1).alias("first_missing"), F.expr("base + bit AS next_id"))
+        run_starts.select((id_before + 1).alias("first_missing"), F.expr("block + bit AS next_id"))
         .where("first_missing < next_id")
         .select(
             "first_missing",
@@ -199,17 +195,18 @@ def batch_lateness(batches: DataFrame, history: DataFrame) -> DataFrame:
         (F.datediff("run_date", utc_day("timestamp")) - 1).alias("days_late"),
         F.when(is_valid_sale(), F.col("revenue")).alias("revenue"),
     ).distinct()
-    # Both sides shrink to a few rows per id first, so a much-repeated id cannot skew the join.
+    # The history shrinks to bitmaps and the changes to a few rows per id, so no key can be hot.
     per_id = changes.groupBy("run_date", "days_late", "transaction_id").agg(
         F.count("*").alias("changes"), F.sum("revenue").alias("revenue")
     )
-    known_ids = history.select("transaction_id", F.lit(True).alias("is_known")).distinct()
+    is_known = F.col("members").bitwiseAND(bit_of("transaction_id")) != 0
     return (
-        per_id.join(known_ids, "transaction_id", "left")
+        per_id.withColumn("block", block_of("transaction_id"))
+        .join(id_bitmaps(history, "transaction_id"), "block", "left")
         .groupBy("run_date", "days_late")
         .agg(
             F.sum("changes").alias("change_count"),
-            F.sum(F.when(F.col("is_known"), F.col("changes")).otherwise(0)).alias("known_count"),
+            F.sum(F.when(is_known, F.col("changes")).otherwise(0)).alias("known_count"),
             sum_or_zero("revenue").alias("total_revenue"),
         )
     )

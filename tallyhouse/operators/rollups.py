@@ -48,6 +48,23 @@ def customer_metrics(sales: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue(transactions: DataFrame) -> DataFrame:
+    """Per date, the revenue of the valid sales less the refunds, which the daily metrics omit."""
+    is_refund = F.col("revenue") < 0
+    gross, refunded = F.col("gross_revenue"), F.col("refunded_revenue")
+    return (
+        transactions.where(is_valid_sale() | is_refund)
+        .groupBy("date")
+        .agg(
+            sum_or_zero(F.when(~is_refund, F.col("revenue"))).alias("gross_revenue"),
+            F.count_if(is_refund).alias("refund_count"),
+            sum_or_zero(F.when(is_refund, -F.col("revenue"))).alias("refunded_revenue"),
+        )
+        .withColumn("net_revenue", gross - refunded)
+        .withColumn("refund_share", F.try_divide(refunded, gross))
+    )
+
+
 def load_totals(transactions: DataFrame, by: str) -> DataFrame:
     """Rows, valid sales and their revenue per value of ``by``: the control totals of a load."""
     return transactions.groupBy(by).agg(

@@ -14,11 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.id_sets import block_of, members_of_block
+from tallyhouse.operators.enrich import having
 
 _PRODUCT, _CUSTOMER = 0, 1
 _ADDITIVE = ("revenue", "profit", "margin_sum", "margin_count", "transactions")
 
 
+def id_bitmaps(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """The set of non-null ids of each group, as rows of ``block`` and ``members``."""
+    return (
+        having(df, column)
+        .groupBy(*by, block_of(column).alias("block"))
+        .agg(members_of_block(column).alias("members"))
+    )
+
+
 def summarize(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     """The summary of the enriched sales of each group."""
 

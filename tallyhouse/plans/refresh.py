@@ -13,16 +13,14 @@ from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import UNKNOWN_DAY, day_folder, real_day
-from tallyhouse.operators.changes import newest_versions, replace_versions
+from tallyhouse.functions.days import UNKNOWN_DAY, day_folder
+from tallyhouse.operators.changes import changed_days, day_folders_of, rows_of_days
 from tallyhouse.operators.enrich import enrich
-from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.rollups import daily_metrics
 from tallyhouse.plans.audit import Audit, audit_dataset
 from tallyhouse.plans.etl import METRICS
-from tallyhouse.schemas import DAILY_METRICS, TRANSACTION_COLUMNS
+from tallyhouse.schemas import DAILY_METRICS
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.literals import empty_table
@@ -52,32 +50,23 @@ def refresh_days(transactions: DataFrame, store: str, days: Collection[str]) ->
     for day in set(days) - {UNKNOWN_DAY}:
         if dt.date.fromisoformat(day).isoformat() != day:
             raise ValueError(f"not a yyyy-MM-dd day: {day!r}")
-    return _replace_days(_rows_of_days(transactions, days), store, days)
+    return _replace_days(rows_of_days(transactions, days), store, days)
 
 
 def refresh_changed_days(history: DataFrame, changes: DataFrame, store: str) -> Refresh:
     """Bring a store made from ``history`` up to date with all ``changes`` delivered since.
 
-    A change touches the day of its new version and the days of all rows that it replaces. The
-    store is not an input of the computation, so a stopped or repeated refresh does no harm.
+    The store is not an input of the computation, so a stopped or repeated refresh does no harm.
     """
-    newest = materialize(newest_versions(changes))
-    replaced = join_lookup(
-        history.select("transaction_id", "date"),
-        newest.select("transaction_id"),
-        ["transaction_id"],
-        "left_semi",
-    )
-    dates = replaced.select("date").union(newest.select("date"))
-    days = _distinct_days(dates.withColumn("day_folder", day_folder("date")))
-    return _replace_days(replace_versions(_rows_of_days(history, days), newest), store, days)
+    days, transactions = changed_days(history, changes)
+    return _replace_days(transactions, store, days)
 
 
 def _replace_days(transactions: DataFrame, store: str, days: Collection[str]) -> Refresh:
     spark = transactions.sparkSession
     metrics = materialize(_filed_metrics(transactions))
     write_folders(metrics, store, ["day_folder"], keep_others=True)
-    for day in set(days) - _distinct_days(metrics):
+    for day in set(days).difference(day_folders_of(metrics)):
         _write_empty_day(spark, store, day)
     audit = audit_dataset(spark, METRICS, store)
     log.info("refreshed %d days: %s", len(days), audit)
@@ -90,22 +79,6 @@ def _filed_metrics(transactions: DataFrame) -> DataFrame:
     return metrics.repartition(shuffle_partitions(metrics.sparkSession), "day_folder")
 
 
-def _rows_of_days(transactions: DataFrame, days: Collection[str]) -> DataFrame:
-    """Filter so that the scan skips other days: by folder if it can, else by row group."""
-    if "day_folder" in transactions.columns:
-        wanted = F.col("day_folder").isin(list(days))
-    else:
-        wanted = F.col("date").isin(list(days))
-        if UNKNOWN_DAY in days:
-            wanted |= real_day("date").isNull()
-    return transactions.where(wanted).select(*TRANSACTION_COLUMNS)
-
-
-def _distinct_days(filed: DataFrame) -> set[str]:
-    """At most one name per calendar day, whatever the date texts are."""
-    return {row.day_folder for row in filed.select("day_folder").distinct().collect()}
-
-
 def _write_empty_day(spark: SparkSession, store: str, day: str) -> None:
     """A write by folder passes over a day without rows, which would keep its old figures."""
     write_table(empty_table(spark, DAILY_METRICS), files.join(store, f"day_folder={day}"))

@@ -81,10 +81,12 @@ class TransactionStore:
 
         settled = self._table.read(_part_names(_SETTLED, wanted & waiting))
         pending = self._table.read(_part_names(_PENDING, wanted))
-        key = ["transaction_id"]
-        untouched = join_lookup(settled, pending.select(*key), key, "left_anti")
-        rivals = join_lookup(having(settled, "change_id"), pending.select(*key), key, "left_semi")
-        return quiet.unionByName(untouched).unionByName(newest_versions(pending.unionByName(rivals)))
+        changed_ids = pending.select("transaction_id")
+        untouched = join_lookup(settled, changed_ids, ["transaction_id"], "left_anti")
+        # A settled version can be newer than a pending one. Its id occurs only once.
+        rivals = having(settled, "change_id").join(changed_ids, "transaction_id", "left_semi")
+        winners = newest_versions(pending.unionByName(rivals))
+        return quiet.unionByName(untouched).unionByName(winners)
 
     def compact(self) -> None:
         """Fold the merged versions into the settled rows, so that reading needs no join."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import customers, rollups
+from tallyhouse.operators import customers, rollups, sessions
 from tallyhouse.queries.common import (
     DATED_SALES_SQL,
     PRODUCT_MEASURES_SQL,
@@ -105,3 +105,26 @@ PURCHASE_HISTORY_SQL = f"""
 def customer_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every checkout, numbered within its customer's history."""
     return customers.purchase_history(load_sales(spark, data_dir))
+
+
+SESSIONS_SQL = f"""
+    WITH paused AS (
+        SELECT customer_id, timestamp, revenue,
+               epoch_us(timestamp) - lag(epoch_us(timestamp))
+                   OVER (PARTITION BY customer_id ORDER BY timestamp) AS pause
+        FROM {_TIMED_SALES_SQL}
+    ),
+    numbered AS (
+        SELECT *, count(*) FILTER (pause > 1800000000)
+                      OVER (PARTITION BY customer_id ORDER BY timestamp) AS session
+        FROM paused
+    )
+    SELECT customer_id, min(timestamp) AS first_sale, max(timestamp) AS last_sale,
+           count(*) AS line_count, sum(CAST(revenue AS DOUBLE)) AS total_revenue
+    FROM numbered GROUP BY customer_id, session
+"""
+
+
+def customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's shopping sessions, which end after thirty quiet minutes."""
+    return sessions.customer_sessions(load_sales(spark, data_dir))

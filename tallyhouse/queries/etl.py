@@ -47,6 +47,26 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(load_history(spark, data_dir), RUN_DATE)
 
 
+def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics straight from the raw table, without storing anything."""
+    return rollups.daily_metrics(load_sales(spark, data_dir))
+
+
+NET_REVENUE_SQL = """
+    SELECT date, sum(greatest(CAST(revenue AS DOUBLE), 0)) AS gross_revenue,
+           count(*) FILTER (revenue < 0) AS refund_count,
+           sum(greatest(-CAST(revenue AS DOUBLE), 0)) AS refunded_revenue,
+           sum(CAST(revenue AS DOUBLE)) AS net_revenue,
+           refunded_revenue / nullif(gross_revenue, 0) AS refund_share
+    FROM raw_transactions WHERE revenue != 0 AND NOT isnan(revenue) GROUP BY date
+"""
+
+
+def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's revenue before and after refunds."""
+    return rollups.net_revenue(load_history(spark, data_dir))
+
+
 def etl_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole main job, publishing included, and return the stored daily metrics."""
     outputs, published = new_paths(spark, "outputs", "published")

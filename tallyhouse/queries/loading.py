@@ -6,12 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.changes import apply_changes, restatements
+from tallyhouse.operators.changes import corrected_daily_metrics, restatements
 from tallyhouse.operators.enrich import enrich
 from tallyhouse.operators.rollups import daily_metrics, load_totals
 from tallyhouse.plans import refresh
 from tallyhouse.plans.daily_run import backfill_snapshots
-from tallyhouse.plans.etl import METRICS
+from tallyhouse.plans.etl import METRICS, output_paths, run_etl
 from tallyhouse.plans.intake import ingest_feed
 from tallyhouse.plans.upsert import TransactionStore, merge_runs
 from tallyhouse.queries.common import (
@@ -66,14 +66,13 @@ def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the snapshots from before and after the batches disagree."""
     (root,) = new_paths(spark, "published")
 
-    def published(transactions: DataFrame, run_date: dt.date) -> DataFrame:
-        metrics = daily_metrics(enrich(transactions))
+    def published(metrics: DataFrame, run_date: dt.date) -> DataFrame:
         return read_table(spark, snapshots.publish_snapshot(metrics, root, METRICS, run_date))
 
-    history = load_history(spark, data_dir)
-    corrected = apply_changes(history, load_batches(spark, data_dir))
-    week_later = RUN_DATE + dt.timedelta(weeks=1)
-    return restatements(published(history, RUN_DATE), published(corrected, week_later))
+    history, batches = load_history(spark, data_dir), load_batches(spark, data_dir)
+    old = published(daily_metrics(enrich(history)), RUN_DATE)
+    new = published(corrected_daily_metrics(old, history, batches), RUN_DATE + dt.timedelta(days=7))
+    return restatements(old, new)
 
 
 def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +120,11 @@ def ingest_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = load_table(spark, data_dir, "transaction_feed")
     checked = ingest_feed(messages, *new_paths(spark, "transactions", "quarantine"))
     return checked.select("message_id", "status", *TRANSACTION_COLUMNS)
+
+
+def feed_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw messages to stored daily metrics: ingest the feed, then run the main job on it."""
+    transactions, quarantine, outputs = new_paths(spark, "transactions", "quarantine", "outputs")
+    ingest_feed(load_table(spark, data_dir, "transaction_feed"), transactions, quarantine)
+    run_etl(spark, transactions, outputs)
+    return read_table(spark, output_paths(outputs)[METRICS])

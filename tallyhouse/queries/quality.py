@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import quality, rollups
-from tallyhouse.operators.changes import deduplicate
+from tallyhouse.operators.changes import deduplicate, overstatement
 from tallyhouse.plans import intake
 from tallyhouse.queries.common import (
     DAILY_METRICS_SQL,
@@ -96,6 +96,23 @@ def deduplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate(load_history(spark, data_dir))
 
 
+OVERSTATEMENT_SQL = f"""
+    SELECT date, count(reported) AS reported_count, count(kept) AS deduplicated_count,
+           coalesce(sum(CAST(reported AS DOUBLE)), 0) AS reported_revenue,
+           coalesce(sum(CAST(kept AS DOUBLE)), 0) AS deduplicated_revenue,
+           reported_revenue - deduplicated_revenue AS overstated_revenue
+    FROM (SELECT date, revenue AS reported FROM raw_transactions WHERE {IS_VALID_SQL}
+          UNION ALL BY NAME
+          SELECT date, revenue AS kept FROM ({DEDUPLICATED_SQL}) WHERE {IS_VALID_SQL})
+    GROUP BY date
+"""
+
+
+def duplicate_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much repeated and re-sent rows inflate each date's sales and revenue."""
+    return overstatement(load_history(spark, data_dir))
+
+
 RECONCILIATION_SQL = f"""
     WITH totals AS (
         SELECT dataset, count(parts.dataset) AS record_count,

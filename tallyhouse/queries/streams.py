@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.queries.common import (
     CURRENT_DAILY_METRICS_SQL,
     IS_VALID_SQL,
-    SALES_SQL,
     TRANSACTION_COLUMNS_SQL,
     UTC_TIME_SQL,
     enriched_sql,
@@ -92,26 +91,8 @@ def stream_corrected_daily_totals(spark: SparkSession, data_dir: str) -> DataFra
     return corrections.read_corrected_totals(spark, root)
 
 
-SESSIONS_SQL = f"""
-    WITH paused AS (
-        SELECT customer_id, timestamp, revenue,
-               epoch_us(timestamp) - lag(epoch_us(timestamp))
-                   OVER (PARTITION BY customer_id ORDER BY timestamp) AS pause
-        FROM {SALES_SQL} WHERE customer_id IS NOT NULL AND timestamp IS NOT NULL
-    ),
-    numbered AS (
-        SELECT *, count(*) FILTER (pause > 1800000000)
-                      OVER (PARTITION BY customer_id ORDER BY timestamp) AS session
-        FROM paused
-    )
-    SELECT customer_id, min(timestamp) AS first_sale, max(timestamp) AS last_sale,
-           count(*) AS line_count, sum(CAST(revenue AS DOUBLE)) AS total_revenue
-    FROM numbered GROUP BY customer_id, session
-"""
-
-
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's shopping sessions, which end after thirty quiet minutes."""
+    """The shopping sessions as the stream keeps them."""
     root = scratch_folder(spark, "stream")
     sessions.start_sessions(_stream(spark, data_dir), root).awaitTermination()
     return sessions.read_sessions(spark, root)

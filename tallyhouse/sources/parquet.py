@@ -22,7 +22,8 @@ log = logging.getLogger(__name__)
 # The ways in which a read or a write reports a bad path, bad files or a bad schema.
 STORAGE_ERRORS = (PySparkException, Py4JJavaError, MissingColumnsError)
 
-_MIN_ROWS_PER_FILE = 250_000
+_FEW_FILES_PER_TASK = 12
+_LARGE_FILE_ROWS = 250_000
 _MAX_ROWS_PER_TASK = 10_000_000
 
 
@@ -101,15 +102,18 @@ def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Arrange a stored table for ``write_folders``, without a shuffle if it can do without.
 
     Sales lie roughly in order of time and id, so a task usually meets few folders. A scan of the
-    ``by`` columns tells whether the files would be large enough that way. If not, the rows are cut
-    into equal ranges, which keeps small folders whole and splits a dominant one.
+    ``by`` columns tells whether the tasks would write few or large files as they are. If not, the
+    rows are cut into equal ranges, which keeps small folders whole and splits a dominant one.
     """
     placed = df.withColumn("_task", F.spark_partition_id())
-    pieces, rows = placed.groupBy(*by, "_task").count().agg(F.count("*"), F.sum("count")).first()
-    if not pieces or rows / pieces >= _MIN_ROWS_PER_FILE:
+    pieces = placed.groupBy(*by, "_task").count()
+    rows, file_count, tasks = pieces.agg(
+        F.sum("count"), F.count("*"), F.approx_count_distinct("_task")
+    ).first()
+    if file_count <= _FEW_FILES_PER_TASK * tasks or rows / file_count >= _LARGE_FILE_ROWS:
         return df
-    tasks = max(shuffle_partitions(df.sparkSession), rows // _MAX_ROWS_PER_TASK)
-    return placed.repartitionByRange(tasks, *by, "_task").drop("_task")
+    ranges = max(shuffle_partitions(df.sparkSession), rows // _MAX_ROWS_PER_TASK)
+    return placed.repartitionByRange(ranges, *by, "_task").drop("_task")
 
 
 def describe_error(error: Exception) -> str:

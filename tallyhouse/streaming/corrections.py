@@ -34,19 +34,31 @@ def start_corrected_totals(
 ) -> StreamingQuery:
     """Start from ``history``, which is read on the first start only, and follow ``changes``."""
     spark = history.sparkSession
-    store = current_versions(spark, root)
-    if not store.is_loaded:
-        store.load(history)
-    if not _daily_table(spark, root).version:
-        _recount(spark, root, store)
+    store, daily = current_versions(spark, root), _daily_table(spark, root)
+    by_bucket = VersionedTable(spark, files.join(root, "bucket_totals"), _TOTALS)
+
+    def recount(buckets: Sequence[int] | None = None) -> None:
+        fresh = (
+            enrich(store.read(buckets))
+            .groupBy(store.bucket_of_row().alias("bucket"), "date")
+            .agg(*day_measures())
+        )
+        replaced = by_bucket.parts if buckets is None else map(str, buckets)
+        by_bucket.replace_parts(replaced, fresh, F.col("bucket"))
+        totals = by_bucket.read()
+        sums = [F.sum(name).alias(name) for name in totals.drop("date").columns]
+        daily.replace_all(totals.groupBy("date").agg(*sums))
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        store = current_versions(batch.sparkSession, root)
         if buckets := store.merge(batch):
-            _recount(batch.sparkSession, root, store, buckets)
+            recount(buckets)
         if (batch_id + 1) % batches_per_compaction == 0:
             store.compact()
 
+    if not store.is_loaded:
+        store.load(history)
+    if not daily.version:
+        recount()
     return start(spark, changes.writeStream.foreachBatch(correct), root, every)
 
 
@@ -60,21 +72,5 @@ def read_corrected_totals(spark: SparkSession, root: str) -> DataFrame:
     return _daily_table(spark, root).read()
 
 
-def _recount(
-    spark: SparkSession, root: str, store: TransactionStore, buckets: Sequence[int] | None = None
-) -> None:
-    by_bucket = VersionedTable(spark, files.join(root, "bucket_totals"), _TOTALS)
-    fresh = (
-        enrich(store.read(buckets))
-        .groupBy(store.bucket_of_row().alias("bucket"), "date")
-        .agg(*day_measures())
-    )
-    replaced = by_bucket.parts if buckets is None else map(str, buckets)
-    by_bucket.replace_parts(replaced, fresh, F.col("bucket"))
-    totals = by_bucket.read()
-    sums = [F.sum(name).alias(name) for name in totals.drop("date").columns]
-    _daily_table(spark, root).replace_all(totals.groupBy("date").agg(*sums))
-
-
 def _daily_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, files.join(root, "daily_totals"), _TOTALS)

@@ -44,10 +44,10 @@ def start_feed_validation(
     counts remember the last batch that they took in.
     """
     spark = messages.sparkSession
+    outcomes = _outcome_table(spark, root)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         own_folder = f"batch={batch_id}"
-        outcomes = _outcome_table(batch.sparkSession, root)
         batch.persist()
         try:
             accepted, others = feed.accepted_transactions(batch), feed.quarantined_messages(batch)

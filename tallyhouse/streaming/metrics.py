@@ -83,24 +83,24 @@ def start_top_products(
     """Keep the ranking of the ``top_n`` products by revenue current.
 
     Revenue totals only grow, so a product that neither leads nor sells cannot move up. Each batch
-    therefore ranks the previous leaders and the products that it updates, not the whole state.
+    therefore ranks the previous leaders and the best of those that it updates, not the whole state.
     """
+    table = _ranking_table(transactions.sparkSession, root)
+    if top_n < 1 or top_n > table.properties.get("top_n", top_n):
+        raise ValueError("top_n must be positive and cannot be raised for an existing ranking")
 
     def rerank(updated: DataFrame, _batch_id: int) -> None:
-        table = _ranking_table(updated.sparkSession, root)
-        updated.persist()
-        try:
-            unchanged = table.read().join(updated, "product_id", "left_anti").drop("revenue_rank")
-            contenders = top_by_revenue(updated, top_n).unionByName(unchanged)
-            table.replace_all(rank_by_revenue(contenders, top_n), top_n=top_n)
-        finally:
-            updated.unpersist()
-
-    spark = transactions.sparkSession
-    if top_n < 1 or top_n > _ranking_table(spark, root).properties.get("top_n", top_n):
-        raise ValueError("top_n must be positive and cannot be raised for an existing ranking")
+        is_update = F.col("revenue_rank").isNull()
+        contenders = (
+            table.read()
+            .unionByName(top_by_revenue(updated, top_n), allowMissingColumns=True)
+            .groupBy("product_id")
+            .agg(*(F.max_by(name, is_update).alias(name) for name in PRODUCT_METRICS.names[1:]))
+        )
+        table.replace_all(rank_by_revenue(contenders, top_n), top_n=top_n)
+
     updates = product_metrics(enrich(transactions)).writeStream.outputMode("update")
-    return start(spark, updates.foreachBatch(rerank), root, every)
+    return start(transactions.sparkSession, updates.foreachBatch(rerank), root, every)
 
 
 def read_top_products(spark: SparkSession, root: str) -> DataFrame:

@@ -30,15 +30,19 @@ _STARTING = threading.Lock()
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, or a single file."""
+    """Stream the Parquet files that arrive in a folder, or a single file.
+
+    A backlog is taken in batches of about a gibibyte per core, so that a stop loses little work.
+    """
     if files.is_file(spark, path):
         # The file source refuses a plain file, but takes a pattern that matches only it.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * 2**30).parquet(path)
 
 
 def start(

@@ -1,8 +1,10 @@
 """Shopping sessions kept current from a stream, however late a sale arrives.
 
 Without a watermark, Spark's session windows emit every session again after every batch, and they
-sort all sales of a customer in one task. Here the stored table is the state: it is kept by the
-week in which a session ends, and a batch reopens only the weeks that its sales can affect.
+sort all sales of a customer in one task. Here the stored table is the state. Settled sessions are
+kept by the week in which they end. Most batches only add their own sessions beside those, and
+every so often a batch merges these in, reopening just the weeks that they can affect. A reader
+makes the same merge, and so always sees whole sessions.
 """
 
 from __future__ import annotations
@@ -19,22 +21,35 @@ from tallyhouse.sources import files
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.runtime import start
 
+BATCHES_PER_MERGE = 20
+
 _WEEK = dt.timedelta(weeks=1)
+_UNMERGED = "batch_"
 
 
 def start_sessions(
-    transactions: DataFrame, root: str, every: str | None = None, gap: dt.timedelta = SESSION_GAP
+    transactions: DataFrame,
+    root: str,
+    every: str | None = None,
+    gap: dt.timedelta = SESSION_GAP,
+    batches_per_merge: int = BATCHES_PER_MERGE,
 ) -> StreamingQuery:
     """Keep one row per session, open ones included. A late sale can join two sessions into one."""
+    table = _session_table(transactions.sparkSession, root)
+    if table.version and _gap_of(table) != gap:
+        raise ValueError(f"the stored sessions were built with a gap of {_gap_of(table)}")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        table = _session_table(batch.sparkSession, root)
         if table.properties.get("batch_id") == batch_id:
             return
-        sales = valid_sales(batch)
-        weeks = _affected_weeks(table, sales, gap)
-        sessions = join_sessions(table.read(weeks).unionByName(session_pieces(sales, gap)), gap)
-        table.replace_parts(weeks, sessions, _week("last_sale"), batch_id=batch_id)
+        progress = {"batch_id": batch_id, "gap_seconds": gap.total_seconds()}
+        pieces = session_pieces(valid_sales(batch), gap)
+        if batch_id % batches_per_merge:
+            table.replace_parts([], pieces, F.lit(f"{_UNMERGED}{batch_id}"), **progress)
+        else:
+            reopened = _parts_to_merge(table, pieces, gap)
+            sessions = join_sessions(table.read(reopened).unionByName(pieces), gap)
+            table.replace_parts(reopened, sessions, _week("last_sale"), **progress)
 
     writer = transactions.writeStream.foreachBatch(absorb)
     return start(transactions.sparkSession, writer, root, every)
@@ -42,18 +57,34 @@ def start_sessions(
 
 def read_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The sessions of everything streamed so far."""
-    return _session_table(spark, root).read()
+    table = _session_table(spark, root)
+    if not _unmerged(table):
+        return table.read()
+    reopened = _parts_to_merge(table, table.read([]), _gap_of(table))
+    merged = join_sessions(table.read(reopened), _gap_of(table))
+    return table.read(table.parts - reopened).unionByName(merged)
+
+
+def _parts_to_merge(table: VersionedTable, pieces: DataFrame, gap: dt.timedelta) -> set[str]:
+    """The unmerged batches, and each week whose sessions reach a week near them or ``pieces``."""
+    unmerged = _unmerged(table)
+    if unmerged == table.parts:
+        return unmerged
+    nearby = F.explode(F.sequence(_week("first_sale", -gap), _week("last_sale", gap)))
+    new = table.read(unmerged).unionByName(pieces)
+    # Both results have one row per calendar week at most.
+    near = [row[0] for row in new.select(nearby).distinct().collect()]
+    later = [week for week in table.parts - unmerged if near and int(week) >= min(near)]
+    spans = table.read(later).groupBy(_week("last_sale")).agg(F.min(_week("first_sale"))).collect()
+    return unmerged | {str(last) for last, first in spans if any(first <= w <= last for w in near)}
 
 
-def _affected_weeks(table: VersionedTable, sales: DataFrame, gap: dt.timedelta) -> list[str]:
-    """The stored weeks with a session that reaches back into a week within ``gap`` of a sale."""
-    if not table.parts:
-        return []
-    nearby = F.explode(F.sequence(_week("timestamp", -gap), _week("timestamp", gap)))
-    touched = [row[0] for row in sales.select(nearby).distinct().collect()]
-    later = [week for week in table.parts if touched and int(week) >= min(touched)]
-    spans = table.read(later).groupBy(_week("last_sale")).agg(F.min(_week("first_sale"))).collect()
-    return [str(last) for last, first in spans if any(first <= week <= last for week in touched)]
+def _unmerged(table: VersionedTable) -> set[str]:
+    return {part for part in table.parts if part.startswith(_UNMERGED)}
+
+
+def _gap_of(table: VersionedTable) -> dt.timedelta:
+    return dt.timedelta(seconds=table.properties["gap_seconds"])
 
 
 def _week(timestamp: str, shift: dt.timedelta = dt.timedelta()) -> Column:

@@ -12,12 +12,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.operators.enrich import enrich
 from tallyhouse.operators.feed import check_messages
+from tallyhouse.operators.rollups import daily_metrics
 from tallyhouse.plans.intake import ingest_feed
-from tallyhouse.queries.loading import ingest_transaction_feed
+from tallyhouse.queries.loading import feed_daily_metrics, ingest_transaction_feed
 from tallyhouse.queries.streams import stream_feed_validation
 from tallyhouse.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
 from tallyhouse.sources.parquet import read_table
+from tests.compare import assert_same_rows
 from tests.shop import table, utc, values
 
 TIME = re.compile(
@@ -175,6 +178,11 @@ def test_batch_and_stream_agree_with_plain_python(spread, tables, odd_shop, empt
     ingested = values(ingest_transaction_feed(spread, data_dir).orderBy("message_id"))
     assert ingested == [(number, *expected[number]) for number in sorted(expected)]
 
+    accepted = [dict(zip(TRANSACTION_COLUMNS, row[1:], strict=True)) for row in expected.values()]
+    assert_same_rows(
+        feed_daily_metrics(spread, data_dir), daily_metrics(enrich(table(spread, accepted)))
+    )
+
     counts = Counter(
         (time.replace(minute=0, second=0, microsecond=0), expected[number][0])
         for number, time in received.items()

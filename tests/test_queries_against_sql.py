@@ -22,6 +22,8 @@ from tests.compare import assert_same_rows, run_sql
 EXPECTED = {
     etl.scheduled_daily_runs: etl.RUN_REPORTS_SQL,
     etl.enrich_transactions: etl.ENRICHED_SALES_SQL,
+    etl.daily_metrics: common.DAILY_METRICS_SQL,
+    etl.net_daily_revenue: etl.NET_REVENUE_SQL,
     etl.etl_daily_metrics: common.DAILY_METRICS_SQL,
     etl.etl_row_reduction: etl.ROW_REDUCTION_SQL,
     etl.valid_sale_count: etl.VALID_SALE_COUNT_SQL,
@@ -43,6 +45,7 @@ EXPECTED = {
     quality.column_profile: quality.COLUMN_PROFILE_SQL,
     quality.daily_quality_report: quality.DAILY_FLAWS_SQL,
     quality.deduplicate_transactions: quality.DEDUPLICATED_SQL,
+    quality.duplicate_overstatement: quality.OVERSTATEMENT_SQL,
     quality.reconcile_rollups: quality.RECONCILIATION_SQL,
     quality.transaction_id_gaps: quality.ID_GAPS_SQL,
     quality.batch_lateness: quality.BATCH_LATENESS_SQL,
@@ -65,12 +68,13 @@ EXPECTED = {
     customers.cohort_retention: customers.COHORT_RETENTION_SQL,
     customers.customer_rfm_scores: customers.RFM_SCORES_SQL,
     customers.customer_purchase_history: customers.PURCHASE_HISTORY_SQL,
+    customers.customer_sessions: customers.SESSIONS_SQL,
     streams.stream_enrich_transactions: streams.ENRICHED_CHANGES_SQL,
     streams.stream_daily_metrics: common.DAILY_METRICS_SQL,
     streams.stream_top_products: reports.TOP_PRODUCTS_SQL,
     streams.stream_hourly_revenue: streams.HOURLY_REVENUE_SQL,
     streams.stream_corrected_daily_totals: streams.CORRECTED_TOTALS_SQL,
-    streams.stream_customer_sessions: streams.SESSIONS_SQL,
+    streams.stream_customer_sessions: customers.SESSIONS_SQL,
 }
 
 

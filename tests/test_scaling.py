@@ -130,10 +130,10 @@ def test_components_of_a_long_chain_and_a_hub_take_few_passes(spread):
     assert passes.call_count <= 16
 
 
-@pytest.mark.parametrize("tile_size", [1, 3])
-def test_pairs_are_exact_when_most_baskets_count_as_large(spark, tables, tile_size):
+@pytest.mark.parametrize("max_lines", [1, 3])
+def test_pairs_are_exact_when_most_baskets_count_as_large(spark, tables, max_lines):
     data_dir = tables("sf0.001")
-    pairs = baskets.products_bought_together(common.load_sales(spark, data_dir), 2, tile_size)
+    pairs = baskets.products_bought_together(common.load_sales(spark, data_dir), 2, max_lines)
     assert_same_rows(pairs, run_sql(products.BOUGHT_TOGETHER_SQL, data_dir))
 
 

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.operators import feed
 from tallyhouse.operators.sessions import customer_sessions
-from tallyhouse.queries import common, reports, streams
+from tallyhouse.queries import common, customers, reports, streams
 from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.sources.parquet import read_table
 from tallyhouse.sources.tables import TABLE_SCHEMAS, load_table
@@ -54,7 +54,7 @@ def deliver_with_crashes(spark, start, data_dir: str, name: str, folder: Path) -
         (metrics.start_daily_metrics, metrics.read_daily_metrics, common.DAILY_METRICS_SQL),
         (metrics.start_hourly_revenue, metrics.read_hourly_revenue, streams.HOURLY_REVENUE_SQL),
         (metrics.start_top_products, metrics.read_top_products, reports.TOP_PRODUCTS_SQL),
-        (sessions.start_sessions, sessions.read_sessions, streams.SESSIONS_SQL),
+        (sessions.start_sessions, sessions.read_sessions, customers.SESSIONS_SQL),
     ],
     ids=["daily metrics", "hourly revenue", "top products", "sessions"],
 )
@@ -98,20 +98,27 @@ def deliver(spark, start, rows: list[dict], folder: Path) -> str:
     return root
 
 
-def test_a_late_sale_joins_sessions_even_if_one_lasts_for_weeks(spark, tmp_path):
+@pytest.mark.parametrize("batches_per_merge", [1, 2, 20])
+def test_a_late_sale_joins_sessions_even_if_one_lasts_for_weeks(spark, tmp_path, batches_per_merge):
     def at(minutes: int) -> dict:
         return sale(timestamp=utc("2024-01-01") + dt.timedelta(minutes=minutes))
 
+    start = partial(sessions.start_sessions, batches_per_merge=batches_per_merge)
     early = [at(0), at(-200_000)] + [at(minutes) for minutes in range(60, 30_060, 30)]
-    root = deliver(spark, sessions.start_sessions, early, tmp_path)
+    root = deliver(spark, start, early, tmp_path)
     before = sessions.read_sessions(spark, root)
     assert sorted(values(before, "line_count")) == [(1,), (1,), (1000,)]
 
-    deliver(spark, sessions.start_sessions, [at(30)], tmp_path)
+    late = [at(30), at(200_000)]
+    for row in late:
+        deliver(spark, start, [row], tmp_path)
     after = sessions.read_sessions(spark, root)
-    assert sorted(values(after, "line_count")) == [(1,), (1002,)]
-    assert_same_rows(after, customer_sessions(table(spark, [*early, at(30)])))
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+    assert sorted(values(after, "line_count")) == [(1,), (1,), (1002,)]
+    assert_same_rows(after, customer_sessions(table(spark, early + late)))
+    kept_files = set(before.inputFiles()) & set(after.inputFiles())
+    assert len(kept_files) == (3 if batches_per_merge > 2 else 1)
+    with pytest.raises(ValueError, match="built with a gap"):
+        deliver(spark, partial(start, gap=dt.timedelta(hours=1)), [], tmp_path)
 
 
 def test_a_product_outside_the_ranking_can_take_the_lead(spark, tmp_path):
