@@ -40,9 +40,10 @@ def segment_customers(
     points = scaler.fit(raw).transform(raw)
 
     def fit(start: int) -> KMeansModel:
-        # One seeding step per segment finds enough distinct points even among many copies.
-        options = {"k": segments, "initSteps": segments, "maxIter": 100, "tol": 0.01}
-        return KMeans(predictionCol="segment", seed=seed + start, **options).fit(points)
+        # One seeding step per segment finds enough distinct points even among many copies. The
+        # other solver fails when there are fewer distinct points than segments.
+        search = KMeans(k=segments, initSteps=segments, maxIter=100, tol=0.01, solver="row")
+        return search.setSeed(seed + start).setPredictionCol("segment").fit(points)
 
     models = run_together(points.sparkSession, [partial(fit, start) for start in range(starts)])
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -18,41 +18,52 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.sources.scratch import stage
 
+LINKS_PER_CHUNK = 4_000_000
 
-def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, one_end: str, other_end: str, chunk_size: int = LINKS_PER_CHUNK
+) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node but the roots."""
     links = edges.select(
         F.greatest(one_end, other_end).cast("long").alias("node"),
         F.least(one_end, other_end).cast("long").alias("root"),
     ).where("node != root")
     while True:
-        links = stage(_contract_partitions(links))
+        # The first contraction leaves a hub one link per task; the second leaves it one in all.
+        by_node = _contract(links, chunk_size).repartition("node").sortWithinPartitions("node")
+        links = stage(_contract(by_node, chunk_size))
         if _only_stars(links):
             return links
         links = _skip_to_grandparents(links)
 
 
-def _contract_partitions(links: DataFrame) -> DataFrame:
-    """Point every node at the least node that its partition's links lead to."""
+def _contract(links: DataFrame, chunk_size: int) -> DataFrame:
+    """Point every node at the least node that the links in its chunk of a partition lead to."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = [np.column_stack(batch.columns) for batch in batches]
-        if not pieces:
-            return
-        nodes, ends = np.unique(np.concatenate(pieces), return_inverse=True)
-        ends = ends.reshape(-1, 2)
-        root = np.arange(len(nodes))
+    def as_stars(pairs: np.ndarray) -> np.ndarray:
+        nodes, ends = np.unique(pairs, return_inverse=True)
+        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
         while len(ends):
             np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
             while (root[root] != root).any():
                 root = root[root]
             ends = root[ends]
             ends = ends[ends[:, 0] != ends[:, 1]]
-        moved = nodes != nodes[root]
-        yield pa.record_batch({"node": nodes[moved], "root": nodes[root][moved]})
+        return np.column_stack([nodes, nodes[root]])[nodes != nodes[root]]
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.empty((0, 2), np.int64)]
+        for batch in batches:
+            held.append(np.column_stack(batch.columns))
+            if sum(map(len, held)) >= chunk_size:
+                stars = as_stars(np.concatenate(held))
+                yield pa.record_batch(list(stars[:-1].T), ["node", "root"])
+                # In sorted input, the greatest node may have more links in the next chunk.
+                held = [stars[-1:]]
+        yield pa.record_batch(list(as_stars(np.concatenate(held)).T), ["node", "root"])
 
-    # The rebalance also splits an oversized partition, which bounds the memory of a task.
-    return links.hint("rebalance", "node").mapInArrow(contract, "node bigint, root bigint")
+    return links.mapInArrow(in_chunks, "node bigint, root bigint")
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -37,7 +37,7 @@ def margin_percentiles(sales: DataFrame, percents: Sequence[int] = (10, 50, 90))
         rank = (F.col("value_count") - 1) * percent / 100 + 1
         ranks |= {f"low_{percent}": F.floor(rank), f"high_{percent}": F.ceil(rank)}
         low, high = F.col(f"low_{percent}"), F.col(f"high_{percent}")
-        between = low + (high - low) * (rank - F.floor(rank))
+        between = low * (F.ceil(rank) - rank) + high * (rank - F.floor(rank))
         percentiles.append(F.when(low == high, low).otherwise(between).alias(f"margin_p{percent}"))
     costed = having(sales, "product_id", "profit_margin")
     return order_statistics(costed, "product_id", "profit_margin", ranks).select(

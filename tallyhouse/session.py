@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 _CONCURRENT_JOBS = 8
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,7 +37,27 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    fill_in_settings(spark, {})
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the defaults that the user has not decided on, and return their names.
+
+    A local session also gets one shuffle partition per core in place of Spark's 200.
+    """
+    if is_local(spark):
+        defaults = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism), **defaults}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
@@ -51,7 +72,7 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import is_local
 from tallyhouse.sources import files
 from tallyhouse.sources.parquet import store_table
 
@@ -15,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
     if not context.getCheckpointDir():
@@ -31,7 +32,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, now, so that every later use sees exactly the same rows."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renewed column identities let the result be joined back to the table that it came from.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def stage(df: DataFrame) -> DataFrame:

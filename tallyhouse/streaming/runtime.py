@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import fill_in_settings
 from tallyhouse.sources import files
 
 _STATE_SETTINGS = {
@@ -53,14 +54,12 @@ def start(
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts. Choices of the caller take precedence.
     with _STARTING:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+        borrowed = fill_in_settings(spark, _STATE_SETTINGS)
         try:
             return writer.start()
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for name in borrowed:
+                spark.conf.unset(name)
 
 
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

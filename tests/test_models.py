@@ -98,9 +98,9 @@ def test_segments_are_settled_and_tight(shop):
     assert cost <= 1.25 * min(rival_costs)
 
 
-@pytest.mark.parametrize("kinds", [1, 3, 5])
-def test_each_kind_of_customer_gets_a_segment_however_rare(spark, kinds):
-    alike = spark.range(3000).selectExpr(
+@pytest.mark.parametrize(("count", "kinds"), [(1, 1), (2, 2), (3000, 5)])
+def test_each_kind_of_customer_gets_a_segment_however_rare(spark, count, kinds):
+    alike = spark.range(count).selectExpr(
         "id AS customer_id",
         "3 AS recency_days",
         "1L AS checkout_count",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from unittest import mock
 
@@ -93,6 +94,11 @@ def test_a_lookup_is_broadcast_only_if_it_is_measured_to_be_small(spark):
     assert not fits_broadcast(session.range(3).selectExpr("array(id) AS unmeasured"))
 
 
+def test_a_materialized_rollup_can_be_joined_to_its_own_source(skewed):
+    sizes = scratch.materialize(skewed.groupBy("key").count())
+    assert skewed.join(sizes, "key").count() == 30_000
+
+
 def test_counting_up_spreads_one_long_request(wide):
     requests = literal_table(wide, [(1, 500_001), (2, 2), (3, 0), (4, None)], "id int, n int")
     numbers = count_up(requests, "n", "number")
@@ -119,15 +125,24 @@ def test_id_gaps_at_the_ends_of_the_number_range(spread):
     ]
 
 
-def test_components_of_a_long_chain_and_a_hub_take_few_passes(spread):
-    chain = random.Random(0).sample(range(5000), 5000)
-    edges = [*zip(chain, chain[1:], strict=False), *((9999, n) for n in range(6000, 9000)), (-1, -1)]
-    graph = literal_table(spread, edges * 2, "a bigint, b bigint")
-    with mock.patch.object(components, "stage", wraps=scratch.stage) as passes:
-        roots = components.connected_components(graph, "a", "b").collect()
-    expected = dict.fromkeys(range(1, 5000), 0) | dict.fromkeys([*range(6001, 9000), 9999], 6000)
-    assert sorted(map(tuple, roots)) == sorted(expected.items())
-    assert passes.call_count <= 16
+@pytest.mark.parametrize("chunk_size", [1, 10**6])
+def test_components_of_a_long_chain_and_a_hub_take_few_passes(spark, chunk_size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    chain = random.Random(0).sample(range(2000), 2000)
+    edges = [*itertools.pairwise(chain), *((9999, n) for n in range(6000, 9000)), (-1, -1)]
+    graph = literal_table(session, edges * 2, "a bigint, b bigint")
+    passes = itertools.count(1)
+
+    def stage_within_limit(links):
+        assert next(passes) <= 16
+        return scratch.stage(links)
+
+    with mock.patch.object(components, "stage", stage_within_limit):
+        roots = components.connected_components(graph, "a", "b", chunk_size)
+    expected = dict.fromkeys(range(1, 2000), 0) | dict.fromkeys([*range(6001, 9000), 9999], 6000)
+    assert sorted(values(roots)) == sorted(expected.items())
 
 
 @pytest.mark.parametrize("max_lines", [1, 3])
