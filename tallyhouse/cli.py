@@ -51,7 +51,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _generate(spark: SparkSession, args: Arguments) -> Outcome:
     """Replace a transaction table by synthetic sales."""
-    made = generate_table(spark, args.path, args.rows, args.run_time, days=args.days, seed=args.seed)
+    options = {"days": args.days, "seed": args.seed}
+    made = generate_table(spark, args.path, args.rows, args.run_time, **options)
     return {"record_count": made.record_count, "approx_size_mb": made.approx_size_mb}
 
 

@@ -46,10 +46,14 @@ def recommend_products(sales: DataFrame, picks: int = 10) -> DataFrame:
         .unionByName(votes, allowMissingColumns=True)
         .unionByName(popular.select("customer_id", "product_id", "place"), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.max("is_owned").alias("is_owned"), F.sum("vote").alias("score"), F.min("place"))
+        .agg(
+            F.max("is_owned").alias("is_owned"),
+            F.sum("vote").alias("score"),
+            F.min("place").alias("place"),
+        )
         .where("is_owned IS NULL")
     )
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("min(place)"), "product_id"]
+    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "product_id"]
     return top_per_group(candidates, ["customer_id"], best_first, picks, "pick_rank").select(
         "customer_id", "pick_rank", "product_id"
     )
@@ -58,8 +62,8 @@ def recommend_products(sales: DataFrame, picks: int = 10) -> DataFrame:
 def _neighbours(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """Each product's closest neighbours, with votes as whole numbers, which add up exactly."""
     # Within a checkout the order is scrambled per customer, so that any two products can meet.
-    in_order = ["first_bought", F.xxhash64("customer_id", "product_id")]
-    steps = ordered_scan(owned, in_order, "customer_id", previous={"before": F.col("product_id")})
+    order = ["first_bought", F.xxhash64("customer_id", "product_id")]
+    steps = ordered_scan(owned, order, "customer_id", previous={"before": F.col("product_id")})
     links = (
         having(steps, "before")
         .selectExpr("stack(2, product_id, before, before, product_id) AS (product_id, neighbour)")

@@ -94,7 +94,8 @@ def rfm_scores(sales: DataFrame, as_of: dt.date, levels: int = 5) -> DataFrame:
         for k in range(1, levels)
     }
     stacked = customers.select(F.posexplode(F.array(*merits.values())).alias("measure", "merit"))
-    cuts = {row.measure: row for row in order_statistics(stacked, "measure", "merit", ranks).take(3)}
+    per_measure = order_statistics(stacked, "measure", "merit", ranks)
+    cuts = {row.measure: row for row in per_measure.collect()}
 
     scores = {}
     for measure, (name, merit) in enumerate(merits.items()):

@@ -34,6 +34,8 @@ def ordered_scan(
     Each mapping goes from a new column's name to a value: ``running`` sums it up to and including
     the row, ``totals`` sums it over the group, and ``previous`` takes it from the row before.
     Neither the values nor the group may be null. Without ``group_by``, the table is one group.
+    Materialize ``df`` first if it is ordered by a floating-point sum, which a retried task could
+    compute a last bit apart and send to another range.
     """
     running, totals, previous = running or {}, totals or {}, previous or {}
     groups = [group_by] if group_by else []

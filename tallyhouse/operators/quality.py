@@ -20,7 +20,7 @@ from tallyhouse.functions.amounts import is_valid_sale, known, rejection_reason
 from tallyhouse.functions.days import day_text, utc_day
 from tallyhouse.functions.id_sets import bit_of, block_of, members_of_block
 from tallyhouse.functions.measures import sum_or_zero
-from tallyhouse.operators.enrich import having, valid_sales
+from tallyhouse.operators.enrich import valid_sales
 from tallyhouse.operators.ordering import ordered_scan
 from tallyhouse.operators.summaries import id_bitmaps
 from tallyhouse.schemas import TRANSACTION_COLUMNS
@@ -132,7 +132,8 @@ def id_gaps(df: DataFrame, column: str = "transaction_id") -> DataFrame:
     def highest_id(members: str) -> Column:
         return F.expr(f"IF(({members}) != 0, block + (length(bin({members})) - 1), NULL)")
 
-    blocks = ordered_scan(id_bitmaps(df, column), ["block"], previous={"last": highest_id("members")})
+    bitmaps = id_bitmaps(df, column)
+    blocks = ordered_scan(bitmaps, ["block"], previous={"last": highest_id("members")})
     run_starts = (
         blocks.where("members != -1 OR last + 1 != block")
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))

@@ -44,7 +44,7 @@ def answer_daily_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
         )
         .where(~F.isnan("threshold"))
     )
-    ladder = _days_and_thresholds(daily, asked.select("threshold").distinct())
+    ladder = _days_and_thresholds(materialize(daily), asked.select("threshold").distinct())
     admitted = ladder.where("threshold IS NOT NULL").select("threshold", "strongest")
     days = ladder.where("threshold IS NULL").select(
         F.col("strongest").alias("strength"), *daily.columns

@@ -51,10 +51,10 @@ def revenue_trend(sales: DataFrame) -> DataFrame:
 def revenue_anomalies(
     sales: DataFrame, weeks: int = 4, low: float = 0.5, high: float = 1.5
 ) -> DataFrame:
-    """Judge each day against the median of the same weekday in the ``weeks`` before it.
+    """Compare each day with the median of the same weekday in the ``weeks`` before it.
 
     A day is ``low`` or ``high`` when it is beyond that multiple of the median. The first weeks
-    have too little past to be judged and are left out.
+    have too little past and are left out.
     """
     revenue, expected = F.col("total_revenue"), F.col("expected_revenue")
     calendar = Window.orderBy("sale_day")

@@ -33,5 +33,5 @@ def generate_table(
     """Write synthetic sales over ``path``. ``options`` go to ``synthetic_transactions``."""
     table = store_table(synthetic_transactions(spark, rows, run_time=run_time, **options), path)
     record_count, approx_size_mb = size_estimate(table).first()
-    log.info("wrote %d sales to %s, about %.2f MiB in memory", record_count, path, approx_size_mb)
+    log.info("wrote %d sales, an estimated %.2f MiB uncompressed", record_count, approx_size_mb)
     return GeneratedTable(table, record_count, approx_size_mb)

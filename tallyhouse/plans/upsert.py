@@ -117,7 +117,8 @@ def merge_runs(store: TransactionStore, batches: DataFrame, set_aside: str) -> l
 
 def _bucket_column(ids_per_bucket: int, buckets: int) -> Column:
     """Ranges of ids are dealt to the buckets in turn, so scattered ids cannot multiply them."""
-    return F.expr(f"coalesce(pmod(transaction_id div {ids_per_bucket}, {buckets}), {_NO_ID_BUCKET})")
+    bucket = F.expr(f"pmod(transaction_id div {ids_per_bucket}, {buckets})")
+    return F.coalesce(bucket, F.lit(_NO_ID_BUCKET))
 
 
 def _part_column(layer: str, bucket: Column) -> Column:

@@ -36,7 +36,8 @@ def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored synthetic table with as many rows as the history."""
     (path,) = new_paths(spark, "transactions")
     run_time = dt.datetime.combine(RUN_DATE, dt.time(), dt.UTC)
-    return generate_table(spark, path, load_history(spark, data_dir).count(), run_time, seed=0).table
+    rows = load_history(spark, data_dir).count()
+    return generate_table(spark, path, rows, run_time, seed=0).table
 
 
 ENRICHED_SALES_SQL = f"SELECT *, DATE '{RUN_DATE}' AS processing_date FROM {SALES_SQL}"

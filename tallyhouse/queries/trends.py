@@ -72,5 +72,5 @@ REVENUE_ANOMALIES_SQL = f"""
 
 
 def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's revenue, judged against the same weekday of the four weeks before."""
+    """Each day's revenue, compared with the same weekday of the four weeks before."""
     return trends.revenue_anomalies(load_sales(spark, data_dir))

@@ -15,7 +15,13 @@ from tests import shop
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "3",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+    }
     session = build_session("tallyhouse-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -159,8 +159,9 @@ def test_a_daily_run_keeps_only_the_snapshots_of_earlier_runs(spark, folders):
     _, warehouse, published = folders
     next_day = RUN_DATE + dt.timedelta(days=1)
     daily_run.run_day(table(spark, EDGE_SALES), warehouse, published, RUN_DATE)
-    report = daily_run.run_day(table(spark, [sale()] * 200), warehouse, published, next_day)
-    assert report == (next_day, 200, 200, 1, 100, 99.5, "completed")
+    for _ in range(2):
+        report = daily_run.run_day(table(spark, [sale()] * 200), warehouse, published, next_day)
+        assert report == (next_day, 200, 200, 1, 100, 99.5, "completed")
     history = snapshots.read_snapshots(spark, published, etl.METRICS, DAILY_METRICS)
     assert dict(history.groupBy("run_date").count().collect()) == {RUN_DATE: 5, next_day: 1}
 

@@ -34,9 +34,7 @@ def test_a_seed_gives_the_same_table_on_any_number_of_tasks(spark):
     single = spark.newSession()
     single.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
     options = {"run_time": utc("2024-02-01"), "seed": 3}
-    assert_same_rows(
-        synthetic_transactions(spark, 500, **options), synthetic_transactions(single, 500, **options)
-    )
+    assert_same_rows(*(synthetic_transactions(s, 500, **options) for s in (spark, single)))
 
 
 def test_without_a_seed_tables_differ_but_each_is_stable(spark):

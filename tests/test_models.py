@@ -1,4 +1,4 @@
-"""The models beat their baselines on held-out sales, never see those sales, and survive odd rows."""
+"""The models beat their baselines on held-out sales, never see those, and survive odd rows."""
 
 from __future__ import annotations
 
@@ -33,7 +33,9 @@ def valid_sales(data_dir: str, *filled: str) -> pd.DataFrame:
 @pytest.fixture(scope="module", params=["sample", "odd"])
 def shop(request, spark, spread, tables, odd_shop):
     """A session, a folder, and whether its sales have patterns that a model should find."""
-    return (spark, tables("sf0.01"), True) if request.param == "sample" else (spread, odd_shop, False)
+    if request.param == "sample":
+        return spark, tables("sf0.01"), True
+    return spread, odd_shop, False
 
 
 def least_squares_levels(sales: pd.DataFrame) -> pd.Series:
@@ -212,12 +214,12 @@ def two_futures(tables, tmp_path_factory):
     """Two shops with the same past; what differs after the cutoff is made up for the test."""
     rows = pq.read_table(f"{tables('sf0.001')}/raw_transactions.parquet").to_pylist()
 
+    def is_future(row: dict) -> bool:
+        time, date = row["timestamp"], row["date"]
+        return bool(time and date) and time >= CUTOFF and date >= "2024-01-04"
+
     def shop_with(name: str, **changed):
-        is_future = [
-            bool(row["timestamp"] and row["timestamp"] >= CUTOFF and (row["date"] or "") > "2024-01-03")
-            for row in rows
-        ]
-        altered = [row | changed if future else row for row, future in zip(rows, is_future)]
+        altered = [row | changed if is_future(row) else row for row in rows]
         return write_shop(tmp_path_factory.mktemp(name), raw_transactions=altered)
 
     return {
