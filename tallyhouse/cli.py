@@ -138,8 +138,11 @@ def _refresh(spark: SparkSession, args: Arguments) -> Outcome:
     """Store the daily metrics by day, or replace only some days of such a store."""
     history = read_table(spark, args.history, schemas.TRANSACTIONS)
     if args.changes:
-        changes = read_table(spark, args.changes, schemas.VERSIONED_TRANSACTIONS)
-        days, checked = refresh.refresh_changed_days(history, changes, args.store)
+        changes, applied = read_table(spark, args.changes, schemas.CHANGE_BATCHES), None
+        if args.after_run:
+            is_new = changes.run_date > args.after_run
+            changes, applied = changes.where(is_new), changes.where(~is_new)
+        days, checked = refresh.refresh_changed_days(history, changes, args.store, applied)
     elif args.days:
         days, checked = refresh.refresh_days(history, args.store, args.days)
     else:
@@ -220,7 +223,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--history", metavar="PATH", help="load this first if the store is new")
     sub.add_argument("--compact", action="store_true", help="fold all merged versions in")
 
-    which = command(_refresh, "history", "store").add_mutually_exclusive_group()
+    sub = command(_refresh, "history", "store")
+    sub.add_argument("--after-run", type=dt.date.fromisoformat, help="last run already in store")
+    which = sub.add_mutually_exclusive_group()
     which.add_argument("--changes", metavar="PATH", help="replace the days that these touch")
     which.add_argument("--days", nargs="+", metavar="DAY", help="replace these days")
 

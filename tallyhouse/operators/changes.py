@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,21 +92,34 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     return replace_versions(history, materialize(newest_versions(changes)))
 
 
-def changed_days(history: DataFrame, changes: DataFrame) -> tuple[list[str], DataFrame]:
+def changed_days(
+    history: DataFrame, changes: DataFrame, applied: DataFrame | None = None
+) -> tuple[list[str], DataFrame]:
     """The day folders that ``changes`` touch, and all transactions of those days afterwards.
 
-    A change touches the day of its new version and the days of all rows that it replaces. Those
-    are found by comparing id bitmaps, so no row of an untouched day is ever shuffled.
+    ``applied`` holds earlier changes that are already accounted for. A change that wins over them
+    touches the day of its new version and the days of all rows that it replaces. In the history,
+    those are found by comparing id bitmaps, so no row of an untouched day is ever shuffled.
     """
-    newest = materialize(newest_versions(changes))
-    changed_ids = id_bitmaps(newest, "transaction_id").withColumnRenamed("members", "changed")
-    losing_rows = (
+    columns = VERSIONED_TRANSACTIONS.names
+    earlier = changes.limit(0) if applied is None else materialize(newest_versions(applied))
+    earlier = earlier.select(*columns)
+    newest = materialize(newest_versions(earlier.union(changes.select(*columns))))
+
+    version = ["transaction_id", "change_id"]
+    arriving = newest.join(earlier, version, "left_anti")
+    superseded = earlier.join(newest, version, "left_anti")
+    first_changes = newest.join(earlier, "transaction_id", "left_anti")
+    changed_ids = id_bitmaps(first_changes, "transaction_id").toDF("block", "changed")
+    replaced = (
         id_bitmaps(history, "transaction_id", by=["date"])
         .join(changed_ids, "block")
         .where("members & changed != 0")
     )
-    days = day_folders_of(losing_rows.select("date").union(newest.select("date")))
-    return days, replace_versions(rows_of_days(history, days), newest)
+    dates = [rows.select("date") for rows in (arriving, superseded, replaced)]
+    days = day_folders_of(reduce(DataFrame.union, dates))
+    current = replace_versions(rows_of_days(history, days), newest)
+    return days, current if applied is None else rows_of_days(current, days)
 
 
 def day_folders_of(df: DataFrame) -> list[str]:

@@ -30,7 +30,7 @@ def id_bitmaps(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
 
 
 def summarize(sales: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The summary of the enriched sales of each group."""
+    """The summary of the enriched sales of each group. Product and customer ids are integers."""
 
     def once(column: str) -> Column:
         """Every sale is looked at twice; its amounts go with the product."""

@@ -53,12 +53,14 @@ def refresh_days(transactions: DataFrame, store: str, days: Collection[str]) ->
     return _replace_days(rows_of_days(transactions, days), store, days)
 
 
-def refresh_changed_days(history: DataFrame, changes: DataFrame, store: str) -> Refresh:
-    """Bring a store made from ``history`` up to date with all ``changes`` delivered since.
+def refresh_changed_days(
+    history: DataFrame, changes: DataFrame, store: str, applied: DataFrame | None = None
+) -> Refresh:
+    """Take ``changes`` into a store that reflects ``history`` and any changes ``applied`` before.
 
     The store is not an input of the computation, so a stopped or repeated refresh does no harm.
     """
-    days, transactions = changed_days(history, changes)
+    days, transactions = changed_days(history, changes, applied)
     return _replace_days(transactions, store, days)
 
 

@@ -20,7 +20,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("tallyhouse-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

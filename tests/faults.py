@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 from tallyhouse.sources import files
@@ -39,3 +40,9 @@ def crash_after_commit() -> Iterator[None]:
 
     with mock.patch.object(files, "create_text", create_and_crash):
         yield
+
+
+def forget_commits(checkpoint: Path) -> None:
+    """Make a stream's only batch look as if it had stopped just before recording its success."""
+    for record in (checkpoint / "commits").iterdir():
+        record.unlink()

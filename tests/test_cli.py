@@ -55,7 +55,8 @@ def test_incremental_commands(run):
     assert merged["merged_runs"] == ["2024-02-02", "2024-02-03", "2024-02-05"]
     assert run("refresh {out}/raw {out}/metrics")["audit"]["record_count"] == 2
     assert run("refresh {out}/raw {out}/metrics --days 2024-02-01")["audit"]["record_count"] == 2
-    assert "unknown" in run(f"refresh {{out}}/raw {{out}}/metrics --changes {changes}")["days"]
+    latest_only = f"--changes {changes} --after-run 2024-02-03"
+    assert run(f"refresh {{out}}/raw {{out}}/metrics {latest_only}")["days"] == []
     outcomes = run("ingest {shop}/transaction_feed.parquet {out}/fed {out}/quarantine")
     assert sum(outcomes.values()) == 60
 

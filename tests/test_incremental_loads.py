@@ -51,6 +51,24 @@ def test_a_refresh_rewrites_only_the_days_that_changes_touch(spark, tmp_path):
     assert untouched == {"day_folder=2024-01-01", "day_folder=2024-01-04"}
 
 
+def test_refreshing_run_by_run_follows_a_sale_that_moves_twice(spark, tmp_path):
+    history, delivered = table(spark, EDGE_SALES), []
+    refresh.store_metrics_by_day(history, str(tmp_path))
+    for run, expected_days in (
+        ([change(5, 2, 7, at="2024-01-09"), change(6, 2, 50, at="2024-01-01")], [1, 3, 9]),
+        ([change(8, 3, 7, at="2024-01-04")], [4, 9]),
+        ([change(2, 4, 7, at="2024-01-20"), change(6, 2, 50, at="2024-01-01")], []),
+    ):
+        applied = batches(spark, delivered)
+        days, _ = refresh.refresh_changed_days(history, batches(spark, run), str(tmp_path), applied)
+        delivered += run
+        assert days == [f"2024-01-{day:02d}" for day in expected_days]
+        assert_same_rows(
+            read_table(spark, str(tmp_path), DAILY_METRICS),
+            daily_metrics(enrich(apply_changes(history, batches(spark, delivered)))),
+        )
+
+
 def test_named_days_can_be_refreshed_from_day_folders(spark, tmp_path):
     metrics, transactions = str(tmp_path / "metrics"), str(tmp_path / "transactions")
     refresh.store_metrics_by_day(table(spark, EDGE_SALES), metrics)
@@ -135,10 +153,14 @@ def test_a_stopped_merge_loses_and_doubles_nothing(spark, tmp_path):
 def test_compaction_rewrites_only_the_bucket_of_a_change(spark, tmp_path):
     store = TransactionStore(spark, str(tmp_path))
     store.load(table(spark, [sale(number) for number in range(80)]))
-    before = set(store.read().inputFiles())
+
+    def bucket_folders() -> set[Path]:
+        return {Path(file).parent for file in store.read().inputFiles()}
+
+    before = bucket_folders()
     store.merge(batches(spark, [change(1, 2, 42)]))
     store.compact()
-    assert (len(before), len(before - set(store.read().inputFiles()))) == (8, 1)
+    assert (len(before), len(before - bucket_folders())) == (8, 1)
 
 
 def test_a_store_must_be_loaded_before_a_merge(spark, tmp_path):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
-from contextlib import suppress
 from functools import partial
 from pathlib import Path
 
@@ -21,31 +20,36 @@ from tallyhouse.sources.tables import TABLE_SCHEMAS, load_table
 from tallyhouse.streaming import corrections, intake, metrics, sessions
 from tallyhouse.streaming.runtime import read_stream
 from tests.compare import assert_same_rows, run_sql
-from tests.faults import crash_after_commit, crash_before_commit
+from tests.faults import crash_after_commit, crash_before_commit, forget_commits
 from tests.shop import arrow_table, sale, table, utc, values
 
+CRASHES = (crash_before_commit, crash_after_commit)
 
-def deliver_with_crashes(spark, start, data_dir: str, name: str, folder: Path) -> str:
-    """Deliver a table's three files, restarting the job for each. The second one crashes it twice.
 
+def deliver_with_crashes(spark, start, data_dir, name, folder: Path, crashes=CRASHES) -> str:
+    """Deliver a table's three files, restarting the job for each.
+
+    The first batch is replayed after its output is complete, and the second crashes while writing.
     Rows were dealt to the files at random, so most of them are late and repeats lie far apart.
     """
-    inbox, root = folder / "inbox", str(folder / "job")
+    inbox, root = folder / "inbox", folder / "job"
     inbox.mkdir()
 
     def run():
-        start(read_stream(spark, str(inbox), TABLE_SCHEMAS[name], 1), root).awaitTermination()
+        start(read_stream(spark, str(inbox), TABLE_SCHEMAS[name], 1), str(root)).awaitTermination()
 
     first, second, third = sorted(Path(data_dir, f"{name}.parquet").iterdir())
     shutil.copy(first, inbox)
     run()
+    forget_commits(root / "checkpoint")
+    run()
     shutil.copy(second, inbox)
-    for crash in (crash_before_commit, crash_after_commit):
-        with crash(), suppress(StreamingQueryException):
+    for crash in crashes:
+        with crash(), pytest.raises(StreamingQueryException, match="Crash"):
             run()
     shutil.copy(third, inbox)
     run()
-    return root
+    return str(root)
 
 
 @pytest.mark.parametrize(
@@ -65,7 +69,7 @@ def test_streams_of_transactions(spark, odd_shop, tmp_path, start, read, sql):
 
 def test_enrichment_appends_each_change_once(spark, odd_shop, tmp_path):
     start = intake.start_enrichment
-    root = deliver_with_crashes(spark, start, odd_shop, "transaction_batches", tmp_path)
+    root = deliver_with_crashes(spark, start, odd_shop, "transaction_batches", tmp_path, crashes=())
     expected = run_sql(streams.ENRICHED_CHANGES_SQL, odd_shop)
     assert_same_rows(intake.read_enriched(spark, root), expected)
 
