@@ -17,55 +17,73 @@ from tallyhouse.sources.scratch import materialize
 
 # Links of a product with few buyers are weakened as if it had this many more.
 PRIOR_BUYERS = 5
+# A customer's candidates are scored in one task for every so many products that they have.
+PRODUCTS_PER_LANE = 1_000
 
+_ALREADY_OWNED = 0
 
-def recommend_products(sales: DataFrame, picks: int = 10) -> DataFrame:
+
+def recommend_products(
+    sales: DataFrame, picks: int = 10, neighbours: int = 5, lane_size: int = PRODUCTS_PER_LANE
+) -> DataFrame:
     """Each customer's ``picks`` best unbought products, or all there are, by ``pick_rank``.
 
-    Every product that the customer has votes for its ``picks`` closest neighbours. Popularity
-    breaks ties and fills the remaining places: among the ``picks`` + k most popular products, a
-    customer who has k is sure to find enough, so the list is never short.
+    Every product that the customer has votes for its closest ``neighbours``. The remaining places
+    go by popularity: among the ``picks`` + k most popular products, a customer who has k is sure
+    to find enough, so the list is never short.
     """
-    owned = materialize(
-        having(sales, "customer_id", "product_id", "timestamp")
-        .groupBy("customer_id", "product_id")
-        .agg(F.min("timestamp").alias("first_bought"))
-    )
+    owned = _first_purchases(sales)
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     products = materialize(
         ordered_scan(buyers, [-F.col("buyers"), "product_id"], running={"place": F.lit(1)})
     )
 
-    votes = join_lookup(owned, _neighbours(owned, products, picks), ["product_id"]).select(
-        "customer_id", F.col("neighbour").alias("product_id"), "vote"
-    )
-    depths = owned.groupBy("customer_id").agg((F.count("*") + picks).alias("depth"))
+    customer = ["customer_id", "owned_count"]
+    votes = join_lookup(owned, _neighbours(owned, products, neighbours), ["product_id"])
+    depths = owned.where("before IS NULL").selectExpr(*customer, f"owned_count + {picks} AS depth")
     popular = join_lookup(count_up(depths, "depth", "place"), products, ["place"])
-    candidates = (
-        owned.select("customer_id", "product_id", F.lit(True).alias("is_owned"))
-        .unionByName(votes, allowMissingColumns=True)
-        .unionByName(popular.select("customer_id", "product_id", "place"), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(
-            F.max("is_owned").alias("is_owned"),
-            F.sum("vote").alias("score"),
-            F.min("place").alias("place"),
+    lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned_count") / lane_size))
+    scored = (
+        owned.select(*customer, "product_id", F.lit(_ALREADY_OWNED).alias("place"))
+        .unionByName(popular.select(*customer, "product_id", "place"))
+        .unionByName(
+            votes.selectExpr(*customer, "neighbour AS product_id", "vote"), allowMissingColumns=True
         )
-        .where("is_owned IS NULL")
+        .select("customer_id", lane.alias("lane"), "product_id", "vote", "place")
+        .repartition("customer_id", "lane")
+        .groupBy("customer_id", "lane", "product_id")
+        .agg(F.sum("vote").alias("score"), F.min("place").alias("place"))
+        .where(~F.col("place").eqNullSafe(_ALREADY_OWNED))
     )
+
     best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "product_id"]
-    return top_per_group(candidates, ["customer_id"], best_first, picks, "pick_rank").select(
-        "customer_id", "pick_rank", "product_id"
+    for group in (["customer_id", "lane"], ["customer_id"]):
+        scored = top_per_group(scored, group, best_first, picks, "pick_rank")
+    return scored.select("customer_id", "pick_rank", "product_id")
+
+
+def _first_purchases(sales: DataFrame) -> DataFrame:
+    """Each customer's products, with their number and the one discovered just ``before``."""
+    firsts = (
+        having(sales, "customer_id", "product_id", "timestamp")
+        .groupBy("customer_id", "product_id")
+        .agg(F.min("timestamp").alias("first_bought"))
+    )
+    # Within a checkout the order is scrambled per customer, so that any two products can meet.
+    in_order = ordered_scan(
+        firsts,
+        ["first_bought", F.xxhash64("customer_id", "product_id")],
+        "customer_id",
+        totals={"owned_count": F.lit(1)},
+        previous={"before": F.col("product_id")},
     )
+    return materialize(in_order.drop("first_bought"))
 
 
 def _neighbours(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """Each product's closest neighbours, with votes as whole numbers, which add up exactly."""
-    # Within a checkout the order is scrambled per customer, so that any two products can meet.
-    order = ["first_bought", F.xxhash64("customer_id", "product_id")]
-    steps = ordered_scan(owned, order, "customer_id", previous={"before": F.col("product_id")})
     links = (
-        having(steps, "before")
+        having(owned, "before")
         .selectExpr("stack(2, product_id, before, before, product_id) AS (product_id, neighbour)")
         .groupBy("product_id", "neighbour")
         .agg(F.count("*").alias("links"))

@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.models.forecasts import forecast_product_demand
 from tallyhouse.models.margin_mix import mix_adjusted_margins
 from tallyhouse.models.recommendations import recommend_products
 from tallyhouse.models.repeat_purchase import predict_repeat_purchase
@@ -141,6 +142,20 @@ def test_demand_forecast(shop):
         assert error < (result.previous_count - result.actual_count).abs().sum()
 
 
+def test_demand_forecast_follows_a_shift_but_not_a_burst(spark):
+    def sold(product: int, per_day: int, ages: range) -> list[dict]:
+        days = [sale(1, product, timestamp=CUTOFF - dt.timedelta(days=age)) for age in ages]
+        return days * per_day
+
+    steady_with_burst = sold(1, 10, range(1, 141)) + sold(1, 5000, range(40, 41))
+    discontinued, launched = sold(2, 50, range(29, 141)), sold(3, 10, range(1, 29))
+    rows = table(spark, steady_with_burst + discontinued + launched)
+    predicted = dict(
+        values(forecast_product_demand(rows, CUTOFF.date()), "product_id", "predicted_count")
+    )
+    assert predicted == {1: pytest.approx(280, rel=0.05), 2: pytest.approx(0, abs=3), 3: 280}
+
+
 def test_cost_estimates(shop):
     session, data_dir, has_patterns = shop
     is_example = f"(NOT isnan(cost) AND timestamp < '{CUTOFF}')"
@@ -202,6 +217,11 @@ def test_recommendations(shop):
     assert hits > baseline_hits or not has_patterns
 
 
+def test_splitting_a_customer_over_tasks_changes_no_recommendation(spark, odd_shop):
+    sales = common.load_sales(spark, odd_shop)
+    assert_same_rows(recommend_products(sales, lane_size=2), recommend_products(sales))
+
+
 def test_a_customer_with_few_products_left_gets_all_of_them(spark):
     owned = {1: range(30), 2: range(28), 3: range(1, 30)}
     rows = [sale(1, product, customer) for customer in owned for product in owned[customer]]
