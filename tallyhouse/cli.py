@@ -17,25 +17,35 @@ from tallyhouse.plans import audit, capacity, daily_run, etl, intake, refresh, s
 from tallyhouse.plans.generate import generate_table
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.session import build_session
-from tallyhouse.sources import day_folders
+from tallyhouse.sources import day_folders, files
 from tallyhouse.sources.batches import rows_of_run
 from tallyhouse.sources.generator import DEFAULT_ROWS, synthetic_transactions
 from tallyhouse.sources.parquet import read_table, store_table
 from tallyhouse.streaming import corrections, metrics, sessions
-from tallyhouse.streaming.intake import start_enrichment, start_feed_validation
+from tallyhouse.streaming import intake as stream_intake
 from tallyhouse.streaming.runtime import read_stream
 
 Outcome = dict[str, Any]
 Arguments = argparse.Namespace
 
 _STREAMS = {
-    "enrich": (start_enrichment, schemas.CHANGE_BATCHES),
-    "feed": (start_feed_validation, schemas.FEED_MESSAGES),
+    "enrich": (stream_intake.start_enrichment, schemas.CHANGE_BATCHES),
+    "feed": (stream_intake.start_feed_validation, schemas.FEED_MESSAGES),
     "daily-metrics": (metrics.start_daily_metrics, schemas.TRANSACTIONS),
     "hourly-revenue": (metrics.start_hourly_revenue, schemas.TRANSACTIONS),
     "top-products": (metrics.start_top_products, schemas.TRANSACTIONS),
     "sessions": (sessions.start_sessions, schemas.TRANSACTIONS),
 }
+_RESULTS = {
+    "enrich": stream_intake.read_enriched,
+    "feed": stream_intake.read_feed_outcomes,
+    "daily-metrics": metrics.read_daily_metrics,
+    "hourly-revenue": metrics.read_hourly_revenue,
+    "top-products": metrics.read_top_products,
+    "sessions": sessions.read_sessions,
+    "corrections": corrections.read_corrected_totals,
+    "merge": lambda spark, root: upsert.TransactionStore(spark, root).read(),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -167,6 +177,14 @@ def _stream_corrections(spark: SparkSession, args: Arguments) -> Outcome:
     return {"root": args.root}
 
 
+def _export(spark: SparkSession, args: Arguments) -> Outcome:
+    """Store the current result of a stream or a merge as a plain Parquet table."""
+    if not files.exists(spark, args.root):
+        raise FileNotFoundError(args.root)
+    result = store_table(_RESULTS[args.job](spark, args.root), args.output)
+    return {"record_count": result.count(), "columns": result.columns}
+
+
 def _query(spark: SparkSession, args: Arguments) -> Outcome:
     """Run a ready-made query over a folder of tables and store its result."""
     result = store_table(all_queries()[args.name](spark, args.data_dir), args.output)
@@ -237,6 +255,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--every", metavar="INTERVAL", help="default: stop once caught up")
         sub.add_argument("--files-per-batch", type=int)
 
+    sub = command(_export)
+    sub.add_argument("job", choices=_RESULTS)
+    sub.add_argument("root")
+    sub.add_argument("output")
+
     sub = command(_query)
     sub.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     sub.add_argument("data_dir")

@@ -17,11 +17,15 @@ def block_of(id_column: str) -> Column:
     return F.expr(f"CAST(`{id_column}` AS BIGINT) & -64")
 
 
-def bit_of(id_column: str) -> Column:
-    """The bitmap that holds only this id."""
-    return F.expr(f"shiftleft(1L, CAST(`{id_column}` & 63 AS INT))")
-
-
 def members_of_block(id_column: str) -> Column:
     """The aggregate in which bit k is set if the block's k-th id occurs; null without ids."""
-    return F.bit_or(bit_of(id_column))
+    return F.bit_or(_bit_of(id_column))
+
+
+def is_member(id_column: str, members: str) -> Column:
+    """Whether the id is in the bitmap of its block; false if either is null."""
+    return F.coalesce(F.col(members).bitwiseAND(_bit_of(id_column)) != 0, F.lit(False))
+
+
+def _bit_of(id_column: str) -> Column:
+    return F.expr(f"shiftleft(1L, CAST(`{id_column}` & 63 AS INT))")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import UNKNOWN_DAY, day_folder, real_day
+from tallyhouse.functions.id_sets import block_of, is_member
 from tallyhouse.functions.measures import sum_or_zero
 from tallyhouse.operators.enrich import enrich, having, valid_sales
 from tallyhouse.operators.joins import join_lookup
@@ -81,10 +82,20 @@ def newest_versions(changes: DataFrame) -> DataFrame:
     )
 
 
+def unchanged_rows(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of ``history`` whose transaction id is not among the stored ``changes``.
+
+    Changed ids are mostly recent and close together. As bitmaps, many times more of them fit into
+    a broadcast, which saves shuffling the history.
+    """
+    blocks = history.withColumn("block", block_of("transaction_id"))
+    marked = join_lookup(blocks, id_bitmaps(changes, "transaction_id"), ["block"], "left")
+    return marked.where(~is_member("transaction_id", "members")).select(*history.columns)
+
+
 def replace_versions(history: DataFrame, newest: DataFrame) -> DataFrame:
-    """``history`` with all rows of each id in ``newest`` replaced by that one row, or it added."""
-    kept = join_lookup(history, newest.select("transaction_id"), ["transaction_id"], "left_anti")
-    return kept.unionByName(newest.select(*history.columns))
+    """``history`` with each row of ``newest`` added, in place of all rows that have its id."""
+    return unchanged_rows(history, newest).unionByName(newest.select(*history.columns))
 
 
 def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import utc_day
@@ -16,18 +16,29 @@ def transactions_from_order_lines(
     lines: DataFrame, orders: DataFrame, parts: DataFrame, cost_share: float = COST_SHARE
 ) -> DataFrame:
     """One transaction, numbered like its order, per line whose order and part are both known."""
-    prices = parts.select(F.col("p_partkey").alias("l_partkey"), "p_retailprice")
-    buyers = orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey", "o_orderdate")
-    lines = lines.select("l_orderkey", "l_partkey", "l_quantity", "l_extendedprice", "l_discount")
+    prices = parts.select(_id("p_partkey", "product_id"), "p_retailprice")
+    buyers = orders.select(
+        _id("o_orderkey", "transaction_id"), _id("o_custkey", "customer_id"), "o_orderdate"
+    )
+    lines = lines.select(
+        _id("l_orderkey", "transaction_id"),
+        _id("l_partkey", "product_id"),
+        (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue"),
+        "l_quantity",
+    )
     is_instant = dict(orders.dtypes)["o_orderdate"] == "timestamp"
     order_day = utc_day("o_orderdate") if is_instant else F.col("o_orderdate").cast("date")
-    priced = join_lookup(lines, prices, ["l_partkey"])
-    return join_lookup(priced, buyers, ["l_orderkey"], skewed_like=lines).select(
-        F.col("l_orderkey").alias("transaction_id"),
-        F.col("l_partkey").alias("product_id"),
-        F.col("o_custkey").alias("customer_id"),
-        (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue"),
+    priced = join_lookup(lines, prices, ["product_id"])
+    return join_lookup(priced, buyers, ["transaction_id"], skewed_like=lines).select(
+        "transaction_id",
+        "product_id",
+        "customer_id",
+        "revenue",
         (cost_share * F.col("l_quantity") * F.col("p_retailprice")).alias("cost"),
         F.col("o_orderdate").alias("timestamp"),
         order_day.cast("string").alias("date"),
     )
+
+
+def _id(key: str, name: str) -> Column:
+    return F.col(key).cast("long").alias(name)

@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 
 from tallyhouse.functions.amounts import is_valid_sale, known, rejection_reason
 from tallyhouse.functions.days import day_text, utc_day
-from tallyhouse.functions.id_sets import bit_of, block_of, members_of_block
+from tallyhouse.functions.id_sets import block_of, is_member, members_of_block
 from tallyhouse.functions.measures import sum_or_zero
 from tallyhouse.operators.enrich import valid_sales
 from tallyhouse.operators.ordering import ordered_scan
@@ -200,7 +200,7 @@ def batch_lateness(batches: DataFrame, history: DataFrame) -> DataFrame:
     per_id = changes.groupBy("run_date", "days_late", "transaction_id").agg(
         F.count("*").alias("changes"), F.sum("revenue").alias("revenue")
     )
-    is_known = F.col("members").bitwiseAND(bit_of("transaction_id")) != 0
+    is_known = is_member("transaction_id", "members")
     return (
         per_id.withColumn("block", block_of("transaction_id"))
         .join(id_bitmaps(history, "transaction_id"), "block", "left")

@@ -15,9 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import newest_versions
+from tallyhouse.operators.changes import newest_versions, unchanged_rows
 from tallyhouse.operators.enrich import having
-from tallyhouse.operators.joins import join_lookup
 from tallyhouse.schemas import TRANSACTIONS, VERSIONED_TRANSACTIONS, conform
 from tallyhouse.sources.batches import rows_of_run, run_dates
 from tallyhouse.sources.parquet import clustered, rebalanced, write_folders
@@ -76,26 +75,24 @@ class TransactionStore:
         waiting = self._buckets_in(_PENDING)
         wanted = waiting | self._buckets_in(_SETTLED) if buckets is None else set(buckets)
         quiet = self._table.read(_part_names(_SETTLED, wanted - waiting))
-        if not wanted & waiting:
-            return quiet
-
-        settled = self._table.read(_part_names(_SETTLED, wanted & waiting))
-        pending = self._table.read(_part_names(_PENDING, wanted))
-        changed_ids = pending.select("transaction_id")
-        untouched = join_lookup(settled, changed_ids, ["transaction_id"], "left_anti")
-        # A settled version can be newer than a pending one. Its id occurs only once.
-        rivals = having(settled, "change_id").join(changed_ids, "transaction_id", "left_semi")
-        winners = newest_versions(pending.unionByName(rivals))
-        return quiet.unionByName(untouched).unionByName(winners)
+        return quiet.unionByName(self._resolved(wanted & waiting)) if wanted & waiting else quiet
 
     def compact(self) -> None:
         """Fold the merged versions into the settled rows, so that reading needs no join."""
         if buckets := self._buckets_in(_PENDING):
-            self._table.replace_parts(
-                _part_names(_SETTLED, buckets) + _part_names(_PENDING, buckets),
-                self.read(buckets),
-                _part_column(_SETTLED, self.bucket_of_row()),
-            )
+            parts = _part_names(_SETTLED, buckets) + _part_names(_PENDING, buckets)
+            part = _part_column(_SETTLED, self.bucket_of_row())
+            self._table.replace_parts(parts, self._resolved(buckets), part, clustered)
+
+    def _resolved(self, buckets: set[int]) -> DataFrame:
+        settled = self._table.read(_part_names(_SETTLED, buckets))
+        pending = self._table.read(_part_names(_PENDING, buckets))
+        # A settled version can be newer than a pending one. Its id occurs only once.
+        rivals = having(settled, "change_id").join(pending, "transaction_id", "left_semi")
+        winners = newest_versions(pending.unionByName(rivals))
+        # Gathered by bucket like the settled rows, so that compaction need not shuffle those.
+        gathered = rebalanced(winners.withColumn("bucket", self.bucket_of_row()), ["bucket"])
+        return unchanged_rows(settled, pending).unionByName(gathered.drop("bucket"))
 
     def _buckets_in(self, layer: str) -> set[int]:
         named = (part.split("_") for part in self._table.parts)

@@ -99,7 +99,7 @@ def rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Arrange a stored table for ``write_folders``, without a shuffle if it can do without.
+    """Arrange a large table for ``write_folders``, without a shuffle if it can do without.
 
     Sales lie roughly in order of time and id, so a task usually meets few folders. A scan of the
     ``by`` columns tells whether the tasks would write few or large files as they are. If not, the

@@ -189,7 +189,7 @@ def _odd_sale(rng: random.Random) -> dict:
         "transaction_id": mostly(rng.randrange(1100)),
         "product_id": mostly(rng.choice((1, rng.randrange(-3, 12), 2**40 + rng.randrange(4)))),
         "customer_id": mostly(rng.choice((1, rng.randrange(-2, 40), 2**63 - 1))),
-        "revenue": mostly(revenue, math.nan, -0.0, -3, 900),
+        "revenue": mostly(revenue, math.nan, 0.0, -0.0, -3, 900),
         "cost": mostly(rng.randrange(80) / 4, math.nan, -2.0),
         "timestamp": mostly(moment, utc("1969-12-31 23:59:59.5")),
         "date": mostly(moment.date().isoformat(), *ODD_DATES),

@@ -7,8 +7,6 @@ import json
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.streaming.corrections import read_corrected_totals
-from tallyhouse.streaming.metrics import read_top_products
 from tests.compare import run_sql
 
 
@@ -61,10 +59,12 @@ def test_incremental_commands(run):
     assert sum(outcomes.values()) == 60
 
 
-def test_streams_and_queries(spark, run):
+def test_streams_and_queries(run):
     history, changes = "{shop}/raw_transactions.parquet", "{shop}/transaction_batches.parquet"
-    root = run(f"stream top-products {history} {{out}}/top")["root"]
-    assert read_top_products(spark, root).count() == 10
-    root = run(f"stream-corrections {history} {changes} {{out}}/totals")["root"]
-    assert not read_corrected_totals(spark, root).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        run("export top-products {out}/top {out}/result")
+    run(f"stream top-products {history} {{out}}/top")
+    assert run("export top-products {out}/top {out}/result")["record_count"] == 10
+    run(f"stream-corrections {history} {changes} {{out}}/totals")
+    assert run("export corrections {out}/totals {out}/result")["record_count"] > 0
     assert run("query top_products {shop} {out}/result")["record_count"] == 10

@@ -12,7 +12,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from tallyhouse.plans import audit, capacity, daily_run, etl, intake, serving
-from tallyhouse.queries.etl import enrich_transactions, etl_sample_extract, output_readiness
+from tallyhouse.queries.etl import (
+    enrich_transactions,
+    etl_sample_extract,
+    measured_storage_savings,
+    output_readiness,
+)
 from tallyhouse.schemas import DAILY_METRICS, ENRICHED_SALES, TRANSACTIONS, MissingColumnsError
 from tallyhouse.sources import snapshots
 from tallyhouse.sources.parquet import read_or_empty, read_table
@@ -207,6 +212,17 @@ def test_measured_savings_follow_from_the_measured_bytes(spark, tables):
     )
 
 
+@pytest.mark.parametrize("shop", ["odd_shop", "empty_shop"])
+def test_measured_bytes_are_those_of_the_whole_table(spark, request, tmp_path, shop):
+    data_dir = request.getfixturevalue(shop)
+    raw = read_table(spark, f"{data_dir}/raw_transactions.parquet")
+    raw.write.parquet(str(tmp_path / "copy"), compression="snappy")
+    on_disk = sum(file.stat().st_size for file in (tmp_path / "copy").glob("*.parquet"))
+    measured = measured_storage_savings(spark, data_dir)
+    row = measured.where("dataset = 'raw_transactions' AND compression = 'snappy'").first()
+    assert (row.record_count, row.stored_bytes) == (raw.count(), on_disk)
+
+
 @pytest.mark.parametrize("shop", ["odd_shop", "empty_shop"])
 def test_readiness_follows_the_run(spark, request, shop):
     assert values(output_readiness(spark, request.getfixturevalue(shop))) == [

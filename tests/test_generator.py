@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.plans.generate import generate_table
+from tallyhouse.queries.common import load_history
 from tallyhouse.queries.etl import generate_transactions
 from tallyhouse.sources.generator import synthetic_transactions
 from tests.compare import assert_same_rows
@@ -30,6 +31,12 @@ def test_columns_are_uniform_and_independent(spread, tables):
     assert np.abs(rows[list(RANGES)].corr().to_numpy() - np.eye(4)).max() < 5 / np.sqrt(count)
 
 
+@pytest.mark.parametrize("shop", ["odd_shop", "empty_shop"])
+def test_there_is_one_synthetic_sale_per_row_of_the_history(spark, request, shop):
+    data_dir = request.getfixturevalue(shop)
+    assert generate_transactions(spark, data_dir).count() == load_history(spark, data_dir).count()
+
+
 def test_a_seed_gives_the_same_table_on_any_number_of_tasks(spark):
     single = spark.newSession()
     single.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
