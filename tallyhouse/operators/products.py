@@ -50,11 +50,15 @@ def unusual_sales(sales: DataFrame, times: float = 5.0) -> DataFrame:
     sold = having(sales, "product_id").select(
         "transaction_id", "product_id", "customer_id", "revenue"
     )
-    middle = {"median_revenue": F.expr("(value_count + 1) div 2")}
-    medians = order_statistics(sold, "product_id", "revenue", middle).drop("value_count")
+    ranks = {"median_revenue": F.expr("(value_count + 1) div 2"), "greatest": F.col("value_count")}
     revenue, median = F.col("revenue").cast("double"), F.col("median_revenue").cast("double")
+    with_outliers = (
+        order_statistics(sold, "product_id", "revenue", ranks)
+        .where(F.col("greatest") > times * median)
+        .select("product_id", "median_revenue")
+    )
     return (
-        join_lookup(sold, materialize(medians), ["product_id"])
+        join_lookup(sold, materialize(with_outliers), ["product_id"])
         .where(revenue > times * median)
         .select(*sold.columns, "median_revenue", (revenue / median).alias("times_median"))
     )

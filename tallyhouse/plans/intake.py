@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.enrich import rejected_rows, valid_sales
 from tallyhouse.operators.feed import accepted_transactions, check_messages, quarantined_messages
-from tallyhouse.sources.parquet import store_table, write_table
+from tallyhouse.sources.parquet import store_tables
 from tallyhouse.sources.scratch import stage
 
 
@@ -17,8 +17,8 @@ def ingest_feed(messages: DataFrame, transactions_path: str, quarantine_path: st
     good messages are gone and need not be shuffled.
     """
     checked = stage(check_messages(messages).distinct())
-    write_table(accepted_transactions(checked), transactions_path)
-    write_table(quarantined_messages(checked), quarantine_path)
+    accepted, others = accepted_transactions(checked), quarantined_messages(checked)
+    store_tables({transactions_path: accepted, quarantine_path: others})
     return checked
 
 
@@ -26,5 +26,7 @@ def quarantine_invalid_rows(
     transactions: DataFrame, valid_path: str, rejected_path: str
 ) -> DataFrame:
     """Replace both folders so that together they hold exactly the input; return the rejected."""
-    write_table(valid_sales(transactions), valid_path)
-    return store_table(rejected_rows(transactions), rejected_path)
+    _, rejected = store_tables(
+        {valid_path: valid_sales(transactions), rejected_path: rejected_rows(transactions)}
+    )
+    return rejected

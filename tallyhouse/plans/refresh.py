@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Collection
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from tallyhouse.operators.rollups import daily_metrics
 from tallyhouse.plans.audit import Audit, audit_dataset
 from tallyhouse.plans.etl import METRICS
 from tallyhouse.schemas import DAILY_METRICS
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import run_together, shuffle_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.literals import empty_table
 from tallyhouse.sources.parquet import write_folders, write_table
@@ -68,8 +69,9 @@ def _replace_days(transactions: DataFrame, store: str, days: Collection[str]) ->
     spark = transactions.sparkSession
     metrics = materialize(_filed_metrics(transactions))
     write_folders(metrics, store, ["day_folder"], keep_others=True)
-    for day in set(days).difference(day_folders_of(metrics)):
-        _write_empty_day(spark, store, day)
+    stored = {name.removeprefix("day_folder=") for name in files.names_in(spark, store)}
+    emptied = stored.intersection(days).difference(day_folders_of(metrics))
+    run_together(spark, [partial(_write_empty_day, spark, store, day) for day in emptied])
     audit = audit_dataset(spark, METRICS, store)
     log.info("refreshed %d days: %s", len(days), audit)
     return Refresh(sorted(days), audit)

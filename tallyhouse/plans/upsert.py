@@ -40,9 +40,12 @@ class TransactionStore:
         """Whether ``load`` has completed."""
         return self._table.version > 0
 
-    def load(self, history: DataFrame) -> None:
-        """Make ``history`` the whole table, repeats and null ids included, and size the buckets."""
-        rows = history.count()
+    def load(self, history: DataFrame, expected_rows: int | None = None) -> None:
+        """Make ``history`` the whole table, repeats and null ids included.
+
+        This fixes the buckets, so give ``expected_rows`` for a table that will far outgrow it.
+        """
+        rows = expected_rows or history.count()
         buckets = max(MIN_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET))
         # Twice the buckets that the history needs, so that new ids start in empty ones.
         layout = {"ids_per_bucket": max(1, math.ceil(rows / buckets)), "buckets": 2 * buckets}

@@ -18,7 +18,7 @@ from tallyhouse.queries.common import (
     load_sales,
     new_paths,
 )
-from tallyhouse.sources.parquet import store_table
+from tallyhouse.sources.parquet import store_tables
 
 REJECTED_ROWS_SQL = f"""
     SELECT *, CASE WHEN revenue = 0 THEN 'zero_revenue'
@@ -145,11 +145,10 @@ def reconcile_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored daily and product rollups add up to the sales that they came from."""
     sales = load_sales(spark, data_dir)
     daily_path, product_path = new_paths(spark, "daily_metrics", "product_metrics")
-    stored = {
-        "daily_metrics": store_table(rollups.daily_metrics(sales), daily_path),
-        "product_metrics": store_table(rollups.product_metrics(sales), product_path),
-    }
-    return quality.reconcile(sales, stored)
+    daily, products = store_tables(
+        {daily_path: rollups.daily_metrics(sales), product_path: rollups.product_metrics(sales)}
+    )
+    return quality.reconcile(sales, {"daily_metrics": daily, "product_metrics": products})
 
 
 ID_GAPS_SQL = """

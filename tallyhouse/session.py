@@ -35,7 +35,7 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on any of them."""
+    """Start a session with the recommended settings. The library works without them too."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import MissingColumnsError, conform
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import run_together, shuffle_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.literals import empty_table
 
@@ -80,6 +81,12 @@ def store_table(df: DataFrame, path: str, compression: str = "snappy") -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_tables(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Store several tables side by side, each at its path, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    return run_together(spark, [partial(store_table, df, path) for path, df in tables.items()])
+
+
 def write_folders(
     df: DataFrame, path: str, by: Sequence[str], *, keep_others: bool = False
 ) -> None:

@@ -26,6 +26,7 @@ from tallyhouse.sources.parquet import (
 
 log = logging.getLogger(__name__)
 
+# The folder below the destination in which consumers look for published data.
 PUBLISHED_FOLDER = "processed-data"
 
 

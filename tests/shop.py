@@ -34,6 +34,7 @@ ARROW_SCHEMAS = {name: to_arrow_schema(schema) for name, schema in TABLE_SCHEMAS
     "part": pa.schema({"p_partkey": pa.int64(), "p_retailprice": pa.float64()}),
 }
 
+# Made-up date texts that a till should never write.
 ODD_DATES = (None, "", " 2023-11-07", "2023-11-08 ", "2023-11-09\n", "2023-1-5", "2023-09-31")
 ODD_DATES += ("10/14/2023", "unknown", "../x", "２０２３-11-07", "😀", "￿")
 

@@ -96,6 +96,15 @@ def test_a_failed_publish_is_reported_and_harms_nothing(spark, folders, destinat
     assert read_table(spark, source).count() == 11
 
 
+def test_one_failed_output_does_not_keep_another_from_being_published(spark, folders, broken):
+    source, _, published = folders
+    outputs = {"lost": broken["missing"], "good": source}
+    lost, good = snapshots.publish_outputs(spark, outputs, published, RUN_DATE)
+    assert (lost.published, good.published) == (False, True)
+    assert "PATH_NOT_FOUND" in lost.error
+    assert read_table(spark, good.path).count() == 11
+
+
 def test_a_missing_source_or_column_fails_before_anything_is_written(spark, folders):
     source, outputs, _ = folders
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

@@ -1,4 +1,4 @@
-"""Message validation against a plain Python version. The payloads are made up for the tests."""
+"""Message validation against a plain Python version."""
 
 from __future__ import annotations
 
@@ -28,6 +28,7 @@ TIME = re.compile(
 )
 NOTHING = (None,) * len(TRANSACTION_COLUMNS)
 
+# Made up for the test, the broken ones too.
 STATUSES = {
     "{}": "ok",
     ' \t{ "revenue" : 0 ,\n"cost":-1.5e0 }\r\n': "ok",
@@ -140,6 +141,7 @@ def test_tricky_payloads(spark, ansi):
 
 def test_randomly_damaged_payloads(spark):
     rng = random.Random(1)
+    # A made-up message, damaged on purpose.
     intact = (
         '{"transaction_id":7,"note":"a\\"b\\\\","revenue":12.5,"box":{"cost":[true,null]},'
         '"cost":3,"timestamp":"2024-02-10T15:21:38.4+05:30"}'
