@@ -78,4 +78,6 @@ def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    # The configuration that Spark's own reads use, with any credentials set on the session.
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    return location.getFileSystem(configuration), location

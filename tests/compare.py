@@ -1,13 +1,16 @@
-"""Comparing results with DuckDB and with each other, regardless of row order."""
+"""Running queries in Spark and DuckDB, and comparing results regardless of row order."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -20,6 +23,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+@contextmanager
+def started(
+    queries: Iterable[Callable], spark: SparkSession, data_dir: str
+) -> Iterator[Callable[[Callable], pa.Table]]:
+    """Start queries a few at a time, since each uses little of the machine, and yield a getter."""
+    pool = ThreadPoolExecutor(6)
+    running = {q: pool.submit(lambda q=q: q(spark, data_dir).toArrow()) for q in queries}
+    try:
+        yield lambda query: running[query].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows. Doubles may differ by the order in which they were summed."""
     actual, expected = _in_order(actual), _in_order(expected)

@@ -15,11 +15,20 @@ from tallyhouse.models.recommendations import recommend_products
 from tallyhouse.models.repeat_purchase import predict_repeat_purchase
 from tallyhouse.models.segments import RFM_COLUMNS, segment_customers
 from tallyhouse.queries import common, customers, etl, models
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, started
 from tests.shop import sale, table, utc, values, write_shop
 
 CUTOFF = utc("2024-01-04")
 HORIZON = dt.timedelta(days=28)
+ALL_MODELS = (
+    models.recommend_products,
+    models.mix_adjusted_daily_margin,
+    models.customer_segments,
+    models.forecast_daily_revenue,
+    models.forecast_product_demand,
+    models.estimate_missing_cost,
+    models.predict_repeat_purchase,
+)
 
 
 def frame(rows) -> pd.DataFrame:
@@ -33,10 +42,11 @@ def valid_sales(data_dir: str, *filled: str) -> pd.DataFrame:
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
 def shop(request, spark, spread, tables, odd_shop):
-    """A session, a folder, and whether its sales have patterns that a model should find."""
-    if request.param == "sample":
-        return spark, tables("sf0.01"), True
-    return spread, odd_shop, False
+    """The models' results, their folder, and whether it has patterns that they should find."""
+    has_patterns = request.param == "sample"
+    session, data_dir = (spark, tables("sf0.01")) if has_patterns else (spread, odd_shop)
+    with started(ALL_MODELS, session, data_dir) as result_of:
+        yield result_of, data_dir, has_patterns
 
 
 def least_squares_levels(sales: pd.DataFrame) -> pd.Series:
@@ -50,9 +60,9 @@ def least_squares_levels(sales: pd.DataFrame) -> pd.Series:
 
 
 def test_mix_adjusted_margins_are_the_least_squares_levels(shop):
-    session, data_dir, _ = shop
+    result_of, data_dir, _ = shop
     sales = valid_sales(data_dir, "date", "product_id", "profit_margin")
-    result = frame(models.mix_adjusted_daily_margin(session, data_dir).toArrow())
+    result = frame(result_of(models.mix_adjusted_daily_margin))
     result = result.set_index("date").sort_index()
     margins = sales.groupby("date").profit_margin
     assert result.costed_count.to_dict() == margins.size().to_dict()
@@ -76,8 +86,8 @@ def within_cluster_cost(points: np.ndarray, labels: np.ndarray) -> tuple[float,
 
 
 def test_segments_are_settled_and_tight(shop):
-    session, data_dir, _ = shop
-    segmented = models.customer_segments(session, data_dir).toArrow()
+    result_of, data_dir, _ = shop
+    segmented = result_of(models.customer_segments)
     sql = f"""
         SELECT customer_id, greatest(recency_days, 0) AS recency_days, checkout_count, total_revenue
         FROM ({customers.RFM_SCORES_SQL})
@@ -113,12 +123,12 @@ def test_each_kind_of_customer_gets_a_segment_however_rare(spark, count, kinds):
 
 
 def test_revenue_forecast(shop):
-    session, data_dir, has_patterns = shop
+    result_of, data_dir, has_patterns = shop
     totals = run_sql(
         f"SELECT sale_day, sum(revenue) AS total FROM {common.DATED_SALES_SQL} GROUP BY 1", data_dir
     )
     totals = frame(totals).set_index("sale_day").total
-    result = frame(models.forecast_daily_revenue(session, data_dir).orderBy("sale_day").toArrow())
+    result = frame(result_of(models.forecast_daily_revenue).sort_by("sale_day"))
     assert list(result.sale_day) == list(pd.date_range("2024-01-04", "2024-01-31").date)
     np.testing.assert_allclose(result.actual_revenue, totals.reindex(result.sale_day).fillna(0))
     assert result.predicted_revenue.between(0, 1e12).all()
@@ -129,9 +139,9 @@ def test_revenue_forecast(shop):
 
 
 def test_demand_forecast(shop):
-    session, data_dir, has_patterns = shop
+    result_of, data_dir, has_patterns = shop
     sales = valid_sales(data_dir, "product_id", "timestamp")
-    result = frame(models.forecast_product_demand(session, data_dir).toArrow())
+    result = frame(result_of(models.forecast_product_demand))
     assert sorted(result.product_id) == sorted(set(sales.product_id[sales.timestamp < CUTOFF]))
     for name, start in {"previous_count": CUTOFF - HORIZON, "actual_count": CUTOFF}.items():
         sold = sales.product_id[sales.timestamp.between(start, start + HORIZON, "left")]
@@ -157,10 +167,10 @@ def test_demand_forecast_follows_a_shift_but_not_a_burst(spark):
 
 
 def test_cost_estimates(shop):
-    session, data_dir, has_patterns = shop
+    result_of, data_dir, has_patterns = shop
     is_example = f"(NOT isnan(cost) AND timestamp < '{CUTOFF}')"
     columns, sales = common.TRANSACTION_COLUMNS_SQL, common.SALES_SQL
-    estimated = models.estimate_missing_cost(session, data_dir).toArrow()
+    estimated = result_of(models.estimate_missing_cost)
     others = run_sql(f"SELECT {columns} FROM {sales} WHERE {is_example} IS NOT TRUE", data_dir)
     assert_same_rows(estimated.drop_columns("estimated_cost"), others)
     result = frame(estimated)
@@ -173,11 +183,11 @@ def test_cost_estimates(shop):
 
 
 def test_repeat_purchase_prediction(shop):
-    session, data_dir, has_patterns = shop
+    result_of, data_dir, has_patterns = shop
     sales = valid_sales(data_dir, "customer_id", "timestamp")
     known = set(sales.customer_id[sales.timestamp < CUTOFF])
     returned = set(sales.customer_id[sales.timestamp.between(CUTOFF, CUTOFF + HORIZON, "left")])
-    result = frame(models.predict_repeat_purchase(session, data_dir).toArrow())
+    result = frame(result_of(models.predict_repeat_purchase))
     assert sorted(result.customer_id) == sorted(known)
     assert set(result.customer_id[result.bought_again]) == known & returned
     assert result.probability.between(0, 1).all()
@@ -197,7 +207,7 @@ def test_repeat_purchase_with_nothing_to_tell_customers_apart(spark, returning):
 
 
 def test_recommendations(shop):
-    session, data_dir, has_patterns = shop
+    result_of, data_dir, has_patterns = shop
     sales = valid_sales(data_dir, "customer_id", "product_id", "timestamp")
     past, future = sales[sales.timestamp < CUTOFF], sales[sales.timestamp >= CUTOFF]
     owned = past.groupby("customer_id").product_id.agg(set).to_dict()
@@ -205,7 +215,7 @@ def test_recommendations(shop):
     buyers = past.groupby("product_id").customer_id.nunique().to_dict()
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
 
-    result = frame(models.recommend_products(session, data_dir).toArrow()).sort_values("pick_rank")
+    result = frame(result_of(models.recommend_products)).sort_values("pick_rank")
     assert set(result.customer_id) == set(owned)
     hits = baseline_hits = 0
     for customer, picks in result.groupby("customer_id"):
@@ -264,22 +274,11 @@ def test_held_out_sales_do_not_affect_predictions(spark, two_futures, query, alt
     assert_same_rows(real, other)
 
 
-@pytest.mark.parametrize(
-    ("query", "rows"),
-    [
-        (models.mix_adjusted_daily_margin, 0),
-        (models.customer_segments, 0),
-        (models.forecast_daily_revenue, 28),
-        (models.forecast_product_demand, 0),
-        (models.estimate_missing_cost, 0),
-        (models.predict_repeat_purchase, 0),
-        (models.recommend_products, 0),
-    ],
-)
-def test_models_run_on_an_empty_shop(spark, empty_shop, query, rows):
-    result = query(spark, empty_shop).collect()
-    assert len(result) == rows
-    assert all(None not in row for row in result)
+def test_models_run_on_an_empty_shop(spark, empty_shop):
+    with started(ALL_MODELS, spark, empty_shop) as result_of:
+        for query in ALL_MODELS:
+            rows = 28 if query is models.forecast_daily_revenue else 0
+            assert result_of(query).num_rows == result_of(query).drop_null().num_rows == rows
 
 
 def test_without_examples_the_estimated_cost_is_zero(spark, tmp_path):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tallyhouse.queries import (
@@ -17,7 +15,7 @@ from tallyhouse.queries import (
     streams,
     trends,
 )
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, started
 
 EXPECTED = {
     etl.scheduled_daily_runs: etl.RUN_REPORTS_SQL,
@@ -80,18 +78,16 @@ EXPECTED = {
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def running_queries(request, spark, spread, tables, odd_shop, empty_shop):
-    """All queries started on one shop, a few at a time, since each uses little of the machine."""
     session, data_dir = {
         "sample": (spark, tables("sf0.01")),
         "odd": (spread, odd_shop),
         "empty": (spark, empty_shop),
     }[request.param]
-    pool = ThreadPoolExecutor(4)
-    yield data_dir, {q: pool.submit(lambda q=q: q(session, data_dir).toArrow()) for q in EXPECTED}
-    pool.shutdown(cancel_futures=True)
+    with started(EXPECTED, session, data_dir) as result_of:
+        yield data_dir, result_of
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(running_queries, query):
-    data_dir, results = running_queries
-    assert_same_rows(results[query].result(), run_sql(EXPECTED[query], data_dir))
+    data_dir, result_of = running_queries
+    assert_same_rows(result_of(query), run_sql(EXPECTED[query], data_dir))
