@@ -2,8 +2,8 @@
 
 This alternates the large-star step of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014), with a contraction of each partition's edges, which does the work of their
-small-star step and more. Long chains collapse in a number of passes that grows only with the
-logarithm of their length, and no task needs a whole component or a whole neighbourhood.
+small-star step and more. A chain of thousands of nodes collapses in a dozen passes or so, and no
+task needs a whole component or a whole neighbourhood.
 """
 
 from __future__ import annotations

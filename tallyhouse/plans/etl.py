@@ -42,7 +42,11 @@ def output_paths(output_root: str) -> dict[str, str]:
 
 
 def store_daily_metrics(sales: DataFrame, path: str) -> DataFrame:
-    """Replace the stored daily metrics by those of ``sales``, and return them as stored."""
+    """Replace the stored daily metrics by those of ``sales``, and return them as stored.
+
+    With adaptive execution, Spark clears the folder only once the scan is done. The previous
+    metrics stay in service until then, and afterwards if the scan fails.
+    """
     return store_table(daily_metrics(sales), path)
 
 

@@ -115,6 +115,15 @@ def test_a_missing_source_or_column_fails_before_anything_is_written(spark, fold
     assert audit.output_status(spark, outputs) == ("no_data", False, False)
 
 
+def test_a_damaged_source_leaves_the_previous_outputs_in_service(spark, folders, broken):
+    source, outputs, _ = folders
+    etl.run_etl(spark, source, outputs)
+    with pytest.raises(Py4JJavaError):
+        etl.run_etl(spark, broken["bad_page"], outputs)
+    audits = audit.audit_datasets(spark, etl.output_paths(outputs))
+    assert [dataset.record_count for dataset in audits] == [5, 8]
+
+
 def test_empty_input_gives_empty_outputs_with_all_columns(spark, folders):
     source, outputs, _ = folders
     pq.write_table(arrow_table([]), source)
