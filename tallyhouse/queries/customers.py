@@ -108,20 +108,14 @@ def customer_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SESSIONS_SQL = f"""
-    WITH paused AS (
-        SELECT customer_id, timestamp, revenue,
-               epoch_us(timestamp) - lag(epoch_us(timestamp))
-                   OVER (PARTITION BY customer_id ORDER BY timestamp) AS pause
-        FROM {_TIMED_SALES_SQL}
-    ),
-    numbered AS (
-        SELECT *, count(*) FILTER (pause > 1800000000)
-                      OVER (PARTITION BY customer_id ORDER BY timestamp) AS session
-        FROM paused
+    SELECT customer_id, min(checkout_time) AS first_sale, max(checkout_time) AS last_sale,
+           CAST(sum(line_count) AS BIGINT) AS line_count, sum(checkout_revenue) AS total_revenue
+    FROM (
+        SELECT *, sum(CASE WHEN seconds_since_previous > 1800 THEN 1 ELSE 0 END)
+                      OVER (PARTITION BY customer_id ORDER BY checkout_time) AS session
+        FROM ({PURCHASE_HISTORY_SQL})
     )
-    SELECT customer_id, min(timestamp) AS first_sale, max(timestamp) AS last_sale,
-           count(*) AS line_count, sum(CAST(revenue AS DOUBLE)) AS total_revenue
-    FROM numbered GROUP BY customer_id, session
+    GROUP BY customer_id, session
 """
 
 
