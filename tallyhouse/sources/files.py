@@ -66,6 +66,30 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    file_system, location = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(new_path)
+    if not file_system.rename(location, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as libraries other than Hadoop need it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder, unless it is there, and return its full URI."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"cannot create {path}")
+    return full_uri(spark, path)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a folder with a new, unique name; it is removed when the application ends."""
     path = join(parent, f"{label}-{uuid.uuid4().hex}")
