@@ -10,13 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.entities import PERSONAL_DATA
+from tallyhouse.llm.language_id import identify_languages, train_language_identifier
+from tallyhouse.llm.language_model import score_texts, train_language_model
+from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.minhash import MinHashScheme
 from tallyhouse.llm.mixing import plan_mix, words_taken
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
+from tallyhouse.llm.neighbours import build_index, nearest_neighbours
 from tallyhouse.llm.packing import pack_pieces
 from tallyhouse.llm.quality import BASE_RULES, judge_quality
 from tallyhouse.llm.sanitising import GENERALISED, REMOVED, sanitise
 from tallyhouse.llm.tokens import token_pieces, tokenizer_file
+from tallyhouse.llm.warc import read_warc, write_warc
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import load_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -25,6 +31,40 @@ END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 1024
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the licences found, and the closest match with its category and place."""
+    found = scan_licenses(load_table(spark, data_dir, "documents"))
+    closest = F.get("matches", F.array_position("matches.dice", F.array_max("matches.dice")) - 1)
+    return found.withColumn("closest", closest).select(
+        "doc_id",
+        F.size("matches").cast("long").alias("n_matches"),
+        F.array_join(F.sort_array(F.array_distinct("matches.license")), ",").alias("licenses"),
+        *(f"closest.{name}" for name in ("license", "category", "dice", "start", "end")),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 other vectors with the largest inner product."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of four fifths of them, and under word counts."""
+    docs, held_out = load_table(spark, data_dir, "documents"), _in_fold(1, of=5)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by two-word shingles at a similarity of 0.8."""
     docs = load_table(spark, data_dir, "documents")
@@ -60,6 +100,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and number of spans, learned from three quarters of them."""
+    docs, held_out = load_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    return identify_languages(docs, train_language_identifier(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main counts, whether it is too short or repetitive, and the full verdict."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -74,8 +122,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and report each one's record as it is read back."""
+    folder = scratch_folder(spark, "warc")
+    write_warc(load_table(spark, data_dir, "pages"), folder)
+    return read_warc(spark, folder).select(
+        "page_id",
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+        "file",
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in the sequences, with a checksum of its ids."""
     docs = load_table(spark, data_dir, "documents")
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_LENGTH)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
