@@ -51,8 +51,8 @@ class PermutationIndex(NamedTuple):
 def build_index(
     vectors: DataFrame,
     pivot_count: int = 4096,
-    prefix_length: int = 96,
-    shard_size: int = 16_384,
+    prefix_length: int = 128,
+    shard_size: int = 8192,
     seed: int = 0,
 ) -> PermutationIndex:
     """Index every usable row. Only the pivots are a sample, of at most ``pivot_count`` rows."""
@@ -83,15 +83,15 @@ def nearest_neighbours(
     index: PermutationIndex,
     queries: DataFrame,
     k: int,
-    tolerance: float = 0.05,
-    block_size: int = 512,
+    tolerance: float = 0.0,
+    block_size: int = 2048,
 ) -> DataFrame:
     """For each query, the ``k`` rows found with the largest inner product, its own id excepted.
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` in double precision;
     ties go to the smaller id. With fewer candidates all are returned, and an empty side gives an
     empty result. Different vectors under one id are that id's alternatives, of which the best
-    counts. A lower ``tolerance`` reranks further, and a negative one makes the search exact.
+    counts. A higher ``tolerance`` ends the reranking sooner, and a negative one makes it exact.
     """
     pivots, length = index.pivots, index.prefix_length
     blocks = max(1, math.ceil(queries.count() / block_size))
