@@ -145,9 +145,11 @@ def _sample_passages(
 ) -> list[tuple[str, str]]:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / float(2**53)
     drawn = labelled.where(draw * _per_language(documents) < per_language).distinct()
-    passage = rf"(?:(?<!\S)\S{{1,{_LONGEST_WORD}}}+(?:\s{{1,8}}+|\z)){{1,{_PASSAGE_WORDS}}}+"
+    # Long words, as in scripts without spaces, are broken up so that a passage's size is bounded.
+    broken_up = F.regexp_replace("text", rf"(\S{{{_LONGEST_WORD}}})", "$1 ")
+    passage = F.lit(rf"(?:\S++\s{{0,8}}+){{1,{_PASSAGE_WORDS}}}+")
     passages = drawn.select(
-        "lang", F.explode(F.regexp_extract_all("text", F.lit(passage), 0)).alias("passage")
+        "lang", F.explode(F.regexp_extract_all(broken_up, passage, 0)).alias("passage")
     )
     order = [F.xxhash64(F.lit(seed), "passage"), "passage"]
     chosen = top_per_group(passages, ["lang"], order, per_language, "rank")
