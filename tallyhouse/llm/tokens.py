@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
-import json
+import codecs
 import os
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.columns import text_or_empty
 from tallyhouse.llm.words import text_chunks
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 2_000
+_REMEMBERED_BYTES = 32 << 20
+_WORDS_PER_RUN, _SEPARATOR = 32, "0"
 _SPACE = ord(" ")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρα-ωЀ-џ]+$"
+
+# Byte-level BPE spells a printable byte as itself, and the others in order from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == _SPACE or not chr(byte).isprintable()]
+_BYTE_LETTERS = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,7 +56,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     if max_length < 1:
         raise ValueError("a piece must hold at least one token")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    width, ending = ID_TYPE.itemsize, np.array(end_id, ID_TYPE).tobytes()
+    width, ending = ID_TYPE.itemsize, _packed([end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition)
@@ -77,68 +88,99 @@ class Encoder:
     """A tokenizer that encodes a recurring word only once, where that cannot change the ids."""
 
     def __init__(self, definition: str) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _never_merges_words(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._by_word = _never_merges_words(self._tokenizer)
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, which may not be null."""
         if not self._by_word:
-            return self._encode_each(texts.to_pylist())
-        words, first_words = _cut_before_spaces(texts)
-        encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, distinct))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(new, self._encode_each(distinct[new].tolist()), strict=True):
-            found[at] = ids
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        self._known.update((distinct[at], found[at]) for at in new)
-
-        offsets, content = _buffers(pa.array(found, pa.large_binary()).take(encoded.indices))
-        bounds = offsets[first_words]
-        return [content[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode_batch_fast
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for start in range(0, len(texts), _WORDS_PER_CALL)
-            for encoding in encode(texts[start : start + _WORDS_PER_CALL], add_special_tokens=False)
-        ]
-
-
-def _never_merges_words(definition: dict) -> bool:
-    """Whether a space beside a visible character always starts a token, as in byte-level BPE."""
-    splitter = definition.get("pre_tokenizer") or {}
+            return list(map(self._encode_text, texts.to_pylist()))
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget_words()
+        words, first_words = _cut_between_tokens(texts)
+        # The known words come first, so they keep their numbers and the new ones follow.
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
+        offsets, content = _buffers(self._ids.take(numbered.indices[known:]))
+        return [content[start:end].tobytes() for start, end in pairwise(offsets[first_words])]
+
+    def _forget_words(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = self._encode_plain_words(words.filter(is_plain).to_numpy(zero_copy_only=False))
+        others = self._encode_each(words.filter(~is_plain).to_pylist())
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    def _encode_plain_words(self, words: Sequence[str]) -> pa.Array:
+        """Skip the pre-tokenizer, which takes most of the time and would only respell these words.
+
+        They go to the model in runs, kept apart by a digit, which merges with no letter or space.
+        """
+        merge, ids = self._tokenizer.model.tokenize, []
+        for start in range(0, len(words), _WORDS_PER_RUN):
+            run = (_SEPARATOR.join(words[start : start + _WORDS_PER_RUN]) + _SEPARATOR).encode()
+            ids += [token.id for token in merge(codecs.charmap_decode(run, None, _BYTE_LETTERS)[0])]
+        ids = np.array(ids, ID_TYPE)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        offsets = ID_TYPE.itemsize * np.append(0, ends - np.arange(len(ends)))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+    def _encode_each(self, texts: Sequence[str]) -> pa.Array:
+        return pa.array(map(self._encode_text, texts), pa.large_binary())
+
+    def _encode_text(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _never_merges_words(tokenizer: Tokenizer) -> bool:
+    """Whether this is a plain byte-level BPE, which splits off words before it merges bytes."""
+    splitter = tokenizer.pre_tokenizer
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and all(token["special"] for token in definition.get("added_tokens", []))
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut at each space beside a visible ASCII character; also say where each text begins."""
+def _cut_between_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut where ASCII characters alone prove that a token ends; also say where each text begins.
+
+    That is after a run of letters, before white space that follows a visible character, and before
+    the last white space ahead of one. Unless that is a plain space, it is a token of its own.
+    """
     offsets, content = _buffers(texts.cast(pa.large_string()))
     offsets, content = offsets - offsets[0], content[offsets[0] : offsets[-1]]
     visible = (content > _SPACE) & (content < 127)
+    letter = ((content | _SPACE) >= ord("a")) & ((content | _SPACE) <= ord("z"))
+    line_break_or_tab = (content >= ord("\t")) & (content <= ord("\r"))
+    white = line_break_or_tab | (content == _SPACE)
+
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[offsets] = True
-    beside_visible = np.zeros(len(content), bool)
-    beside_visible[1:] = visible[:-1]
-    beside_visible[:-1] |= visible[1:] & ~is_cut[1:-1]
-    is_cut[:-1] |= (content == _SPACE) & beside_visible
+    last_white = white[:-1] & visible[1:] & ~is_cut[1:-1]
+    is_cut[:-2] |= last_white
+    is_cut[1:-1] |= last_white & line_break_or_tab[:-1]
+    is_cut[1:-1] |= visible[:-1] & white[1:] | letter[:-1] & visible[1:] & ~letter[1:]
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
     return words, np.searchsorted(cuts, offsets)
 
 
