@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,11 +13,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.enrich import enrich
 from tallyhouse.operators.rollups import daily_metrics, valid_sale_count
 from tallyhouse.plans.etl import METRICS
-from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.parquet import write_table
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import materialize, passing_folder
 
 log = logging.getLogger(__name__)
 
@@ -48,21 +46,19 @@ def measure_storage(
     """Write the raw table and its daily rollup as plain and compressed Parquet, and weigh them.
 
     One row per dataset and compression, with the percentage of bytes saved by the compression
-    alone, by the aggregation alone, and by both against the plain raw table. The trial copies go
-    to scratch space, which must have room for them.
+    alone, by the aggregation alone, and by both against the plain raw table. Each trial copy is
+    released before the next is written, so scratch space needs room for the plain one only.
     """
     spark = transactions.sparkSession
-    folder = scratch_folder(spark, "storage-trial")
     datasets = {_RAW: transactions, METRICS: materialize(daily_metrics(enrich(transactions)))}
     record_counts = {dataset: table.count() for dataset, table in datasets.items()}
 
     def weigh(dataset: str, codec: str) -> tuple[str, str, int, int]:
-        path = files.join(folder, dataset, codec)
-        write_table(datasets[dataset], path, codec)
-        return dataset, codec, record_counts[dataset], files.size_in_bytes(spark, path)
+        with passing_folder(spark, "storage-trial") as path:
+            write_table(datasets[dataset], path, codec)
+            return dataset, codec, record_counts[dataset], files.size_in_bytes(spark, path)
 
-    trials = [partial(weigh, dataset, codec) for dataset in datasets for codec in (_PLAIN, *codecs)]
-    rows = run_together(spark, trials)
+    rows = [weigh(dataset, codec) for dataset in datasets for codec in (_PLAIN, *codecs)]
 
     def saving(baseline: Column, *alike_in: str) -> Column:
         before = F.max(F.when(baseline, F.col("stored_bytes"))).over(Window.partitionBy(*alike_in))

@@ -90,14 +90,23 @@ def create_folder(spark: SparkSession, path: str) -> str:
     return full_uri(spark, path)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a folder with a new, unique name; it is removed when the application ends."""
-    path = join(parent, f"{label}-{uuid.uuid4().hex}")
-    file_system, location = _resolve(spark, path)
-    if not file_system.mkdirs(location):
-        raise OSError(f"cannot create {path}")
-    file_system.deleteOnExit(location)
-    return path
+class OwnFolder:
+    """A folder that this run makes under a new, unique name, and the only kind that it removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
+        self._file_system, self._location = _resolve(spark, self.path)
+        if not self._file_system.mkdirs(self._location):
+            raise OSError(f"cannot create {self.path}")
+
+    def discard(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._location, True)
+
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._file_system.deleteOnExit(self._location)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        own = files.OwnFolder(spark, tempfile.gettempdir(), "tallyhouse")
+        own.discard_at_exit()
+        folder = own.path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -26,7 +30,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    return files.create_temporary_folder(spark, shared_folder(spark), label)
+    folder = files.OwnFolder(spark, shared_folder(spark), label)
+    folder.discard_at_exit()
+    return folder.path
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new, empty folder on shared storage that lasts only as long as the ``with`` block."""
+    folder = files.OwnFolder(spark, shared_folder(spark), label)
+    try:
+        yield folder.path
+    finally:
+        folder.discard()
 
 
 def materialize(df: DataFrame) -> DataFrame:

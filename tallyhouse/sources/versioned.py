@@ -7,8 +7,9 @@ JSON file then says which folder holds each part. A stopped write is never seen.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
-import uuid
+import time
 from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
@@ -19,21 +20,27 @@ from tallyhouse.sources import files
 from tallyhouse.sources.literals import empty_table
 from tallyhouse.sources.parquet import rebalanced, write_folders, write_table
 
+# How long a replaced folder stays in place for readers that are still at work on it.
+GRACE_PERIOD = dt.timedelta(hours=6)
+
+_VERSIONS = "_versions"
+
 
 class VersionedTable:
     """The latest version of the table at ``path``, which is empty until it is first written.
 
-    One writer at a time; any number of readers. Replaced files stay in place for readers that
-    are still at work on them; ``current_folders`` tells a retention job what it must keep.
+    One writer at a time; any number of readers. A writer removes the folders that it wrote itself
+    once they have been out of use for the grace period, so a stream can run for months. What
+    earlier runs left behind is not its to remove; ``unused_folders`` lists that for an operator.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        names = files.names_in(spark, files.join(path, "_versions"))
-        numbers = [int(name.removesuffix(".json")) for name in names if not files.is_hidden(name)]
-        self.version = max(numbers, default=0)
+        self._written: list[files.OwnFolder] = []
+        self._unused_since: dict[str, float] = {}
+        self.version = self._latest_version()
         self._folders: dict[str, str] = {}
         self.properties: dict[str, Any] = {}
         if self.version:
@@ -50,6 +57,11 @@ class VersionedTable:
         wanted = self.parts if parts is None else self.parts.intersection(parts)
         return [files.join(self._path, self._folders[part]) for part in sorted(wanted)]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and stopped writes."""
+        names = set(files.names_in(self._spark, self._path)) - self._folders_in_use()
+        return [files.join(self._path, name) for name in sorted(names) if not files.is_hidden(name)]
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given parts, or of the whole table."""
         folders = self.current_folders(parts)
@@ -87,13 +99,37 @@ class VersionedTable:
         self._commit(kept | written, properties)
 
     def _new_folder(self) -> str:
-        return f"v{self.version + 1}-{uuid.uuid4().hex}"
+        self._written.append(files.OwnFolder(self._spark, self._path, f"v{self.version + 1}"))
+        return self._written[-1].name
 
     def _version_file(self, version: int) -> str:
-        return files.join(self._path, "_versions", f"{version:010d}.json")
+        return files.join(self._path, _VERSIONS, f"{version:010d}.json")
+
+    def _latest_version(self) -> int:
+        """Versions are numbered without gaps, so a few probes replace a listing of them all."""
+        step = 1
+        while files.exists(self._spark, self._version_file(step)):
+            step *= 2
+        version = step = step // 2
+        while step := step // 2:
+            if files.exists(self._spark, self._version_file(version + step)):
+                version += step
+        return version
+
+    def _folders_in_use(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self._folders.values()}
 
     def _commit(self, folders: dict[str, str], changed: Mapping[str, Any]) -> None:
         properties = {**self.properties, **changed}
         content = json.dumps({"folders": folders, "properties": properties}, sort_keys=True)
         files.create_text(self._spark, self._version_file(self.version + 1), content)
         self.version, self._folders, self.properties = self.version + 1, folders, properties
+        self._expire_own_folders()
+
+    def _expire_own_folders(self) -> None:
+        in_use, now = self._folders_in_use(), time.monotonic()
+        for folder in [own for own in self._written if own.name not in in_use]:
+            if now - self._unused_since.setdefault(folder.name, now) >= GRACE_PERIOD.total_seconds():
+                folder.discard()
+                self._written.remove(folder)
+                del self._unused_since[folder.name]

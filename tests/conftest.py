@@ -45,7 +45,10 @@ def spread(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def tables() -> Callable[[str], str]:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
-    return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return lambda scale: str(Path(folder) / scale)
 
 
 @pytest.fixture(scope="session")
