@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import is_finite
@@ -18,13 +18,14 @@ SEASONAL_SWING = 0.15
 
 
 def forecast_daily_revenue(
-    sales: DataFrame, cutoff: dt.date, horizon: int = HORIZON_DAYS, level_days: int = 56
+    sales: DataFrame, cutoff: dt.date, horizon: int = HORIZON_DAYS, half_life_days: float = 28.0
 ) -> DataFrame:
     """Predicted and actual revenue for ``horizon`` days from the cutoff, learned from before it.
 
     The prediction is a level times a weekday factor. A factor is the weekday's median ratio to
-    its own week; the level is the median of the last ``level_days`` trading days once the factors
-    are divided out. Medians keep promotions and outages from carrying into the forecast.
+    its own week; the level is the median of all trading days once the factors are divided out,
+    with weights that halve every ``half_life_days`` back from the last one. Medians keep promotions
+    and outages from carrying into the forecast.
     """
     daily = materialize(revenue_by_day(sales)).withColumn("weekday", F.weekday("sale_day"))
     past = daily.where((F.col("sale_day") < cutoff) & is_finite("total_revenue"))
@@ -36,11 +37,11 @@ def forecast_daily_revenue(
         .groupBy("weekday")
         .agg(F.median("ratio").alias("factor"))
     )
+    age = F.datediff(past.agg(F.max("sale_day")).scalar(), "sale_day")
     level = (
-        past.orderBy(F.desc("sale_day"))
-        .limit(level_days)
+        past.withColumn("weight", F.floor(1e12 * F.pow(0.5, age / half_life_days)) + 1)
         .join(factors, "weekday")
-        .agg(F.coalesce(F.median(revenue / F.col("factor")), F.lit(0.0)))
+        .agg(F.coalesce(F.percentile(revenue / F.col("factor"), 0.5, F.col("weight")), F.lit(0.0)))
     )
 
     ahead = F.date_add(F.lit(cutoff), F.col("id").cast("int"))

@@ -7,98 +7,52 @@ Substituting it leaves one linear equation per date, whose coefficients are sums
     (diag(n_d) - sum_p c_p c_p' / (n_p + penalty)) levels = s_d - sum_p c_p s_p / (n_p + penalty)
 
 where n and s are counts and summed margins, and c_p holds product p's number of sales per date.
+The matrix is never built. Conjugate gradients only multiply by it, which is one pass over the cells
+of date and product, and the vectors are columns of a table of dates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.enrich import having
-from tallyhouse.operators.joins import join_lookup
-from tallyhouse.sources.literals import literal_table
-from tallyhouse.sources.scratch import materialize, stage
+from tallyhouse.operators.joins import fits_broadcast, join_lookup
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import stage
 
-# Up to this many dates the equations (18 MB at most) are summed in one pass and solved directly.
-DIRECT_SOLVE_DATES = 1_500
+# The solver gives up after so many steps without a new smallest residual.
+PATIENCE = 50
 
-_PRODUCTS_PER_BLOCK = 2_048
 _RELATIVE_RESIDUAL = 1e-13
 
 
-def mix_adjusted_margins(
-    sales: DataFrame, penalty: float = 1.0, direct_solve_dates: int = DIRECT_SOLVE_DATES
-) -> DataFrame:
-    """Per date: its costed sales, their mean margin, and its level as ``adjusted_margin``."""
+def mix_adjusted_margins(sales: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """Per date: its costed sales, their mean margin, and its level as ``adjusted_margin``.
+
+    Raises ``ArithmeticError`` if there is no finite minimum, as with an infinite cost.
+    """
     if penalty <= 0:
         raise ValueError("the levels are only unique with a positive penalty")
-    cells = materialize(
+    stored = stage(
         having(sales, "date", "product_id", "profit_margin")
         .groupBy("date", "product_id")
         .agg(F.count("*").alias("n"), F.sum("profit_margin").alias("s"))
     )
-    days = cells.groupBy("date").agg(
-        F.sum("n").alias("costed_count"), (F.sum("s") / F.sum("n")).alias("avg_profit_margin")
-    )
-    listed = days.take(direct_solve_dates + 1)
-    if len(listed) > direct_solve_dates:
-        return _solve_iteratively(cells, days, penalty)
-    levels = _solve_directly(cells, listed, penalty)
-    rows = [(*day, level) for day, level in zip(listed, levels.tolist(), strict=True)]
-    return literal_table(sales.sparkSession, rows, _with_level(days, F.lit(0.0)).schema)
-
-
-def _with_level(days: DataFrame, level: Column) -> DataFrame:
-    return days.select("date", "costed_count", "avg_profit_margin", level.alias("adjusted_margin"))
-
-
-def _solve_directly(cells: DataFrame, days: list, penalty: float) -> np.ndarray:
-    size, block = len(days), _PRODUCTS_PER_BLOCK
-
-    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """This task's share of both sums over products, the right-hand side as a last column."""
-        sums = np.zeros((size, size + 1))
-        for products in (b.slice(at, block) for b in batches for at in range(0, len(b), block)):
-            entries = products["cells"].flatten()
-            lengths = products["cells"].value_lengths().to_numpy()
-            dense = np.zeros((len(products), size + 1))
-            dense[np.repeat(np.arange(len(products)), lengths), entries.field("day")] = (
-                entries.field("n")
-            )
-            dense[:, size] = products["s"]
-            counts = dense[:, :size]
-            sums += (counts.T / (counts.sum(axis=1) + penalty)) @ dense
-        row, column = np.nonzero(np.triu(sums))
-        yield pa.record_batch({"row": row, "column": column, "value": sums[row, column]})
-
-    numbers = literal_table(
-        cells.sparkSession, [(day.date, at) for at, day in enumerate(days)], "date string, day int"
-    )
-    # A product has at most one cell per date, and the number of dates has been checked.
-    upper = (
-        cells.join(F.broadcast(numbers), "date")
-        .repartition("product_id")
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct("day", "n")).alias("cells"), F.sum("s").alias("s"))
-        .mapInArrow(sum_products, "row bigint, column bigint, value double")
-        .groupBy("row", "column")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    sums = np.zeros((size, size + 1))
-    sums[upper["row"].to_numpy(), upper["column"].to_numpy()] = upper["value"].to_numpy()
-    overlap = sums[:, :size] + np.triu(sums[:, :size], 1).T
-    counts = np.array([day.costed_count for day in days], dtype=float)
-    means = np.array([day.avg_profit_margin for day in days], dtype=float)
-    return np.linalg.solve(np.diag(counts) - overlap, counts * means - sums[:, size])
-
-
-def _solve_iteratively(cells: DataFrame, days: DataFrame, penalty: float) -> DataFrame:
-    """Preconditioned conjugate gradients, with the vectors as columns of a table of dates."""
+    # The cache keeps this arrangement for all steps; a lost part is rebuilt from the stored cells.
+    by_product = stored.repartition(shuffle_partitions(sales.sparkSession), "product_id")
+    cells = by_product.sortWithinPartitions("product_id").persist()
+    try:
+        solved = _solve(cells, penalty)
+    finally:
+        cells.unpersist()
+    return solved.selectExpr("date", "costed_count", "avg_profit_margin", "level AS adjusted_margin")
+
+
+def _solve(cells: DataFrame, penalty: float) -> DataFrame:
+    """Conjugate gradients, preconditioned by the dates' numbers of sales."""
     product = Window.partitionBy("product_id")
 
     def net_of_products(table: DataFrame, value: Column, name: str) -> DataFrame:
@@ -106,21 +60,50 @@ def _solve_iteratively(cells: DataFrame, days: DataFrame, penalty: float) -> Dat
         net = table.select("date", (value - F.col("n") * effect).alias(name))
         return net.groupBy("date").agg(F.sum(name).alias(name))
 
-    def total(table: DataFrame, value: Column) -> float:
-        return table.agg(F.sum(value)).first()[0]
-
+    days = cells.groupBy("date").agg(
+        F.sum("n").alias("costed_count"), (F.sum("s") / F.sum("n")).alias("avg_profit_margin")
+    )
     level, residual, direction, image = map(F.col, ("level", "residual", "direction", "image"))
-    scaled_residual = residual / F.col("costed_count")
+    sales = F.col("costed_count")
     state = stage(days.join(net_of_products(cells, F.col("s"), "residual"), "date"))
-    state = state.withColumns({"level": F.lit(0.0), "direction": scaled_residual})
-    error = first_error = total(state, residual * scaled_residual)
-    while error > first_error * _RELATIVE_RESIDUAL**2:
-        moved = join_lookup(cells, state.select("date", "direction"), ["date"])
-        state = stage(state.join(net_of_products(moved, F.col("n") * direction, "image"), "date"))
-        step = error / total(state, direction * image)
+    state = state.withColumns({"level": F.lit(0.0), "direction": residual / sales})
+    if state.isEmpty():
+        return state
+    few_dates = fits_broadcast(state.select("date", "direction"))
+
+    errors: list[float] = []
+    while True:
+        vector = state.select("date", "direction")
+        if few_dates:
+            moved = cells.join(F.broadcast(vector), "date")
+        else:
+            moved = join_lookup(cells, vector, ["date"])
+        state, (error, curvature, overlap, image_size) = _stage_with_sums(
+            state.join(net_of_products(moved, F.col("n") * direction, "image"), "date"),
+            [residual**2 / sales, direction * image, residual * image / sales, image**2 / sales],
+        )
+        errors.append(error)
+        if error <= errors[0] * _RELATIVE_RESIDUAL**2:
+            return state
+        if curvature <= 0 or len(errors) - errors.index(min(errors)) > PATIENCE:
+            raise ArithmeticError(f"the levels have not settled after {len(errors)} steps")
+        step = error / curvature
+        next_error = max(error - 2 * step * overlap + step**2 * image_size, 0)
+        next_residual = residual - step * image
         state = state.withColumns(
-            {"level": level + step * direction, "residual": residual - step * image}
+            {
+                "level": level + step * direction,
+                "residual": next_residual,
+                "direction": next_residual / sales + next_error / error * direction,
+            }
         ).drop("image")
-        last_error, error = error, total(state, residual * scaled_residual)
-        state = state.withColumn("direction", scaled_residual + error / last_error * direction)
-    return _with_level(state, level)
+
+
+def _stage_with_sums(table: DataFrame, values: list[Column]) -> tuple[DataFrame, list[float]]:
+    observed = Observation()
+    sums = (F.sum(value).alias(str(at)) for at, value in enumerate(values))
+    stored = stage(table.observe(observed, *sums))
+    totals = [observed.get[str(at)] for at in range(len(values))]
+    if not all(map(math.isfinite, totals)):
+        raise ArithmeticError("the margins are not all finite, so no levels fit them")
+    return stored, totals

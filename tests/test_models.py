@@ -9,11 +9,13 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.models.forecasts import forecast_product_demand
+from tallyhouse.models import margin_mix
+from tallyhouse.models.forecasts import forecast_daily_revenue, forecast_product_demand
 from tallyhouse.models.margin_mix import mix_adjusted_margins
 from tallyhouse.models.recommendations import recommend_products
 from tallyhouse.models.repeat_purchase import predict_repeat_purchase
 from tallyhouse.models.segments import RFM_COLUMNS, segment_customers
+from tallyhouse.operators.enrich import enrich
 from tallyhouse.queries import common, customers, etl, models
 from tests.compare import assert_same_rows, run_sql, started
 from tests.shop import sale, table, utc, values, write_shop
@@ -70,10 +72,22 @@ def test_mix_adjusted_margins_are_the_least_squares_levels(shop):
     np.testing.assert_allclose(result.adjusted_margin, least_squares_levels(sales), atol=1e-9)
 
 
-def test_the_solver_for_very_many_dates_finds_the_same_levels(spark, odd_shop):
-    sales = common.load_sales(spark, odd_shop).where("date BETWEEN '2023-11-03' AND '2023-11-07'")
-    iterated = mix_adjusted_margins(sales, direct_solve_dates=2)
-    assert_same_rows(iterated, mix_adjusted_margins(sales))
+def test_the_levels_of_very_many_dates_are_those_of_least_squares(spark):
+    rng = np.random.default_rng(0)
+    sales = pd.DataFrame({"date": np.arange(32_000) % 1600, "product_id": rng.integers(8, size=32_000)})
+    sales["date"] = sales.date.map("text {:04d}".format)
+    sales["profit_margin"] = sales.product_id / 10 + rng.normal(size=len(sales))
+    result = mix_adjusted_margins(spark.createDataFrame(sales)).toArrow().sort_by("date")
+    np.testing.assert_allclose(result["adjusted_margin"], least_squares_levels(sales), atol=1e-9)
+
+
+def test_the_solver_raises_rather_than_return_unsettled_levels(spark, monkeypatch):
+    rows = [sale(1, n % 2, cost=n, at=f"2024-01-0{1 + n % 3}") for n in range(5)]
+    with pytest.raises(ArithmeticError, match="not all finite"):
+        mix_adjusted_margins(enrich(table(spark, [*rows, sale(cost=np.inf)])))
+    monkeypatch.setattr(margin_mix, "PATIENCE", 0)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        mix_adjusted_margins(enrich(table(spark, rows)))
 
 
 def within_cluster_cost(points: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
@@ -138,6 +152,14 @@ def test_revenue_forecast(shop):
         assert error < (baseline - result.actual_revenue).abs().mean()
 
 
+def test_all_earlier_days_weigh_in_the_revenue_level_by_their_age(spark):
+    days = {age: str(CUTOFF.date() - dt.timedelta(days=age)) for age in range(1, 211)}
+    sales = table(spark, [sale(revenue=10 if age <= 70 else 50, at=at) for age, at in days.items()])
+    for half_life, level in ((28, 10), (10_000, 50)):
+        forecast = forecast_daily_revenue(sales, CUTOFF.date(), half_life_days=half_life)
+        assert set(values(forecast, "predicted_revenue")) == {(level,)}
+
+
 def test_demand_forecast(shop):
     result_of, data_dir, has_patterns = shop
     sales = valid_sales(data_dir, "product_id", "timestamp")
@@ -232,6 +254,14 @@ def test_splitting_a_customer_over_tasks_changes_no_recommendation(spark, odd_sh
     assert_same_rows(recommend_products(sales, lane_size=2), recommend_products(sales))
 
 
+def test_a_product_votes_for_every_neighbour_that_has_evidence(spark):
+    accessories = {customer: 1 + customer % 10 for customer in range(50)}
+    rows = [sale(1, product, c) for c, accessory in accessories.items() for product in (0, accessory)]
+    rows += [sale(1, product, c) for c in range(100, 130) for product in range(100, 112)]
+    picks = recommend_products(table(spark, [*rows, sale(1, 0, -1)])).where("customer_id = -1")
+    assert sorted(values(picks, "product_id")) == [(product,) for product in range(1, 11)]
+
+
 def test_a_customer_with_few_products_left_gets_all_of_them(spark):
     owned = {1: range(30), 2: range(28), 3: range(1, 30)}
     rows = [sale(1, product, customer) for customer in owned for product in owned[customer]]
