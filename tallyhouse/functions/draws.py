@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,6 @@ def uniform_draw(row_key: Column | str, seed: int, purpose: str) -> Column:
     return F.shiftrightunsigned(bits, 11) / float(1 << 53)
 
 
-def file_position() -> Column:
-    """A key for each row of a Parquet scan that tells even exact copies of a row apart."""
-    return F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+def content_hash(columns: Sequence[str]) -> Column:
+    """A hash of a row's values. Spark's own skips nulls, and so would mix up neighbours."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

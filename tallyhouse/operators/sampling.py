@@ -8,15 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.draws import uniform_draw
+from tallyhouse.functions.draws import content_hash, uniform_draw
 from tallyhouse.operators.enrich import having
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.ordering import count_up
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.scratch import materialize
 
 # The number of enriched sales in an extract.
 EXTRACT_ROWS = 100
 
+_COPIES_NUMBERED_IN_PLACE = 1_000
+
 
 def any_rows(df: DataFrame, n: int = EXTRACT_ROWS) -> DataFrame:
     """Any ``n`` rows, for a small ``n``, reading no more of the table than it takes to find them.
@@ -34,20 +37,20 @@ def first_rows(df: DataFrame, order_by: Sequence[str], n: int = EXTRACT_ROWS) ->
 
 
 def random_rows_per_day(
-    sales: DataFrame, row_key: Column, n: int = EXTRACT_ROWS, seed: int = 0
+    sales: DataFrame, row_key: Column | None = None, n: int = EXTRACT_ROWS, seed: int = 0
 ) -> DataFrame:
     """Exactly ``n`` sales of each date, or all of a smaller one, each with the same chance.
 
-    ``row_key`` must differ from row to row; see ``functions.draws.file_position``. The rows with
-    the lowest draws win. Each date's size tells how low the winning draws will be, so all but a
-    few times ``n`` rows are discarded in the scan, and nothing large is sorted or shuffled.
+    The draw depends only on the rows and the seed, not on their order or files. A ``row_key`` that
+    is known to differ from row to row saves the shuffle that tells copies apart. The rows with the
+    lowest draws win. Each date's size tells how low the winning draws will be, so all but a few
+    times ``n`` rows are discarded before anything is sorted.
     """
     # With this many candidates expected, the chance of fewer than n is below 1e-20.
     expected = n + 10 * math.sqrt(n) + 50
-    keyed = sales.withColumns(
-        {"_draw": uniform_draw(row_key, seed, "extract"), "_day": F.xxhash64("date")}
-    )
-    sizes = materialize(keyed.groupBy("_day").agg(F.count("*").alias("_size")))
+    draw, day_key = uniform_draw("_key", seed, "extract"), F.xxhash64("date")
+    keyed = _with_row_keys(sales, row_key, sales.columns).withColumns({"_draw": draw, "_day": day_key})
+    sizes = materialize(sales.groupBy(day_key.alias("_day")).agg(F.count("*").alias("_size")))
     candidates = join_lookup(keyed, sizes, ["_day"]).where(
         F.col("_draw") * F.col("_size") < expected
     )
@@ -61,12 +64,32 @@ def random_rows_per_day(
 
 
 def sampled_product_revenue(
-    sales: DataFrame, row_key: Column, one_in: int = 10, seed: int = 0
+    sales: DataFrame, row_key: Column | None = None, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Each product's sales and revenue, scaled up from rows drawn with a chance of 1/``one_in``."""
-    drawn = having(sales, "product_id").where(uniform_draw(row_key, seed, "sample") < 1 / one_in)
+    """Each product's sales and revenue, scaled up from rows drawn with a chance of 1/``one_in``.
+
+    Every copy of a row is drawn on its own. ``row_key`` is as for ``random_rows_per_day``.
+    """
+    keyed = _with_row_keys(having(sales, "product_id"), row_key, ["product_id", "revenue"])
+    drawn = keyed.where(uniform_draw("_key", seed, "sample") < 1 / one_in)
     return drawn.groupBy("product_id").agg(
         F.count("*").alias("sampled_count"),
         (F.count("*") * one_in).alias("estimated_count"),
         (F.sum("revenue") * one_in).alias("estimated_revenue"),
     )
+
+
+def _with_row_keys(df: DataFrame, row_key: Column | None, columns: Sequence[str]) -> DataFrame:
+    """``columns`` and a ``_key``: the given one, or a hash of the whole row and its copy's number.
+
+    Copies are counted before the shuffle, and a flood of them is numbered in many tasks.
+    """
+    if row_key is not None:
+        return df.select(*columns, row_key.alias("_key"))
+    counted = df.groupBy(*columns, content_hash(df.columns).alias("_content")).agg(
+        F.count("*").alias("_copies")
+    )
+    few = F.col("_copies") <= _COPIES_NUMBERED_IN_PLACE
+    in_place = counted.where(few).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    numbered = in_place.union(count_up(counted.where(~few), "_copies", "_copy"))
+    return numbered.select(*columns, F.xxhash64("_content", "_copy").alias("_key"))

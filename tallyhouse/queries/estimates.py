@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.draws import file_position
 from tallyhouse.operators import sampling, sketches
 from tallyhouse.queries.common import load_sales, new_paths
 from tallyhouse.sources.parquet import store_table
@@ -33,9 +32,9 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_extract_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair and repeatable draw of 100 enriched sales from every date."""
-    return sampling.random_rows_per_day(load_sales(spark, data_dir), file_position())
+    return sampling.random_rows_per_day(load_sales(spark, data_dir))
 
 
 def sampled_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's sales and revenue, estimated from a random tenth of the rows."""
-    return sampling.sampled_product_revenue(load_sales(spark, data_dir), file_position())
+    return sampling.sampled_product_revenue(load_sales(spark, data_dir))

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.draws import file_position
 from tallyhouse.operators import sampling, sketches
 from tallyhouse.queries import common, estimates, etl
 from tests.compare import assert_same_rows, run_sql
-from tests.shop import sale, write_shop
+from tests.shop import arrow_table, sale, values, write_shop
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
@@ -114,7 +114,7 @@ def test_every_copy_of_a_row_has_its_own_chance(spark, tmp_path):
     sales = common.load_sales(spark, write_shop(tmp_path, raw_transactions=rows))
 
     def draw(seed):
-        extract = sampling.random_rows_per_day(sales, file_position(), seed=seed)
+        extract = sampling.random_rows_per_day(sales, seed=seed)
         return extract.toArrow()["transaction_id"].to_numpy()
 
     drawn = draw(0)
@@ -141,3 +141,28 @@ def test_revenue_from_a_sample(spark, spread, data_dir, sales):
             assert abs(row.estimated_count - len(amounts)) <= 15 * np.sqrt(len(amounts))
             assert abs(row.estimated_revenue - amounts.sum()) <= 15 * np.sqrt((amounts**2).sum())
     assert not found
+
+
+@pytest.mark.parametrize(
+    "query", [estimates.random_extract_per_day, estimates.sampled_product_revenue]
+)
+def test_draws_survive_renaming_reordering_and_splitting_the_input(spark, tables, tmp_path, query):
+    rows = pq.read_table(f"{tables('sf0.01')}/raw_transactions.parquet").to_pylist()
+    rearranged = write_shop(tmp_path, raw_transactions=rows[::-1])
+    assert_same_rows(query(spark, rearranged), query(spark, tables("sf0.01")))
+
+
+def test_draws_are_fair_over_folders_of_equally_named_and_sized_files(spark, tmp_path):
+    for till in range(300):
+        folder = tmp_path / "raw_transactions.parquet" / f"till={till}"
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table(sale(1, product) for product in range(20)), folder / "0.parquet")
+    counts = values(estimates.sampled_product_revenue(spark, str(tmp_path)), "estimated_count")
+    assert [count for (count,) in counts] == pytest.approx([300] * 20, abs=15 * 300**0.5)
+    drawn = values(estimates.random_extract_per_day(spark, str(tmp_path)), "product_id")
+    assert (len(drawn), len(set(drawn)) >= 17) == (100, True)
+
+
+def test_a_flood_of_one_row_is_drawn_copy_by_copy(spark):
+    flood = spark.range(200_000).selectExpr("7L AS product_id", "2F AS revenue")
+    assert sampling.sampled_product_revenue(flood).first().sampled_count == pytest.approx(20e3, 0.03)
