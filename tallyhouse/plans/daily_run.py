@@ -10,26 +10,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.amounts import is_valid_sale
 from tallyhouse.operators.enrich import enrich
 from tallyhouse.operators.ordering import top_per_group
 from tallyhouse.operators.rollups import daily_metrics, load_totals
 from tallyhouse.operators.sampling import EXTRACT_ROWS
 from tallyhouse.plans.audit import audit_datasets, readiness
-from tallyhouse.plans.capacity import time_valid_sale_count
 from tallyhouse.plans.etl import EXTRACT, METRICS, output_paths, run_etl
 from tallyhouse.schemas import TRANSACTION_COLUMNS, TRANSACTIONS, conform
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.batches import rows_of_run, run_dates
 from tallyhouse.sources.literals import literal_table
-from tallyhouse.sources.parquet import rebalanced, store_table, write_folders
-from tallyhouse.sources.snapshots import dataset_path, publish_snapshot
+from tallyhouse.sources.parquet import Tally, rebalanced, write_folders, write_table
+from tallyhouse.sources.snapshots import Publication, dataset_path, publish_snapshot
 
 log = logging.getLogger(__name__)
 
 
 class RunReport(NamedTuple):
-    """The state of the warehouse as observed when one day's run ends."""
+    """The state of the warehouse when one day's run ends, and how each publish went."""
 
     run_date: dt.date
     original_count: int
@@ -38,6 +38,7 @@ class RunReport(NamedTuple):
     sample_count: int | None
     reduction_pct: float | None
     etl_status: str
+    publications: list[Publication]
 
 
 _RUN_REPORT_SCHEMA = (
@@ -56,32 +57,34 @@ def run_day(
     """
     spark = batch.sparkSession
     raw_path = files.join(warehouse, "transactions")
-    raw = store_table(conform(batch, TRANSACTIONS), raw_path)
+    valid = Tally(conform(batch, TRANSACTIONS), is_valid_sale())
+    write_table(valid.rows, raw_path)
     etl = run_etl(spark, raw_path, warehouse, publish_root, run_date)
-    outputs = output_paths(warehouse)
-    valid, audits = run_together(
-        spark, [partial(time_valid_sale_count, raw), partial(audit_datasets, spark, outputs)]
-    )
-    metrics, extract = audits
+    metrics, extract = audits = audit_datasets(spark, output_paths(warehouse))
     log.info("run %s left %s", run_date, audits)
     return RunReport(
         run_date,
         etl.original_count,
-        valid.record_count,
+        valid.count,
         metrics.record_count,
         extract.record_count,
         etl.reduction_pct,
         readiness(audits).etl_status,
+        etl.publications,
     )
 
 
 def run_days(batches: DataFrame, warehouse: str, publish_root: str | None) -> DataFrame:
-    """Run the chain for each ``run_date`` in turn, on that run's rows alone; one report each."""
+    """Run the chain for each ``run_date`` in turn, on that run's rows alone.
+
+    Gives the figures of each run's report; how its publishing went is logged.
+    """
     reports = [
         run_day(rows_of_run(batches, run_date), warehouse, publish_root, run_date)
         for run_date in run_dates(batches)
     ]
-    return literal_table(batches.sparkSession, reports, _RUN_REPORT_SCHEMA)
+    figures = [report[:-1] for report in reports]
+    return literal_table(batches.sparkSession, figures, _RUN_REPORT_SCHEMA)
 
 
 def backfill_snapshots(batches: DataFrame, publish_root: str) -> list[dt.date]:

@@ -11,11 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.enrich import enrich
-from tallyhouse.operators.rollups import daily_metrics, row_reduction
+from tallyhouse.operators.rollups import daily_metrics
 from tallyhouse.operators.sampling import any_rows, first_rows
 from tallyhouse.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
 from tallyhouse.sources import files
-from tallyhouse.sources.parquet import read_table, store_table
+from tallyhouse.sources.parquet import Tally, read_table, store_table, write_table
 from tallyhouse.sources.snapshots import Publication, publish_output
 
 log = logging.getLogger(__name__)
@@ -90,12 +90,13 @@ def run_etl(
     try:
         transactions = read_table(spark, source, TRANSACTIONS)
         sales = enrich(transactions, run_date)
-        metrics = store_daily_metrics(sales, outputs[METRICS])
+        metrics = Tally(daily_metrics(sales))
+        write_table(metrics.rows, outputs[METRICS])
         report(f"stored {METRICS}")
         store_extract(sales, outputs[EXTRACT], repeatable_extract)
         report(f"stored {EXTRACT}")
         elapsed = time.perf_counter() - started
-        reduction = row_reduction(transactions, metrics).first()
+        original_count = transactions.count()
 
         publications = []
         for dataset, path in outputs.items() if publish_root else ():
@@ -106,5 +107,7 @@ def run_etl(
         log.error("run %s failed after it %s: %s", run_date, finished[-1], type(error).__name__)
         raise
 
-    log.info("run %s took %.2f s: %s", run_date, elapsed, reduction.asDict())
-    return EtlResult(run_date, elapsed, *reduction, publications)
+    reduction_pct = 100 * (1 - metrics.count / original_count) if original_count else None
+    result = EtlResult(run_date, elapsed, original_count, metrics.count, reduction_pct, publications)
+    log.info("run %s is complete: %s", run_date, result)
+    return result

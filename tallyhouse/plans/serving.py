@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.reports import DEFAULT_DAYS, DEFAULT_TOP_N, daily_report, product_report
 from tallyhouse.schemas import DAILY_METRICS, ENRICHED_SALES
+from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.parquet import read_if_written
 
 log = logging.getLogger(__name__)
 
+# A longer report is refused; the operators in ``operators.reports`` give it as a table.
+MAX_RESPONSE_ROWS = 100_000
+
 
 class Answer(NamedTuple):
     """A report as an ordered DataFrame, and the same rows as a response that is ready to send.
@@ -47,7 +51,11 @@ def serve_product_report(
 
 
 def _answer(rows: DataFrame, started: float) -> Answer:
-    data = [row.asDict() for row in rows.collect()]
+    found = rows.take(MAX_RESPONSE_ROWS + 1)
+    if len(found) > MAX_RESPONSE_ROWS:
+        raise ValueError(f"a response cannot hold more than {MAX_RESPONSE_ROWS} rows")
+    data = [row.asDict() for row in found]
     elapsed_ms = 1000 * (time.perf_counter() - started)
     log.info("answered with %d rows in %.0f ms", len(data), elapsed_ms)
-    return Answer(rows, {"data": data, "records_returned": len(data), "query_time_ms": elapsed_ms})
+    response = {"data": data, "records_returned": len(data), "query_time_ms": elapsed_ms}
+    return Answer(literal_table(rows.sparkSession, found, rows.schema), response)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,20 @@ class ReadOutcome(NamedTuple):
     error: str | None
 
 
+class Tally:
+    """Counts the ``rows`` that meet a condition while they are written, which saves a job."""
+
+    def __init__(self, df: DataFrame, condition: Column | None = None):
+        self._observed = Observation()
+        counted = F.count("*") if condition is None else F.count_if(condition)
+        self.rows = df.observe(self._observed, counted.alias("count"))
+
+    @property
+    def count(self) -> int:
+        """The count, once ``rows`` have been written."""
+        return self._observed.get["count"]
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder. A missing path, or a missing column of ``schema``, fails."""
     table = spark.read.parquet(path)

@@ -12,15 +12,18 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.parquet import (
     STORAGE_ERRORS,
+    Tally,
     describe_error,
     read_if_written,
     read_table,
+    write_folders,
     write_table,
 )
 
@@ -50,9 +53,17 @@ def snapshot_path(root: str, dataset: str, run_date: dt.date) -> str:
 
 
 def publish_snapshot(df: DataFrame, root: str, dataset: str, run_date: dt.date) -> str:
-    """Write one snapshot, replacing an earlier one of the same run date, and return its path."""
+    """Write one snapshot and return its path.
+
+    An earlier one of the same run date is replaced only once the new files are complete, so a
+    failed attempt leaves it in service.
+    """
     path = snapshot_path(root, dataset, run_date)
-    write_table(df, path)
+    dated = Tally(df.withColumn("run_date", F.lit(run_date)))
+    write_folders(dated.rows, dataset_path(root, dataset), ["run_date"], keep_others=True)
+    if not dated.count:
+        # A write by folder passes over a snapshot without rows, and would keep the earlier one.
+        write_table(df.limit(0), path)
     return path
 
 

@@ -19,8 +19,8 @@ from tallyhouse.queries.etl import (
     output_readiness,
 )
 from tallyhouse.schemas import DAILY_METRICS, ENRICHED_SALES, TRANSACTIONS, MissingColumnsError
-from tallyhouse.sources import snapshots
-from tallyhouse.sources.parquet import read_or_empty, read_table
+from tallyhouse.sources import files, snapshots
+from tallyhouse.sources.parquet import STORAGE_ERRORS, read_or_empty, read_table, write_table
 from tests.compare import assert_same_rows
 from tests.shop import EDGE_SALES, RUN_DATE, arrow_table, batches, change, sale, table, values
 
@@ -105,6 +105,14 @@ def test_one_failed_output_does_not_keep_another_from_being_published(spark, fol
     assert read_table(spark, good.path).count() == 11
 
 
+def test_a_failed_republish_leaves_the_earlier_snapshot_in_service(spark, tmp_path):
+    path = snapshots.publish_snapshot(spark.range(190), str(tmp_path), "numbers", RUN_DATE)
+    fails_midway = spark.range(0, 900, numPartitions=3).selectExpr("id DIV (id - 899) AS id")
+    with pytest.raises(STORAGE_ERRORS):
+        snapshots.publish_snapshot(fails_midway, str(tmp_path), "numbers", RUN_DATE)
+    assert_same_rows(read_table(spark, path), spark.range(190))
+
+
 def test_a_missing_source_or_column_fails_before_anything_is_written(spark, folders):
     source, outputs, _ = folders
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
@@ -184,7 +192,9 @@ def test_a_daily_run_keeps_only_the_snapshots_of_earlier_runs(spark, folders):
     daily_run.run_day(table(spark, EDGE_SALES), warehouse, published, RUN_DATE)
     for _ in range(2):
         report = daily_run.run_day(table(spark, [sale()] * 200), warehouse, published, next_day)
-        assert report == (next_day, 200, 200, 1, 100, 99.5, "completed")
+        *figures, publications = report
+        assert figures == [next_day, 200, 200, 1, 100, 99.5, "completed"]
+        assert [publication.published for publication in publications] == [True, True]
     history = snapshots.read_snapshots(spark, published, etl.METRICS, DAILY_METRICS)
     assert dict(history.groupBy("run_date").count().collect()) == {RUN_DATE: 5, next_day: 1}
 
@@ -230,6 +240,19 @@ def test_measured_savings_follow_from_the_measured_bytes(spark, tables):
     )
 
 
+def test_only_one_trial_copy_exists_at_a_time(spark, monkeypatch):
+    trials = []
+
+    def write_trial(rows, path, codec):
+        assert not any(files.exists(spark, earlier) for earlier in trials)
+        trials.append(path)
+        write_table(rows, path, codec)
+
+    monkeypatch.setattr(capacity, "write_table", write_trial)
+    capacity.measure_storage(table(spark, EDGE_SALES))
+    assert len(trials) == 6
+
+
 @pytest.mark.parametrize("shop", ["odd_shop", "empty_shop"])
 def test_measured_bytes_are_those_of_the_whole_table(spark, request, tmp_path, shop):
     data_dir = request.getfixturevalue(shop)
