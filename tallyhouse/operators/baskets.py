@@ -3,15 +3,19 @@
 A basket is the distinct products that one customer bought at one instant. A checkout of up to
 ``MAX_ORDINARY_LINES`` lines is paired up in place, which costs a bounded amount per line.
 
-A longer one is never expanded into all its pairs. Only pairs that share two baskets or more are
-of interest, which gives an exact way around that. Call the largest basket that holds a product
-its anchor. Two products with the same anchor are not paired in it: if they matter, they also meet
-in another basket, and the anchor is then added to their count. So the largest basket yields no
-pairs at all, and any other large one only those of products that are in a still larger one.
+In a longer one, only pairs that share two baskets matter, and those can be found from either side.
+A product is *rare* in a large basket if the number of large baskets that hold it is at most the
+square root of that basket's size. Two rare products are not paired in it. Instead each keeps the
+short list of such baskets, and only where two baskets share several rare products is that
+intersection paired up. A product that is not rare is paired with everything in the basket.
+
+So large baskets cost quadratic work only for products that really recur in them. For groups, even
+those that recur in the same few baskets are only linked to one representative.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,6 +29,8 @@ from tallyhouse.sources.scratch import materialize
 MAX_ORDINARY_LINES = 32
 
 _BASKET = ["customer_id", "timestamp"]
+_PAIR = ["product_a", "product_b"]
+_PRODUCTS_PER_TILE = 256
 
 
 class _Baskets(NamedTuple):
@@ -38,25 +44,38 @@ def products_bought_together(
     sales: DataFrame, min_shared: int = 2, max_ordinary_lines: int = MAX_ORDINARY_LINES
 ) -> DataFrame:
     """Each pair with ``min_shared`` baskets or more, and its ``lift`` over pure chance."""
-    baskets = _find_baskets(sales, max_ordinary_lines)
+    baskets = _find_baskets(sales, min_shared, max_ordinary_lines)
+    recurring = _pairs_in_intersections(having(baskets.products, "rare_in"))
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b") / baskets.count.scalar()
-    return _shared_baskets(baskets, min_shared).withColumn(
+    return _shared_baskets(baskets, recurring, min_shared).withColumn(
         "lift", F.col("shared_baskets") / by_chance
     )
 
 
-def product_groups(sales: DataFrame, min_shared: int = 2, one_in: int = 20) -> DataFrame:
+def product_groups(
+    sales: DataFrame,
+    min_shared: int = 2,
+    one_in: int = 20,
+    max_ordinary_lines: int = MAX_ORDINARY_LINES,
+) -> DataFrame:
     """Each product's group, named after its least product id, and the size of that group.
 
     Two products are linked if they share ``min_shared`` baskets, and at least one in ``one_in`` of
     the baskets that hold one or the other. A group is everything that chains of links connect.
     """
-    baskets = _find_baskets(sales, MAX_ORDINARY_LINES)
+    baskets = _find_baskets(sales, min_shared, max_ordinary_lines)
+    # Of the products that are rare in the same baskets, take the one with the fewest baskets in
+    # all. Whatever those baskets link to one of the others, they link to it as well.
+    rare = having(baskets.products, "rare_in")
+    representatives = rare.groupBy("rare_in").agg(
+        F.min_by("product_id", F.struct("baskets", "product_id")).alias("product_id")
+    )
     shared = F.col("shared_baskets")
-    links = _shared_baskets(baskets, min_shared).where(
+    recurring = _pairs_in_intersections(rare, representatives.select("product_id"))
+    links = _shared_baskets(baskets, recurring, min_shared).where(
         shared * one_in >= F.col("baskets_a") + F.col("baskets_b") - shared
     )
-    members = connected_components(links, "product_a", "product_b").toDF("product_id", "group_id")
+    members = connected_components(links, *_PAIR).toDF("product_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = baskets.products.join(members, "product_id", "left").select(
         "product_id", F.coalesce("group_id", "product_id").alias("group_id")
@@ -66,8 +85,10 @@ def product_groups(sales: DataFrame, min_shared: int = 2, one_in: int = 20) -> D
     )
 
 
-def _find_baskets(sales: DataFrame, max_ordinary_lines: int) -> _Baskets:
-    """Ordinary baskets as arrays, large ones as rows, and each product's baskets and anchor."""
+def _find_baskets(sales: DataFrame, min_shared: int, max_ordinary_lines: int) -> _Baskets:
+    """Ordinary baskets as arrays, large ones as rows, and each product's baskets."""
+    if min_shared < 2:
+        raise ValueError("min_shared must be at least 2")
     columns = [*_BASKET, "product_id"]
     lines = having(sales, *columns).select(*columns)
     long_checkouts = materialize(
@@ -85,52 +106,82 @@ def _find_baskets(sales: DataFrame, max_ordinary_lines: int) -> _Baskets:
 
     item = F.explode("products").alias("product_id")
     sizes = materialize(large.groupBy(*_BASKET).agg(F.sum(F.size("products")).alias("size")))
-    tiles = F.ceil(F.col("size") / max_ordinary_lines).alias("tiles")
-    large_items = join_lookup(large, sizes, _BASKET).select(*_BASKET, "size", tiles, item)
-
-    counts = gathered.select(item).groupBy("product_id").agg(F.count("*").alias("baskets"))
-    largest = F.max(F.struct("size", *_BASKET))
-    anchors = large_items.groupBy("product_id").agg(
-        largest["customer_id"].alias("anchor_customer"), largest["timestamp"].alias("anchor_time")
+    counts = materialize(
+        gathered.select(item, "piece")
+        .groupBy("product_id")
+        .agg(F.count("*").alias("baskets"), F.count("piece").alias("large_baskets"))
+    )
+    name = F.concat_ws("@", "customer_id", F.unix_micros("timestamp")).alias("basket")
+    items = join_lookup(large, sizes, _BASKET).select(name, "size", item)
+    large_items = materialize(
+        join_lookup(items, counts.where(F.col("baskets") >= min_shared), ["product_id"]).select(
+            *items.columns, (F.col("large_baskets") <= F.sqrt("size")).alias("rare")
+        )
     )
-    products = materialize(counts.join(anchors, "product_id", "left"))
+    rare_in = F.concat_ws(",", F.sort_array(F.collect_list("basket"))).alias("rare_in")
+    lists = large_items.where("rare").groupBy("product_id").agg(rare_in)
+    products = materialize(counts.drop("large_baskets").join(lists, "product_id", "left"))
     count = ordinary.select(*_BASKET).union(sizes.select(*_BASKET)).agg(F.count("*"))
     return _Baskets(ordinary, large_items, products, count)
 
 
-def _shared_baskets(baskets: _Baskets, min_shared: int) -> DataFrame:
-    if min_shared < 2:
-        raise ValueError("min_shared must be at least 2")
-    pairs = counted = materialize(
-        baskets.ordinary.select("products", F.explode("products").alias("product_a"))
-        .select("product_a", F.explode("products").alias("product_b"))
-        .where("product_a < product_b")
-        .union(_pairs_outside_anchors(baskets))
-        .groupBy("product_a", "product_b")
-        .agg(F.count("*").alias("meetings"))
+def _shared_baskets(baskets: _Baskets, recurring: DataFrame, min_shared: int) -> DataFrame:
+    """Count the baskets in which two products were paired, and add those where both are rare."""
+    ordinary_items = baskets.ordinary.select("products", F.explode("products").alias("product_a"))
+    ordinary_pairs = ordinary_items.select("product_a", F.explode("products").alias("product_b"))
+    large_pairs = _pairs_within(baskets.large_items.withColumn("visits", ~F.col("rare")), ["basket"])
+    pairs = (
+        ordinary_pairs.where("product_a < product_b")
+        .union(large_pairs)
+        .withColumn("meetings", F.lit(1))
+        .union(recurring.withColumn("meetings", F.lit(0)))
+        .groupBy(*_PAIR)
+        .agg(F.sum("meetings").alias("meetings"))
     )
     for side in "ab":
-        names = (f"{name}_{side}" for name in ("product", "baskets", "anchor", "anchor_time"))
-        products = baskets.products.toDF(*names)
-        pairs = join_lookup(pairs, products, [f"product_{side}"], skewed_like=counted)
-    same_anchor = F.expr("IF(anchor_a = anchor_b AND anchor_time_a = anchor_time_b, 1, 0)")
-    shared = (F.col("meetings") + same_anchor).alias("shared_baskets")
-    return pairs.select("product_a", "product_b", shared, "baskets_a", "baskets_b").where(
+        key, *others = (f"{name}_{side}" for name in ("product", "baskets", "rare_in"))
+        keys = ordinary_items.select(F.col("product_a").alias(key))
+        pairs = join_lookup(pairs, baskets.products.toDF(key, *others), [key], skewed_like=keys)
+    both_rare = F.array_intersect(F.split("rare_in_a", ","), F.split("rare_in_b", ","))
+    shared = F.col("meetings") + F.coalesce(F.array_size(both_rare), F.lit(0))
+    return pairs.select(*_PAIR, shared.alias("shared_baskets"), "baskets_a", "baskets_b").where(
         F.col("shared_baskets") >= min_shared
     )
 
 
-def _pairs_outside_anchors(baskets: _Baskets) -> DataFrame:
-    """Each item lies in one tile of its basket; those not in their anchor visit all its tiles."""
-    items = join_lookup(baskets.large_items, baskets.products, ["product_id"]).withColumn(
-        "in_anchor", F.expr("customer_id = anchor_customer AND timestamp = anchor_time")
+def _pairs_in_intersections(rare: DataFrame, with_one_of: DataFrame | None = None) -> DataFrame:
+    """The pairs of products that are both rare in the same two baskets."""
+    rare = rare.select("product_id", F.split("rare_in", ",").alias("rare_in"))
+    if with_one_of is None:
+        rare = rare.withColumn("visits", F.lit(True))
+    else:
+        chosen = with_one_of.withColumn("visits", F.lit(True))
+        rare = rare.join(chosen, "product_id", "left").fillna({"visits": False})
+    two_baskets = ["one", "other"]
+    items = (
+        rare.withColumn("one", F.explode("rare_in"))
+        .select("product_id", "visits", "one", F.explode("rare_in").alias("other"))
+        .where("one < other")
     )
-    hosts = items.withColumn("tile", F.pmod(F.xxhash64("product_id"), "tiles"))
-    guests = items.where("NOT in_anchor").selectExpr(
-        *_BASKET, "explode(sequence(0L, tiles - 1)) AS tile", "product_id AS guest"
+    sizes = items.groupBy(*two_baskets).agg(F.count("*").alias("size")).where("size > 1")
+    return _pairs_within(join_lookup(items, materialize(sizes), two_baskets), two_baskets)
+
+
+def _pairs_within(items: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Once each, the pairs of a group of ``size`` products in which at least one ``visits``.
+
+    Every product lies in one tile of its group, and visitors go to all tiles, so that a large group
+    is spread over many tasks.
+    """
+    tiles = F.ceil(F.col("size") / _PRODUCTS_PER_TILE)
+    hosts = items.withColumn("tile", F.pmod(F.xxhash64("product_id"), tiles))
+    guests = items.where("visits").select(
+        *group,
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
+        F.col("product_id").alias("guest"),
     )
     return (
-        hosts.join(guests, [*_BASKET, "tile"])
-        .where("in_anchor OR guest < product_id")
+        hosts.join(guests, [*group, "tile"])
+        .where("NOT visits OR guest < product_id")
         .select(F.least("guest", "product_id"), F.greatest("guest", "product_id"))
     )

@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tallyhouse.operators.sketches import frequent_keys
+from tallyhouse.operators.sketches import SMALLEST_HOT_SHARE, frequent_keys
 from tallyhouse.session import broadcast_limit, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
-# Keys below this share are left to adaptive execution; it also bounds the list of hot keys.
-_SMALLEST_HOT_SHARE = 0.001
-
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a table of flat columns against the session's broadcast threshold."""
@@ -59,7 +56,7 @@ def _salted_join(
     # Hashing gives a null key a value too: it matches nothing, but it can still be hot.
     key = F.xxhash64(*on)
     hot_keys = materialize(
-        frequent_keys(skewed_like, {"key": key}, max(1 / pieces, _SMALLEST_HOT_SHARE)).select(
+        frequent_keys(skewed_like, {"key": key}, max(1 / pieces, SMALLEST_HOT_SHARE)).select(
             F.col("key_id").alias("_hot_key"),
             F.ceil(F.col("estimated_count") / F.col("key_rows") * pieces).alias("_salts"),
         )

@@ -1,17 +1,19 @@
 """Ranks, running sums and exact percentiles that never put a whole group into one task.
 
 A window sorts each group in a single task, and a window without groups sorts the whole table
-there. These operators cut the sort order into ranges of equal size instead, work on each range
-separately, and pass on a few totals from range to range.
+there. These operators leave only ordinary groups to a window. A group with more than one task's
+share of the rows is cut into ranges of equal size, which pass on a few totals to each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sketches import SMALLEST_HOT_SHARE, frequent_keys
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
@@ -20,6 +22,12 @@ _HEATS = 1_024
 _NUMBERS_PER_CHUNK = 10_000
 
 
+class _Wanted(NamedTuple):
+    running: Mapping[str, Column]
+    totals: Mapping[str, Column]
+    previous: Mapping[str, Column]
+
+
 def ordered_scan(
     df: DataFrame,
     order_by: Sequence[Column | str],
@@ -37,7 +45,37 @@ def ordered_scan(
     Materialize ``df`` first if it is ordered by a floating-point sum, which a retried task could
     compute a last bit apart and send to another range.
     """
-    running, totals, previous = running or {}, totals or {}, previous or {}
+    wanted = _Wanted(running or {}, totals or {}, previous or {})
+    if group_by is None:
+        return _scan_in_slices(df, order_by, None, wanted)
+
+    df, key = materialize(df), F.xxhash64(group_by)
+    share = max(1 / shuffle_partitions(df.sparkSession), SMALLEST_HOT_SHARE)
+    hot_keys = [row.key_id for row in frequent_keys(df, {"key": key}, share).collect()]
+    added = _within_windows([group_by], order_by, wanted)
+    ordinary = df.where(~key.isin(hot_keys)).withColumns(added)
+    if not hot_keys:
+        return ordinary
+    return ordinary.union(_scan_in_slices(df.where(key.isin(hot_keys)), order_by, group_by, wanted))
+
+
+def _within_windows(
+    keys: Sequence[str], order_by: Sequence[Column | str], wanted: _Wanted
+) -> dict[str, Column]:
+    in_order = Window.partitionBy(*keys).orderBy(*order_by)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        **{name: F.sum(value).over(so_far) for name, value in wanted.running.items()},
+        **{name: F.sum(value).over(everything) for name, value in wanted.totals.items()},
+        **{name: F.lag(value).over(in_order) for name, value in wanted.previous.items()},
+    }
+
+
+def _scan_in_slices(
+    df: DataFrame, order_by: Sequence[Column | str], group_by: str | None, wanted: _Wanted
+) -> DataFrame:
+    running, totals, previous = wanted
     groups = [group_by] if group_by else []
     # Range bounds come from a random sample, so the slices are fixed before they are used twice.
     sliced = materialize(
@@ -60,16 +98,13 @@ def ordered_scan(
         .agg(*(value.alias(f"_carried_{name}") for name, value in carried.items()))
     )
 
-    whole_slice = Window.partitionBy(_SLICE, *groups).orderBy(*order_by)
-    so_far = whole_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = whole_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added = {}
-    for name, value in running.items():
-        added[name] = F.coalesce(f"_carried_{name}", F.lit(0)) + F.sum(value).over(so_far)
-    for name, value in totals.items():
-        added[name] = F.coalesce(f"_carried_{name}", F.sum(value).over(everything))
-    for name, value in previous.items():
-        added[name] = F.coalesce(F.lag(value).over(whole_slice), f"_carried_{name}")
+    added = _within_windows([_SLICE, *groups], order_by, wanted)
+    for name in running:
+        added[name] += F.coalesce(f"_carried_{name}", F.lit(0))
+    for name in totals:
+        added[name] = F.coalesce(f"_carried_{name}", added[name])
+    for name in previous:
+        added[name] = F.coalesce(added[name], f"_carried_{name}")
     return sliced.join(F.broadcast(carries), [_SLICE, *groups], "left").select(
         *df.columns, *(value.alias(name) for name, value in added.items())
     )

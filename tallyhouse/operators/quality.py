@@ -2,28 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType,
-    FloatType,
-    IntegralType,
-    NumericType,
-    StructField,
-    TimestampType,
-)
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField, TimestampType
 
 from tallyhouse.functions.amounts import is_valid_sale, known, rejection_reason
-from tallyhouse.functions.days import day_text, utc_day
+from tallyhouse.functions.days import MICROS_PER_SECOND, day_text, utc_day
 from tallyhouse.functions.id_sets import block_of, is_member, members_of_block
 from tallyhouse.functions.measures import sum_or_zero
 from tallyhouse.operators.enrich import valid_sales
 from tallyhouse.operators.ordering import ordered_scan
 from tallyhouse.operators.summaries import id_bitmaps
 from tallyhouse.schemas import TRANSACTION_COLUMNS
+from tallyhouse.sources.literals import literal_table
 
 # The relative error within which two grand totals count as equal.
 BALANCE_TOLERANCE = 1e-6
@@ -35,41 +29,47 @@ def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: rows, nulls, NaNs, exact distinct values and range.
 
     Nulls and NaNs are no values. The range is given for numbers, and for timestamps in seconds
-    since 1970.
+    since 1970. The table is read once.
     """
-
-    def profile(field: StructField) -> Column:
-        value = _value(field)
-        has_range = isinstance(field.dataType, (NumericType, TimestampType))
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(field.name)).alias("null_count"),
-            (F.count(field.name) - F.count(value)).alias("nan_count"),
-            F.lit(0).alias("distinct_count"),
-            (F.min(value) if has_range else F.lit(None)).cast("double").alias("min_value"),
-            (F.max(value) if has_range else F.lit(None)).cast("double").alias("max_value"),
-        )
-
-    return (
-        df.agg(F.array(*map(profile, df.schema)).alias("profiles"))
-        .select(F.posexplode("profiles").alias("position", "profile"))
-        .join(_distinct_counts(df), "position", "left")
-        .select("profile.*", "values")
-        .withColumn("distinct_count", F.coalesce("values", "distinct_count"))
-        .drop("values")
+    real = known("real")
+    is_value = F.isnotnull("least") | F.isnotnull(real) | F.isnotnull("text")
+
+    def total(value: Column, name: str) -> Column:
+        return F.sum(value).alias(name)
+
+    def extreme(pick: Callable[[Column], Column], whole: str) -> Column:
+        return F.coalesce(pick(F.col(whole)).cast("double"), pick(real))
+
+    profiles = _grouped_values(df).groupBy("position").agg(
+        total(F.col("rows"), "row_count"),
+        total(F.when(~is_value & F.isnull("real"), F.col("rows")), "null_count"),
+        total(F.when(F.isnan("real"), F.col("rows")), "nan_count"),
+        total(F.when(is_value, F.col("values")), "distinct_count"),
+        extreme(F.min, "least").alias("min_value"),
+        extreme(F.max, "greatest").alias("max_value"),
+    )
+    columns = [
+        (position, field.name, MICROS_PER_SECOND if field.dataType == TimestampType() else 1)
+        for position, field in enumerate(df.schema)
+    ]
+    named = literal_table(df.sparkSession, columns, "position int, column_name string, unit long")
+    counts = ["row_count", "null_count", "nan_count", "distinct_count"]
+    return named.join(profiles, "position", "left").select(
+        "column_name",
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
+        *((F.col(name) / F.col("unit")).alias(name) for name in ("min_value", "max_value")),
     )
 
 
-def _distinct_counts(df: DataFrame) -> DataFrame:
-    """The number of ``values`` per column ``position``.
+def _grouped_values(df: DataFrame) -> DataFrame:
+    """Per column ``position`` and value, or block of whole numbers, its ``rows`` and ``values``.
 
     Several ``count_distinct`` calls would shuffle rows as wide as the table. Here each value goes
     into the one of three narrow columns that holds its type exactly.
     """
 
     def cell(field: StructField) -> Column:
-        value = _value(field)
+        value = F.col(field.name)
         if isinstance(field.dataType, TimestampType):
             slots = {"whole": F.unix_micros(value)}
         elif isinstance(field.dataType, IntegralType):
@@ -82,11 +82,13 @@ def _distinct_counts(df: DataFrame) -> DataFrame:
     return (
         df.select(F.posexplode(F.array(*map(cell, df.schema))).alias("position", "cell"))
         .select("position", "cell.*")
-        .dropna(how="all", subset=["whole", "real", "text"])
         .groupBy("position", block_of("whole"), "real", "text")
-        .agg(F.coalesce(F.bit_count(members_of_block("whole")), F.lit(1)).alias("values"))
-        .groupBy("position")
-        .agg(F.sum("values").alias("values"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.coalesce(F.bit_count(members_of_block("whole")), F.lit(1)).alias("values"),
+            F.min("whole").alias("least"),
+            F.max("whole").alias("greatest"),
+        )
     )
 
 
@@ -94,10 +96,6 @@ def _is_floating(field: StructField) -> bool:
     return isinstance(field.dataType, (FloatType, DoubleType))
 
 
-def _value(field: StructField) -> Column:
-    return known(field.name) if _is_floating(field) else F.col(field.name)
-
-
 def daily_quality(transactions: DataFrame) -> DataFrame:
     """Per date, how many rows have each of the flaws that distort the daily metrics."""
     flaws = {

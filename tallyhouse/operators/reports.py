@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import product_measures
 from tallyhouse.operators.enrich import having
-from tallyhouse.operators.ordering import ordered_scan, top_per_group
+from tallyhouse.operators.ordering import order_statistics, ordered_scan, top_per_group
 from tallyhouse.operators.rollups import product_metrics
 from tallyhouse.schemas import DAILY_METRICS, PRODUCT_METRICS, conform
 from tallyhouse.sources.scratch import materialize
@@ -16,6 +17,7 @@ DEFAULT_DAYS = 7
 DEFAULT_TOP_N = 10
 
 _SHORT_RANKING = 1_000
+_VALUES_FOR_ONE_TASK = 100_000
 
 
 def revenue_at_least(daily: DataFrame, min_revenue: float | Column | None = None) -> DataFrame:
@@ -27,7 +29,12 @@ def days_above_median(daily: DataFrame) -> DataFrame:
     """The days that bring at least as much revenue as the median day (the lower of two)."""
     # Summing again in another order could move the median day off its own threshold.
     daily = materialize(daily)
-    median = daily.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY total_revenue)")
+    if daily.count() <= _VALUES_FOR_ONE_TASK:
+        median = daily.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY total_revenue)")
+    else:
+        middle = {"median": F.ceil(F.col("value_count") / 2)}
+        as_one_group = daily.withColumn("all", F.lit(0))
+        median = order_statistics(as_one_group, "all", "total_revenue", middle).select("median")
     return revenue_at_least(daily, median.scalar())
 
 
@@ -77,9 +84,11 @@ def product_report(sales: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
 
 def top_products_per_day(sales: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Each date's best products with their share of all its revenue, unassigned sales included."""
-    products = product_metrics(sales, within=["date"])
+    cells = sales.groupBy("date", "product_id").agg(*product_measures())
+    cells = materialize(cells.select("date", "product_id", "total_revenue", "transaction_count"))
+    products = having(cells, "product_id")
     best = top_per_group(products, ["date"], _best_first(), top_n, "revenue_rank")
-    days = sales.groupBy(F.col("date").alias("day")).agg(F.sum("revenue").alias("day_revenue"))
+    days = cells.groupBy("date").sum("total_revenue").toDF("day", "day_revenue")
     return best.join(days, F.col("date").eqNullSafe(F.col("day"))).select(
         "date",
         "revenue_rank",

@@ -33,7 +33,7 @@ def answer_daily_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """For each ``daily`` request, the rows of its daily report with their ``row_position``.
 
     A threshold always admits the k strongest days, for some k. Requests with the same k share
-    one newest-first list and differ only in how much of it they take.
+    one newest-first list, which is built only as far as the longest of their answers needs.
     """
     asked = (
         requests.where(F.col("report") == "daily")
@@ -50,19 +50,13 @@ def answer_daily_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
         F.col("strongest").alias("strength"), *daily.columns
     )
 
-    newest_first = Window.partitionBy("strongest").orderBy(F.desc_nulls_last("date"))
-    lists = materialize(
-        count_up(admitted.select("strongest").distinct(), "strongest", "strength")
-        .join(days, "strength")
-        .withColumn("row_position", F.row_number().over(newest_first))
-        .drop("strength")
-    )
-
     day_count, available = F.col("day_count"), F.col("strongest")
     length = F.when(day_count < 0, available + day_count).otherwise(F.least(day_count, available))
     sized = join_lookup(asked, admitted, ["threshold"]).select(
         "request_id", "strongest", length.alias("length")
     )
+    longest = sized.groupBy("strongest").agg(F.max("length").alias("length"))
+    lists = materialize(_newest_of_strongest(days, longest))
     places = count_up(sized, "length", "place").select(
         "request_id", "strongest", F.col("place").cast("int").alias("row_position")
     )
@@ -71,6 +65,36 @@ def answer_daily_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def _newest_of_strongest(days: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each wanted list, the newest ``length`` of the ``strongest`` days, by ``row_position``.
+
+    As in a Fenwick tree, the k strongest days are one run of strengths for each binary digit of k.
+    Every run is put in order once, and a list is merged from the beginnings of its few runs.
+    """
+    levels = F.explode(F.sequence(F.lit(0), F.lit(days.count().bit_length())))
+    newest_first = F.desc_nulls_last("date")
+    runs = (
+        days.withColumn("level", levels)
+        .withColumn("run", F.expr("shiftright(strength - 1, level) + 1"))
+        .where("run % 2 = 1")
+        .withColumn("nth", F.row_number().over(Window.partitionBy("level", "run").orderBy(newest_first)))
+    )
+    beginnings = (
+        wanted.withColumn("level", levels)
+        .withColumn("run", F.expr("shiftright(strongest, level)"))
+        .where("run % 2 = 1")
+        .withColumn("depth", F.expr("least(length, shiftleft(1L, level))"))
+    )
+    position = F.row_number().over(Window.partitionBy("strongest").orderBy(newest_first))
+    return (
+        count_up(beginnings, "depth", "nth")
+        .join(runs, ["level", "run", "nth"])
+        .withColumn("row_position", position)
+        .where("row_position <= length")
+        .select("strongest", "row_position", *days.drop("strength").columns)
+    )
+
+
 def _days_and_thresholds(daily: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Both kinds of row in one descending order, with the number of ``strongest`` days so far."""
     is_threshold = F.col("threshold").isNotNull()

@@ -22,6 +22,9 @@ DISTINCT_PRECISION = 15
 PERCENTILE_ACCURACY = 1_000
 # Frequent-value counts are off by at most 3.5 / 16,384 of the rows.
 TRACKED_VALUES = 10_000
+# Keys below this share are left to adaptive execution; it also bounds any list of hot keys.
+SMALLEST_HOT_SHARE = 0.001
+
 _MERGE_GROUPS = 256
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import baskets, components, reports, rollups
+from tallyhouse.operators import baskets, components, reports, requests, rollups
 from tallyhouse.operators.joins import fits_broadcast, join_lookup
 from tallyhouse.operators.ordering import count_up, ordered_scan, top_per_group
 from tallyhouse.operators.quality import id_gaps
@@ -67,6 +67,16 @@ def test_an_ordered_scan_equals_a_window_but_splits_a_dominant_group(skewed, gro
     assert largest_task_share(scanned.where("r + t >= 0")) < 0.25
 
 
+def test_ordinary_groups_are_scanned_with_one_shuffle(skewed, capsys):
+    scanned = ordered_scan(skewed.where("key != 500"), ["id"], "key", running={"r": F.col("id")})
+    assert plan_of(scanned, capsys).count(") Exchange") == 1
+
+
+def test_the_median_of_very_many_dates_is_found_in_parallel(spark):
+    daily = spark.range(100_002).selectExpr("string(id) AS date", "double(id) AS total_revenue")
+    assert reports.days_above_median(daily).agg(F.min("total_revenue")).first()[0] == 50_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(wide, skewed, how):
     facts = skewed.withColumn("key", F.when(F.col("id") % 3 != 1, F.col("key")))
@@ -152,17 +162,78 @@ def test_pairs_are_exact_when_most_baskets_count_as_large(spark, tables, max_lin
     assert_same_rows(pairs, run_sql(products.BOUGHT_TOGETHER_SQL, data_dir))
 
 
-def test_a_basket_with_billions_of_pairs_is_no_obstacle(spark):
-    def checkout(customer: int, first: int, last: int):
-        return spark.range(first, last).selectExpr(
-            f"{customer}L AS customer_id", "timestamp_seconds(0) AS timestamp", "id AS product_id"
-        )
+def checkouts(spark, *product_ranges: tuple[int, int]):
+    """One customer's basket for each range of products."""
+    ranges = literal_table(spark, enumerate(product_ranges), "customer_id long, ends array<long>")
+    products_in_range = "explode(sequence(ends[0], ends[1] - 1)) AS product_id"
+    return ranges.selectExpr("customer_id", "timestamp_seconds(0) AS timestamp", products_in_range)
+
 
-    sales = checkout(1, 0, 200_000).union(checkout(2, 199_998, 350_000)).union(checkout(3, 0, 2))
+def test_a_basket_with_billions_of_pairs_is_no_obstacle(spark):
+    sales = checkouts(spark, (0, 200_000), (199_998, 350_000), (0, 2))
     pairs = baskets.products_bought_together(sales)
     assert sorted(values(pairs)) == [(0, 1, 2, 2, 2, 1.5), (199_998, 199_999, 2, 2, 2, 1.5)]
 
 
+@pytest.fixture
+def pair_counts(monkeypatch) -> list[int]:
+    """The number of pairs that each expansion of large baskets has made."""
+    counts, pairs_within = [], baskets._pairs_within
+
+    def counting(*arguments):
+        counts.append(pairs_within(*arguments).count())
+        return pairs_within(*arguments)
+
+    monkeypatch.setattr(baskets, "_pairs_within", counting)
+    return counts
+
+
+def test_two_equal_huge_checkouts_form_a_group_with_linear_work(spark, pair_counts):
+    groups = baskets.product_groups(checkouts(spark, (0, 100_000), (0, 100_000), (5, 7)))
+    assert values(groups.groupBy("group_id", "group_size").count()) == [(0, 100_000, 100_000)]
+    assert sum(pair_counts) == 99_999
+
+
+def test_large_baskets_that_share_only_one_product_yield_no_pairs(spark, pair_counts):
+    two_baskets = spark.range(200 * 200).selectExpr("id DIV 200 AS one", "id % 200 AS other")
+    sales = two_baskets.selectExpr(
+        "one AS customer_id",
+        "timestamp_seconds(0) AS timestamp",
+        "200 * least(one, other) + greatest(one, other) AS product_id",
+    )
+    assert baskets.products_bought_together(sales).isEmpty()
+    assert sum(pair_counts) == 0
+
+
+def test_groups_are_exact_when_most_baskets_count_as_large(spark, tables):
+    data_dir = tables("sf0.001")
+    groups = baskets.product_groups(common.load_sales(spark, data_dir), max_ordinary_lines=3)
+    assert_same_rows(groups, run_sql(products.PRODUCT_GROUPS_SQL, data_dir))
+
+
+def test_day_lists_are_no_longer_than_the_answers_need(spark, monkeypatch):
+    daily = spark.range(5000).selectExpr(
+        "format_string('%04d', id) AS date", "double(id * 37 % 5000) AS total_revenue"
+    )
+    log = spark.range(5000).selectExpr(
+        "id AS request_id", "'daily' AS report", "2 AS day_count", "double(id) AS min_revenue"
+    )
+
+    def materialize_within_limit(rows):
+        stored = scratch.materialize(rows)
+        assert stored.count() <= 10_000
+        return stored
+
+    monkeypatch.setattr(requests, "materialize", materialize_within_limit)
+    answers = values(requests.answer_daily_requests(log, daily), "request_id", "row_position", "date")
+    expected = [
+        (threshold, position, f"{day:04d}")
+        for threshold in range(5000)
+        for position, day in zip((1, 2), (d for d in range(4999, -1, -1) if d * 37 % 5000 >= threshold))
+    ]
+    assert sorted(answers) == expected
+
+
 def test_rows_are_shuffled_into_folders_only_if_they_are_scattered(spark):
     rows = spark.range(0, 2_000_000, numPartitions=4)
     in_order = rows.withColumn("folder", F.expr("id div 1000000"))
