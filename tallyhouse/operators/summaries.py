@@ -58,7 +58,12 @@ def merge_summaries(summaries: DataFrame, groups: Sequence[Column]) -> DataFrame
     copies = summaries.repartition("kind", "block").select(
         F.inline(F.array(*groups)), "kind", "block", "members", *_ADDITIVE
     )
-    return copies.groupBy(*copies.drop("members", *_ADDITIVE).columns).agg(
+    return add_summaries(copies)
+
+
+def add_summaries(summaries: DataFrame) -> DataFrame:
+    """Reduce several summaries of the same groups to one."""
+    return summaries.groupBy(*summaries.drop("members", *_ADDITIVE).columns).agg(
         F.bit_or("members").alias("members"), *(F.sum(name).alias(name) for name in _ADDITIVE)
     )
 

@@ -3,7 +3,7 @@
 Rewriting the history for each day's changes would cost far more than the changes are worth. So a
 merge writes only the newest versions, next to the settled rows that they hide from readers, and
 an occasional compaction folds them in. Both are kept in buckets of consecutive ids, and only the
-buckets that a change falls into are read or written.
+buckets that a change falls into are read or written. Within a file, settled rows are sorted by id.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ class TransactionStore:
         layout = {"ids_per_bucket": max(1, math.ceil(rows / buckets)), "buckets": 2 * buckets}
         unchanged = conform(history, TRANSACTIONS).withColumn("change_id", F.lit(None).cast("long"))
         part = _part_column(_SETTLED, _bucket_column(**layout))
-        self._table.replace_parts(self._table.parts, unchanged, part, clustered, layout=layout)
+        self._table.replace_parts(self._table.parts, unchanged, part, _in_id_order, layout=layout)
 
     def bucket_of_row(self) -> Column:
         """The bucket that a row's ``transaction_id`` falls into."""
@@ -73,23 +73,29 @@ class TransactionStore:
             self._table.replace_parts(parts, newest, _part_column(_PENDING, bucket))
         return buckets
 
-    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, with the ``change_id`` that wrote them (null for original rows)."""
+    def read(self, buckets: Iterable[int] | None = None, ids: Column | None = None) -> DataFrame:
+        """The current rows, with the ``change_id`` that wrote them (null for original rows).
+
+        ``buckets`` and ``ids``, a filter on ``transaction_id``, limit what is read.
+        """
         waiting = self._buckets_in(_PENDING)
         wanted = waiting | self._buckets_in(_SETTLED) if buckets is None else set(buckets)
-        quiet = self._table.read(_part_names(_SETTLED, wanted - waiting))
-        return quiet.unionByName(self._resolved(wanted & waiting)) if wanted & waiting else quiet
+        quiet, changed = self._layer(_SETTLED, wanted - waiting, ids), wanted & waiting
+        return quiet.unionByName(self._resolved(changed, ids)) if changed else quiet
 
     def compact(self) -> None:
         """Fold the merged versions into the settled rows, so that reading needs no join."""
         if buckets := self._buckets_in(_PENDING):
             parts = _part_names(_SETTLED, buckets) + _part_names(_PENDING, buckets)
             part = _part_column(_SETTLED, self.bucket_of_row())
-            self._table.replace_parts(parts, self._resolved(buckets), part, clustered)
+            self._table.replace_parts(parts, self._resolved(buckets), part, _in_id_order)
+
+    def _layer(self, layer: str, buckets: set[int], ids: Column | None) -> DataFrame:
+        rows = self._table.read(_part_names(layer, buckets))
+        return rows if ids is None else rows.where(ids)
 
-    def _resolved(self, buckets: set[int]) -> DataFrame:
-        settled = self._table.read(_part_names(_SETTLED, buckets))
-        pending = self._table.read(_part_names(_PENDING, buckets))
+    def _resolved(self, buckets: set[int], ids: Column | None = None) -> DataFrame:
+        settled, pending = self._layer(_SETTLED, buckets, ids), self._layer(_PENDING, buckets, ids)
         # A settled version can be newer than a pending one. Its id occurs only once.
         rivals = having(settled, "change_id").join(pending, "transaction_id", "left_semi")
         winners = newest_versions(pending.unionByName(rivals))
@@ -115,6 +121,10 @@ def merge_runs(store: TransactionStore, batches: DataFrame, set_aside: str) -> l
     return runs
 
 
+def _in_id_order(rows: DataFrame, by: list[str]) -> DataFrame:
+    return clustered(rows, by).sortWithinPartitions(*by, "transaction_id")
+
+
 def _bucket_column(ids_per_bucket: int, buckets: int) -> Column:
     """Ranges of ids are dealt to the buckets in turn, so scattered ids cannot multiply them."""
     bucket = F.expr(f"pmod(transaction_id div {ids_per_bucket}, {buckets})")

@@ -1,27 +1,32 @@
 """Daily totals that stay right while corrections stream in.
 
-Totals are kept per bucket of the transaction store. A batch upserts its changes and replaces the
-totals of the buckets that it touched, which takes back whatever the old versions had added.
-Subtracting them instead would leave floating-point residue behind, and twice over on a replay.
+Totals are kept per date and narrow range of transaction ids. A batch upserts its changes and
+recounts the ranges that they fall into, which takes back whatever the old versions had added.
+Subtracting them instead would leave floating-point residue behind, and twice over on a replay. The
+stored rows are sorted by id, so the scan skips the pages of all other ranges. The ranges' totals
+are then summed per bucket of the store, again only where they changed, and the buckets' per date.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.measures import day_measures
-from tallyhouse.operators.enrich import enrich
+from tallyhouse.operators.enrich import enrich, having
 from tallyhouse.plans.upsert import TransactionStore
 from tallyhouse.sources import files
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.runtime import start
 
 BATCHES_PER_COMPACTION = 100
+IDS_PER_RANGE = 1 << 12
 
+_MOST_STRETCHES = 512
+_MEASURES = ("total_revenue", "total_profit", "transaction_count")
 _TOTALS = "date string, total_revenue double, total_profit double, transaction_count bigint"
 
 
@@ -36,29 +41,36 @@ def start_corrected_totals(
     spark = history.sparkSession
     store, daily = current_versions(spark, root), _daily_table(spark, root)
     by_bucket = VersionedTable(spark, files.join(root, "bucket_totals"), _TOTALS)
-
-    def recount(buckets: Sequence[int] | None = None) -> None:
+    # A total carries one of its ids, so the expressions that place and select sales apply to it.
+    by_range = VersionedTable(
+        spark, files.join(root, "range_totals"), f"{_TOTALS}, transaction_id bigint"
+    )
+    sums = [F.sum(name).alias(name) for name in _MEASURES]
+
+    def recount(buckets: Sequence[int] | None, touched: Column) -> None:
+        bucket = store.bucket_of_row()
         fresh = (
-            enrich(store.read(buckets))
-            .groupBy(store.bucket_of_row().alias("bucket"), "date")
-            .agg(*day_measures())
+            enrich(store.read(buckets, touched))
+            .groupBy(bucket, F.col("transaction_id").bitwiseAND(-IDS_PER_RANGE), "date")
+            .agg(*day_measures(), F.min("transaction_id").alias("least_id"))
+            .select("date", *_MEASURES, F.col("least_id").alias("transaction_id"))
         )
-        replaced = by_bucket.parts if buckets is None else map(str, buckets)
-        by_bucket.replace_parts(replaced, fresh, F.col("bucket"))
-        totals = by_bucket.read()
-        sums = [F.sum(name).alias(name) for name in totals.drop("date").columns]
-        daily.replace_all(totals.groupBy("date").agg(*sums))
+        parts = by_range.parts | by_bucket.parts if buckets is None else list(map(str, buckets))
+        by_range.replace_parts(parts, by_range.read(parts).where(~touched).union(fresh), bucket)
+        summed = by_range.read(None if buckets is None else parts).withColumn("bucket", bucket)
+        by_bucket.replace_parts(parts, summed.groupBy("bucket", "date").agg(*sums), F.col("bucket"))
+        daily.replace_all(by_bucket.read().groupBy("date").agg(*sums))
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         if buckets := store.merge(batch):
-            recount(buckets)
+            recount(buckets, _touched_ranges(batch))
         if (batch_id + 1) % batches_per_compaction == 0:
             store.compact()
 
     if not store.is_loaded:
         store.load(history)
-    if not daily.version:
-        recount()
+    if not (daily.version and by_range.version):
+        recount(None, F.lit(True))
     return start(spark, changes.writeStream.foreachBatch(correct), root, every)
 
 
@@ -72,5 +84,20 @@ def read_corrected_totals(spark: SparkSession, root: str) -> DataFrame:
     return _daily_table(spark, root).read()
 
 
+def _touched_ranges(batch: DataFrame) -> Column:
+    """A filter for whole ranges that covers the batch's ids, and is short enough to reach the scan.
+
+    Widely scattered ids are covered by fewer and wider stretches.
+    """
+    ids, width = having(batch, "transaction_id"), IDS_PER_RANGE
+    while True:
+        stretches = ids.select(F.col("transaction_id").bitwiseAND(-width)).distinct()
+        starts = [row[0] for row in stretches.take(_MOST_STRETCHES + 1)]
+        if len(starts) <= _MOST_STRETCHES:
+            within = (f"transaction_id BETWEEN {at}L AND {at + width - 1}L" for at in sorted(starts))
+            return F.expr(" OR ".join(within))
+        width *= 16
+
+
 def _daily_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, files.join(root, "daily_totals"), _TOTALS)

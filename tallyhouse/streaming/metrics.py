@@ -8,20 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhouse.functions.amounts import is_valid_sale, profit
-from tallyhouse.functions.measures import day_measures
-from tallyhouse.operators.enrich import enrich, having
+from tallyhouse.functions.days import day_folder
+from tallyhouse.operators.enrich import enrich
 from tallyhouse.operators.reports import DEFAULT_TOP_N, rank_by_revenue, top_by_revenue
 from tallyhouse.operators.rollups import product_metrics
+from tallyhouse.operators.summaries import add_summaries, summarize, summary_metrics
 from tallyhouse.schemas import DAILY_METRICS, PRODUCT_METRICS
 from tallyhouse.sources import files
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.runtime import first_deliveries, start
+from tallyhouse.streaming.runtime import start
 
 _HOURLY_REVENUE = (
     "hour_start timestamp, valid_count bigint, rejected_count bigint, "
     "total_revenue double, total_profit double"
 )
 _RANKING = StructType([StructField("revenue_rank", IntegerType()), *PRODUCT_METRICS.fields])
+_MONTH_LENGTH = len("yyyy-MM")
 
 
 def start_daily_metrics(
@@ -30,23 +33,29 @@ def start_daily_metrics(
     """Keep one current row of daily metrics per date, with exact distinct counts.
 
     A stream cannot count distinct values, and a set per date would pile a whole day's customers
-    into one state row. Instead each product and customer passes a filter once per date, with its
-    state spread over all tasks, and the date's row counts those that pass.
+    into one state row. Instead each batch is reduced to summaries, whose bitmaps hold 64 ids a
+    row, and those are added to the stored summaries of the days that it touches. The batch's
+    number is committed with them, so a replayed batch is not added twice.
     """
-    sales = enrich(transactions)
-    ids = F.posexplode(F.array("product_id", "customer_id")).alias("kind", "id")
-    first_visits = first_deliveries(having(sales.select("date", ids), "id"), ["date", "kind", "id"])
-    daily = (
-        sales.select("date", "transaction_id", "revenue", "profit", "profit_margin")
-        .unionByName(first_visits, allowMissingColumns=True)
-        .groupBy("date")
-        .agg(
-            *day_measures(),
-            F.count_if(F.col("kind") == 0).alias("unique_products"),
-            F.count_if(F.col("kind") == 1).alias("unique_customers"),
-        )
-    )
-    return _keep_current(daily, _daily_table(daily.sparkSession, root), root, every)
+    spark = transactions.sparkSession
+    sales, daily = enrich(transactions), _daily_table(spark, root)
+    stored = VersionedTable(spark, files.join(root, "summaries"), summarize(sales, ["date"]).schema)
+    day = day_folder("date")
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > stored.properties.get("batch", -1):
+            arrived = materialize(summarize(batch, ["date"]))
+            touched = arrived.select("date").distinct().select(day).distinct()
+            days = [row[0] for row in touched.collect()]
+            added = add_summaries(stored.read(days).unionByName(arrived))
+            stored.replace_parts(days, added, day, batch=batch_id, days=days)
+        days = stored.properties["days"]
+        months = {name[:_MONTH_LENGTH] for name in days}
+        others = daily.read(months).where(~day.isin(days))
+        rows = others.unionByName(summary_metrics(stored.read(days), ["date"]))
+        daily.replace_parts(months, rows, F.substring(day, 1, _MONTH_LENGTH))
+
+    return start(spark, sales.writeStream.foreachBatch(take_in), root, every)
 
 
 def read_daily_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -13,15 +13,17 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.operators import feed
 from tallyhouse.operators.sessions import customer_sessions
+from tallyhouse.plans.upsert import TransactionStore
 from tallyhouse.queries import common, customers, reports, streams
-from tallyhouse.schemas import TRANSACTIONS
+from tallyhouse.schemas import CHANGE_BATCHES, TRANSACTIONS
+from tallyhouse.sources.generator import synthetic_transactions
 from tallyhouse.sources.parquet import read_table
 from tallyhouse.sources.tables import TABLE_SCHEMAS, load_table
 from tallyhouse.streaming import corrections, intake, metrics, sessions
 from tallyhouse.streaming.runtime import read_stream
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import crash_after_commit, crash_before_commit, forget_commits
-from tests.shop import arrow_table, sale, table, utc, values
+from tests.shop import arrow_table, change, sale, table, utc, values
 
 CRASHES = (crash_before_commit, crash_after_commit)
 
@@ -84,6 +86,37 @@ def test_corrections_keep_versions_and_totals_right(spark, odd_shop, tmp_path):
     assert_same_rows(versions, run_sql(common.CURRENT_VERSIONS_SQL, odd_shop))
 
 
+def test_a_correction_recounts_only_the_ranges_of_its_ids(spark, tmp_path, monkeypatch, capsys):
+    inbox, root = tmp_path / "inbox", str(tmp_path / "job")
+    inbox.mkdir()
+    for batch in range(3):
+        voided = [change(n, 2, n, revenue=0.0) for n in (1000 + batch, 100_000 * (batch + 1))]
+        pq.write_table(arrow_table(voided, "transaction_batches"), inbox / f"{batch}.parquet")
+    reads, read = [], TransactionStore.read
+    monkeypatch.setattr(TransactionStore, "read", lambda *a: reads.append(read(*a)) or reads[-1])
+
+    history = synthetic_transactions(spark, 400_000, run_time=utc("2024-01-01"), seed=1)
+    changes = read_stream(spark, str(inbox), CHANGE_BATCHES, 1)
+    corrections.start_corrected_totals(history, changes, root).awaitTermination()
+
+    assert values(corrections.read_corrected_totals(spark, root), "transaction_count") == [(399_994,)]
+    first_count, *per_batch = (rows.count() for rows in reads)
+    assert (first_count, len(per_batch)) == (400_000, 3)
+    assert max(per_batch) <= 2 * corrections.IDS_PER_RANGE
+    reads[-1].explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert scans and all("LessThanOrEqual(transaction_id,4095)" in scan for scan in scans)
+
+
+def test_the_daily_metrics_stream_runs_no_python_in_tasks(spark, odd_shop, tmp_path, capsys):
+    sales = read_stream(spark, f"{odd_shop}/raw_transactions.parquet", TRANSACTIONS)
+    stream = metrics.start_daily_metrics(sales, str(tmp_path))
+    stream.awaitTermination()
+    stream.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Python" not in plan and "Arrow" not in plan
+
+
 def test_feed_messages_are_routed_and_counted_once(spark, odd_shop, tmp_path):
     start = intake.start_feed_validation
     root = deliver_with_crashes(spark, start, odd_shop, "transaction_feed", tmp_path)
