@@ -12,8 +12,10 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tallyhouse import schemas
+from tallyhouse.operators.changes import transactions_as_of
 from tallyhouse.operators.reports import DEFAULT_DAYS, DEFAULT_TOP_N
 from tallyhouse.plans import audit, capacity, daily_run, etl, intake, refresh, serving, upsert
+from tallyhouse.plans.erasure import erase_customers
 from tallyhouse.plans.generate import generate_table
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.session import build_session
@@ -82,7 +84,10 @@ def _daily_run(spark: SparkSession, args: Arguments) -> Outcome:
         seed = args.run_date.toordinal()
         batch = synthetic_transactions(spark, args.synthetic, run_time=run_time, seed=seed)
     report = daily_run.run_day(batch, args.warehouse, args.publish_to, args.run_date)
-    return report._asdict() | {"ok": report.etl_status == audit.COMPLETED}
+    return report._asdict() | {
+        "publications": [publication._asdict() for publication in report.publications],
+        "ok": report.etl_status == audit.COMPLETED,
+    }
 
 
 def _daily_report(spark: SparkSession, args: Arguments) -> Outcome:
@@ -132,6 +137,28 @@ def _load(spark: SparkSession, args: Arguments) -> Outcome:
     return {"loads": day_folders.completed_loads(spark, args.store)}
 
 
+def _compact(spark: SparkSession, args: Arguments) -> Outcome:
+    """Merge the small files in folders by day."""
+    days = day_folders.compact(spark, args.store, args.target_mib << 20)
+    counts = ["files_before", "files_after"]
+    return days.groupBy().sum(*counts).toDF(*counts).fillna(0).first().asDict()
+
+
+def _erase(spark: SparkSession, args: Arguments) -> Outcome:
+    """Remove listed customer ids from the transactions, the extract and its snapshots."""
+    customers = read_table(spark, args.customers)
+    changed = erase_customers(args.transactions, args.outputs, args.published, customers)
+    return {"changed_rows": changed}
+
+
+def _as_of(spark: SparkSession, args: Arguments) -> Outcome:
+    """Store the transaction table as it stood after a run date."""
+    history = read_table(spark, args.history, schemas.TRANSACTIONS)
+    batches = read_table(spark, args.batches, schemas.CHANGE_BATCHES)
+    result = store_table(transactions_as_of(history, batches, args.run_date), args.output)
+    return {"record_count": result.count(), "columns": result.columns}
+
+
 def _merge(spark: SparkSession, args: Arguments) -> Outcome:
     """Merge daily batches into the stored transaction table."""
     store = upsert.TransactionStore(spark, args.store)
@@ -146,19 +173,23 @@ def _merge(spark: SparkSession, args: Arguments) -> Outcome:
 
 def _refresh(spark: SparkSession, args: Arguments) -> Outcome:
     """Store the daily metrics by day, or replace only some days of such a store."""
-    history = read_table(spark, args.history, schemas.TRANSACTIONS)
+    if day_folders.completed_loads(spark, args.history):
+        history = day_folders.read_day_folders(spark, args.history)
+    else:
+        history = read_table(spark, args.history, schemas.TRANSACTIONS)
     if args.changes:
         changes, applied = read_table(spark, args.changes, schemas.CHANGE_BATCHES), None
         if args.after_run:
             is_new = changes.run_date > args.after_run
             changes, applied = changes.where(is_new), changes.where(~is_new)
-        days, checked = refresh.refresh_changed_days(history, changes, args.store, applied)
+        dates, checked = refresh.refresh_changed_days(history, changes, args.store, applied)
     elif args.days:
-        days, checked = refresh.refresh_days(history, args.store, args.days)
+        dates, checked = refresh.refresh_days(history, args.store, args.days)
     else:
         refresh.store_metrics_by_day(history, args.store)
-        days, checked = "all", audit.audit_dataset(spark, etl.METRICS, args.store)
-    return {"days": days, "audit": checked._asdict(), "ok": checked.readable}
+        dates, checked = None, audit.audit_dataset(spark, etl.METRICS, args.store)
+    recomputed = checked.record_count if dates is None else dates.count()
+    return {"recomputed_dates": recomputed, "audit": checked._asdict(), "ok": checked.readable}
 
 
 def _stream(spark: SparkSession, args: Arguments) -> Outcome:
@@ -237,6 +268,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--history", metavar="PATH")
     sub.add_argument("--batches", metavar="PATH")
 
+    default_mib = day_folders.TARGET_FILE_BYTES >> 20
+    command(_compact, "store").add_argument("--target-mib", type=int, default=default_mib)
+    command(_erase, "transactions", "outputs", "published", "customers")
+    sub = command(_as_of, "history", "batches", "output")
+    sub.add_argument("run_date", type=dt.date.fromisoformat)
+
     sub = command(_merge, "store", "batches", "set_aside")
     sub.add_argument("--history", metavar="PATH", help="load this first if the store is new")
     sub.add_argument("--compact", action="store_true", help="fold all merged versions in")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 UNKNOWN_DAY = "unknown"
+UNDATED = "undated"
 
 
 def utc_day(timestamp: Column | str) -> Column:
@@ -50,6 +51,12 @@ def day_folder(text: str) -> Column:
     return F.when(real_day(text).isNotNull(), F.col(text)).otherwise(UNKNOWN_DAY)
 
 
+def date_folder(text: str) -> Column:
+    """A safe folder name of its own for every date text: a real day as it is, others by digest."""
+    digest = F.concat(F.lit("text-"), F.substring(F.sha2(text, 256), 1, 32))
+    return F.coalesce(F.when(real_day(text).isNotNull(), F.col(text)), digest, F.lit(UNDATED))
+
+
 def periods_of(day: str, grains: Sequence[str]) -> list[Column]:
     """For each grain, a struct of ``grain`` and the ``period_start`` of the day's period.
 

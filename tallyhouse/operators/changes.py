@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import UNKNOWN_DAY, day_folder, real_day
+from tallyhouse.functions.days import date_folder, day_folder
 from tallyhouse.functions.id_sets import block_of, is_member
 from tallyhouse.functions.measures import sum_or_zero
 from tallyhouse.operators.enrich import enrich, having, valid_sales
@@ -20,6 +20,10 @@ from tallyhouse.sources.scratch import materialize
 
 # Revenue that moves by no more than half a cent has not been restated.
 RESTATEMENT_TOLERANCE = 0.005
+# Up to this many dates are listed in a filter that reaches the scan; more are joined.
+LISTED_DATES = 10_000
+
+_LISTED_DATE_LENGTH = 64
 
 
 def deduplicate(transactions: DataFrame) -> DataFrame:
@@ -103,10 +107,19 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     return replace_versions(history, materialize(newest_versions(changes)))
 
 
+def transactions_as_of(history: DataFrame, changes: DataFrame, run_date: dt.date) -> DataFrame:
+    """The transactions as they stood after ``run_date``, each with its ``change_id`` if changed.
+
+    Later runs are passed over, so any earlier state can be reproduced. Nothing is written back.
+    """
+    known = changes.where(F.col("run_date") <= run_date)
+    return apply_changes(history.withColumn("change_id", F.lit(None).cast("long")), known)
+
+
 def changed_days(
     history: DataFrame, changes: DataFrame, applied: DataFrame | None = None
-) -> tuple[list[str], DataFrame]:
-    """The day folders that ``changes`` touch, and all transactions of those days afterwards.
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``date`` that ``changes`` touch, and all transactions of those dates afterwards.
 
     ``applied`` holds earlier changes that are already accounted for. A change that wins over them
     touches the day of its new version and the days of all rows that it replaces. In the history,
@@ -127,32 +140,37 @@ def changed_days(
         .join(changed_ids, "block")
         .where("members & changed != 0")
     )
-    dates = [rows.select("date") for rows in (arriving, superseded, replaced)]
-    days = day_folders_of(reduce(DataFrame.union, dates))
-    current = replace_versions(rows_of_days(history, days), newest)
-    return days, current if applied is None else rows_of_days(current, days)
-
+    touched = [rows.select("date") for rows in (arriving, superseded, replaced)]
+    dates = materialize(reduce(DataFrame.union, touched).distinct())
+    remaining = unchanged_rows(rows_of_dates(history, dates), newest)
+    return dates, remaining.unionByName(rows_of_dates(newest, dates))
 
-def day_folders_of(df: DataFrame) -> list[str]:
-    """The sorted day folders of the rows: at most one per calendar day, whatever the texts are."""
-    return sorted(row[0] for row in df.select(day_folder("date")).distinct().collect())
 
+def rows_of_dates(transactions: DataFrame, dates: DataFrame) -> DataFrame:
+    """The rows whose exact date text, or null, is in a stored table of distinct dates.
 
-def rows_of_days(transactions: DataFrame, days: Collection[str]) -> DataFrame:
-    """The rows of some day folders. The scan skips others by folder if it can, or by row group."""
+    The scan skips the other dates by folder if it can, and by row group.
+    """
+    beginnings = dates.select(F.substring("date", 1, _LISTED_DATE_LENGTH + 1), day_folder("date"))
+    listed = beginnings.take(LISTED_DATES + 1)
+    texts = [text for text, _ in listed if text is not None]
+    if len(listed) > LISTED_DATES or any(len(text) > _LISTED_DATE_LENGTH for text in texts):
+        key = date_folder("date").alias("_date")
+        rows = join_lookup(transactions.select("*", key), dates.select(key), ["_date"], "left_semi")
+        return rows.select(*TRANSACTION_COLUMNS)
+
+    wanted = F.col("date").isin(texts)
+    if len(texts) < len(listed):
+        wanted |= F.col("date").isNull()
     if "day_folder" in transactions.columns:
-        wanted = F.col("day_folder").isin(list(days))
-    else:
-        wanted = F.col("date").isin(list(days))
-        if UNKNOWN_DAY in days:
-            wanted |= real_day("date").isNull()
+        wanted &= F.col("day_folder").isin([folder for _, folder in listed])
     return transactions.where(wanted).select(*TRANSACTION_COLUMNS)
 
 
 def corrected_daily_metrics(daily: DataFrame, history: DataFrame, changes: DataFrame) -> DataFrame:
-    """``daily``, the rollup of ``history``, with the days that ``changes`` touch recomputed."""
-    days, transactions = changed_days(history, changes)
-    untouched = daily.where(~day_folder("date").isin(days))
+    """``daily``, the rollup of ``history``, with the dates that ``changes`` touch recomputed."""
+    dates, transactions = changed_days(history, changes)
+    untouched = daily.join(dates.toDF("touched"), F.expr("date <=> touched"), "left_anti")
     return untouched.unionByName(daily_metrics(enrich(transactions)))
 
 

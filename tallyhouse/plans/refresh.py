@@ -1,8 +1,7 @@
-"""Daily metrics stored in one folder per day, so that a change rewrites only the days it touches.
+"""Daily metrics stored in one folder per date, so that a change rewrites only the dates it touches.
 
-Means and distinct counts cannot be patched, so a touched day is recomputed from all its sales.
-The few rows for undated sales and for date texts that are no real day share the folder
-``unknown`` and are recomputed together.
+Means and distinct counts cannot be patched, so a touched date is recomputed from all its sales.
+Every exact date text has its own folder, and so have the sales without a date.
 """
 
 from __future__ import annotations
@@ -15,8 +14,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.days import UNKNOWN_DAY, day_folder
-from tallyhouse.operators.changes import changed_days, day_folders_of, rows_of_days
+from tallyhouse.functions.days import UNDATED, date_folder
+from tallyhouse.operators.changes import changed_days, rows_of_dates
 from tallyhouse.operators.enrich import enrich
 from tallyhouse.operators.rollups import daily_metrics
 from tallyhouse.plans.audit import Audit, audit_dataset
@@ -24,7 +23,7 @@ from tallyhouse.plans.etl import METRICS
 from tallyhouse.schemas import DAILY_METRICS
 from tallyhouse.session import run_together, shuffle_partitions
 from tallyhouse.sources import files
-from tallyhouse.sources.literals import empty_table
+from tallyhouse.sources.literals import empty_table, literal_table
 from tallyhouse.sources.parquet import write_folders, write_table
 from tallyhouse.sources.scratch import materialize
 
@@ -32,9 +31,9 @@ log = logging.getLogger(__name__)
 
 
 class Refresh(NamedTuple):
-    """The day folders that a refresh replaced, and the audit of the store afterwards."""
+    """A table of each ``date`` that a refresh recomputed, and the audit of the store afterwards."""
 
-    days: list[str]
+    dates: DataFrame
     audit: Audit
 
 
@@ -43,15 +42,20 @@ def store_metrics_by_day(transactions: DataFrame, store: str) -> None:
     spark = transactions.sparkSession
     write_folders(_filed_metrics(transactions), store, ["day_folder"])
     if all(map(files.is_hidden, files.names_in(spark, store))):
-        _write_empty_day(spark, store, UNKNOWN_DAY)
+        write_table(empty_table(spark, DAILY_METRICS), _folder(store, UNDATED))
 
 
-def refresh_days(transactions: DataFrame, store: str, days: Collection[str]) -> Refresh:
-    """Recompute the given ``yyyy-MM-dd`` days from a table that holds all their sales."""
-    for day in set(days) - {UNKNOWN_DAY}:
+def refresh_days(transactions: DataFrame, store: str, days: Collection[str | None]) -> Refresh:
+    """Recompute the given ``yyyy-MM-dd`` days, and for ``None`` the undated sales.
+
+    ``transactions`` must hold all their sales. If it comes from ``read_day_folders``, no other
+    day's files are opened. A day that has no valid sales is removed; other days stay as they are.
+    """
+    for day in set(days) - {None}:
         if dt.date.fromisoformat(day).isoformat() != day:
             raise ValueError(f"not a yyyy-MM-dd day: {day!r}")
-    return _replace_days(rows_of_days(transactions, days), store, days)
+    dates = literal_table(transactions.sparkSession, [(day,) for day in set(days)], "date string")
+    return _replace_dates(rows_of_dates(transactions, dates), store, dates)
 
 
 def refresh_changed_days(
@@ -61,28 +65,32 @@ def refresh_changed_days(
 
     The store is not an input of the computation, so a stopped or repeated refresh does no harm.
     """
-    days, transactions = changed_days(history, changes, applied)
-    return _replace_days(transactions, store, days)
+    dates, transactions = changed_days(history, changes, applied)
+    return _replace_dates(transactions, store, dates)
 
 
-def _replace_days(transactions: DataFrame, store: str, days: Collection[str]) -> Refresh:
+def _replace_dates(transactions: DataFrame, store: str, dates: DataFrame) -> Refresh:
     spark = transactions.sparkSession
     metrics = materialize(_filed_metrics(transactions))
     write_folders(metrics, store, ["day_folder"], keep_others=True)
-    stored = {name.removeprefix("day_folder=") for name in files.names_in(spark, store)}
-    emptied = stored.intersection(days).difference(day_folders_of(metrics))
-    run_together(spark, [partial(_write_empty_day, spark, store, day) for day in emptied])
+    emptied = dates.subtract(metrics.select("date")).select(date_folder("date")).toLocalIterator()
+    run_together(spark, (partial(_clear_date, spark, _folder(store, name)) for (name,) in emptied))
     audit = audit_dataset(spark, METRICS, store)
-    log.info("refreshed %d days: %s", len(days), audit)
-    return Refresh(sorted(days), audit)
+    log.info("refreshed the store: %s", audit)
+    return Refresh(dates, audit)
 
 
 def _filed_metrics(transactions: DataFrame) -> DataFrame:
     """One row makes one file, so the rows are dealt out to many tasks however few they are."""
-    metrics = daily_metrics(enrich(transactions)).withColumn("day_folder", day_folder("date"))
+    metrics = daily_metrics(enrich(transactions)).withColumn("day_folder", date_folder("date"))
     return metrics.repartition(shuffle_partitions(metrics.sparkSession), "day_folder")
 
 
-def _write_empty_day(spark: SparkSession, store: str, day: str) -> None:
-    """A write by folder passes over a day without rows, which would keep its old figures."""
-    write_table(empty_table(spark, DAILY_METRICS), files.join(store, f"day_folder={day}"))
+def _clear_date(spark: SparkSession, folder: str) -> None:
+    """A write by folder passes over a date without rows, which would keep its old figures."""
+    if files.exists(spark, folder):
+        write_table(empty_table(spark, DAILY_METRICS), folder)
+
+
+def _folder(store: str, name: str) -> str:
+    return files.join(store, f"day_folder={name}")

@@ -91,14 +91,20 @@ PRODUCT_METRICS_SQL = f"""
     FROM {SALES_SQL} WHERE product_id IS NOT NULL GROUP BY product_id
 """
 
-CURRENT_VERSIONS_SQL = f"""
-    SELECT {TRANSACTION_COLUMNS_SQL}, CAST(NULL AS BIGINT) AS change_id
-    FROM raw_transactions ANTI JOIN transaction_batches USING (transaction_id)
-    UNION ALL
-    SELECT {TRANSACTION_COLUMNS_SQL}, change_id
-    FROM transaction_batches WHERE transaction_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY change_id DESC) = 1
-"""
+
+def versions_sql(changes: str) -> str:
+    """A query for the history with the newest version of each sale in a table or subquery."""
+    return f"""
+        SELECT {TRANSACTION_COLUMNS_SQL}, CAST(NULL AS BIGINT) AS change_id
+        FROM raw_transactions ANTI JOIN {changes} USING (transaction_id)
+        UNION ALL
+        SELECT {TRANSACTION_COLUMNS_SQL}, change_id
+        FROM {changes} WHERE transaction_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY change_id DESC) = 1
+    """
+
+
+CURRENT_VERSIONS_SQL = versions_sql("transaction_batches")
 
 CURRENT_DAILY_METRICS_SQL = f"""
     SELECT date, {DAY_MEASURES_SQL} FROM {enriched_sql(f"({CURRENT_VERSIONS_SQL})")} GROUP BY date

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.changes import corrected_daily_metrics, restatements
+from tallyhouse.operators.changes import (
+    apply_changes,
+    corrected_daily_metrics,
+    restatements,
+    transactions_as_of,
+)
 from tallyhouse.operators.enrich import enrich
 from tallyhouse.operators.rollups import daily_metrics, load_totals
-from tallyhouse.plans import refresh
+from tallyhouse.plans import erasure, refresh
 from tallyhouse.plans.daily_run import backfill_snapshots
 from tallyhouse.plans.etl import METRICS, output_paths, run_etl
 from tallyhouse.plans.intake import ingest_feed
@@ -25,13 +31,18 @@ from tallyhouse.queries.common import (
     load_batches,
     load_history,
     new_paths,
+    versions_sql,
 )
 from tallyhouse.schemas import DAILY_METRICS, TRANSACTION_COLUMNS
+from tallyhouse.session import run_together
 from tallyhouse.sources import day_folders, snapshots
 from tallyhouse.sources.batches import rows_of_run
-from tallyhouse.sources.parquet import read_table
+from tallyhouse.sources.parquet import read_table, write_table
 from tallyhouse.sources.tables import load_table
 
+NAMED_DAYS = ("2023-10-08", "2023-11-07", "2023-12-25", "2024-01-31", "2024-02-01")
+EARLIER_RUN = dt.date(2024, 2, 5)
+
 METRICS_PER_RUN_SQL = f"""
     SELECT run_date, date, {DAY_MEASURES_SQL}
     FROM {enriched_sql("transaction_batches")} GROUP BY run_date, date
@@ -84,6 +95,56 @@ def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, store, DAILY_METRICS)
 
 
+PARTLY_REFRESHED_METRICS_SQL = f"""
+    SELECT * FROM ({DAILY_METRICS_SQL}) WHERE (date IN {NAMED_DAYS}) IS NOT TRUE
+    UNION ALL SELECT * FROM ({CURRENT_DAILY_METRICS_SQL}) WHERE date IN {NAMED_DAYS}
+"""
+
+
+def refresh_named_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's stored metrics, after five days were recomputed from the updated day folders."""
+    store, transactions = new_paths(spark, METRICS, "transactions")
+    history = load_history(spark, data_dir)
+    updated = apply_changes(history, load_batches(spark, data_dir))
+    preparations = [
+        partial(refresh.store_metrics_by_day, history, store),
+        partial(day_folders.append_load, updated, transactions, "updated"),
+    ]
+    run_together(spark, preparations)
+    refresh.refresh_days(day_folders.read_day_folders(spark, transactions), store, NAMED_DAYS)
+    return read_table(spark, store, DAILY_METRICS)
+
+
+EARLIER_VERSIONS_SQL = versions_sql(
+    f"(SELECT * FROM transaction_batches WHERE run_date <= '{EARLIER_RUN}')"
+)
+
+
+def transactions_as_of_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction table as it stood after the run of 2024-02-05."""
+    history, batches = load_history(spark, data_dir), load_batches(spark, data_dir)
+    return transactions_as_of(history, batches, EARLIER_RUN)
+
+
+ERASED_TRANSACTIONS_SQL = """
+    SELECT * REPLACE (
+        CASE WHEN customer_id IN (SELECT customer_id FROM transaction_batches WHERE revenue = 0)
+             THEN NULL ELSE customer_id END AS customer_id
+    )
+    FROM raw_transactions
+"""
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history after two runs and the erasure of every customer with a voided sale."""
+    folders = transactions, _, _ = new_paths(spark, "transactions", "outputs", "published")
+    write_table(load_history(spark, data_dir), transactions)
+    for run_date in (RUN_DATE, RUN_DATE + dt.timedelta(days=1)):
+        run_etl(spark, *folders, run_date)
+    erasure.erase_customers(*folders, load_batches(spark, data_dir).where("abs(revenue) = 0"))
+    return read_table(spark, transactions)
+
+
 def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transaction table after one run after another was merged into it."""
     table, set_aside = new_paths(spark, "transactions", "set_aside")
@@ -115,6 +176,16 @@ def load_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_totals(day_folders.read_day_folders(spark, store), "day_folder")
 
 
+def compact_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals and file counts per day folder, after all loads and a compaction."""
+    (store,) = new_paths(spark, "transactions")
+    day_folders.append_load(load_history(spark, data_dir), store, "history")
+    day_folders.append_runs(load_batches(spark, data_dir), store)
+    file_counts = day_folders.compact(spark, store)
+    totals = load_totals(day_folders.read_day_folders(spark, store), "day_folder")
+    return totals.drop("valid_count").join(file_counts, "day_folder")
+
+
 def ingest_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed message's status and typed values, as stored or quarantined."""
     messages = load_table(spark, data_dir, "transaction_feed")

@@ -3,13 +3,15 @@
 The layout is ``day_folder=<day>/load=<name>``. Each load has its own subfolder in every day that
 it reaches, so late rows join their day without a rewrite of what is there, and a load that was
 stopped replaces only its own files when it runs again. Readers see a load once its marker in
-``_loads`` says that it is complete.
+``_loads`` says that it is complete. Compaction merges a day's loads into one subfolder, and keeps
+their markers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +19,28 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.days import day_folder
 from tallyhouse.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
+from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.batches import run_dates
 from tallyhouse.sources.literals import empty_table
 from tallyhouse.sources.parquet import clustered, write_folders
+from tallyhouse.sources.rewrites import Journal, Rewrite
+from tallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_MARKERS = "_loads"
+TARGET_FILE_BYTES = 128 << 20
+
+_MARKERS, _COMPACTIONS = "_loads", "_compactions"
+_COMPACTED = "_compacted"
 _FOLDER_COLUMNS = ("day_folder", "load")
 _STORED = StructType(
     TRANSACTIONS.fields + [StructField(name, StringType()) for name in _FOLDER_COLUMNS]
 )
+_LISTING = (
+    "path string, modificationTime timestamp, length bigint, content binary,"
+    " day_folder string, load string"
+)
 
 
 def completed_loads(spark: SparkSession, store: str) -> list[str]:
@@ -62,10 +74,65 @@ def read_day_folders(spark: SparkSession, store: str) -> DataFrame:
     """The stored transactions with their ``day_folder``, on which a filter skips other days."""
     loads = completed_loads(spark, store)
     stored = spark.read.schema(_STORED).parquet(store) if loads else empty_table(spark, _STORED)
-    return stored.where(F.col("load").isin(loads)).drop("load")
+    rows = stored.where(F.col("load").isin(*loads, _COMPACTED))
+    if compacting := _compactions(spark, store).unfinished():
+        copied = spark.read.schema(_STORED).parquet(compacting.copy)
+        rows = rows.where(~F.col("day_folder").isin(*compacting.details)).unionByName(copied)
+    return rows.drop("load")
+
+
+def data_files(spark: SparkSession, store: str) -> DataFrame:
+    """Per ``day_folder``, the ``files`` of completed loads that storage lists, and their ``bytes``."""
+    listed = empty_table(spark, _LISTING)
+    if not all(map(files.is_hidden, files.names_in(spark, store))):
+        listed = spark.read.load(store, "binaryFile", _LISTING)
+    return (
+        listed.where(F.col("load").isin(*completed_loads(spark, store), _COMPACTED))
+        .groupBy("day_folder")
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    )
+
+
+def compact(spark: SparkSession, store: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the files of each day that has more of them than its size calls for.
+
+    Gives ``files_before``, ``bytes_before`` and ``files_after`` of every ``day_folder``. No row
+    changes, and other days keep their files. While a compaction is under way or stopped,
+    ``read_day_folders`` takes its days from a safety copy; the next compaction or load finishes it.
+    """
+    if target_bytes < 1:
+        raise ValueError("the target file size must be positive")
+    journal = _compactions(spark, store)
+    journal.resume()
+    before = materialize(data_files(spark, store))
+    needed = F.ceil(F.col("bytes") / target_bytes)
+    # At most one row per calendar day.
+    wanted = dict(before.where(F.col("files") > needed).select("day_folder", needed).collect())
+    if wanted:
+        rows = read_day_folders(spark, store).where(F.col("day_folder").isin(*wanted))
+        journal.rewrite(lambda copy: write_folders(rows, copy, ["day_folder"]), wanted)
+    after = data_files(spark, store).selectExpr("day_folder", "files AS files_after")
+    return before.toDF("day_folder", "files_before", "bytes_before").join(after, "day_folder")
+
+
+def _compactions(spark: SparkSession, store: str) -> Journal:
+    def install_day(copy: str, day: str, file_count: int) -> None:
+        folder = f"day_folder={day}"
+        rows = spark.read.schema(TRANSACTIONS).parquet(files.join(copy, folder))
+        dealt = rows.coalesce(1) if file_count == 1 else rows.repartition(file_count)
+        merged = dealt.withColumn("load", F.lit(_COMPACTED))
+        in_order = merged.sortWithinPartitions("load", "transaction_id")
+        write_folders(in_order, files.join(store, folder), ["load"])
+
+    def install(rewrite: Rewrite) -> None:
+        days = rewrite.details.items()
+        run_together(spark, [partial(install_day, rewrite.copy, *day) for day in days])
+
+    return Journal(spark, files.join(store, _COMPACTIONS), install)
 
 
 def _append(rows: DataFrame, store: str, loads: list[str]) -> None:
+    _compactions(rows.sparkSession, store).resume()
     filed = rows.select(*TRANSACTION_COLUMNS, day_folder("date").alias("day_folder"), "load")
     write_folders(clustered(filed, _FOLDER_COLUMNS), store, _FOLDER_COLUMNS, keep_others=True)
     for load in loads:

@@ -45,6 +45,23 @@ def test_a_daily_run_takes_a_batch_or_synthetic_sales(run, odd_shop):
     assert (report["original_count"], report["valid_count"]) == (batch.num_rows, 0)
 
 
+def test_a_daily_run_reports_each_failed_publish(run):
+    report = run("daily-run {out} 2024-02-04 --synthetic 5 --publish-to no-such-scheme://bucket")
+    outcomes = [(p["dataset"], p["published"], bool(p["error"])) for p in report["publications"]]
+    assert outcomes == [("daily_metrics", False, True), ("sample_data", False, True)]
+
+
+def test_upkeep_commands(run):
+    run("generate {out}/raw --rows 50 --days 2 --run-time 2024-02-01T00:00Z")
+    run("load {out}/days --history {out}/raw")
+    assert run("compact {out}/days")["files_after"] == 2
+    assert run("refresh {out}/days {out}/metrics --days 2024-02-01")["recomputed_dates"] == 1
+    erased = run("erase {out}/days {out}/outputs {out}/bucket {out}/raw")
+    assert erased["changed_rows"]["transactions"] == 50
+    before_any_run = "as-of {out}/raw {shop}/transaction_batches.parquet {out}/then 2024-02-01"
+    assert run(before_any_run)["record_count"] == 50
+
+
 def test_incremental_commands(run):
     run("generate {out}/raw --rows 50 --days 2 --run-time 2024-02-01T00:00Z")
     changes = "{shop}/transaction_batches.parquet"
@@ -54,7 +71,7 @@ def test_incremental_commands(run):
     assert run("refresh {out}/raw {out}/metrics")["audit"]["record_count"] == 2
     assert run("refresh {out}/raw {out}/metrics --days 2024-02-01")["audit"]["record_count"] == 2
     latest_only = f"--changes {changes} --after-run 2024-02-03"
-    assert run(f"refresh {{out}}/raw {{out}}/metrics {latest_only}")["days"] == []
+    assert run(f"refresh {{out}}/raw {{out}}/metrics {latest_only}")["recomputed_dates"] == 0
     outcomes = run("ingest {shop}/transaction_feed.parquet {out}/fed {out}/quarantine")
     assert sum(outcomes.values()) == 60
 

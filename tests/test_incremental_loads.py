@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import apply_changes, restatements
+from tallyhouse.operators.changes import apply_changes, changed_days, restatements
 from tallyhouse.operators.enrich import enrich
 from tallyhouse.operators.rollups import daily_metrics
 from tallyhouse.plans import refresh
 from tallyhouse.plans.upsert import TransactionStore, merge_runs
 from tallyhouse.schemas import DAILY_METRICS, TRANSACTION_COLUMNS
-from tallyhouse.sources import day_folders
-from tallyhouse.sources.parquet import read_table
+from tallyhouse.sources import day_folders, versioned
+from tallyhouse.sources.parquet import read_table, store_table
 from tallyhouse.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows
 from tests.faults import Crash, crash_before_commit
-from tests.shop import EDGE_SALES, batches, change, sale, table, values
+from tests.shop import EDGE_SALES, ODD_DATES, batches, change, sale, table, values
 
 CHANGES = [
     change(2, 2, 10, revenue=0.0, at="2024-01-05"),
@@ -35,13 +36,17 @@ def data_files(folder: Path) -> set[str]:
     return {str(file.relative_to(folder)) for file in folder.rglob("*.parquet")}
 
 
+def in_order(dates) -> list[str | None]:
+    return [date for (date,) in values(dates.orderBy("date"))]
+
+
 def test_a_refresh_rewrites_only_the_days_that_changes_touch(spark, tmp_path):
     history, changes = table(spark, EDGE_SALES), batches(spark, CHANGES)
     refresh.store_metrics_by_day(history, str(tmp_path))
     before = data_files(tmp_path)
     for _ in range(2):
-        days, audit = refresh.refresh_changed_days(history, changes, str(tmp_path))
-        assert days == ["2024-01-03", "2024-01-05", "2024-01-09", "unknown"]
+        dates, audit = refresh.refresh_changed_days(history, changes, str(tmp_path))
+        assert in_order(dates) == [None, "", "2024-01-03", "2024-01-05", "2024-01-09"]
         assert (audit.record_count, audit.column_names[:7]) == (5, DAILY_METRICS.names)
         assert_same_rows(
             read_table(spark, str(tmp_path), DAILY_METRICS),
@@ -51,6 +56,28 @@ def test_a_refresh_rewrites_only_the_days_that_changes_touch(spark, tmp_path):
     assert untouched == {"day_folder=2024-01-01", "day_folder=2024-01-04"}
 
 
+@pytest.mark.parametrize("listed_dates", [1, 100])
+def test_an_untouched_malformed_date_keeps_its_file(spark, tmp_path, monkeypatch, listed_dates):
+    monkeypatch.setattr("tallyhouse.operators.changes.LISTED_DATES", listed_dates)
+    history = table(spark, [sale(number, date=date) for number, date in enumerate(ODD_DATES)])
+    changes = batches(spark, [change(1, 2, 0, revenue=5.0, date="../x")])
+    refresh.store_metrics_by_day(history, str(tmp_path))
+    before = data_files(tmp_path)
+    refresh.refresh_changed_days(history, changes, str(tmp_path))
+    assert (len(before), len(before - data_files(tmp_path))) == (len(ODD_DATES), 2)
+    assert_same_rows(
+        read_table(spark, str(tmp_path), DAILY_METRICS),
+        daily_metrics(enrich(apply_changes(history, changes))),
+    )
+
+
+def test_the_touched_dates_reach_the_scan_even_if_one_is_null(spark, tmp_path, capsys):
+    history = store_table(table(spark, EDGE_SALES), str(tmp_path))
+    changed_days(history, batches(spark, CHANGES))[1].explain("formatted")
+    (pushed,) = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert "Or(In(date, [" in pushed and "IsNull(date))" in pushed
+
+
 def test_refreshing_run_by_run_follows_a_sale_that_moves_twice(spark, tmp_path):
     history, delivered = table(spark, EDGE_SALES), []
     refresh.store_metrics_by_day(history, str(tmp_path))
@@ -60,9 +87,9 @@ def test_refreshing_run_by_run_follows_a_sale_that_moves_twice(spark, tmp_path):
         ([change(2, 4, 7, at="2024-01-20"), change(6, 2, 50, at="2024-01-01")], []),
     ):
         applied = batches(spark, delivered)
-        days, _ = refresh.refresh_changed_days(history, batches(spark, run), str(tmp_path), applied)
+        done = refresh.refresh_changed_days(history, batches(spark, run), str(tmp_path), applied)
         delivered += run
-        assert days == [f"2024-01-{day:02d}" for day in expected_days]
+        assert in_order(done.dates) == [f"2024-01-{day:02d}" for day in expected_days]
         assert_same_rows(
             read_table(spark, str(tmp_path), DAILY_METRICS),
             daily_metrics(enrich(apply_changes(history, batches(spark, delivered)))),
@@ -76,7 +103,11 @@ def test_named_days_can_be_refreshed_from_day_folders(spark, tmp_path):
     day_folders.append_load(table(spark, EDGE_SALES + late), transactions, "all")
     filed = day_folders.read_day_folders(spark, transactions)
 
-    refresh.refresh_days(filed, metrics, ["2024-01-04"])
+    # Made-up damage, which would fail the refresh if it opened another day's files.
+    for file in Path(transactions).glob("day_folder=2024-01-05/*/*.parquet"):
+        file.write_text("not Parquet")
+    for days in (["2024-01-04", "2024-01-04", "2030-01-01"], []):
+        refresh.refresh_days(filed, metrics, days)
     revenue = dict(values(read_table(spark, metrics), "date", "total_revenue"))
     assert (revenue["2024-01-04"], revenue["2024-01-05"]) == (26, 4)
     for not_a_day in ("../2024-01-04", "20240104"):
@@ -181,3 +212,15 @@ def test_a_versioned_table_refuses_writes_that_would_lose_rows(spark, tmp_path):
     current.replace_parts(["0", "1"], current.read().where("id = 2"), parity)
     assert values(VersionedTable(spark, str(tmp_path), "id bigint").read()) == [(2,)]
     assert earlier_reader.count() == 4
+
+
+def test_a_writer_expires_only_its_own_replaced_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "GRACE_PERIOD", dt.timedelta(0))
+    VersionedTable(spark, str(tmp_path), "id bigint").replace_parts([], spark.range(1), F.lit(0))
+    writer = VersionedTable(spark, str(tmp_path), "id bigint")
+    for batch in range(30):
+        writer.replace_parts([str(batch % 2)], spark.range(batch, batch + 1), F.col("id") % 2)
+        assert len(list(tmp_path.glob("v*"))) <= 3
+    reader = VersionedTable(spark, str(tmp_path), "id bigint")
+    assert (reader.version, sorted(values(reader.read()))) == (31, [(28,), (29,)])
+    assert reader.unused_folders() == [str(*tmp_path.glob("v1-*"))]

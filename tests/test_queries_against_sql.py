@@ -39,6 +39,9 @@ EXPECTED = {
     loading.refresh_changed_days: common.CURRENT_DAILY_METRICS_SQL,
     loading.upsert_transactions: common.CURRENT_VERSIONS_SQL,
     loading.load_day_folders: loading.DAY_FOLDER_TOTALS_SQL,
+    loading.refresh_named_days: loading.PARTLY_REFRESHED_METRICS_SQL,
+    loading.transactions_as_of_run: loading.EARLIER_VERSIONS_SQL,
+    loading.erase_customers: loading.ERASED_TRANSACTIONS_SQL,
     quality.quarantine_invalid_rows: quality.REJECTED_ROWS_SQL,
     quality.column_profile: quality.COLUMN_PROFILE_SQL,
     quality.daily_quality_report: quality.DAILY_FLAWS_SQL,
