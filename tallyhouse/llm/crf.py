@@ -114,20 +114,21 @@ def forward_backward(
     packed_place = starts_of(widths)[steps] + np.repeat(rank, lengths)
     packed = np.empty_like(potentials)
     packed[packed_place] = potentials
-    starts = starts_of(widths).tolist()
-    moves = [
-        (slice(before, before + width), slice(start, start + width))
-        for before, start, width in zip(starts, starts[1:], widths[1:].tolist())
-    ]
+    bounds = [0, *np.cumsum(widths).tolist()]
+
+    def move(step: int) -> tuple[slice, slice]:
+        """The places of the chains that reach a step: just before it, and at it."""
+        before, start, end = bounds[step - 1 : step + 2]
+        return slice(before, before + end - start), slice(start, end)
 
     factors, ones = np.exp(transitions), np.ones((len(transitions), 1))
     forward = packed / (packed @ ones)
-    for before, now in moves:
+    for before, now in map(move, range(1, len(widths))):
         reached = (forward[before] @ factors) * packed[now]
         forward[now] = reached / (reached @ ones)
 
     backward, expected = np.ones_like(packed), np.zeros_like(factors)
-    for before, now in reversed(moves):
+    for before, now in map(move, range(len(widths) - 1, 0, -1)):
         ahead = packed[now] * backward[now]
         behind = ahead @ factors.T
         total = (behind * forward[before]) @ ones

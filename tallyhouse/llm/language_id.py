@@ -29,6 +29,7 @@ MAX_LANGUAGES = 256
 _PASSAGE_WORDS = 40
 _PASSAGES_PER_CHAIN = 3
 _LONGEST_WORD = 100
+_CHUNK_BYTES_TIMES_LABELS = 10 << 20
 _RESULT = (
     "doc_id bigint, lang_pred string, score double,"
     " spans array<struct<lang: string, first_word: bigint, n_words: bigint>>"
@@ -44,7 +45,7 @@ class LanguageIdentifier(NamedTuple):
 
 def train_language_identifier(
     docs: DataFrame,
-    passages_per_language: int = 600,
+    max_passages: int = 2400,
     lexicon_share: float = 1e-4,
     steps: int = 40,
     seed: int = 0,
@@ -52,9 +53,9 @@ def train_language_identifier(
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
     A language's lexicon is counted over all those rows, and holds the words with at least
-    ``lexicon_share`` of its words. The field is fitted in the application on a bounded sample: per
-    language, at most ``passages_per_language`` random passages of up to 40 words. Without any
-    labelled row, the only language is ``und``.
+    ``lexicon_share`` of its words. The field is fitted in the application on a bounded sample: at
+    most ``max_passages`` random passages of up to 40 words, in equal shares per language. Without
+    any labelled row, the only language is ``und``.
     """
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
@@ -67,7 +68,7 @@ def train_language_identifier(
     lexicons = [
         frequent.filter(pc.field("lang") == lang)["word"].combine_chunks() for lang in languages
     ]
-    passages = _sample_passages(labelled, documents, passages_per_language, seed)
+    passages = _sample_passages(labelled, documents, max_passages // len(languages), seed)
     words, labels = _code_switched_chains(passages, languages, seed)
     return LanguageIdentifier(languages, fit_crf(words, labels, lexicons, steps))
 
@@ -86,7 +87,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     names, field = pa.array([*identifier.languages, UNDETERMINED]), identifier.field
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES_TIMES_LABELS // len(names)):
             words = split_words(pc.utf8_lower(chunk["text"]))
             marginals = field.marginals(words)
             lettered = has_letter(words.distinct)[words.codes]

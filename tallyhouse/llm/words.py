@@ -24,11 +24,13 @@ class Words(NamedTuple):
     per_text: np.ndarray
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with about ``CHUNK_BYTES`` of ``text``. A longer text stays whole."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``chunk_bytes`` of ``text``. A longer text stays whole."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        chunk = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+        chunk = np.cumsum(sizes, dtype=np.int64) // chunk_bytes
         for start, end in pairwise([*np.flatnonzero(np.diff(chunk, prepend=-1)), len(chunk)]):
             yield batch.slice(start, end - start)
 
