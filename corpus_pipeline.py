@@ -2,7 +2,7 @@
 
 The stages drop low-quality documents, keep one of each group of near copies, mask personal data,
 mix the sources to their target weights and pack the tokens. Each stage's result is stored as
-Parquet in the cluster's shared folder and read back by the next.
+Parquet in the cluster's shared folder and read back by the next, after which it is released.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from tallyhouse.llm.quality import drop_low_quality
 from tallyhouse.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, SOURCE_WEIGHTS, TOKENIZER
 from tallyhouse.llm.sanitising import sanitise
 from tallyhouse.llm.tokens import token_pieces, tokenizer_file
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.files import OwnFolder
+from tallyhouse.sources.parquet import store_table
+from tallyhouse.sources.scratch import shared_folder
 from tallyhouse.sources.tables import load_table
 
 
@@ -64,10 +66,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents.parquet`` in the folder and return the packed pieces.
 
+    They can be read until the application ends, so write them where they are to stay.
+
     Each stage treats nulls, long texts, repeated rows and extra columns as its operator states.
     Null and empty texts end at the first stage, and an empty table gives an empty result.
     """
-    docs = load_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+    docs, previous = load_table(spark, sf_dir, "documents"), None
+    for name, apply_stage in STAGES:
+        folder = OwnFolder(spark, shared_folder(spark), name)
+        folder.discard_at_exit()
+        docs = store_table(apply_stage(spark, docs, sf_dir), folder.path)
+        if previous:
+            previous.discard()
+        previous = folder
     return docs
