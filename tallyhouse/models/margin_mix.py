@@ -48,7 +48,8 @@ def mix_adjusted_margins(sales: DataFrame, penalty: float = 1.0) -> DataFrame:
         solved = _solve(cells, penalty)
     finally:
         cells.unpersist()
-    return solved.selectExpr("date", "costed_count", "avg_profit_margin", "level AS adjusted_margin")
+    level = F.col("level").alias("adjusted_margin")
+    return solved.select("date", "costed_count", "avg_profit_margin", level)
 
 
 def _solve(cells: DataFrame, penalty: float) -> DataFrame:

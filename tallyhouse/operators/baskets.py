@@ -129,10 +129,10 @@ def _shared_baskets(baskets: _Baskets, recurring: DataFrame, min_shared: int) ->
     """Count the baskets in which two products were paired, and add those where both are rare."""
     ordinary_items = baskets.ordinary.select("products", F.explode("products").alias("product_a"))
     ordinary_pairs = ordinary_items.select("product_a", F.explode("products").alias("product_b"))
-    large_pairs = _pairs_within(baskets.large_items.withColumn("visits", ~F.col("rare")), ["basket"])
+    large_items = baskets.large_items.withColumn("visits", ~F.col("rare"))
     pairs = (
         ordinary_pairs.where("product_a < product_b")
-        .union(large_pairs)
+        .union(_pairs_within(large_items, ["basket"]))
         .withColumn("meetings", F.lit(1))
         .union(recurring.withColumn("meetings", F.lit(0)))
         .groupBy(*_PAIR)

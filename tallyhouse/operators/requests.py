@@ -73,11 +73,12 @@ def _newest_of_strongest(days: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     levels = F.explode(F.sequence(F.lit(0), F.lit(days.count().bit_length())))
     newest_first = F.desc_nulls_last("date")
+    within_run = Window.partitionBy("level", "run").orderBy(newest_first)
     runs = (
         days.withColumn("level", levels)
         .withColumn("run", F.expr("shiftright(strength - 1, level) + 1"))
         .where("run % 2 = 1")
-        .withColumn("nth", F.row_number().over(Window.partitionBy("level", "run").orderBy(newest_first)))
+        .withColumn("nth", F.row_number().over(within_run))
     )
     beginnings = (
         wanted.withColumn("level", levels)

@@ -49,7 +49,8 @@ def random_rows_per_day(
     # With this many candidates expected, the chance of fewer than n is below 1e-20.
     expected = n + 10 * math.sqrt(n) + 50
     draw, day_key = uniform_draw("_key", seed, "extract"), F.xxhash64("date")
-    keyed = _with_row_keys(sales, row_key, sales.columns).withColumns({"_draw": draw, "_day": day_key})
+    keyed = _with_row_keys(sales, row_key, sales.columns)
+    keyed = keyed.withColumns({"_draw": draw, "_day": day_key})
     sizes = materialize(sales.groupBy(day_key.alias("_day")).agg(F.count("*").alias("_size")))
     candidates = join_lookup(keyed, sizes, ["_day"]).where(
         F.col("_draw") * F.col("_size") < expected

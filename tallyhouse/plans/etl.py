@@ -107,7 +107,7 @@ def run_etl(
         log.error("run %s failed after it %s: %s", run_date, finished[-1], type(error).__name__)
         raise
 
-    reduction_pct = 100 * (1 - metrics.count / original_count) if original_count else None
-    result = EtlResult(run_date, elapsed, original_count, metrics.count, reduction_pct, publications)
+    reduction = 100 * (1 - metrics.count / original_count) if original_count else None
+    result = EtlResult(run_date, elapsed, original_count, metrics.count, reduction, publications)
     log.info("run %s is complete: %s", run_date, result)
     return result

@@ -102,7 +102,7 @@ PARTLY_REFRESHED_METRICS_SQL = f"""
 
 
 def refresh_named_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's stored metrics, after five days were recomputed from the updated day folders."""
+    """The history's stored metrics, after five days were recomputed from updated day folders."""
     store, transactions = new_paths(spark, METRICS, "transactions")
     history = load_history(spark, data_dir)
     updated = apply_changes(history, load_batches(spark, data_dir))

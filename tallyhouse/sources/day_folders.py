@@ -82,7 +82,7 @@ def read_day_folders(spark: SparkSession, store: str) -> DataFrame:
 
 
 def data_files(spark: SparkSession, store: str) -> DataFrame:
-    """Per ``day_folder``, the ``files`` of completed loads that storage lists, and their ``bytes``."""
+    """Per ``day_folder``, the completed loads' ``files`` in storage, and their ``bytes``."""
     listed = empty_table(spark, _LISTING)
     if not all(map(files.is_hidden, files.names_in(spark, store))):
         listed = spark.read.load(store, "binaryFile", _LISTING)

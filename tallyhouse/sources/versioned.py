@@ -129,7 +129,8 @@ class VersionedTable:
     def _expire_own_folders(self) -> None:
         in_use, now = self._folders_in_use(), time.monotonic()
         for folder in [own for own in self._written if own.name not in in_use]:
-            if now - self._unused_since.setdefault(folder.name, now) >= GRACE_PERIOD.total_seconds():
+            unused_for = now - self._unused_since.setdefault(folder.name, now)
+            if unused_for >= GRACE_PERIOD.total_seconds():
                 folder.discard()
                 self._written.remove(folder)
                 del self._unused_since[folder.name]

@@ -92,9 +92,9 @@ def _touched_ranges(batch: DataFrame) -> Column:
     ids, width = having(batch, "transaction_id"), IDS_PER_RANGE
     while True:
         stretches = ids.select(F.col("transaction_id").bitwiseAND(-width)).distinct()
-        starts = [row[0] for row in stretches.take(_MOST_STRETCHES + 1)]
+        starts = sorted(row[0] for row in stretches.take(_MOST_STRETCHES + 1))
         if len(starts) <= _MOST_STRETCHES:
-            within = (f"transaction_id BETWEEN {at}L AND {at + width - 1}L" for at in sorted(starts))
+            within = (f"transaction_id BETWEEN {at}L AND {at + width - 1}L" for at in starts)
             return F.expr(" OR ".join(within))
         width *= 16
 

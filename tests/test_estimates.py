@@ -165,4 +165,5 @@ def test_draws_are_fair_over_folders_of_equally_named_and_sized_files(spark, tmp
 
 def test_a_flood_of_one_row_is_drawn_copy_by_copy(spark):
     flood = spark.range(200_000).selectExpr("7L AS product_id", "2F AS revenue")
-    assert sampling.sampled_product_revenue(flood).first().sampled_count == pytest.approx(20e3, 0.03)
+    drawn = sampling.sampled_product_revenue(flood).first().sampled_count
+    assert drawn == pytest.approx(20_000, rel=0.03)

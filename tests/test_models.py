@@ -74,8 +74,8 @@ def test_mix_adjusted_margins_are_the_least_squares_levels(shop):
 
 def test_the_levels_of_very_many_dates_are_those_of_least_squares(spark):
     rng = np.random.default_rng(0)
-    sales = pd.DataFrame({"date": np.arange(32_000) % 1600, "product_id": rng.integers(8, size=32_000)})
-    sales["date"] = sales.date.map("text {:04d}".format)
+    sales = pd.DataFrame({"product_id": rng.integers(8, size=32_000)})
+    sales["date"] = (sales.index % 1600).map("text {:04d}".format)
     sales["profit_margin"] = sales.product_id / 10 + rng.normal(size=len(sales))
     result = mix_adjusted_margins(spark.createDataFrame(sales)).toArrow().sort_by("date")
     np.testing.assert_allclose(result["adjusted_margin"], least_squares_levels(sales), atol=1e-9)
@@ -256,7 +256,7 @@ def test_splitting_a_customer_over_tasks_changes_no_recommendation(spark, odd_sh
 
 def test_a_product_votes_for_every_neighbour_that_has_evidence(spark):
     accessories = {customer: 1 + customer % 10 for customer in range(50)}
-    rows = [sale(1, product, c) for c, accessory in accessories.items() for product in (0, accessory)]
+    rows = [sale(1, product, c) for c, extra in accessories.items() for product in (0, extra)]
     rows += [sale(1, product, c) for c in range(100, 130) for product in range(100, 112)]
     picks = recommend_products(table(spark, [*rows, sale(1, 0, -1)])).where("customer_id = -1")
     assert sorted(values(picks, "product_id")) == [(product,) for product in range(1, 11)]

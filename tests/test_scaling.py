@@ -225,13 +225,12 @@ def test_day_lists_are_no_longer_than_the_answers_need(spark, monkeypatch):
         return stored
 
     monkeypatch.setattr(requests, "materialize", materialize_within_limit)
-    answers = values(requests.answer_daily_requests(log, daily), "request_id", "row_position", "date")
-    expected = [
-        (threshold, position, f"{day:04d}")
-        for threshold in range(5000)
-        for position, day in zip((1, 2), (d for d in range(4999, -1, -1) if d * 37 % 5000 >= threshold))
-    ]
-    assert sorted(answers) == expected
+    expected = []
+    for threshold in range(5000):
+        admitted = (f"{day:04d}" for day in range(4999, -1, -1) if day * 37 % 5000 >= threshold)
+        expected += zip([threshold] * 2, (1, 2), admitted)
+    answers = requests.answer_daily_requests(log, daily)
+    assert sorted(values(answers, "request_id", "row_position", "date")) == expected
 
 
 def test_rows_are_shuffled_into_folders_only_if_they_are_scattered(spark):

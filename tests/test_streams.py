@@ -99,7 +99,8 @@ def test_a_correction_recounts_only_the_ranges_of_its_ids(spark, tmp_path, monke
     changes = read_stream(spark, str(inbox), CHANGE_BATCHES, 1)
     corrections.start_corrected_totals(history, changes, root).awaitTermination()
 
-    assert values(corrections.read_corrected_totals(spark, root), "transaction_count") == [(399_994,)]
+    totals = corrections.read_corrected_totals(spark, root)
+    assert values(totals, "transaction_count") == [(399_994,)]
     first_count, *per_batch = (rows.count() for rows in reads)
     assert (first_count, len(per_batch)) == (400_000, 3)
     assert max(per_batch) <= 2 * corrections.IDS_PER_RANGE

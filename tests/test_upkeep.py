@@ -110,8 +110,8 @@ def customers_on_disk(folder: Path) -> set[int | None]:
     return {row.get("customer_id") for row in rows}
 
 
-def without(*customer_ids: int) -> list[dict]:
-    return [r | {"customer_id": None} if r["customer_id"] in customer_ids else r for r in EDGE_SALES]
+def without(*erased: int) -> list[dict]:
+    return [r | {"customer_id": None} if r["customer_id"] in erased else r for r in EDGE_SALES]
 
 
 def test_erasure_leaves_no_file_with_a_listed_id(spark, warehouse, tmp_path):
@@ -150,7 +150,8 @@ def test_erasure_from_day_folders_rewrites_only_the_days_of_the_customer(spark,
     [(1, [(1, None)] * 2), (2, [(1, 5)]), (4, [(1, 5), (2, 6)]), (5, [(1, 9), (2, 6)])],
 )
 def test_any_earlier_state_can_be_read_after_later_runs(spark, run_day, expected):
-    changes = [change(5, 2, 1), change(4, 3, 1), change(6, 3, 2), change(7, 3, None), change(9, 5, 1)]
+    changes = [change(5, 2, 1), change(4, 3, 1), change(6, 3, 2)]
+    changes += [change(7, 3, None), change(9, 5, 1)]
     history, run_date = table(spark, [sale(1)] * 2), dt.date(2024, 2, run_day)
     state = transactions_as_of(history, batches(spark, changes * 2), run_date)
     assert values(state.orderBy("transaction_id"), "transaction_id", "change_id") == expected

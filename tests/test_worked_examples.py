@@ -297,7 +297,10 @@ EXAMPLES = [
     ),
     Example(
         customers.new_and_returning_customers,
-        [sale(), sale(), sale(at="2024-01-03"), sale(1, 1, 2, 5, at="2024-01-03"), sale(1, 1, None)],
+        [
+            *[sale(), sale(), sale(customer_id=None)],
+            *[sale(at="2024-01-03"), sale(1, 1, 2, 5, at="2024-01-03")],
+        ],
         [(day("2024-01-01"), 1, 0, 20, 0, 1), (day("2024-01-03"), 1, 1, 5, 10, 2)],
     ),
     Example(
