@@ -171,7 +171,7 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def _common_words(counts: DataFrame, tokens: int, most: int) -> pa.Table:
-    """The end, then the most frequent short words. The least share spares the sort all rare ones."""
+    """The end, then the most frequent short words. Rare ones need not even be sorted."""
     eligible = (F.col("count") >= tokens / (20 * max(most, 1))) & (
         F.octet_length("word") <= _LONGEST_COMMON_WORD
     )

@@ -80,7 +80,7 @@ class LicenseMatcher:
         if not templates or not 0 < threshold <= 1:
             raise ValueError("give at least one template, and a threshold above 0 and at most 1")
         wordings = _normalise(pa.array([template.text for template in templates]))
-        spellings = sorted({*wordings.words.to_pylist(), *EQUIVALENT_WORDS, *EQUIVALENT_WORDS.values()})
+        spellings = sorted(set(wordings.words.to_pylist()).union(*EQUIVALENT_WORDS.items()))
         numbers = {word: number for number, word in enumerate(spellings)}
         self._threshold = threshold
         self._spellings = pa.array(spellings)

@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.permutations import (
@@ -111,12 +111,11 @@ def nearest_neighbours(
             found.append((np.full(len(rows), query_id), ids[rows], scores))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
-    def by_cell(side: DataFrame, repeated_over: str, count: int):
+    def by_cell(side: DataFrame, copied_to: str, count: int) -> GroupedData:
         numbers = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
         tasks = max(1, min(index.shards * blocks, _MOST_TASKS))
-        cells = side.withColumn(repeated_over, numbers).select(
-            "vec_id", "embedding", "prefix", (F.col("shard") * blocks + F.col("block")).alias("cell")
-        )
+        cell = (F.col("shard").cast("long") * blocks + F.col("block")).alias("cell")
+        cells = side.withColumn(copied_to, numbers).select("vec_id", "embedding", "prefix", cell)
         return cells.repartition(2 * tasks, "cell").groupBy("cell")
 
     asking = _with_prefixes(_usable(queries).where(F.lit(length > 0)), pivots, length)
@@ -145,7 +144,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     # Spark orders NaN above infinity.
     finite = F.forall("embedding", lambda part: F.abs(part) < math.inf)
-    return rows.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda part: part != 0))
+    not_zero = F.exists("embedding", lambda part: part != 0)
+    return rows.where(F.isnotnull("vec_id") & finite & not_zero)
 
 
 def _with_prefixes(usable: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:

@@ -71,15 +71,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = PIECES_PER_PO
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``length``, ``ids``, and its pieces' ``doc_ids``/``offsets``."""
+    """One row per ``sequence_id``: ``length``, ``ids``, and which pieces begin where."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    joined_ids = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), parts)
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined_ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -22,6 +22,7 @@ from tallyhouse.llm.words import text_chunks
 
 ID_TYPE = np.dtype("<u4")
 
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_RUN, _SEPARATOR = 32, "0"
 _SPACE = ord(" ")
@@ -67,7 +68,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
                 total, start = len(ids) // width, 0
                 ends = range(total % max_length or max_length, total + 1, max_length)
                 for piece, end in enumerate(ends):
-                    pieces.append((row, piece, start, end - start, ids[start * width : end * width]))
+                    content = ids[start * width : end * width]
+                    pieces.append((row, piece, start, end - start, content))
                     start = end
             rows, numbers, starts, lengths, contents = zip(*pieces, strict=True)
             yield pa.record_batch(
@@ -81,7 +83,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(cut, _PIECES)
 
 
 class Encoder:

@@ -17,6 +17,8 @@ from tallyhouse.sources.literals import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, sample_rows, with_ids, words
 from tests.shop import values
 
+LABELLED = "lang string, text string"
+
 
 def test_forward_backward_equals_a_sum_over_all_labellings():
     rng = np.random.default_rng(0)
@@ -25,7 +27,8 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     marginals, moves = np.zeros_like(potentials), np.zeros((3, 3))
     for places in np.split(np.arange(lengths.sum()), np.cumsum(lengths)[:-1]):
         paths = np.array(list(itertools.product(range(3), repeat=len(places))), int)
-        odds = [potentials[places, p].prod() * np.exp(transitions[p[:-1], p[1:]].sum()) for p in paths]
+        odds = potentials[places, paths].prod(axis=1)
+        odds *= np.exp(transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
         for path, share in zip(paths, odds / np.sum(odds), strict=True):
             marginals[places, path] += share
             np.add.at(moves, (path[:-1], path[1:]), share)
@@ -84,17 +87,21 @@ def test_odd_rows_and_a_very_long_text(spark, identifier):
 
 @pytest.mark.parametrize(
     ("labelled", "expected"),
-    [([], "und"), ([(None, "word"), ("en", None), ("de", "123")], "und"), ([("zh", "中文" * 500)], "zh")],
+    [
+        ([], "und"),
+        ([(None, "word"), ("en", None), ("de", "123")], "und"),
+        ([("zh", "中文" * 500)], "zh"),
+    ],
 )
 def test_training_on_next_to_nothing(spark, labelled, expected):
-    identifier = train_language_identifier(literal_table(spark, labelled, "lang string, text string"))
+    identifier = train_language_identifier(literal_table(spark, labelled, LABELLED))
     assert identify_languages(documents(spark, ["word"]), identifier).first().lang_pred == expected
 
 
 def test_scripts_without_spaces_are_learned_too(spark):
     rng = random.Random(0)
     scripts = {"ja": "あいうえおかきくけこ", "zh": "的一是不了人我在有他", "en": "the and of "}
-    texts = [(lang, "".join(rng.choices(letters, k=400))) for lang, letters in [*scripts.items()] * 9]
-    identifier = train_language_identifier(literal_table(spark, texts[3:], "lang string, text string"))
+    texts = [(lang, "".join(rng.choices(own, k=400))) for lang, own in [*scripts.items()] * 9]
+    identifier = train_language_identifier(literal_table(spark, texts[3:], LABELLED))
     found = identify_languages(documents(spark, [text for _, text in texts[:3]]), identifier)
     assert values(found, "lang_pred") == [(lang,) for lang in scripts]

@@ -14,7 +14,15 @@ import pytest
 from tallyhouse.llm import queries
 from tallyhouse.llm.language_model import TrainingPlan, score_texts, train_language_model
 from tallyhouse.llm.log_bilinear import with_contexts
-from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, lower_words, sample_rows, with_ids
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    cluttered,
+    documents,
+    lower_words,
+    sample_rows,
+    with_ids,
+)
 from tests.shop import records
 
 SMALL = TrainingPlan(word_symbols=12, ending_symbols=4, common_words=15, epochs=2, rounds=1)
@@ -40,7 +48,7 @@ def test_the_model_beats_word_counts_on_held_out_documents(spark, tables):
         assert_counted_like(counts, scores[row["doc_id"]], row["text"])
     assert {row["train_tokens"] for row in scores.values()} == {counts.total()}
     assert {doc_id for doc_id, row in scores.items() if row["held_out"]} == held_out
-    gains = [(scores[n]["score"] - scores[n]["base_score"]) / scores[n]["n_tokens"] for n in held_out]
+    gains = [(s["score"] - s["base_score"]) / s["n_tokens"] for s in map(scores.get, held_out)]
     assert np.mean(gains) > 0.2 and np.mean(np.array(gains) > 0) > 0.95
 
 
@@ -57,7 +65,8 @@ def counting(spread):
 
 def test_word_order_matters_to_the_model_but_not_to_the_counts(spread, counting):
     texts, model = counting
-    scores = by_id(score_texts(documents(spread, [texts[0], " ".join(texts[0].split()[::-1])]), model))
+    backwards = " ".join(texts[0].split()[::-1])
+    scores = by_id(score_texts(documents(spread, [texts[0], backwards]), model))
     assert scores[0]["base_score"] == pytest.approx(scores[1]["base_score"])
     assert scores[0]["perplexity"] < 2 and scores[1]["perplexity"] > 20
 
@@ -73,11 +82,13 @@ def test_probabilities_are_a_softmax_over_all_next_tokens(spread, counting):
         odds = np.exp(table.targets @ predicted + table.bias)
         per_count = odds / odds.sum() / model.masses
         known = {word: (count + 0.5) * per_count[symbol[word]] for word, count in counts.items()}
-        assert sum(known.values()) + 0.5 * per_count[-SMALL.ending_symbols :].sum() == pytest.approx(1)
+        unseen = 0.5 * per_count[-SMALL.ending_symbols :].sum()
+        assert sum(known.values()) + unseen == pytest.approx(1)
         return known
 
     chain = ["", "", "n3", "n4", "rare7", "n9", ""]
-    expected = sum(math.log10(distribution(a, b)[c]) for a, b, c in zip(chain, chain[1:], chain[2:]))
+    triples = zip(chain, chain[1:], chain[2:])
+    expected = sum(math.log10(distribution(a, b)[c]) for a, b, c in triples)
     scored = score_texts(documents(spread, [" ".join(chain)]), model).first()
     assert scored.score == pytest.approx(expected, rel=1e-5)
 

@@ -28,7 +28,8 @@ def test_the_notices_of_the_sample_corpus(spark, tables):
     findings = by_id(queries.license_findings(spark, tables("sf0.01")))
     for row in sample_rows(tables("sf0.01")):
         found = findings[row["doc_id"]]
-        assert found["licenses"] == ",".join(n for n, text in NOTICES.items() if text in row["text"])
+        present = [name for name, notice in NOTICES.items() if notice in row["text"]]
+        assert found["licenses"] == ",".join(present)
         if found["license"]:
             assert row["text"][found["start"] : found["end"]] == NOTICES[found["license"]]
 
@@ -58,7 +59,8 @@ def test_the_best_match_is_that_of_trying_every_passage_with_every_template():
     matcher = LicenseMatcher([LicenseTemplate(w[0], "", " ".join(w)) for w in wordings], 0.7)
     texts = []
     for _ in range(150):
-        edited = [w for w in rng.choice(wordings) for w in rng.choices([[w], [], [w, "x"]], [12, 1, 1])[0]]
+        edits = (rng.choices([[w], [], [w, "x"]], [12, 1, 1])[0] for w in rng.choice(wordings))
+        edited = list(itertools.chain.from_iterable(edits))
         texts.append(prose(rng, 3, 40) + edited + prose(rng, 3, 40))
     for text, matches in zip(texts, matcher.find(pa.array(map(" ".join, texts))), strict=True):
         passages = itertools.combinations(range(len(text) + 1), 2)
@@ -68,7 +70,8 @@ def test_the_best_match_is_that_of_trying_every_passage_with_every_template():
 
 def test_odd_rows_and_a_very_long_text(spark):
     long_text = f"{NOTICES['MIT']}. {'of the ' * 200_000}{'All rights reserved. ' * 2000}"
-    rows = [*enumerate(ODD_TEXTS), *[(None, NOTICES["MIT"])] * 2, (8, "All rights"), (9, "reserved")]
+    rows = [*enumerate(ODD_TEXTS), *[(None, NOTICES["MIT"])] * 2]
+    rows += [(8, "All rights"), (9, "reserved")]
     docs = cluttered(with_ids(spark, [*rows, (10, long_text)]))
     counts = [len(matches) for (matches,) in values(scan_licenses(docs), "matches")]
     assert counts == [0] * len(ODD_TEXTS) + [1, 1, 0, 0, 2001]

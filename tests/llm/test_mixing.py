@@ -50,7 +50,8 @@ def assert_meets_targets(report: dict[int, dict], rows: list[tuple]):
 
 
 def test_the_sample_corpus(spark, tables):
-    rows = [(r["doc_id"], r["source"], len(words(r["text"]))) for r in sample_rows(tables("sf0.01"))]
+    sample = sample_rows(tables("sf0.01"))
+    rows = [(row["doc_id"], row["source"], len(words(row["text"]))) for row in sample]
     assert_meets_targets(by_id(queries.source_mix(spark, tables("sf0.01"))), rows)
 
 
@@ -72,7 +73,8 @@ def test_blocks_are_full_evenly_spread_and_the_same_on_any_cluster(spark, spread
         assert piece["offset"] == sum(earlier["length"] for earlier in slots[piece["slot"]])
         assert piece["start"] + piece["length"] <= rows[piece["doc_id"]][2]
         slots[piece["slot"]].append(piece)
-        used.update((piece["doc_id"], piece["epoch"], piece["start"] + n) for n in range(piece["length"]))
+        places = range(piece["start"], piece["start"] + piece["length"])
+        used.update((piece["doc_id"], piece["epoch"], place) for place in places)
     assert set(used.values()) == {1}
     assert sum(sum(piece["length"] for piece in slot) != 16 for slot in slots.values()) <= 3
 

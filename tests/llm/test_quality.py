@@ -83,7 +83,8 @@ def test_each_rule_catches_its_own_junk_and_a_value_on_the_bound_passes(spark):
 
 def test_the_table_of_rules_is_the_callers(spark):
     docs = documents(spark, ["one two", "one two three", None])
-    assert values(drop_low_quality(docs, [Rule("long", "n_words", most=2)]), "doc_id") == [(0,), (2,)]
+    short = drop_low_quality(docs, [Rule("long", "n_words", most=2)])
+    assert values(short, "doc_id") == [(0,), (2,)]
     assert drop_low_quality(docs, []).count() == 3
 
 

@@ -13,7 +13,15 @@ from tallyhouse.llm import queries, sanitising
 from tallyhouse.llm.entities import listed_names
 from tallyhouse.llm.sanitising import DisclosurePolicy, sanitise
 from tallyhouse.sources.scratch import stage
-from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, physical_plan, sample_rows, with_ids
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    cluttered,
+    documents,
+    physical_plan,
+    sample_rows,
+    with_ids,
+)
 from tests.shop import records, values
 
 
@@ -103,7 +111,8 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
 
 def test_very_long_runs_and_lists(spark):
     addresses = " and ".join(f"user{number}@example.com" for number in range(5000))
-    texts = ["1 " * 100_000, "a" * 200_000 + "@", "1" * 200_000 + ".1", "a@b" + ".c" * 50_000, addresses]
+    texts = ["1 " * 100_000, "a" * 200_000 + "@", "1" * 200_000 + ".1"]
+    texts += ["a@b" + ".c" * 50_000, addresses]
     result = by_id(sanitise(documents(spark, texts)))
     expected = [*texts[:3], "[EMAIL]", " and ".join(["[EMAIL]"] * 5000)]
     assert [result[doc_id]["text"] for doc_id in range(5)] == expected

@@ -75,10 +75,8 @@ def test_small_payloads_can_be_kept_from_revisiting(spark, tmp_path):
 
 def test_files_are_sorted_rolled_and_the_same_on_any_cluster(spark, spread, tmp_path):
     rng = random.Random(0)
-    rows = [
-        (n, "hot" if n % 3 else f"page/{rng.random()}", rng.choice(("copy", rng.randbytes(900).hex())))
-        for n in range(600)
-    ]
+    payloads = [rng.choice(("copy", rng.randbytes(900).hex())) for _ in range(600)]
+    rows = [(n, "hot" if n % 3 else f"p/{rng.random()}", html) for n, html in enumerate(payloads)]
     one, other = tmp_path / "one", tmp_path / "other"
     manifest = by_id(write_warc(pages(spark, rows), str(one), file_bytes=20_000), "file")
     write_warc(pages(spread, rows[::-1]).repartition(7), str(other), file_bytes=20_000)
