@@ -7,6 +7,8 @@ Parquet in the cluster's shared folder and read back by the next, after which it
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tallyhouse.llm.quality import drop_low_quality
 from tallyhouse.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, SOURCE_WEIGHTS, TOKENIZER
 from tallyhouse.llm.sanitising import sanitise
 from tallyhouse.llm.tokens import token_pieces, tokenizer_file
+from tallyhouse.session import build_session
 from tallyhouse.sources.files import OwnFolder
 from tallyhouse.sources.parquet import store_table
 from tallyhouse.sources.scratch import shared_folder
@@ -80,3 +83,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = folder
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
