@@ -186,18 +186,24 @@ def _term_spans(
     disclosing: DataFrame,
     policy: DisclosurePolicy,
 ) -> DataFrame:
-    """Every occurrence, outside the mentions, of a term that discloses an entity of its text."""
+    """Every occurrence, outside the mentions, of a term that discloses an entity of its text.
+
+    The join starts from the terms. A term discloses only entities that many of its documents
+    mention, whereas a common entity can have any number of terms, each in a few of its documents.
+    """
+    suspects = stage(terms.join(disclosing, "term", "left_semi"))
     unsafe = (
-        mentions.select("doc", "entity")
+        suspects.select("doc", "term")
         .distinct()
-        .join(disclosing, "entity")
+        .join(disclosing, "term")
+        .join(mentions, ["doc", "entity"], "left_semi")
         .groupBy("doc", "term")
         .agg(F.bool_or("stem_discloses").alias("stem_discloses"))
     )
     remove = F.col("stem_discloses") | (F.length("term") <= policy.stem_length)
     general = _generalised(F.col("term"), policy)
     return (
-        terms.join(stage(unsafe), ["doc", "term"])
+        suspects.join(unsafe, ["doc", "term"])
         .join(nearby.where("inside").select("doc", "start"), ["doc", "start"], "left_anti")
         .withColumn("kind", F.when(remove, REMOVED).otherwise(GENERALISED))
         .withColumn("replacement", F.when(remove, "[REMOVED]").otherwise(general))

@@ -109,6 +109,12 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
         assert [result[0]["text"], result[2]["text"]] == [expected, "the clinic of"]
 
 
+def test_an_entity_in_a_third_of_the_texts_with_as_many_terms_is_no_obstacle(spark):
+    signed = "IF(id % 3 = 0, concat('code', id DIV 6, ' help@example.com'), 'code') AS text"
+    result = sanitise(spark.range(240_000).selectExpr(signed)).groupBy("text").count()
+    assert dict(values(result)) == {"cod* [EMAIL]": 80_000, "code": 160_000}
+
+
 def test_very_long_runs_and_lists(spark):
     addresses = " and ".join(f"user{number}@example.com" for number in range(5000))
     texts = ["1 " * 100_000, "a" * 200_000 + "@", "1" * 200_000 + ".1"]
