@@ -5,9 +5,12 @@ No bucket is capped, and none is expanded into its pairs:
 1. Documents with equal shingle sets are reduced to one.
 2. Each member of a band bucket is tried against the bucket's least member only. That connects a
    group of near copies, however large, with a linear number of links.
-3. In buckets that still hold several components, the members outside the largest one are tried
-   against the other components. A crowd that merely shares a passage is first thinned by an exact
-   bound: a document cannot be linked if too many of its shingles occur in no other component.
+3. Buckets that still hold several components are searched for bridges: the members outside the
+   largest component are tried against the other components.
+4. Before that, a crowded bucket, as of documents that quote the same passage, is broken up without
+   loss by the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate
+   Detection" (2008): similar sets share one of their rarest shingles, and its rank bounds their
+   overlap.
 
 A candidate must pass on its signatures, and is then confirmed on the full sets. Hot keys meet only
 in aggregates, which start before the shuffle, and in joins of stored tables, which adaptive
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.minhash import MinHashScheme, shingle_sets, signatures_agree, sketch_texts
@@ -28,8 +31,10 @@ from tallyhouse.llm.stars import star_components
 from tallyhouse.llm.words import text_chunks
 from tallyhouse.sources.scratch import stage
 
-# A bucket with more members is thinned first, and then compared in blocks of this many.
-BLOCK_SIZE = 128
+# A bucket with more members than this is broken up before bridges are sought in it.
+CROWD = 8
+# The search for bridges in one bucket takes a task for every so many members.
+BLOCK_SIZE = 1024
 # A list of ids is broadcast up to this length, which saves shuffling the texts.
 BROADCAST_IDS = 2_000_000
 
@@ -76,130 +81,119 @@ def _roots(texts: DataFrame, sketches: DataFrame, scheme: MinHashScheme) -> Data
     copies = linkable.join(firsts, "digest").select("doc_id", "other_doc_id")
 
     members = _members_of_shared_buckets(sets)
-    signatures = sets.select("doc_id", "n_shingles", "signature")
-    to_leaders = _confirmed(_leader_candidates(members, signatures, scheme), texts, scheme)
-    roots = star_components(copies.union(to_leaders)).toDF("doc_id", "root")
+    to_leaders = members.where("doc_id != leader").selectExpr("doc_id", "leader AS other_doc_id")
+    links = _confirmed(_with_agreeing_signatures(to_leaders, sets, scheme), texts, scheme)
+    roots = star_components(copies.union(links)).toDF("doc_id", "root")
 
-    unsettled = _members_of_unsettled_buckets(members, roots, signatures, texts, scheme)
-    bridges = stage(_confirmed(_bridge_candidates(unsettled, scheme), texts, scheme))
+    across = _across_components(_unsettled_buckets(members, roots, texts, scheme), scheme)
+    bridges = stage(_confirmed(_with_agreeing_signatures(across, sets, scheme), texts, scheme))
     if bridges.isEmpty():
         return roots
     return star_components(roots.union(bridges)).toDF("doc_id", "root")
 
 
 def _members_of_shared_buckets(sets: DataFrame) -> DataFrame:
-    postings = sets.select("doc_id", F.explode("buckets").alias("bucket"))
+    postings = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = postings.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"), F.count("*").alias("bucket_size")
     )
     return stage(postings.join(stage(buckets.where("bucket_size > 1")), "bucket"))
 
 
-def _leader_candidates(
-    members: DataFrame, signatures: DataFrame, scheme: MinHashScheme
+def _unsettled_buckets(
+    members: DataFrame, roots: DataFrame, texts: DataFrame, scheme: MinHashScheme
 ) -> DataFrame:
-    pairs = members.where("doc_id != leader").select("doc_id", F.col("leader").alias("other_doc_id"))
-    return (
-        pairs.distinct()
-        .join(signatures, "doc_id")
-        .join(_as_other(signatures), "other_doc_id")
-        .where(_plausible(F.least("n_shingles", "other_n_shingles"), scheme))
-    )
-
+    """The members of buckets with several components, those of crowded ones by rare shingles.
 
-def _members_of_unsettled_buckets(
-    members: DataFrame,
-    roots: DataFrame,
-    signatures: DataFrame,
-    texts: DataFrame,
-    scheme: MinHashScheme,
-) -> DataFrame:
-    """The members that may yet be linked to another component in their bucket.
-
-    ``shareable`` bounds the number of shingles that they have in common with such a partner.
+    ``shareable`` bounds the overlap with a partner that is first met in that bucket.
     """
     placed = stage(
         members.where("bucket_size > 2")
         .join(roots, "doc_id", "left")
-        .select("bucket", "bucket_size", "doc_id", F.coalesce("root", "doc_id").alias("component"))
+        .withColumn("component", F.coalesce("root", "doc_id"))
     )
     mixed = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    unsettled = stage(placed.join(stage(mixed.where("mixed")), "bucket", "left_semi"))
-
-    crowded = F.col("bucket_size") > BLOCK_SIZE
+    unsettled = placed.join(stage(mixed.where("mixed")), "bucket", "left_semi")
+    crowded = F.col("bucket_size") > CROWD
     crowd = stage(unsettled.where(crowded).select("doc_id", "component").distinct())
-    private = F.coalesce(F.when(crowded, F.col("private")), F.lit(0))
-    return stage(
-        unsettled.join(signatures, "doc_id")
-        .join(_private_shingles(crowd, texts, scheme), "doc_id", "left")
-        .withColumn("shareable", F.col("n_shingles") - private)
-        .where(100 * F.col("shareable") >= scheme.threshold_percent * F.col("n_shingles"))
-        .drop("bucket_size", "private")
-    )
+    by_shingle = _rarest_shingles(crowd, texts, scheme)
+    by_band = unsettled.where(~crowded).withColumn("shareable", F.col("n_shingles"))
+    return stage(by_shingle.union(by_band.select(by_shingle.columns)))
 
 
-def _private_shingles(crowd: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """Per document, how many of its shingles no other component of the crowd has."""
+def _rarest_shingles(crowd: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """As buckets, the shingles that could be a document's rarest in common with a partner."""
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            sets = shingle_sets(chunk["text"], scheme.shingle_words)
-            owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
-            shingles = pa.array(np.concatenate(sets).view(np.int64))
-            yield chunk.drop_columns("text").take(owners).append_column("shingle", shingles)
-
-    shingles = stage(
-        _filter_by_id(texts, crowd.select("doc_id"), "left_semi")
-        .join(crowd, "doc_id")
-        .select("doc_id", "component", F.monotonically_increasing_id().alias("row"), "text")
-        .mapInArrow(list_shingles, "doc_id bigint, component bigint, row bigint, shingle bigint")
+            sets = [own.view(np.int64) for own in shingle_sets(chunk["text"], scheme.shingle_words)]
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": sets})
+
+    listed = _filter_by_id(texts, crowd.select("doc_id"), "left_semi").mapInArrow(
+        list_shingles, "doc_id bigint, shingles array<bigint>"
+    )
+    owner = ["doc_id", "component", F.size("shingles").cast("long").alias("n_shingles")]
+    sets = stage(listed.join(crowd, "doc_id").withColumn("row", F.monotonically_increasing_id()))
+    shingles = sets.select(*owner, "row", "shingles").withColumn("bucket", F.explode("shingles"))
+    # Shingles of a single component link nothing. They rank first, and so use up the prefix.
+    spread = shingles.groupBy("bucket").agg(
+        F.when(F.min("component") < F.max("component"), F.count("*")).alias("frequency")
     )
-    in_one = (F.min("component") == F.max("component")).alias("in_one_component")
-    private = stage(shingles.groupBy("shingle").agg(in_one).where("in_one_component"))
-    per_row = shingles.join(private, "shingle", "left").groupBy("doc_id", "row")
+    commonest_first = Window.partitionBy("row").orderBy(F.desc("frequency"), "bucket")
     return (
-        per_row.agg(F.count("in_one_component").alias("private"))
-        .groupBy("doc_id")
-        .agg(F.min("private").alias("private"))
+        shingles.join(stage(spread.where("frequency IS NOT NULL")), "bucket")
+        .withColumn("shareable", F.row_number().over(commonest_first).cast("long"))
+        .where(f"100 * shareable >= {scheme.threshold_percent} * n_shingles")
+        .select("bucket", "doc_id", "component", "n_shingles", "shareable")
     )
 
 
-def _bridge_candidates(unsettled: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """Try the members outside a bucket's largest component against the bucket, block by block."""
+def _across_components(members: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Pair the members outside a bucket's largest component with those that they could match."""
     percent = scheme.threshold_percent
-    # The smaller set of a linked pair shares at least 2t / (1 + t) of its shingles.
-    can_be_smaller = (100 + percent) * F.col("shareable") >= 2 * percent * F.col("n_shingles")
-    buckets = stage(
-        unsettled.groupBy("bucket", "component")
-        .agg(F.count("*").alias("members"), F.bool_or(can_be_smaller).alias("promising"))
+
+    def reaches_threshold(overlap: str, partner_size: str) -> str:
+        return f"{100 + percent} * {overlap} >= {percent} * (n_shingles + {partner_size})"
+
+    buckets = (
+        members.groupBy("bucket", "component")
+        .agg(F.count("*").alias("members"), F.min("n_shingles").alias("smallest"))
         .groupBy("bucket")
         .agg(
-            F.max_by("component", F.struct("members", "component")).alias("largest"),
+            F.count("*").alias("components"),
+            F.max_by("component", "members").alias("largest"),
+            F.min("smallest").alias("smallest"),
             F.ceil(F.sum("members") / BLOCK_SIZE).alias("blocks"),
-            (F.bool_or("promising") & (F.count("*") > 1)).alias("promising"),
         )
-        .where("promising")
     )
-    members = unsettled.join(buckets, "bucket")
-    outsiders = members.where("component != largest").withColumn(
+    hopeful = members.join(stage(buckets.where("components > 1")), "bucket").where(
+        reaches_threshold("shareable", "smallest")
+    )
+    outsiders = hopeful.where("component != largest").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
-    blocks = _as_other(members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")))
+    blocks = _as_other(hopeful.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")))
     return (
         outsiders.join(blocks, F.expr("bucket = other_bucket AND block = other_block"))
         .where("other_component = largest OR other_component < component")
-        .where(_plausible(F.least("shareable", "other_shareable"), scheme))
+        .where(reaches_threshold("least(shareable, other_shareable)", "other_n_shingles"))
+        .select("doc_id", "other_doc_id")
     )
 
 
-def _plausible(most_shared: Column, scheme: MinHashScheme) -> Column:
-    least_union = F.col("n_shingles") + F.col("other_n_shingles") - most_shared
-    within_reach = 100 * most_shared >= scheme.threshold_percent * least_union
-    return within_reach & signatures_agree("signature", "other_signature", scheme)
+def _with_agreeing_signatures(pairs: DataFrame, sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    signatures = sets.select("doc_id", "signature")
+    return stage(
+        pairs.distinct()
+        .join(signatures, "doc_id")
+        .join(_as_other(signatures), "other_doc_id")
+        .where(signatures_agree("signature", "other_signature", scheme))
+        .select(pairs.columns)
+    )
 
 
-def _confirmed(candidates: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """The candidate pairs whose full shingle sets reach the threshold."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Those of the stored pairs whose full shingle sets reach the threshold."""
 
     def similar(one: np.ndarray, other: np.ndarray) -> bool:
         shared = len(np.intersect1d(one, other, assume_unique=True))
@@ -210,7 +204,6 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, scheme: MinHashScheme) -
             sides = (shingle_sets(chunk[c], scheme.shingle_words) for c in ("text", "other_text"))
             yield chunk.select(["doc_id", "other_doc_id"]).filter(list(map(similar, *sides)))
 
-    pairs = stage(candidates.select("doc_id", "other_doc_id").distinct())
     if pairs.isEmpty():
         return pairs
     ends = pairs.select(F.explode(F.array(*pairs.columns)))
