@@ -62,10 +62,18 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHashScheme = MinHashScheme
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns unchanged."""
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns unchanged.
+
+    Of rows that repeat both an id and its text, any one stays.
+    """
     texts = _texts(docs)
-    dropped = _roots(texts, stage(sketch_texts(texts, scheme)), scheme)
-    return _filter_by_id(docs, dropped.select("doc_id"), "left_anti")
+    sketches = stage(sketch_texts(texts, scheme))
+    kept = _filter_by_id(docs, _roots(texts, sketches, scheme).select("doc_id"), "left_anti")
+    repeated = sketches.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = _filter_by_id(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return _filter_by_id(kept, repeated, "left_anti").union(once)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -181,7 +189,9 @@ def _across_components(members: DataFrame, scheme: MinHashScheme) -> DataFrame:
     )
 
 
-def _with_agreeing_signatures(pairs: DataFrame, sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
+def _with_agreeing_signatures(
+    pairs: DataFrame, sets: DataFrame, scheme: MinHashScheme
+) -> DataFrame:
     signatures = sets.select("doc_id", "signature")
     return stage(
         pairs.distinct()
