@@ -6,6 +6,8 @@ texts, spans or files into a few columns that are easy to audit.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,33 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+    WITH RECURSIVE
+    split AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+'
+        ) AS words
+        FROM documents
+    ),
+    shingles AS (
+        SELECT DISTINCT doc_id, unnest(words[:-2]) || ' ' || unnest(words[2:]) AS shingle FROM split
+        UNION ALL SELECT doc_id, words[1] FROM split WHERE len(words) = 1
+    ),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+    links AS (
+        SELECT a.doc_id, b.doc_id AS other FROM sized AS a JOIN sized AS b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
+    ),
+    reached AS (
+        SELECT doc_id AS origin, doc_id FROM documents
+        UNION SELECT origin, other FROM reached JOIN links USING (doc_id)
+    )
+    SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(origin) AS component_id,
+           doc_id = min(origin) AS kept
+    FROM reached LEFT JOIN (SELECT DISTINCT doc_id, n FROM sized) USING (doc_id) GROUP BY doc_id
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by two-word shingles at a similarity of 0.8."""
     docs = load_table(spark, data_dir, "documents")
@@ -122,6 +151,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = f"""
+    SELECT page_id, strlen(payload) AS payload_bytes,
+           array_to_string(list_transform(range(32), lambda n: '{ascii_uppercase}234567'[
+               1 + CAST('0b' || substr(unhex(sha1(payload))::BIT::TEXT, 5 * n + 1, 5) AS INT)
+           ]), '') AS payload_digest,
+           IF(page_id = first_id, 'response', 'revisit') AS record_type,
+           nullif(first_id, page_id) AS refers_to
+    FROM (
+        SELECT page_id, coalesce(html, '') AS payload,
+               min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+        FROM pages
+    )
+"""
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and report each one's record as it is read back."""
     folder = scratch_folder(spark, "warc")
@@ -132,7 +176,6 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
         "record_type",
         "refers_to",
-        "file",
     )
 
 

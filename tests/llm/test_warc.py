@@ -19,6 +19,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.warc import read_warc, write_warc
 from tallyhouse.sources import files
 from tallyhouse.sources.literals import literal_table
+from tests.compare import assert_same_rows, run_sql
 from tests.faults import Crash
 from tests.llm.corpus import by_id, cluttered, sample_rows
 from tests.shop import records, values
@@ -38,8 +39,9 @@ def test_the_sample_pages_come_back_with_their_digests(spark, tables):
         payload = page["html"].encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected.append((page["page_id"], len(payload), digest, "response", None))
-    found = queries.warc_round_trip(spark, tables("sf0.01")).drop("file")
+    found = queries.warc_round_trip(spark, tables("sf0.01"))
     assert sorted(values(found)) == sorted(expected)
+    assert_same_rows(found, run_sql(queries.ARCHIVED_PAGES_SQL, tables("sf0.01")))
 
 
 def test_odd_pages_round_trip_and_equal_payloads_revisit_the_least_id(spread, tmp_path):
