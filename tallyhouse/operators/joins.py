@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,28 +42,53 @@ def join_lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unmatched lookup rows cannot be kept: {how}")
-    if any(facts.schema[name].dataType != lookup.schema[name].dataType for name in on):
-        raise TypeError(f"the key columns {list(on)} differ in type between the two sides")
+    _check_key_types(facts, lookup, on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(facts, lookup, on, how, facts if skewed_like is None else skewed_like)
+    (hot_keys,) = _find_hot_keys(facts if skewed_like is None else skewed_like, [on])
+    return _salted_join(facts, lookup, on, how, hot_keys)
 
 
-def _salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, skewed_like: DataFrame
-) -> DataFrame:
+def join_lookups(facts: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """An inner ``join_lookup`` on each key column, with one pass to find the hot keys of all."""
+    large = [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]
+    hot_keys = dict(zip(large, _find_hot_keys(facts, [[key] for key in large]), strict=True))
+    for key, lookup in lookups.items():
+        _check_key_types(facts, lookup, [key])
+        if key in large:
+            facts = _salted_join(facts, lookup, [key], "inner", hot_keys[key])
+        else:
+            facts = facts.join(F.broadcast(lookup), key)
+    return facts
+
+
+def _check_key_types(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> None:
+    if any(facts.schema[name].dataType != lookup.schema[name].dataType for name in on):
+        raise TypeError(f"the key columns {list(on)} differ in type between the two sides")
+
+
+def _find_hot_keys(facts: DataFrame, keys: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """For each key, the hashes of its hot values and the number of salts that each needs."""
+    if not keys:
+        return []
     pieces = 4 * shuffle_partitions(facts.sparkSession)
     # Hashing gives a null key a value too: it matches nothing, but it can still be hot.
-    key = F.xxhash64(*on)
-    hot_keys = materialize(
-        frequent_keys(skewed_like, {"key": key}, max(1 / pieces, SMALLEST_HOT_SHARE)).select(
+    hashes = {f"key_{number}": F.xxhash64(*on) for number, on in enumerate(keys)}
+    found = materialize(frequent_keys(facts, hashes, max(1 / pieces, SMALLEST_HOT_SHARE)))
+    return [
+        found.where(F.col("key_kind") == kind).select(
             F.col("key_id").alias("_hot_key"),
             F.ceil(F.col("estimated_count") / F.col("key_rows") * pieces).alias("_salts"),
         )
-    )
+        for kind in hashes
+    ]
 
+
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot_keys: DataFrame
+) -> DataFrame:
     def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), key == F.col("_hot_key"), "left")
+        return side.join(F.broadcast(hot_keys), F.xxhash64(*on) == F.col("_hot_key"), "left")
 
     salts = F.coalesce("_salts", F.lit(1))
     # The partition separates exact copies of a row, and stays the same when a task is retried.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import utc_day
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import join_lookups
 
 # The order system records no cost; goods are taken to cost this share of their retail price.
 COST_SHARE = 0.6
@@ -28,8 +28,7 @@ def transactions_from_order_lines(
     )
     is_instant = dict(orders.dtypes)["o_orderdate"] == "timestamp"
     order_day = utc_day("o_orderdate") if is_instant else F.col("o_orderdate").cast("date")
-    priced = join_lookup(lines, prices, ["product_id"])
-    return join_lookup(priced, buyers, ["transaction_id"], skewed_like=lines).select(
+    return join_lookups(lines, {"product_id": prices, "transaction_id": buyers}).select(
         "transaction_id",
         "product_id",
         "customer_id",

@@ -14,6 +14,7 @@ from tallyhouse.operators.summaries import id_bitmaps
 from tallyhouse.plans.etl import EXTRACT, output_paths
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
+from tallyhouse.sources.day_folders import finish_compaction
 from tallyhouse.sources.parquet import read_table, write_folders, write_table
 from tallyhouse.sources.rewrites import Journal, Rewrite
 from tallyhouse.sources.scratch import materialize
@@ -34,9 +35,11 @@ def erase_customers(
 
     A dataset without a listed id is not rewritten, and of one in ``name=value`` folders only those
     folders are. A stopped erasure may leave a dataset incomplete until it is run again, which
-    restores the rows from a safety copy that holds no listed id either.
+    restores the rows from a safety copy that holds no listed id either. Delete a stopped run's
+    copy when it is logged, for later erasures do not reach it.
     """
     spark = customers.sparkSession
+    finish_compaction(spark, transactions)
     listed = materialize(id_bitmaps(customers, "customer_id"))
     outputs = {EXTRACT: output_paths(output_root)[EXTRACT]}
     if publish_root:

@@ -115,6 +115,11 @@ def compact(spark: SparkSession, store: str, target_bytes: int = TARGET_FILE_BYT
     return before.toDF("day_folder", "files_before", "bytes_before").join(after, "day_folder")
 
 
+def finish_compaction(spark: SparkSession, store: str) -> None:
+    """Complete a compaction that was stopped, as any job must that is about to change the store."""
+    _compactions(spark, store).resume()
+
+
 def _compactions(spark: SparkSession, store: str) -> Journal:
     def install_day(copy: str, day: str, file_count: int) -> None:
         folder = f"day_folder={day}"
@@ -132,7 +137,7 @@ def _compactions(spark: SparkSession, store: str) -> Journal:
 
 
 def _append(rows: DataFrame, store: str, loads: list[str]) -> None:
-    _compactions(rows.sparkSession, store).resume()
+    finish_compaction(rows.sparkSession, store)
     filed = rows.select(*TRANSACTION_COLUMNS, day_folder("date").alias("day_folder"), "load")
     write_folders(clustered(filed, _FOLDER_COLUMNS), store, _FOLDER_COLUMNS, keep_others=True)
     for load in loads:

@@ -48,10 +48,12 @@ class Journal:
         return None
 
     def resume(self) -> Rewrite | None:
-        """Finish a stopped rewrite, and return it. Its copy is another run's and is left alone."""
+        """Finish a stopped rewrite, and return it. Copies that other runs left are only logged."""
         if stopped := self.unfinished():
             self._finish(stopped)
-            log.warning("finished a stopped rewrite; %s is no longer needed", stopped.copy)
+        for name in files.names_in(self._spark, self._folder):
+            if not name.endswith((_BEGUN, _DONE)):
+                log.warning("a stopped run left a copy to delete: %s/%s", self._folder, name)
         return stopped
 
     def rewrite(self, write_copy: Callable[[str], None], details: Any) -> None:

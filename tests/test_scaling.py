@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import baskets, components, reports, requests, rollups
-from tallyhouse.operators.joins import fits_broadcast, join_lookup
+from tallyhouse.operators import baskets, components, joins, reports, requests, rollups
+from tallyhouse.operators.joins import fits_broadcast, join_lookup, join_lookups
 from tallyhouse.operators.ordering import count_up, ordered_scan, top_per_group
 from tallyhouse.operators.quality import id_gaps
 from tallyhouse.queries import common, products
@@ -94,6 +94,15 @@ def test_a_salted_join_spreads_a_hot_key_even_if_its_rows_are_copies(wide, hot_k
     assert largest_task_share(join_lookup(facts, lookup, ["key"], "left")) < 0.2
 
 
+def test_the_hot_keys_of_several_lookups_are_found_in_one_pass(wide, skewed):
+    numbers = wide.range(900)
+    lookups = {k: numbers.selectExpr(f"id AS {k}", f"-id AS by_{k}") for k in ("id", "key")}
+    with mock.patch.object(joins, "frequent_keys", wraps=joins.frequent_keys) as passes:
+        joined = join_lookups(skewed, lookups)
+    assert passes.call_count == 1
+    assert_same_rows(joined, skewed.join(lookups["id"], "id").join(lookups["key"], "key"))
+
+
 def test_a_lookup_is_broadcast_only_if_it_is_measured_to_be_small(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2kb")

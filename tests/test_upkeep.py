@@ -145,6 +145,13 @@ def test_erasure_from_day_folders_rewrites_only_the_days_of_the_customer(spark,
     assert_same_rows(stored_sales(spark, store), table(spark, without(12)))
 
 
+def test_a_stopped_compaction_does_not_bring_erased_ids_back(spark, store):
+    with crash_while_overwriting(day_folders), pytest.raises(Crash):
+        day_folders.compact(spark, store)
+    erase(spark, [store, f"{store}/no_outputs", None], 10)
+    assert_same_rows(stored_sales(spark, store), table(spark, without(10) + LATE_SALES))
+
+
 @pytest.mark.parametrize(
     ("run_day", "expected"),
     [(1, [(1, None)] * 2), (2, [(1, 5)]), (4, [(1, 5), (2, 6)]), (5, [(1, 9), (2, 6)])],
