@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import baskets, components, joins, reports, requests, rollups
 from tallyhouse.operators.joins import fits_broadcast, join_lookup, join_lookups
 from tallyhouse.operators.ordering import count_up, ordered_scan, top_per_group
-from tallyhouse.operators.quality import id_gaps
+from tallyhouse.operators.quality import column_profile, id_gaps
 from tallyhouse.queries import common, products
 from tallyhouse.session import broadcast_limit
 from tallyhouse.sources import scratch
@@ -214,6 +214,20 @@ def test_large_baskets_that_share_only_one_product_yield_no_pairs(spark, pair_co
     assert sum(pair_counts) == 0
 
 
+def test_pairs_and_groups_are_exact_among_overlapping_large_baskets(spark, tmp_path):
+    rng = random.Random(0)
+    large = [rng.sample(range(n, n + 130), rng.randint(33, 90)) for n in range(0, 900, 60)]
+    small = [rng.sample(range(n, n + 3), rng.randint(1, 2)) for n in range(1000) for _ in range(14)]
+    small += [[n] for n in range(1000) for _ in range(rng.randint(8, 25))]
+    rows = [sale(1, product, n) for n, basket in enumerate(large + small) for product in basket]
+    data_dir = write_shop(tmp_path, raw_transactions=rows)
+    for query, sql in (
+        (products.product_groups, products.PRODUCT_GROUPS_SQL),
+        (products.products_bought_together, products.BOUGHT_TOGETHER_SQL),
+    ):
+        assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+
+
 def test_groups_are_exact_when_most_baskets_count_as_large(spark, tables):
     data_dir = tables("sf0.001")
     groups = baskets.product_groups(common.load_sales(spark, data_dir), max_ordinary_lines=3)
@@ -267,6 +281,11 @@ def test_the_valid_sale_count_reads_one_column(spark, tables, capsys):
     assert "ReadSchema: struct<revenue:float>" in plan_of(count, capsys)
 
 
+def test_a_column_profile_is_one_scan(spark, tables, capsys):
+    profile = column_profile(common.load_history(spark, tables("sf0.001")))
+    assert plan_of(profile, capsys).count("ReadSchema") == 1
+
+
 def test_daily_rankings_are_cut_before_the_shuffle(spark, tables, capsys):
     plan = plan_of(products.top_products_per_day(spark, tables("sf0.001")), capsys)
     assert "row_number(), 10, Partial" in plan
