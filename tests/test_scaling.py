@@ -20,7 +20,7 @@ from tallyhouse.sources import scratch
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.parquet import clustered
 from tests.compare import assert_same_rows, run_sql
-from tests.shop import values
+from tests.shop import sale, values, write_shop
 
 
 def plan_of(df, capsys) -> str:
@@ -217,8 +217,8 @@ def test_large_baskets_that_share_only_one_product_yield_no_pairs(spark, pair_co
 def test_pairs_and_groups_are_exact_among_overlapping_large_baskets(spark, tmp_path):
     rng = random.Random(0)
     large = [rng.sample(range(n, n + 130), rng.randint(33, 90)) for n in range(0, 900, 60)]
-    small = [rng.sample(range(n, n + 3), rng.randint(1, 2)) for n in range(1000) for _ in range(14)]
-    small += [[n] for n in range(1000) for _ in range(rng.randint(8, 25))]
+    small = [rng.sample(range(n, n + 9), 2) for n in range(1000)]
+    small += [[n] for n in range(1000) for _ in range(rng.randint(5, 35))]
     rows = [sale(1, product, n) for n, basket in enumerate(large + small) for product in basket]
     data_dir = write_shop(tmp_path, raw_transactions=rows)
     for query, sql in (
