@@ -56,12 +56,14 @@ class LogBilinear:
         real, fake = self.weights.take(size + following, axis=0), self.weights[size + noise]
 
         # The unigram term of the score cancels against the noise distribution.
-        pull = counted * _sigmoid(np.float32(np.log(draws)) - np.einsum("ij,ij->i", predicted, real))
-        push = -_sigmoid(grouped @ fake.transpose(0, 2, 1) - np.float32(np.log(draws)))
+        noise_odds = np.float32(np.log(draws))
+        pull = counted * _sigmoid(noise_odds - np.einsum("ij,ij->i", predicted, real))
+        push = -_sigmoid(grouped @ fake.transpose(0, 2, 1) - noise_odds)
         push *= counted.reshape(groups, -1, 1)
         towards = pull[:, None] * real + (push @ fake).reshape(-1, width)
 
-        gradient = np.zeros_like(self.weights)
+        # Not zeros_like: with the copied dtype of an unpickled array, add.at is 25 times slower.
+        gradient = np.zeros(self.weights.shape, np.float32)
         _add_rows(gradient, size + following, pull[:, None] * predicted)
         _add_rows(gradient, size + noise.ravel(), push.transpose(0, 2, 1) @ grouped)
         for place, symbols in enumerate((second_last, last)):
@@ -89,7 +91,8 @@ class LogBilinear:
         log_sums = np.empty((size, size), np.float32)
         for start in range(0, size, _ROWS_PER_PRODUCT):
             rows = slice(start, start + _ROWS_PER_PRODUCT)
-            log_sums[rows] = np.log(np.exp(second_last[rows] @ targets.T, dtype=float) @ after_last.T)
+            after_second_last = np.exp(second_last[rows] @ targets.T, dtype=float)
+            log_sums[rows] = np.log(after_second_last @ after_last.T)
         return NextSymbolTable(second_last, last, targets, bias, log_sums)
 
 
@@ -130,4 +133,4 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     width = total.shape[1]
     cells = rows.astype(np.intp)[:, None] * width + np.arange(width)
-    np.add.at(total.ravel(), cells.ravel(), values.ravel())
+    np.add.at(total.ravel(), cells.ravel(), values.ravel().view(np.float32))
