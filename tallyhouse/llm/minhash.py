@@ -75,6 +75,17 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def list_shingles(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Per row, ``doc_id`` and its full set of ``shingles``."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            sets = [own.view(np.int64) for own in shingle_sets(chunk["text"], scheme.shingle_words)]
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": sets})
+
+    return texts.mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
+
+
 def sketch_texts(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """Per row: ``n_shingles``, a 128-bit ``digest`` of the set, ``signature`` and ``buckets``."""
 

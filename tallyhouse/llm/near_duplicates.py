@@ -3,8 +3,8 @@
 No bucket is capped, and none is expanded into its pairs:
 
 1. Documents with equal shingle sets are reduced to one.
-2. Each member of a band bucket is tried against the bucket's least member only. That connects a
-   group of near copies, however large, with a linear number of links.
+2. Each member of a band bucket is tried against the bucket's most typical member only. That
+   connects a group of near copies, however large, with a linear number of links.
 3. Buckets that still hold several components are searched for bridges: the members outside the
    largest component are tried against the other components.
 4. Before that, a crowded bucket, as of documents that quote the same passage, is broken up without
@@ -13,22 +13,17 @@ No bucket is capped, and none is expanded into its pairs:
    overlap.
 
 A candidate must pass on its signatures, and is then confirmed on the full sets. Hot keys meet only
-in aggregates, which start before the shuffle, and in joins of stored tables, which adaptive
-execution splits.
+in aggregates, which start before the shuffle, and in joins that adaptive execution splits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.minhash import MinHashScheme, shingle_sets, signatures_agree, sketch_texts
+from tallyhouse.llm.lookups import per_key
+from tallyhouse.llm.minhash import MinHashScheme, list_shingles, signatures_agree, sketch_texts
 from tallyhouse.llm.stars import star_components
-from tallyhouse.llm.words import text_chunks
 from tallyhouse.sources.scratch import stage
 
 # A bucket with more members than this is broken up before bridges are sought in it.
@@ -89,27 +84,43 @@ def _roots(texts: DataFrame, sketches: DataFrame, scheme: MinHashScheme) -> Data
     copies = linkable.join(firsts, "digest").select("doc_id", "other_doc_id")
 
     members = _members_of_shared_buckets(sets)
-    to_leaders = members.where("doc_id != leader").selectExpr("doc_id", "leader AS other_doc_id")
-    links = _confirmed(_with_agreeing_signatures(to_leaders, sets, scheme), texts, scheme)
-    roots = star_components(copies.union(links)).toDF("doc_id", "root")
+    suspects = _filter_by_id(texts, members.select("doc_id").distinct(), "left_semi")
+    full_sets = stage(list_shingles(suspects, scheme).distinct())
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return _confirmed(_with_agreeing_signatures(pairs, sets, scheme), full_sets, scheme)
 
-    across = _across_components(_unsettled_buckets(members, roots, texts, scheme), scheme)
-    bridges = stage(_confirmed(_with_agreeing_signatures(across, sets, scheme), texts, scheme))
-    if bridges.isEmpty():
-        return roots
-    return star_components(roots.union(bridges)).toDF("doc_id", "root")
+    to_leaders = links_among(_pairs_with_leaders(members))
+    roots = star_components(copies.union(to_leaders)).toDF("doc_id", "root")
+    across = _across_components(_unsettled_buckets(members, roots, full_sets, scheme), scheme)
+    merged = star_components(links_among(across).select("component", "other_component"))
+    return (
+        roots.join(merged.toDF("root", "new_root"), "root", "left")
+        .select("doc_id", F.coalesce("new_root", "root").alias("root"))
+        .union(merged)
+    )
 
 
 def _members_of_shared_buckets(sets: DataFrame) -> DataFrame:
     postings = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = postings.groupBy("bucket").agg(
-        F.min("doc_id").alias("leader"), F.count("*").alias("bucket_size")
-    )
-    return stage(postings.join(stage(buckets.where("bucket_size > 1")), "bucket"))
+    buckets = per_key(postings, "bucket", bucket_size=F.count("*"))
+    return stage(postings.join(buckets.where("bucket_size > 1"), "bucket"))
+
+
+def _pairs_with_leaders(members: DataFrame) -> DataFrame:
+    """A bucket is led by the member with the most company in all its buckets.
+
+    That one is closest to what a group has in common, and so the likeliest partner for the rest.
+    """
+    company = F.sum("bucket_size").over(Window.partitionBy("doc_id"))
+    leader = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id"))
+    leaders = per_key(members.withColumn("company", company), "bucket", other_doc_id=leader)
+    pairs = members.join(leaders, "bucket").select("doc_id", "other_doc_id")
+    return pairs.where("doc_id != other_doc_id")
 
 
 def _unsettled_buckets(
-    members: DataFrame, roots: DataFrame, texts: DataFrame, scheme: MinHashScheme
+    members: DataFrame, roots: DataFrame, full_sets: DataFrame, scheme: MinHashScheme
 ) -> DataFrame:
     """The members of buckets with several components, those of crowded ones by rare shingles.
 
@@ -120,36 +131,25 @@ def _unsettled_buckets(
         .join(roots, "doc_id", "left")
         .withColumn("component", F.coalesce("root", "doc_id"))
     )
-    mixed = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    unsettled = placed.join(stage(mixed.where("mixed")), "bucket", "left_semi")
+    mixed = per_key(placed, "bucket", mixed=F.min("component") < F.max("component"))
+    unsettled = placed.join(mixed.where("mixed"), "bucket", "left_semi")
     crowded = F.col("bucket_size") > CROWD
-    crowd = stage(unsettled.where(crowded).select("doc_id", "component").distinct())
-    by_shingle = _rarest_shingles(crowd, texts, scheme)
+    crowd = unsettled.where(crowded).select("doc_id", "component").distinct()
+    by_shingle = _rarest_shingles(full_sets.join(crowd, "doc_id"), scheme)
     by_band = unsettled.where(~crowded).withColumn("shareable", F.col("n_shingles"))
     return stage(by_shingle.union(by_band.select(by_shingle.columns)))
 
 
-def _rarest_shingles(crowd: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+def _rarest_shingles(crowd: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """As buckets, the shingles that could be a document's rarest in common with a partner."""
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            sets = [own.view(np.int64) for own in shingle_sets(chunk["text"], scheme.shingle_words)]
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": sets})
-
-    listed = _filter_by_id(texts, crowd.select("doc_id"), "left_semi").mapInArrow(
-        list_shingles, "doc_id bigint, shingles array<bigint>"
-    )
-    owner = ["doc_id", "component", F.size("shingles").cast("long").alias("n_shingles")]
-    sets = stage(listed.join(crowd, "doc_id").withColumn("row", F.monotonically_increasing_id()))
-    shingles = sets.select(*owner, "row", "shingles").withColumn("bucket", F.explode("shingles"))
+    about_set = {"n_shingles": F.size("shingles").cast("long"), "set": F.xxhash64("shingles")}
+    shingles = crowd.withColumns(about_set).withColumn("bucket", F.explode("shingles"))
     # Shingles of a single component link nothing. They rank first, and so use up the prefix.
-    spread = shingles.groupBy("bucket").agg(
-        F.when(F.min("component") < F.max("component"), F.count("*")).alias("frequency")
-    )
-    commonest_first = Window.partitionBy("row").orderBy(F.desc("frequency"), "bucket")
+    if_shared = F.when(F.min("component") < F.max("component"), F.count("*"))
+    shared = per_key(shingles, "bucket", frequency=if_shared).where("frequency IS NOT NULL")
+    commonest_first = Window.partitionBy("doc_id", "set").orderBy(F.desc("frequency"), "bucket")
     return (
-        shingles.join(stage(spread.where("frequency IS NOT NULL")), "bucket")
+        shingles.join(shared, "bucket")
         .withColumn("shareable", F.row_number().over(commonest_first).cast("long"))
         .where(f"100 * shareable >= {scheme.threshold_percent} * n_shingles")
         .select("bucket", "doc_id", "component", "n_shingles", "shareable")
@@ -185,41 +185,28 @@ def _across_components(members: DataFrame, scheme: MinHashScheme) -> DataFrame:
         outsiders.join(blocks, F.expr("bucket = other_bucket AND block = other_block"))
         .where("other_component = largest OR other_component < component")
         .where(reaches_threshold("least(shareable, other_shareable)", "other_n_shingles"))
-        .select("doc_id", "other_doc_id")
+        .select("doc_id", "other_doc_id", "component", "other_component")
     )
 
 
 def _with_agreeing_signatures(
     pairs: DataFrame, sets: DataFrame, scheme: MinHashScheme
 ) -> DataFrame:
-    signatures = sets.select("doc_id", "signature")
-    return stage(
-        pairs.distinct()
-        .join(signatures, "doc_id")
-        .join(_as_other(signatures), "other_doc_id")
-        .where(signatures_agree("signature", "other_signature", scheme))
-        .select(pairs.columns)
-    )
-
+    both = _with_both_sides(pairs.distinct(), sets.select("doc_id", "signature"))
+    agree = signatures_agree("signature", "other_signature", scheme)
+    return both.where(agree).select(pairs.columns)
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """Those of the stored pairs whose full shingle sets reach the threshold."""
 
-    def similar(one: np.ndarray, other: np.ndarray) -> bool:
-        shared = len(np.intersect1d(one, other, assume_unique=True))
-        return 100 * shared >= scheme.threshold_percent * (len(one) + len(other) - shared) > 0
+def _confirmed(pairs: DataFrame, full_sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold."""
+    shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
+    sizes = F.size("shingles").cast("long") + F.size("other_shingles")
+    similar = (100 + scheme.threshold_percent) * shared >= scheme.threshold_percent * sizes
+    return _with_both_sides(pairs, full_sets).where(similar & (sizes > 0)).select(pairs.columns)
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            sides = (shingle_sets(chunk[c], scheme.shingle_words) for c in ("text", "other_text"))
-            yield chunk.select(["doc_id", "other_doc_id"]).filter(list(map(similar, *sides)))
 
-    if pairs.isEmpty():
-        return pairs
-    ends = pairs.select(F.explode(F.array(*pairs.columns)))
-    needed = stage(_filter_by_id(texts, ends, "left_semi").distinct())
-    with_texts = pairs.join(needed, "doc_id").join(_as_other(needed), "other_doc_id")
-    return with_texts.mapInArrow(confirm, "doc_id bigint, other_doc_id bigint")
+def _with_both_sides(pairs: DataFrame, per_document: DataFrame) -> DataFrame:
+    return pairs.join(per_document, "doc_id").join(_as_other(per_document), "other_doc_id")
 
 
 def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 From Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each step is a minimum
-per node, which is aggregated before the shuffle, and a join of two stored tables, whose hot keys
-adaptive execution splits. No task ever gathers a node's neighbours.
+per node, which is aggregated before the shuffle, and a join, whose hot keys adaptive execution
+splits. No task ever gathers a node's neighbours.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.lookups import per_key
 from tallyhouse.sources.scratch import stage
 
 
@@ -21,12 +22,12 @@ def star_components(links: DataFrame) -> DataFrame:
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     edges = stage(links.select(*ends).where("node != root").distinct())
     while not _only_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
+        edges = stage(_small_star(_large_star(edges)))
     return edges
 
 
 def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return stage(edges.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("least")))
+    return per_key(edges, "node", least=F.min("root")).toDF(key, "least")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
