@@ -38,14 +38,13 @@ _SPANS_TYPE = "array<struct<start: bigint, end: bigint, kind: string, replacemen
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    The two occur together where the term starts within ``reach`` characters of a mention. That
-    must happen in ``min_documents`` documents, since a single one is no evidence. A generalised
-    term keeps ``stem_length`` characters.
+    The two occur together in a document that has both, however far apart. That must happen in
+    ``min_documents`` documents, since a single one is no evidence. A generalised term keeps
+    ``stem_length`` characters.
     """
 
     max_disclosure: float = 0.9
     min_documents: int = 2
-    reach: int = 100
     stem_length: int = 3
 
 
@@ -72,10 +71,10 @@ def sanitise(
     mentions = stage(reduce(DataFrame.union, (_mentions(exposed, kind) for kind in kinds)))
     terms = _located(exposed, _TERM).withColumn("term", F.lower("match")).drop("match")
 
-    nearby = stage(_terms_near_mentions(terms, mentions, policy.reach))
-    disclosing = stage(_disclosing_terms(nearby, mentions, rows, policy))
+    entities = stage(_recurring_entities(mentions, policy))
+    disclosing = stage(_disclosing_terms(exposed, entities, rows, policy))
     spans = mentions.select("doc", *_SPAN_FIELDS).union(
-        _term_spans(terms, nearby, mentions, disclosing, policy).select("doc", *_SPAN_FIELDS)
+        _term_spans(terms, mentions, entities, disclosing, policy).select("doc", *_SPAN_FIELDS)
     )
     clean = rows.where(~has_entity).select("row.*", F.array().cast(_SPANS_TYPE).alias("spans"))
     return clean.union(_rewritten(exposed, spans))
@@ -107,35 +106,29 @@ def _mentions(exposed: DataFrame, kind: EntityKind) -> DataFrame:
     )
 
 
-def _terms_near_mentions(terms: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
-    """Each term beside each entity within reach, and whether it lies ``inside`` the mention.
+def _recurring_entities(mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each ``doc`` with each ``entity`` of it that is in enough documents, ``entity_docs``.
 
-    They are matched by zone of the text, so a long list of addresses costs no more than its length.
+    Entities of exactly the same documents are disclosed by the same terms. They share one number
+    here, so that copies of a long list of addresses cost no more than their length.
     """
-    zone = max(reach, 1)
-    zones = F.expr(f"sequence((start - {reach}) DIV {zone}, (end + {reach}) DIV {zone})")
-    surroundings = mentions.select(
-        "doc",
-        F.explode(zones).alias("zone"),
-        "entity",
-        F.col("start").alias("opens"),
-        F.col("end").alias("closes"),
-    )
-    inside = F.expr("start < closes AND end > opens").alias("inside")
-    return (
-        terms.withColumn("zone", F.expr(f"start DIV {zone}"))
-        .join(surroundings, ["doc", "zone"])
-        .where(F.col("start").between(F.col("opens") - reach, F.col("closes") + reach))
-        .select("doc", "start", "term", "entity", inside)
+    held = mentions.select("doc", "entity")
+    recurring = stage(
+        held.distinct()
+        .groupBy("entity")
+        .agg(F.count("*").alias("entity_docs"), F.bit_xor(F.xxhash64("doc")).alias("doc_set"))
+        .where(F.col("entity_docs") >= policy.min_documents)
     )
+    numbered = held.join(recurring, "entity")
+    return numbered.select("doc", F.col("doc_set").alias("entity"), "entity_docs").distinct()
 
 
 def _generalised(term: Column, policy: DisclosurePolicy) -> Column:
     return F.concat(F.substring(term, 1, policy.stem_length), F.lit("*"))
 
 
-def _documents_per_form(rows: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """In how many of all documents each term and each generalisation occurs."""
+def _forms(policy: DisclosurePolicy) -> Column:
+    """One row for each distinct term of ``text`` and each distinct generalisation, as ``form``."""
 
     def with_generalisations(terms: Column) -> Column:
         general = F.transform(terms, lambda term: _generalised(term, policy))
@@ -143,32 +136,41 @@ def _documents_per_form(rows: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
     written = F.regexp_extract_all("text", F.lit(_TERM), 0)
     terms = F.array_distinct(F.transform(written, lambda term: F.lower(term)))
-    forms = rows.select(F.explode(let(terms, with_generalisations)).alias("form"))
-    return forms.groupBy("form").agg(F.count("*").alias("form_docs"))
+    return F.explode(let(terms, with_generalisations)).alias("form")
 
 
 def _disclosing_terms(
-    nearby: DataFrame, mentions: DataFrame, rows: DataFrame, policy: DisclosurePolicy
+    exposed: DataFrame, entities: DataFrame, rows: DataFrame, policy: DisclosurePolicy
 ) -> DataFrame:
-    """``entity``, a ``term`` that discloses it, and whether its generalisation does so too."""
-    term, general = F.col("term"), _generalised(F.col("term"), policy)
-    together = stage(
-        nearby.select("doc", "entity", F.explode(F.array(term, general)).alias("form"))
-        .groupBy("entity", "form")
-        .agg(F.count_distinct("doc").alias("joint_docs"))
-        .where(F.col("joint_docs") >= policy.min_documents)
-    )
-    entities = stage(mentions.groupBy("entity").agg(F.count_distinct("doc").alias("entity_docs")))
-    forms = stage(_documents_per_form(rows, policy).where(f"form_docs >= {policy.min_documents}"))
+    """``entity``, a ``term`` that discloses it, and whether its generalisation does so too.
 
+    A pair goes uncounted only if it would stay below the threshold even when every document of
+    the rarer of the two had the other.
+    """
     information = F.log(rows.count() / F.col("entity_docs"))
-    mutual = information + F.log(F.col("joint_docs") / F.col("form_docs"))
+
+    def discloses(joint_docs: Column) -> Column:
+        mutual = information + F.log(joint_docs / F.col("form_docs"))
+        enough = joint_docs >= policy.min_documents
+        return enough & (mutual > 0) & (mutual >= policy.max_disclosure * information)
+
+    forms = stage(
+        rows.select(_forms(policy))
+        .groupBy("form")
+        .agg(F.count("*").alias("form_docs"))
+        .where(F.col("form_docs") >= policy.min_documents)
+    )
     disclosing = stage(
-        together.join(entities, "entity")
+        exposed.select("doc", _forms(policy))
         .join(forms, "form")
-        .where((mutual > 0) & (mutual >= policy.max_disclosure * information))
+        .join(entities, "doc")
+        .where(discloses(F.least("entity_docs", "form_docs")))
+        .groupBy("entity", "form", "entity_docs", "form_docs")
+        .agg(F.count("*").alias("joint_docs"))
+        .where(discloses(F.col("joint_docs")))
         .select("entity", "form")
     )
+    term, general = F.col("term"), _generalised(F.col("term"), policy)
     too_specific = disclosing.toDF("entity", "general").withColumn("too_specific", F.lit(True))
     return (
         disclosing.toDF("entity", "term")
@@ -181,8 +183,8 @@ def _disclosing_terms(
 
 def _term_spans(
     terms: DataFrame,
-    nearby: DataFrame,
     mentions: DataFrame,
+    entities: DataFrame,
     disclosing: DataFrame,
     policy: DisclosurePolicy,
 ) -> DataFrame:
@@ -196,20 +198,31 @@ def _term_spans(
         suspects.select("doc", "term")
         .distinct()
         .join(disclosing, "term")
-        .join(mentions, ["doc", "entity"], "left_semi")
+        .join(entities, ["doc", "entity"], "left_semi")
         .groupBy("doc", "term")
         .agg(F.bool_or("stem_discloses").alias("stem_discloses"))
     )
     remove = F.col("stem_discloses") | (F.length("term") <= policy.stem_length)
     general = _generalised(F.col("term"), policy)
     return (
-        suspects.join(unsafe, ["doc", "term"])
-        .join(nearby.where("inside").select("doc", "start"), ["doc", "start"], "left_anti")
+        _outside_mentions(suspects.join(unsafe, ["doc", "term"]), mentions)
         .withColumn("kind", F.when(remove, REMOVED).otherwise(GENERALISED))
         .withColumn("replacement", F.when(remove, "[REMOVED]").otherwise(general))
     )
 
 
+def _outside_mentions(terms: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The terms that overlap no mention: all that open before a term's end close by its start."""
+    marks = mentions.select("doc", F.col("start").alias("place"), F.col("end").alias("closes"))
+    return (
+        terms.withColumn("place", F.col("end") - 1)
+        .unionByName(marks, allowMissingColumns=True)
+        .withColumn("closes", F.max("closes").over(Window.partitionBy("doc").orderBy("place")))
+        .where("term IS NOT NULL AND coalesce(closes, 0) <= start")
+        .select(terms.columns)
+    )
+
+
 def _rewritten(exposed: DataFrame, spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc").orderBy(*_SPAN_FIELDS)
     masked_until = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

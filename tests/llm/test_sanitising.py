@@ -100,6 +100,21 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, monkey
     ]
 
 
+def test_a_term_discloses_an_entity_from_anywhere_in_the_text(spread):
+    bodies = [" and" * length for length in (1, 50, 5000)]
+    texts = [f"Zorblat{body} desk@example.com" for body in bodies] + ["and so on"] * 30
+    result = by_id(sanitise(documents(spread, texts)))
+    expected = [f"[REMOVED]{body} [EMAIL]" for body in bodies] + texts[3:]
+    assert [result[doc_id]["text"] for doc_id in range(len(texts))] == expected
+
+
+def test_copies_of_a_long_list_are_read_to_their_heading(spark):
+    heading, addresses = " and" * 50, [f"user{number}@example.com" for number in range(5000)]
+    texts = [f"Zorblat{heading} {' '.join(addresses)}"] * 2 + ["and so on"] * 30
+    result = by_id(sanitise(documents(spark, texts)))
+    assert {result[0]["text"], result[1]["text"]} == {f"[REMOVED]{heading}{' [EMAIL]' * 5000}"}
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # The name is in 2 of 32 documents, or 4 bits; "clinic" is in 4, and so carries 3 of them.
     texts = ["the clinic of Dr. Quux"] * 2 + ["the clinic of"] * 2 + ["the cliff of dr"] * 28
