@@ -3,8 +3,8 @@
 Every vector is represented by its nearest pivots, in order. The index is cut into shards of bounded
 size, each with vectors of about the same length, so that within a shard the direction decides. A
 task takes one shard and one block of queries, posts the shard in its pivots' inverted files, ranks
-it by footrule distance and reranks exactly. A vector that a third of the rows share is spread over
-the shards like any other.
+it by footrule distance and reranks exactly. Equal vectors are one entry of the index, however many
+rows share it, so copies cannot crowd other candidates out.
 
 Both tables have ``vec_id`` and the array ``embedding``. A row takes no part if its id or vector is
 null, or its vector is empty, all zero, or has a null or non-finite component. Shorter vectors are
@@ -20,7 +20,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.permutations import (
@@ -31,6 +32,7 @@ from tallyhouse.llm.permutations import (
     nearest_pivots,
     rerank,
 )
+from tallyhouse.llm.words import places_within, starts_of
 from tallyhouse.operators.ordering import top_per_group
 from tallyhouse.sources.scratch import stage
 
@@ -40,12 +42,17 @@ _MOST_TASKS = 100_000
 
 
 class PermutationIndex(NamedTuple):
-    """Unit ``pivots``, and ``entries`` of ``shard``, ``vec_id``, ``embedding`` and ``prefix``."""
+    """Unit ``pivots``, and the distinct vectors with their ids.
+
+    ``entries`` has each vector's ``fingerprint``, ``shard``, ``embedding`` and ``prefix``.
+    ``members`` has every ``vec_id`` with the ``fingerprint`` of its vector.
+    """
 
     pivots: np.ndarray
     prefix_length: int
     entries: DataFrame
     shards: int
+    members: DataFrame
 
 
 def build_index(
@@ -66,7 +73,11 @@ def build_index(
     pivots = np.unique(directions(as_matrix(drawn, width or 1))[0], axis=0)
     prefix_length = min(prefix_length, len(pivots))
 
-    entries = stage(_with_prefixes(usable, pivots, prefix_length))
+    zeros = F.array_repeat(F.lit(0.0), pivots.shape[1] - F.size("embedding"))
+    filled = usable.withColumn("embedding", F.concat("embedding", zeros))
+    members = stage(filled.select(_fingerprint(), "vec_id").distinct())
+    distinct = filled.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
+    entries = stage(_with_prefixes(distinct.select(usable.columns), pivots, prefix_length))
     # The range of a double allows fewer than 10,000 bands of length.
     sizes = sorted(entries.groupBy("band").count().collect())
     bands = F.lit([band for band, _ in sizes]).cast("array<bigint>")
@@ -75,8 +86,9 @@ def build_index(
         F.map_from_arrays(bands, F.lit(values).cast("array<bigint>"))[F.col("band")]
         for values in (list(accumulate(shards)), shards)
     )
-    sharded = entries.withColumn("shard", end - 1 - F.pmod(F.xxhash64("vec_id"), count))
-    return PermutationIndex(pivots, prefix_length, sharded.drop("band"), sum(shards))
+    shard = (end - 1 - F.pmod(F.xxhash64("vec_id"), count)).alias("shard")
+    sharded = entries.select(_fingerprint(), shard, "embedding", "prefix")
+    return PermutationIndex(pivots, prefix_length, sharded, sum(shards), members)
 
 
 def nearest_neighbours(
@@ -102,26 +114,41 @@ def nearest_neighbours(
     def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         shard = shard.sort_by("vec_id")
-        ids, matrix = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"], pivots.shape[1])
+        matrix, listed = as_matrix(shard["embedding"], pivots.shape[1]), shard["ids"]
+        ids, copies = pc.list_flatten(listed).to_numpy(), pc.list_value_length(listed).to_numpy()
+        starts = starts_of(copies)
+        first, second = ids[starts], ids[starts + (copies > 1)]
         files = InvertedFiles(prefixes(shard), len(pivots))
         asked = as_matrix(block["embedding"], pivots.shape[1])
         for query_id, query, prefix in zip(block["vec_id"].to_numpy(), asked, prefixes(block)):
             ranking = np.argsort(files.footrule(prefix), kind="stable")
-            rows, scores = rerank(query, matrix, ranking[(ids != query_id)[ranking]], k, tolerance)
-            found.append((np.full(len(rows), query_id), ids[rows], scores))
+            least = np.where(first == query_id, second, first)
+            ranking = ranking[(least != query_id)[ranking]]
+            rows, scores = rerank(query, matrix, least, ranking, k, tolerance)
+            near = ids[np.repeat(starts[rows], copies[rows]) + places_within(copies[rows])]
+            scores = np.repeat(scores, copies[rows])
+            order = np.lexsort((near, -scores))
+            best = order[near[order] != query_id][:k]
+            found.append((np.full(len(best), query_id), near[best], scores[best]))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
     def by_cell(side: DataFrame, copied_to: str, count: int) -> GroupedData:
         numbers = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
         tasks = max(1, min(index.shards * blocks, _MOST_TASKS))
         cell = (F.col("shard").cast("long") * blocks + F.col("block")).alias("cell")
-        cells = side.withColumn(copied_to, numbers).select("vec_id", "embedding", "prefix", cell)
+        cells = side.withColumn(copied_to, numbers).select("*", cell).drop("shard", "block", "band")
         return cells.repartition(2 * tasks, "cell").groupBy("cell")
 
-    asking = _with_prefixes(_usable(queries).where(F.lit(length > 0)), pivots, length)
+    # Ties go to the smaller id and one id can be the query's own, so no later copy is ever chosen.
+    least_ids = (
+        top_per_group(index.members, ["fingerprint"], ["vec_id"], k + 1, "rank")
+        .groupBy("fingerprint")
+        .agg(F.min("vec_id").alias("vec_id"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    )
+    asking = _with_prefixes(_usable(queries).where(F.lit(length > 0)).distinct(), pivots, length)
     in_blocks = asking.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
     found = (
-        by_cell(index.entries, "block", blocks)
+        by_cell(index.entries.join(least_ids, "fingerprint").drop("fingerprint"), "block", blocks)
         .cogroup(by_cell(in_blocks, "shard", index.shards))
         .applyInArrow(search_cell, "query_id bigint, vec_id bigint, score double")
         .groupBy("query_id", "vec_id")
@@ -148,6 +175,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & finite & not_zero)
 
 
+def _fingerprint() -> Column:
+    """128 bits that stand for a vector, so that its ids can be shuffled without it."""
+    halves = (F.xxhash64(F.lit(name), "embedding").alias(name) for name in ("high", "low"))
+    return F.struct(*halves).alias("fingerprint")
+
+
 def _with_prefixes(usable: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,4 +190,4 @@ def _with_prefixes(usable: DataFrame, pivots: np.ndarray, length: int) -> DataFr
             yield batch.append_column("prefix", prefixes).append_column("band", pa.array(bands))
 
     schema = "vec_id bigint, embedding array<double>, prefix binary, band bigint"
-    return usable.distinct().mapInArrow(describe, schema)
+    return usable.mapInArrow(describe, schema)

@@ -72,20 +72,26 @@ class InvertedFiles:
 
 
 def rerank(
-    query: np.ndarray, matrix: np.ndarray, ranking: np.ndarray, k: int, tolerance: float
+    query: np.ndarray,
+    matrix: np.ndarray,
+    ids: np.ndarray,
+    ranking: np.ndarray,
+    k: int,
+    tolerance: float,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best rows by exact inner product, ties to the earlier row, and their scores.
+    """The ``k`` best rows by exact inner product, ties to the smaller id, and their scores.
 
     Candidates are scored in the order of ``ranking``. Their number has no cap: it doubles until
     the newer half supplies at most the share ``tolerance`` of the best. A ranking that says
-    little is therefore followed to its end.
+    little is therefore followed to its end. The rows must be distinct, since copies of one vector
+    would fill the newer half without ever being among the best.
     """
     scores, wanted = np.empty(0), 8 * k
     while True:
         more = np.einsum("ij,j->i", matrix[ranking[len(scores) : wanted]], query)
         scores = np.concatenate([scores, more])
         best = np.flatnonzero(scores >= np.sort(scores)[-k:][:1])
-        best = best[np.lexsort((ranking[best], -scores[best]))[:k]]
+        best = best[np.lexsort((ids[ranking[best]], -scores[best]))[:k]]
         if len(scores) == len(ranking) or np.sum(best >= wanted // 2) <= tolerance * k:
             return ranking[best], scores[best]
         wanted *= 2
