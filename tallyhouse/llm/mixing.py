@@ -94,18 +94,20 @@ def words_taken(mix: Mix) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as often as the mix takes it.
+    """The rows of ``docs``, unchanged, as often as the mix takes them and in the schedule's order.
 
-    The one document at which a source's target ends is taken whole if the mix has half of it.
+    Each copy stands where its first slot and offset put it. The one document at which a source's
+    target ends is taken whole if the mix has half of it.
     """
-    repeats = words_taken(mix).select(
-        _identity().alias("identity"),
-        F.round(F.try_divide("taken", "size")).cast("int").alias("repeats"),
+    passes = mix.pieces.groupBy(_identity().alias("identity"), "epoch").agg(
+        F.sum("length").alias("taken"), F.min(F.struct("slot", "offset")).alias("place")
     )
+    sizes = mix.documents.select(_identity().alias("identity"), "size")
+    copies = passes.join(sizes, "identity").where("2 * taken >= size").select("identity", "place.*")
     return (
         docs.select(F.struct("*").alias("row"), _identity().alias("identity"))
-        .join(repeats.where("repeats > 0"), "identity")
-        .select("row", F.explode(F.sequence(F.lit(1), "repeats")))
+        .join(copies, "identity")
+        .orderBy("slot", "offset")
         .select("row.*")
     )
 

@@ -92,6 +92,14 @@ def test_documents_are_repeated_and_dropped_with_all_their_columns(spark):
     assert records(mixed.orderBy("doc_id")) == records(docs)[:1] * 2 + records(docs)[1:2] * 4
 
 
+def test_copies_come_in_the_order_of_their_first_slots(spread):
+    rows = [(doc_id, "ab"[doc_id >= 20], 6) for doc_id in range(100)]
+    docs = corpus(spread, rows)
+    mix = plan_mix(docs, {"a": 1, "b": 1}, block_words=16)
+    scheduled = dict.fromkeys(values(mix.pieces.orderBy("slot", "offset"), "doc_id", "epoch"))
+    assert values(mixed_documents(docs, mix), "doc_id") == [(doc_id,) for doc_id, _ in scheduled]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a", None)]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     mix = plan_mix(corpus(spark, rows), [1])
