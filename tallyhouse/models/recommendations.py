@@ -2,13 +2,16 @@
 
 Two products are linked as often as some customer bought one for the first time right after the
 other, in the same checkout or the next. That gives one link per purchase, where comparing all of a
-customer's products would give a quadratic number. A product's neighbours are those that take a
-clearly greater share of its links than their popularity explains, however many they are. A product
-that is bought with everything therefore has few neighbours or none.
+customer's products would give a quadratic number. A product's neighbours are those with
+significantly more links to it than their popularity explains, however many they are and however
+small their share of its links. A product that is bought with everything therefore has few
+neighbours or none.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +22,6 @@ from tallyhouse.sources.scratch import materialize
 
 # Links of a product with few buyers are weakened as if it had this many more.
 PRIOR_BUYERS = 5
-# The share of a product's links by which a neighbour must exceed what chance would give it.
-EXCESS_SHARE = 0.01
 # A customer's candidates are scored in one task for every so many products that they have.
 PRODUCTS_PER_LANE = 1_000
 
@@ -30,7 +31,6 @@ _ALREADY_OWNED = 0
 def recommend_products(
     sales: DataFrame,
     picks: int = 10,
-    excess_share: float = EXCESS_SHARE,
     lane_size: int = PRODUCTS_PER_LANE,
 ) -> DataFrame:
     """Each customer's ``picks`` best unbought products, or all there are, by ``pick_rank``.
@@ -46,7 +46,7 @@ def recommend_products(
     )
 
     customer = ["customer_id", "owned_count"]
-    votes = join_lookup(owned, _neighbours(owned, products, excess_share), ["product_id"])
+    votes = join_lookup(owned, _neighbours(owned, products), ["product_id"])
     depths = owned.where("before IS NULL").selectExpr(*customer, f"owned_count + {picks} AS depth")
     popular = join_lookup(count_up(depths, "depth", "place"), products, ["place"])
     lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned_count") / lane_size))
@@ -87,8 +87,13 @@ def _first_purchases(sales: DataFrame) -> DataFrame:
     return materialize(in_order.drop("first_bought"))
 
 
-def _neighbours(owned: DataFrame, products: DataFrame, excess_share: float) -> DataFrame:
-    """Each product's neighbours, with votes as whole numbers, which add up exactly."""
+def _neighbours(owned: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's neighbours, with votes as whole numbers, which add up exactly.
+
+    By the Chernoff bound, chance gives a pair its links with a probability of at most
+    exp(-surprise). They are significant if that is below one over the number of linked products,
+    so that a product can expect less than one neighbour by chance in a catalogue of any size.
+    """
     links = materialize(
         having(owned, "before")
         .selectExpr("stack(2, product_id, before, before, product_id) AS (product_id, neighbour)")
@@ -98,15 +103,14 @@ def _neighbours(owned: DataFrame, products: DataFrame, excess_share: float) -> D
     own = links.groupBy("product_id").agg(F.sum("links").alias("own_links"))
     totals = materialize(own.join(products.select("product_id", "buyers"), "product_id"))
     theirs = totals.selectExpr("product_id AS neighbour", "own_links AS their_links")
-    all_links = totals.agg(F.sum("own_links")).first()[0] or 1
+    all_links, linked = (n or 1 for n in totals.agg(F.sum("own_links"), F.count("*")).first())
 
     by_chance = F.col("own_links") * (F.col("their_links") / all_links)
-    # What is left of the links after chance and one standard deviation of their count.
-    excess = F.col("links") - by_chance - F.sqrt("links")
+    surprise = F.col("links") * (F.log(F.col("links") / by_chance) - 1) + by_chance
     vote = F.floor(1e9 * F.col("links") / (F.col("buyers") + PRIOR_BUYERS))
     weighed = join_lookup(links, totals, ["product_id"])
     return materialize(
         join_lookup(weighed, theirs, ["neighbour"], skewed_like=links)
-        .where(excess >= excess_share * F.col("own_links"))
+        .where((F.col("links") > by_chance) & (surprise > math.log(linked)))
         .select("product_id", "neighbour", vote.alias("vote"))
     )

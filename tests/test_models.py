@@ -262,6 +262,15 @@ def test_a_product_votes_for_every_neighbour_that_has_evidence(spark):
     assert sorted(values(picks, "product_id")) == [(product,) for product in range(1, 11)]
 
 
+def test_links_spread_evenly_over_many_partners_make_them_all_neighbours(spark):
+    accessories = {customer: 1 + customer % 120 for customer in range(1200)}
+    rows = [sale(1, product, c) for c, extra in accessories.items() for product in (0, extra)]
+    rows += [sale(1, product, c) for c in range(2000, 2060) for product in range(200, 320)]
+    picks = recommend_products(table(spark, [*rows, sale(1, 0, -1)]), picks=120)
+    found = values(picks.where("customer_id = -1"), "product_id")
+    assert sorted(found) == [(product,) for product in range(1, 121)]
+
+
 def test_a_customer_with_few_products_left_gets_all_of_them(spark):
     owned = {1: range(30), 2: range(28), 3: range(1, 30)}
     rows = [sale(1, product, customer) for customer in owned for product in owned[customer]]
