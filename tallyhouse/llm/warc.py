@@ -47,7 +47,6 @@ MANIFEST = "manifest"
 _FILES_PER_RANGE = 4
 _FEWEST_RANGES, _MOST_RANGES, _SMALLEST_RANGE = 48, 20_000, 1 << 18
 _SAMPLES_PER_RANGE = 20
-_SORTED_URL_LENGTH = 200
 _HEADER_BYTES = 500
 _BYTES_PER_BATCH, _ROWS_PER_SLICE = 8 << 20, 256
 
@@ -138,7 +137,10 @@ def write_warc(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """An archive's files, with their shard, page records, size, checksum and range of addresses."""
+    """An archive's files, with their shard, page records, size, checksum and range of addresses.
+
+    ``first_uri`` and ``last_uri`` are the least and the greatest address as the records give them.
+    """
     return spark.read.schema(from_arrow_schema(_MANIFEST_ROW)).parquet(files.join(folder, MANIFEST))
 
 
@@ -165,8 +167,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 def _sort_key() -> Column:
     """The id and the digest follow the address, so that a very common address can be split."""
-    address = F.substring("url", 1, _SORTED_URL_LENGTH)
-    return F.concat_ws(" ", address, F.lpad(F.hex("page_id"), 16, "0"), F.hex("sha1").substr(1, 8))
+    return F.concat_ws(" ", "url", F.lpad(F.hex("page_id"), 16, "0"), F.hex("sha1").substr(1, 8))
 
 
 def _range_bounds(index: DataFrame, range_bytes: int) -> list[str]:
@@ -243,13 +244,17 @@ def _write_file(uri: str, part: int, members: Iterator[_Member], date: str) -> d
     file_system, folder = FileSystem.from_uri(uri)
     draft = f"{folder}/.{uuid.uuid4().hex}.open"
     first, records = next(members), 0
+    # Escaped and missing addresses are not written as they were sorted.
+    least = greatest = first.page.target_uri
     opening = warcinfo_record(first.page.record_id, date)
     checksum = hashlib.sha256(opening)
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         stream.write(opening)
-        for last in chain([first], members):
-            stream.write(last.content)
-            checksum.update(last.content)
+        for member in chain([first], members):
+            stream.write(member.content)
+            checksum.update(member.content)
+            address = member.page.target_uri
+            least, greatest = min(least, address), max(greatest, address)
             records += 1
         size = stream.tell()
     name = f"pages-{first.shard:05d}-{part:05d}-{checksum.hexdigest()[:12]}.warc.gz"
@@ -260,8 +265,8 @@ def _write_file(uri: str, part: int, members: Iterator[_Member], date: str) -> d
         "records": records,
         "bytes": size,
         "sha256": checksum.hexdigest(),
-        "first_uri": first.page.target_uri,
-        "last_uri": last.page.target_uri,
+        "first_uri": least,
+        "last_uri": greatest,
     }
 
 

@@ -97,6 +97,20 @@ def test_files_are_sorted_rolled_and_the_same_on_any_cluster(spark, spread, tmp_
     assert 4 < len(hot_shards) < len(written) / 2
 
 
+def test_addresses_with_a_long_common_beginning_are_sorted_whole(spark, tmp_path):
+    rows = [(n, f"{'p/' * 500}{99 - n}", str(n)) for n in range(60)]
+    write_warc(pages(spark, rows), str(tmp_path), file_bytes=3000)
+    lines = gzip.decompress(b"".join(archive_files(tmp_path).values())).decode().splitlines()
+    addresses = [line.split()[1] for line in lines if line.startswith("WARC-Target-URI")]
+    assert addresses == sorted(url for _, url, _ in rows)
+
+
+def test_the_manifest_bounds_escaped_and_missing_addresses(spark, tmp_path):
+    rows = [(1, None, "one"), (2, "a", "two"), (3, "ü", "three")]
+    manifest = write_warc(pages(spark, rows), str(tmp_path))
+    assert values(manifest, "first_uri", "last_uri") == [("%C3%BC", "urn:page:1")]
+
+
 def test_an_archive_exists_only_once_its_manifest_is_committed(spark, tmp_path):
     folder = str(tmp_path)
     with mock.patch.object(files, "rename", side_effect=Crash), pytest.raises(Crash):
