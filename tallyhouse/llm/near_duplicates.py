@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.lookups import per_key
 from tallyhouse.llm.minhash import MinHashScheme, list_shingles, signatures_agree, sketch_texts
 from tallyhouse.llm.stars import star_components
+from tallyhouse.session import small_arrow_batches
 from tallyhouse.sources.scratch import stage
 
 # A bucket with more members than this is broken up before bridges are sought in it.
@@ -47,7 +48,7 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHashScheme = MinHashScheme
     an empty table stays empty.
     """
     texts = _texts(docs)
-    sketches = stage(sketch_texts(texts, scheme))
+    sketches = _stage_in_small_batches(sketch_texts(texts, scheme))
     return sketches.join(_roots(texts, sketches, scheme), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
@@ -62,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme(
     Of rows that repeat both an id and its text, any one stays.
     """
     texts = _texts(docs)
-    sketches = stage(sketch_texts(texts, scheme))
+    sketches = _stage_in_small_batches(sketch_texts(texts, scheme))
     kept = _filter_by_id(docs, _roots(texts, sketches, scheme).select("doc_id"), "left_anti")
     repeated = sketches.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
@@ -75,6 +76,11 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def _stage_in_small_batches(from_texts: DataFrame) -> DataFrame:
+    with small_arrow_batches(from_texts.sparkSession):
+        return stage(from_texts)
+
+
 def _roots(texts: DataFrame, sketches: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """``doc_id`` and ``root`` for each document that is not the least of its component."""
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -85,7 +91,7 @@ def _roots(texts: DataFrame, sketches: DataFrame, scheme: MinHashScheme) -> Data
 
     members = _members_of_shared_buckets(sets)
     suspects = _filter_by_id(texts, members.select("doc_id").distinct(), "left_semi")
-    full_sets = stage(list_shingles(suspects, scheme).distinct())
+    full_sets = _stage_in_small_batches(list_shingles(suspects, scheme).distinct())
 
     def links_among(pairs: DataFrame) -> DataFrame:
         return _confirmed(_with_agreeing_signatures(pairs, sets, scheme), full_sets, scheme)

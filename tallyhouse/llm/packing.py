@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bins import best_fit, improve_by_swaps
+from tallyhouse.session import small_arrow_batches
 from tallyhouse.sources.scratch import stage
 
 PIECES_PER_POOL = 4_000
@@ -30,13 +31,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = PIECES_PER_PO
     ``ValueError``; ``token_pieces`` never gives one.
     """
     # Storing the pieces fixes their numbers, whatever task is retried later.
-    stored = stage(
-        pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("row"),
-            F.col("length").cast("long"),
-            F.monotonically_increasing_id().alias("number"),
+    with small_arrow_batches(pieces.sparkSession):
+        stored = stage(
+            pieces.drop("sequence_id", "offset").select(
+                F.struct("*").alias("row"),
+                F.col("length").cast("long"),
+                F.monotonically_increasing_id().alias("number"),
+            )
         )
-    )
     length = F.col("length")
     short_count, misfits = stored.agg(
         F.count_if(length < capacity), F.count_if(length.isNull() | ~length.between(1, capacity))

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.columns import text_or_empty
-from tallyhouse.llm.words import text_chunks
+from tallyhouse.llm.words import hash_strings, text_chunks
 
 ID_TYPE = np.dtype("<u4")
 
@@ -81,6 +81,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
                     "ids": pa.array(contents, pa.binary()),
                 }
             )
+        # The worker outlives the task, and Arrow's pool would keep what the encoder has freed.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, _PIECES)
@@ -94,6 +97,9 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A model's own cache is not freed with it, so a worker would keep one for every task.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._by_word = _never_merges_words(self._tokenizer)
         self._forget_words()
 
@@ -101,19 +107,39 @@ class Encoder:
         """The ids of each text, which may not be null."""
         if not self._by_word:
             return list(map(self._encode_text, texts.to_pylist()))
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+        remembered = (self._words, self._ids, self._hashes, self._places)
+        if sum(part.nbytes for part in remembered) > _REMEMBERED_BYTES:
             self._forget_words()
         words, first_words = _cut_between_tokens(texts)
-        # The known words come first, so they keep their numbers and the new ones follow.
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
-        offsets, content = _buffers(self._ids.take(numbered.indices[known:]))
+        numbered = words.dictionary_encode()
+        places = self._remember(numbered.dictionary)
+        offsets, content = _buffers(self._ids.take(places).take(numbered.indices))
         return [content[start:end].tobytes() for start, end in pairwise(offsets[first_words])]
 
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Encode the words that are new, and give each word's place among the remembered ones.
+
+        A search of the sorted hashes needs no table of all known words, which would take several
+        times their size. The word found is compared, so an equal hash costs only another encoding.
+        """
+        hashes = hash_strings(distinct)
+        slots = np.searchsorted(self._hashes, hashes)
+        places, is_new = np.zeros(len(distinct), np.int32), np.ones(len(distinct), bool)
+        if len(self._words):
+            places = self._places.take(slots, mode="clip")
+            is_new = pc.not_equal(self._words.take(places), distinct).to_numpy(zero_copy_only=False)
+        new = np.flatnonzero(is_new)[np.argsort(hashes[is_new])]
+        places[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
+        new_words = distinct.take(new)
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        return places
+
     def _forget_words(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ T = TypeVar("T")
 
 _CONCURRENT_JOBS = 8
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -57,6 +59,23 @@ def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[s
     return unset
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run in the block hand Python 4 MB of rows at a time, unless the user has set a size.
+
+    By default a batch of texts has up to 64 MB, and every task holds it several times over outside
+    the heap: as a growing vector, as the message, and in the Python worker.
+    """
+    borrowed = spark.conf.get(_ARROW_BATCH_BYTES, None) is None
+    if borrowed:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+    try:
+        yield
+    finally:
+        if borrowed:
+            spark.conf.unset(_ARROW_BATCH_BYTES)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
