@@ -12,20 +12,25 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.enrich import having
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.ordering import count_up, ordered_scan, top_per_group
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 # Links of a product with few buyers are weakened as if it had this many more.
 PRIOR_BUYERS = 5
 # A customer's candidates are scored in one task for every so many products that they have.
 PRODUCTS_PER_LANE = 1_000
+# A task sums and sorts its candidates in memory, so there is one for every so many of them.
+CANDIDATES_PER_TASK = 500_000
 
 _ALREADY_OWNED = 0
+# A vote that waits to be shuffled takes about this many times less memory than one being scored.
+_SCORING_PER_VOTING_TASK = 4
 
 
 def recommend_products(
@@ -46,8 +51,10 @@ def recommend_products(
     )
 
     customer = ["customer_id", "owned_count"]
-    votes = join_lookup(owned, _neighbours(owned, products), ["product_id"])
+    neighbours = _neighbours(owned, products)
     depths = owned.where("before IS NULL").selectExpr(*customer, f"owned_count + {picks} AS depth")
+    tasks = _scoring_tasks(depths, neighbours)
+    votes = _votes(owned, products, neighbours, tasks)
     popular = join_lookup(count_up(depths, "depth", "place"), products, ["place"])
     lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned_count") / lane_size))
     scored = (
@@ -57,7 +64,7 @@ def recommend_products(
             votes.selectExpr(*customer, "neighbour AS product_id", "vote"), allowMissingColumns=True
         )
         .select("customer_id", lane.alias("lane"), "product_id", "vote", "place")
-        .repartition("customer_id", "lane")
+        .repartition(tasks, "customer_id", "lane")
         .groupBy("customer_id", "lane", "product_id")
         .agg(F.sum("vote").alias("score"), F.min("place").alias("place"))
         .where(~F.col("place").eqNullSafe(_ALREADY_OWNED))
@@ -69,6 +76,40 @@ def recommend_products(
     return scored.select("customer_id", "pick_rank", "product_id")
 
 
+def _scoring_tasks(depths: DataFrame, neighbours: DataFrame) -> int:
+    """Enough tasks for all owned, popular and voted candidates, counted without making them.
+
+    They outnumber the sales and take many times their shuffled size in memory, so neither the
+    session's number of partitions nor adaptive execution would keep a task small.
+    """
+    counts = depths.selectExpr("owned_count + depth AS rows").union(neighbours.select("buyers"))
+    candidates = counts.agg(F.sum("rows")).first()[0] or 0
+    return max(shuffle_partitions(depths.sparkSession), math.ceil(candidates / CANDIDATES_PER_TASK))
+
+
+def _votes(
+    owned: DataFrame, products: DataFrame, neighbours: DataFrame, scoring_tasks: int
+) -> DataFrame:
+    """Each owned product with each of its neighbours, in tasks that make about equally many.
+
+    A product's buyers are split into blocks by the rows that they read and make. The products with
+    several blocks are fewer than the scoring tasks, so they can always be broadcast.
+    """
+    blocks = F.ceil(F.sum("buyers") / CANDIDATES_PER_TASK).alias("blocks")
+    work = products.select("product_id", "buyers").union(neighbours.select("product_id", "buyers"))
+    busy = F.broadcast(work.groupBy("product_id").agg(blocks).where("blocks > 1"))
+    tasks = max(shuffle_partitions(owned.sparkSession), scoring_tasks // _SCORING_PER_VOTING_TASK)
+    key = ["product_id", "block"]
+
+    def dealt(side: DataFrame, block: Column) -> DataFrame:
+        sized = side.join(busy, "product_id", "left").fillna({"blocks": 1})
+        return sized.select(*side.columns, block.alias("block")).repartition(tasks, *key)
+
+    own_block = F.pmod(F.xxhash64("customer_id"), "blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return dealt(owned, own_block).join(dealt(neighbours, every_block), key)
+
+
 def _first_purchases(sales: DataFrame) -> DataFrame:
     """Each customer's products, with their number and the one discovered just ``before``."""
     firsts = (
@@ -88,7 +129,7 @@ def _first_purchases(sales: DataFrame) -> DataFrame:
 
 
 def _neighbours(owned: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's neighbours, with votes as whole numbers, which add up exactly.
+    """Each product's ``buyers`` and neighbours, with votes as whole numbers, which add up exactly.
 
     By the Chernoff bound, chance gives a pair its links with a probability of at most
     exp(-surprise). They are significant if that is below one over the number of linked products,
@@ -112,5 +153,5 @@ def _neighbours(owned: DataFrame, products: DataFrame) -> DataFrame:
     return materialize(
         join_lookup(weighed, theirs, ["neighbour"], skewed_like=links)
         .where((F.col("links") > by_chance) & (surprise > math.log(linked)))
-        .select("product_id", "neighbour", vote.alias("vote"))
+        .select("product_id", "buyers", "neighbour", vote.alias("vote"))
     )

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.models import margin_mix
+from tallyhouse.models import margin_mix, recommendations
 from tallyhouse.models.forecasts import forecast_daily_revenue, forecast_product_demand
 from tallyhouse.models.margin_mix import mix_adjusted_margins
 from tallyhouse.models.recommendations import recommend_products
@@ -254,6 +255,21 @@ def test_splitting_a_customer_over_tasks_changes_no_recommendation(spark, odd_sh
     assert_same_rows(recommend_products(sales, lane_size=2), recommend_products(sales))
 
 
+@pytest.mark.parametrize("customers", [80, 160])
+def test_voting_and_scoring_tasks_grow_with_the_candidates(spark, customers, monkeypatch, capsys):
+    rows = [sale(1, 2 * (c % 4) + half, c) for c in range(customers) for half in (0, 1)]
+    expected = recommend_products(table(spark, rows), picks=4)
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 20, raising=False)
+    picks = recommend_products(table(spark, rows), picks=4)
+    picks.explain()
+    plan = capsys.readouterr().out
+    owned, popular, votes = 2, 6, 2
+    tasks = customers * (owned + popular + votes) // 20
+    assert re.findall(r"partitioning\(\S+, lane\S+, (\d+)\)", plan) == [str(tasks)]
+    assert re.findall(r"partitioning\(\S+, block\S+, (\d+)\)", plan) == [str(tasks // 4)] * 2
+    assert_same_rows(picks, expected)
+
+
 def test_a_product_votes_for_every_neighbour_that_has_evidence(spark):
     accessories = {customer: 1 + customer % 10 for customer in range(50)}
     rows = [sale(1, product, c) for c, extra in accessories.items() for product in (0, extra)]
