random_extract_per_day: count copies by hash before moving rows

Symptom: Drawing 100 sales a day shuffled 353 MB for a 48 MB table.
Evidence: Every valid sale was grouped by all its columns to number its copies, and that exchange ran twice, at 175 MB and 3.06 million rows each, although only 47,677 rows were candidates.
Fix: Count row hashes to list the few repeated rows that may be drawn, and drop the other non-candidates in the scan. The list is broadcast only if it is measured to be small; otherwise whole rows are shuffled once. The same rows are drawn as before.
Effect: at 1 GB of input CPU 308 -> 243 s, shuffle 3.62 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 1300 -> 770 s, shuffle 21.73 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 6.21 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 347 -> 250 s, shuffle 3.60 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import content_hash, uniform_draw
 from tallyhouse.operators.enrich import having
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import fits_broadcast, join_lookup
 from tallyhouse.operators.ordering import count_up
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.scratch import materialize
@@ -48,13 +49,19 @@ def random_rows_per_day(
     """
     # With this many candidates expected, the chance of fewer than n is below 1e-20.
     expected = n + 10 * math.sqrt(n) + 50
-    draw, day_key = uniform_draw("_key", seed, "extract"), F.xxhash64("date")
-    keyed = _with_row_keys(sales, row_key, sales.columns)
-    keyed = keyed.withColumns({"_draw": draw, "_day": day_key})
+    draw, day_key = partial(uniform_draw, seed=seed, purpose="extract"), F.xxhash64("date")
     sizes = materialize(sales.groupBy(day_key.alias("_day")).agg(F.count("*").alias("_size")))
-    candidates = join_lookup(keyed, sizes, ["_day"]).where(
-        F.col("_draw") * F.col("_size") < expected
+
+    def with_size(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows.withColumn("_day", day_key), sizes, ["_day"]).drop("_day")
+
+    def is_candidate(key: Column | str) -> Column:
+        return draw(key) * F.col("_size") < expected
+
+    keyed = _with_row_keys(
+        sales, row_key, sales.columns, lambda rows: _count_candidates(with_size(rows), is_candidate)
     )
+    candidates = with_size(keyed).where(is_candidate("_key")).withColumn("_draw", draw("_key"))
 
     day = Window.partitionBy("date")
     enough = F.count("*").over(day) >= F.least("_size", F.lit(n))
@@ -80,17 +87,52 @@ def sampled_product_revenue(
     )
 
 
-def _with_row_keys(df: DataFrame, row_key: Column | None, columns: Sequence[str]) -> DataFrame:
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+
+
+def _count_candidates(rows: DataFrame, is_candidate: Callable[[Column], Column]) -> DataFrame:
+    """``_count_copies`` for the rows of which a copy may be a candidate, by its key and ``_size``.
+
+    A first copy's key follows from the row alone, and the hashes tell which later copies exist.
+    So only hashes are shuffled to list the repeated rows with a candidate, a few per date, and the
+    scan drops the rest. A list that is too long to broadcast is not worth a join: then the rest
+    are dropped after counting. Different rows with one hash can only make the list longer.
+    """
+
+    def is_drawn(copy: Column) -> Column:
+        return is_candidate(_key_of_copy(copy))
+
+    copies = F.col("_copies")
+    is_flood = copies > _COPIES_NUMBERED_IN_PLACE
+    may_be_drawn = is_flood | F.exists(F.sequence(F.lit(1), copies), is_drawn)
+    repeats = _count_copies(rows.select("_content", "_size")).where((copies > 1) & may_be_drawn)
+    listed = materialize(repeats.select("_content").distinct().withColumn("_listed", F.lit(True)))
+    if fits_broadcast(listed):
+        marked = rows.join(F.broadcast(listed), "_content", "left")
+        rows = marked.where(is_drawn(F.lit(1)) | F.col("_listed")).select(*rows.columns)
+    return materialize(_count_copies(rows).where(may_be_drawn))
+
+
+def _with_row_keys(
+    df: DataFrame,
+    row_key: Column | None,
+    columns: Sequence[str],
+    count_copies: Callable[[DataFrame], DataFrame] = _count_copies,
+) -> DataFrame:
     """``columns`` and a ``_key``: the given one, or a hash of the whole row and its copy's number.
 
     Copies are counted before the shuffle, and a flood of them is numbered in many tasks.
+    ``count_copies`` may leave out rows that the caller has no use for.
     """
     if row_key is not None:
         return df.select(*columns, row_key.alias("_key"))
-    counted = df.groupBy(*columns, content_hash(df.columns).alias("_content")).agg(
-        F.count("*").alias("_copies")
-    )
+    counted = count_copies(df.select(*columns, content_hash(df.columns).alias("_content")))
     few = F.col("_copies") <= _COPIES_NUMBERED_IN_PLACE
     in_place = counted.where(few).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     numbered = in_place.union(count_up(counted.where(~few), "_copies", "_copy"))
-    return numbered.select(*columns, F.xxhash64("_content", "_copy").alias("_key"))
+    return numbered.select(*columns, _key_of_copy(F.col("_copy")).alias("_key"))
+
+
+def _key_of_copy(copy: Column) -> Column:
+    return F.xxhash64("_content", copy.cast("long"))

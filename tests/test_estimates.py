@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.draws import content_hash, uniform_draw
 from tallyhouse.operators import sampling, sketches
 from tallyhouse.queries import common, estimates, etl
 from tests.compare import assert_same_rows, run_sql
@@ -123,6 +127,33 @@ def test_every_copy_of_a_row_has_its_own_chance(spark, tmp_path):
     assert sorted(drawn) != sorted(draw(1))
 
 
+@pytest.mark.parametrize("session", ["spark", "spread"])
+def test_an_extract_holds_the_lowest_draws_of_all_copies(request, tmp_path, session):
+    days = ("2024-01-01", "", None)
+    rows = [sale(number, date=day) for day in days for number in range(900)]
+    rows += rows[::3] + rows[::15] * 6 + [sale(7)] * 1500 + [sale(at="2024-01-02")] * 2
+    rows += [sale(None, None, None, cost=cost, at=None) for cost in (None, float("nan"))] * 200
+    data_dir = write_shop(tmp_path, raw_transactions=rows)
+    sales = common.load_sales(request.getfixturevalue(session), data_dir)
+
+    copy = F.row_number().over(Window.partitionBy(*sales.columns).orderBy("date")).cast("long")
+    draw = uniform_draw(F.xxhash64(content_hash(sales.columns), copy), 0, "extract")
+    place = F.row_number().over(Window.partitionBy("date").orderBy("draw"))
+    lowest = sales.withColumn("draw", draw).withColumn("place", place).where("place <= 100")
+    assert_same_rows(sampling.random_rows_per_day(sales), lowest.select(*sales.columns))
+
+
+@pytest.mark.parametrize("size", [10_000, 200_000])
+def test_an_extract_groups_few_whole_rows_however_large_the_day(spark, size):
+    rows = spark.range(size).selectExpr("id * 9 DIV 10 AS id", "'2024-01-01' AS date")
+    frame = type(rows)
+    with mock.patch.object(frame, "groupBy", autospec=True, side_effect=frame.groupBy) as group_by:
+        assert sampling.random_rows_per_day(rows).count() == 100
+    groupings = [call.args for call in group_by.call_args_list]
+    whole_rows = sum(grouped.count() for grouped, *keys in groupings if "id" in map(str, keys))
+    assert 100 <= whole_rows < 500
+
+
 def test_a_short_draw_is_an_error_not_a_short_extract(spark):
     rows = spark.range(5000).withColumn("date", F.lit("2024-01-01"))
     mostly_the_same = F.least("id", F.lit(500))
