@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.id_sets import block_of, is_member
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.sampling import any_rows
 from tallyhouse.operators.summaries import id_bitmaps
 from tallyhouse.plans.etl import EXTRACT, output_paths
 from tallyhouse.session import run_together
 from tallyhouse.sources import files
 from tallyhouse.sources.day_folders import finish_compaction
-from tallyhouse.sources.parquet import read_table, write_folders, write_table
+from tallyhouse.sources.parquet import Tally, read_table, write_folders, write_table
 from tallyhouse.sources.rewrites import Journal, Rewrite
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshots import dataset_path
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 
 TRANSACTIONS, PUBLISHED_EXTRACTS = "transactions", f"published_{EXTRACT}"
 
+_ROWS_SEARCHED_FIRST = 10_000
+
 
 def erase_customers(
     transactions: str, output_root: str, publish_root: str | None, customers: DataFrame
@@ -70,14 +73,34 @@ def _erase(path: str, listed: DataFrame, required: bool) -> int:
     marked = join_lookup(blocks, listed, ["block"], "left").withColumns(
         {"_listed": is_member("customer_id", "members"), "_folder": F.xxhash64(F.lit(0), *by)}
     )
-    affected = materialize(marked.where("_listed").groupBy("_folder").count())
-    changed = affected.agg(F.sum("count")).first()[0] or 0
-    if changed:
-        rows = join_lookup(marked, affected, ["_folder"], "left_semi") if by else marked
-        erased = rows.withColumn("customer_id", F.when(~F.col("_listed"), F.col("customer_id")))
-        write_copy = partial(write_table, erased.select(*table.columns))
-        journal.rewrite(write_copy, {"folders_by": by, "changed": changed})
-    return changed_before + changed
+    if by:
+        affected = materialize(marked.where("_listed").select("_folder").distinct())
+        if affected.isEmpty():
+            return changed_before
+        marked = join_lookup(marked, affected, ["_folder"], "left_semi")
+    elif not _listed_in_first_rows(blocks, listed) and marked.where("_listed").isEmpty():
+        return changed_before
+
+    changed, details = Tally(marked, F.col("_listed")), {"folders_by": by}
+    erased = changed.rows.withColumn("customer_id", F.when(~F.col("_listed"), F.col("customer_id")))
+
+    def write_copy(copy: str) -> None:
+        write_table(erased.select(*table.columns), copy)
+        # The journal records the details next, so a resumed erasure can report the count too.
+        details["changed"] = changed.count
+
+    journal.rewrite(write_copy, details)
+    return changed_before + changed.count
+
+
+def _listed_in_first_rows(blocks: DataFrame, listed: DataFrame) -> bool:
+    """Whether the first rows already show that a table needs rewriting, which saves searching it.
+
+    A search cannot stop at its first hit if the list is too long to broadcast.
+    """
+    first = any_rows(blocks.select("block", "customer_id"), _ROWS_SEARCHED_FIRST)
+    hits = listed.join(F.broadcast(first), "block").where(is_member("customer_id", "members"))
+    return not hits.isEmpty()
 
 
 def _folder_columns(spark: SparkSession, path: str) -> list[str]:

@@ -8,6 +8,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import transactions_as_of
 from tallyhouse.plans import erasure, etl
@@ -125,6 +126,45 @@ def test_erasure_leaves_no_file_with_a_listed_id(spark, warehouse, tmp_path):
     assert metrics < after == stored_files(tmp_path)
 
 
+@pytest.mark.parametrize(("session", "passes"), [("spark", 1), ("spread", 2)])
+def test_erasure_counts_changed_rows_without_a_pass_of_its_own(request, tmp_path, session, passes):
+    """One pass writes the safety copy. Without a broadcast, another one finds the hot keys."""
+    spark, store, size = request.getfixturevalue(session), str(tmp_path / "store"), 200_000
+    write_table(spark.range(0, size, 1, 10).selectExpr("id", "id % 100 AS customer_id"), store)
+    ids_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(customer_id):
+        ids_read.add(1)
+        return customer_id
+
+    def read_and_count(spark, path):
+        rows, ids = read_table(spark, path), counted.asNondeterministic()("customer_id")
+        return rows.withColumn("customer_id", ids) if path == store else rows
+
+    with mock.patch.object(erasure, "read_table", read_and_count):
+        assert erase(spark, [store, str(tmp_path / "no_outputs"), None], 7) == [size // 100, 0]
+    assert ids_read.value // size == passes
+
+
+@pytest.mark.parametrize("session", ["spark", "spread"])
+def test_erasure_finds_a_customer_in_the_last_rows_among_odd_ones(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    store, *_ = folders = [str(tmp_path / "store"), str(tmp_path / "no_outputs"), None]
+    others = [sale(1, 1, None), sale(1, 1, -2, None, date="")] * 15_000
+    write_table(table(spark, others + [sale(None, None, -1, at=None)] * 2).coalesce(1), store)
+
+    before = stored_files(tmp_path)
+    assert erase(spark, folders, -3, 63, None) == [0, 0]
+    assert stored_files(tmp_path) == before
+    assert erase(spark, folders, -1, -1, None) == [2, 0]
+    expected = others + [sale(None, None, None, at=None)] * 2
+    assert_same_rows(read_table(spark, store), table(spark, expected))
+
+    write_table(table(spark, []), store)
+    assert erase(spark, folders, -2) == [0, 0]
+
+
 def test_a_stopped_erasure_is_finished_by_the_next(spark, warehouse, tmp_path):
     for crash in (crash_before_commit(), crash_while_overwriting(erasure)):
         with crash, pytest.raises(Crash):
