customer_metrics: count distinct products apart from the measures

Symptom: Rolling a 48 MB table up by customer shuffled 141 MB.
Evidence: With the distinct count in the same aggregate, all seven partial measures travelled with each customer and product pair (2.35 million rows, 101 MB) and then again by customer (40 MB).
Fix: Count products from bare pairs of ids, and sum the other measures per customer within the scan tasks. A union brings them together, with no join or broadcast, and a dominant customer's pairs are still spread over all tasks.
Effect: at 1 GB of input CPU 215 -> 216 s, shuffle 1.51 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.62 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 669 -> 656 s, shuffle 10.67 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 3.70 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 772 MB; with hot keys, at 1 GB of input CPU 166 -> 191 s, shuffle 1.29 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.61 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -35,13 +35,20 @@ def product_metrics(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def customer_metrics(sales: DataFrame) -> DataFrame:
-    """The product measures per customer, with distinct products and the first and last sale."""
+    """The product measures per customer, with distinct products and the first and last sale.
+
+    The products are counted on their own, from bare pairs of ids. That reads the ids twice, but
+    a single aggregate would shuffle every measure with every pair. Each customer's count is then
+    added to the sales as a row of otherwise null values, which the other measures skip.
+    """
+    sales = having(sales, "customer_id")
+    products = sales.groupBy("customer_id").agg(F.count_distinct("product_id").alias("_products"))
     return (
-        having(sales, "customer_id")
+        sales.unionByName(products, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
             *product_measures(),
-            F.count_distinct("product_id").alias("unique_products"),
+            F.coalesce(F.sum("_products"), F.lit(0)).alias("unique_products"),
             F.min("timestamp").alias("first_sale"),
             F.max("timestamp").alias("last_sale"),
         )

@@ -16,7 +16,7 @@ from tallyhouse.operators.changes import deduplicate
 from tallyhouse.operators.enrich import enrich, rejected_rows, valid_sales, with_margin
 from tallyhouse.operators.sampling import any_rows
 from tests.compare import assert_same_rows
-from tests.shop import EDGE_SALES, ODD_DATES, RUN_DATE, sale, table, values
+from tests.shop import EDGE_SALES, ODD_DATES, RUN_DATE, sale, table, utc, values
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +78,18 @@ def test_daily_metrics(daily):
     ]
 
 
+def test_customer_metrics_count_a_repeated_sale_each_time_and_its_product_once(spark):
+    rows = [sale(1, 5, 1, 10, 5, at="2024-01-02")] * 2 + [sale(1, 6, 1, 4, 5, at="2024-01-03")]
+    rows += [sale(None, None, 1, 8, math.nan, at="2024-01-01"), sale(2, 7, 1, 0), sale(3, 5, None)]
+    rows += [sale(None, None, 2, 3, None, at=None)]
+    metrics = rollups.customer_metrics(enrich(table(spark, rows)))
+    assert sorted(values(metrics)) == [
+        (1, 32, 9, 3, 0.25, 2, utc("2024-01-01"), utc("2024-01-03")),
+        (2, 3, 0, 0, None, 0, None, None),
+    ]
+    assert rollups.customer_metrics(enrich(table(spark, []))).isEmpty()
+
+
 def test_product_metrics(sales):
     assert values(reports.product_report(sales)) == [
         (1, 110, 40, 2, -0.25),

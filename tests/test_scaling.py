@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from unittest import mock
 
 import pytest
@@ -276,6 +277,13 @@ def test_the_rollup_is_one_filtered_scan_of_the_needed_columns(spark, tables, ca
     assert "Python" not in plan
 
 
+def test_a_customers_products_are_shuffled_as_bare_pairs_of_ids(spark, tables, capsys):
+    plan = plan_of(rollups.customer_metrics(common.load_sales(spark, tables("sf0.001"))), capsys)
+    shuffles = re.findall(r"Exchange\nInput \[(\d+)\].*\nArguments: (.*)", plan)
+    assert [int(columns) for columns, keys in shuffles if "product_id" in keys] == [2]
+    assert "Join" not in plan
+
+
 def test_the_valid_sale_count_reads_one_column(spark, tables, capsys):
     count = rollups.valid_sale_count(common.load_history(spark, tables("sf0.001")))
     assert "ReadSchema: struct<revenue:float>" in plan_of(count, capsys)
